@@ -1,0 +1,58 @@
+"""A stream of uploaded mzML spectra."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ionloom.schemas import MZML_SPECTRA
+from ionloom.sources import mzml
+from ionloom.sources.output import Output
+from ionloom.sources.upserts import BatchTable
+from ionloom.staging import stage
+from ionloom.streaming.inbox import drain, read_inbox
+
+_KEY = {"file_path": "string", "spectrum_index": "bigint"}
+_SCAN = {"ms_level": "int", "rt": "double"}
+_PEAKS = {**_KEY, "peak_index": "int", "run_id": "string", **_SCAN, "isolation_mz": "double", "mz": "double", "intensity": "double"}
+_SPECTRA = {
+    **_KEY,
+    "received_at": "timestamp",
+    "is_good": "boolean",
+    **_SCAN,
+    "n_peaks": "bigint",
+    "total_intensity": "double",
+    "base_peak_mz": "double",
+}
+
+
+def stream_ingest_spectra(spark: SparkSession, inbox: str, output_dir: str, *, files_per_batch: int | None = None) -> DataFrame:
+    """Decode `mzml_spectra` rows while they are uploaded, storing each spectrum once.
+
+    Appends to `spectrum_peaks` and `quarantine`, and to `spectra`, a summary of every spectrum that
+    is also returned. A repeat may come at any time, so no watermark could forget a key; instead each
+    batch is checked against the keys that earlier batches stored.
+    """
+    output = Output(spark, output_dir)
+    peaks = BatchTable(output, "spectrum_peaks", _PEAKS)
+    quarantine = BatchTable(output, "quarantine", {**_KEY, "reason": "string"})
+    index = BatchTable(output, "spectra", _SPECTRA)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        unseen = mzml.distinct_deliveries(batch).join(index.read(before=batch_no), mzml.SPECTRUM_KEY, "left_anti")
+        spectra = stage(mzml.decode_spectra(unseen))
+        peaks.write(mzml.spectrum_peaks(spectra), batch_no, by="run_id")
+        quarantine.write(mzml.bad_spectra(spectra), batch_no)
+        index.write(_summaries(spectra), batch_no)
+
+    drain(read_inbox(spark, inbox, MZML_SPECTRA, files_per_batch), output, "stream_ingest_spectra", store)
+    return index.read()
+
+
+def _summaries(spectra: DataFrame) -> DataFrame:
+    return spectra.selectExpr(
+        "*",
+        "problem IS NULL AS is_good",
+        "bigint(array_size(mz)) AS n_peaks",
+        "aggregate(intensity, 0D, (total, value) -> total + value) AS total_intensity",
+        "array_min(zip_with(intensity, mz, (height, at) -> struct(-height AS depth, at AS mz))).mz AS base_peak_mz",
+    )
