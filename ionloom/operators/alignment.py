@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ionloom.functions.statistics import least_squares_line, varies
-from ionloom.operators.quantify import CELL
 from ionloom.operators.ranking import first_rows
+from ionloom.schemas import CELL
 from ionloom.staging import lookup, stage
 
 
@@ -61,7 +61,9 @@ def match_across_runs(peakgroups: DataFrame, mappings: DataFrame, max_rt_differe
     lines = lookup(mappings.select("run_id", "slope", "intercept"))
     aligned = peakgroups.join(lines, "run_id").withColumn("aligned_rt", F.expr("intercept + slope * rt"))
     seeds = _best(aligned, ["precursor_id"]).selectExpr("precursor_id", "feature_id AS seed", "aligned_rt AS seed_rt")
-    near = aligned.join(seeds, "precursor_id").where(F.expr("abs(aligned_rt - seed_rt)") <= max_rt_difference)
-    return _best(near, CELL).selectExpr(
-        *CELL, "feature_id", "decoy", "rt", "aligned_rt", "intensity", "qvalue", "feature_id = seed AS is_seed"
+    # Spark splits a skewed join only between plain shuffles, hence the staging before it and the rebalance after.
+    near = aligned.join(stage(seeds), "precursor_id").where(F.expr("abs(aligned_rt - seed_rt)") <= max_rt_difference)
+    return _best(near.hint("rebalance"), CELL).selectExpr(
+        *("run_id", "precursor_id", "feature_id", "decoy", "rt", "aligned_rt", "intensity", "qvalue"),
+        "feature_id = seed AS is_seed",
     )

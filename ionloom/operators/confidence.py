@@ -13,7 +13,7 @@ from ionloom.operators.fdr import class_counts, with_qvalues, within_fdr
 from ionloom.operators.fragments import distinct_fragments, feature_times
 from ionloom.operators.library import IDENTITY, identified_pairs, mark_identified, protein_links
 from ionloom.operators.scores import Scores
-from ionloom.operators.scoring import one_row_per_model, score_against_features, score_columns
+from ionloom.operators.scoring import complete_scores, one_row_per_model, partial_scores, score_columns
 from ionloom.schemas import FRAGMENT_KEY
 from ionloom.settings import Cutoffs
 from ionloom.sources.experiment import Experiment
@@ -105,8 +105,9 @@ def narrow_fragments(
         F.count("*").alias("n_proteins"), F.bool_or("is_identified").alias("is_identified")
     )
     features = feature_times(experiment.features).join(precursors, "precursor_id").join(scores.peakgroups, "feature_id")
-    fragments = experiment.feature_transitions.join(experiment.transitions, "transition_id", "left_semi")
-    return score_against_features(fragments, features, models).select(
+    known = experiment.transitions.select("transition_id")
+    fragments = partial_scores(experiment.feature_transitions, models).join(known, "transition_id")
+    return complete_scores(fragments, features, models).select(
         *FRAGMENT_KEY,
         *("precursor_id", "decoy", "n_proteins", "is_identified", "apex_intensity", "rt_apex", "peakgroup_qvalue"),
         *models,
@@ -116,7 +117,7 @@ def narrow_fragments(
 
 def identified_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """The rows of a flat fragment table whose protein and peptide are identified in `global_table`."""
-    return scored.join(identified_pairs(global_table, cutoffs), IDENTITY, "left_semi")
+    return scored.join(stage(identified_pairs(global_table, cutoffs).select(*IDENTITY)), IDENTITY, "left_semi")
 
 
 def confident_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs) -> tuple[DataFrame, DataFrame]:

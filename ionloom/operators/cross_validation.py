@@ -1,30 +1,27 @@
 """Out-of-fold probabilities from logistic regressions fitted per run and fold.
 
 MLlib fits one model at a time, and `applyInPandas` would put a whole run into one task. Here all
-models take their Newton steps together: each iteration is one aggregation over the rows, and only
-the small linear system of each model is solved in Python.
+models take their Newton steps together: in each iteration every task sums gradient and curvature
+over the rows it scans, and only those sums are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ionloom.functions.columns import sigmoid, unit_hash
 from ionloom.functions.linear import Scaler
+from ionloom.functions.newton import newton_steps, newton_sums
 from ionloom.staging import lookup
 
 MAX_ITERATIONS = 25
 # Newton's method squares the error with each step, so a step this small leaves about a millionth.
 LAST_STEP = 1e-3
-LARGEST_STEP = 4.0
-# The L2 penalty that keeps the weights finite when a small run is perfectly separable.
-RIDGE = 1.0
 
 
 def out_of_fold_probability(rows: DataFrame, by: Sequence[str], scaler: Scaler, seed: int, n_folds: int = 2) -> DataFrame:
@@ -52,44 +49,23 @@ def _probability(terms: list[str]) -> Column:
 
 def _fit_groups(rows: DataFrame, by: list[str], terms: list[str]) -> DataFrame:
     """The `_weights` of each group that has both classes. A group that has converged is left alone."""
-    start = F.expr(f"array(ln(_share / (1 - _share)){', 0D' * (len(terms) - 1)})")
+    start = F.expr(f"array(ln(_share / (1 - _share)){', 0D' * (len(terms) - 1)})").alias("_weights")
     shares = rows.groupBy(*by).agg(F.avg("target").alias("_share")).where("_share > 0 AND _share < 1")
-    models = lookup(shares.select(*by, start.alias("_weights"), F.lit(True).alias("_is_moving")))
+    models = lookup(shares.select(*by, F.monotonically_increasing_id().alias("model"), start, F.lit(True).alias("_is_moving")))
 
-    gradient = ", ".join(f"sum((target - _p) * {term})" for term in terms)
-    curvature = ", ".join(f"sum(_variance * {a} * {b})" for a, b in combinations_with_replacement(terms, 2))
-    solve = F.pandas_udf(_newton_steps, "array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
+    step = F.arrow_udf(newton_steps, "array<double>")("_weights", "sums")
     for _ in range(MAX_ITERATIONS):
         moving = models.where("_is_moving")
         if moving.isEmpty():
             break
-        sums = (
-            rows.join(moving, by)
-            .withColumn("_p", _probability(terms))
-            .withColumn("_variance", F.expr("_p * (1 - _p)"))
-            .groupBy(*by)
-            .agg(F.expr(f"array({gradient})").alias("_gradient"), F.expr(f"array({curvature})").alias("_curvature"))
-        )
-        stepped = sums.join(moving, by).withColumn("_step", solve("_weights", "_gradient", "_curvature"))
+        examples = rows.join(moving, by).select("model", "target", _probability(terms).alias("probability"), *terms)
+        sums = examples.mapInArrow(newton_sums, "model bigint, sums array<double>").groupBy("model").agg(total)
         # Nine decimals hide the order in which tasks happened to add their sums.
-        moved = stepped.selectExpr(
-            *by,
+        moved = sums.join(moving, "model").withColumn("_step", step).selectExpr(
+            *(*by, "model"),
             "zip_with(_weights, _step, (weight, step) -> bround(weight + step, 9)) AS _weights",
             f"exists(_step, step -> abs(step) > {LAST_STEP}) AS _is_moving",
         )
         models = lookup(moved.unionByName(models.where("NOT _is_moving")))
-    return models
-
-
-def _newton_steps(weights: pd.Series, gradients: pd.Series, curvatures: pd.Series) -> pd.Series:
-    """One penalised step per model. `curvatures` holds the upper triangle of each Hessian."""
-    current = np.stack(weights)
-    n_models, size = current.shape
-    penalty = np.r_[1e-9, np.full(size - 1, RIDGE)]
-    hessians = np.empty((n_models, size, size))
-    row, column = np.triu_indices(size)
-    hessians[:, row, column] = hessians[:, column, row] = np.stack(curvatures)
-    slopes = np.stack(gradients) - penalty * current
-    steps = np.linalg.solve(hessians + np.diag(penalty), slopes[..., None])[..., 0]
-    excess = np.maximum(np.abs(steps).max(axis=1, keepdims=True) / LARGEST_STEP, 1.0)
-    return pd.Series(list(steps / excess))
+    return models.drop("model", "_is_moving")

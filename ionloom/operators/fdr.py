@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ionloom.operators.ranking import Ranking
+from ionloom.operators.thresholds import lowest_passing
 from ionloom.staging import lookup
 
 
@@ -47,10 +48,7 @@ def score_thresholds(
     rows: DataFrame, by: Sequence[str], max_q: float, score: str = "score", counts: tuple[Column, Column] | None = None
 ) -> DataFrame:
     """Per group, the lowest score with a q-value below `max_q`, and the targets and decoys it admits."""
-    thresholds = Ranking.of(rows, by, score).lowest_passing(
-        *(counts or class_counts()), lambda targets, decoys: false_discovery_rate(targets, decoys) < max_q
-    )
-    return thresholds.withColumnsRenamed({"n_good": "n_targets", "n_bad": "n_decoys"})
+    return lowest_passing(rows, by, score, counts or class_counts(), lambda *n: false_discovery_rate(*n) < max_q)
 
 
 def within_fdr(

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from ionloom.functions.columns import all_present
 from ionloom.operators.library import peptide_proteins, protein_links
 from ionloom.operators.scores import Scores
-from ionloom.schemas import CLASSIFIER_INPUTS, FRAGMENT_KEY, FRAGMENT_TABLE, TRAINING_TABLE
+from ionloom.schemas import CLASSIFIER_INPUTS, FEATURE_KEY, FRAGMENT_KEY, FRAGMENT_TABLE, TRAINING_TABLE
 from ionloom.sources.experiment import Experiment
 
-FEATURE_KEY = ["run_id", "feature_id"]
-
 
 def distinct_fragments(fragments: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a fragment. Copies within a task collapse before the shuffle."""

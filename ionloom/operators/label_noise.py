@@ -65,5 +65,4 @@ def ranked_label_issues(rows: DataFrame) -> DataFrame:
     self_confidence = F.when(F.col("target") == 1, _chance(1)).otherwise(_chance(0)).alias("self_confidence")
     issues = flag_label_issues(rows).where("is_issue")
     issues = issues.select("run_id", "feature_id", "transition_id", "target", self_confidence)
-    ranked = number_rows(issues, ["target"], ["self_confidence", "feature_id", "transition_id"], "issue_rank")
-    return ranked.select(*issues.columns, "issue_rank")
+    return number_rows(issues, ["target"], ["self_confidence", "feature_id", "transition_id"], "issue_rank")

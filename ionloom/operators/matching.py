@@ -1,7 +1,7 @@
 """The band join between peaks and the ions that are looked for.
 
 Spark has no range join, so both sides get bin numbers and meet in an equi-join. Every peak lies in
-exactly one bin, while each probe, the far smaller side, is copied into the bins that its tolerance
+exactly one bin, while each probe is copied into the bins that its tolerance
 touches. Bins are logarithmic in m/z, which gives a ppm tolerance the same width everywhere. The
 bins also spread the peaks of one run or window over all tasks.
 """
@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bins are twice as wide as a band: one and a half copies of a probe per axis, and few false candidates.
-BINS_PER_BAND = 0.5
+from ionloom.staging import stage
+
 # Widens the binned range a little, so that floating-point error cannot lose a peak on the limit.
 _SLACK = 1e-6
+_SAMPLED_SHARE, _SAMPLED_COPIES = 1e-3, 4
 
 
 @dataclass(frozen=True)
@@ -39,21 +40,41 @@ def signal(peaks: DataFrame, ms_level: int) -> DataFrame:
     return kept.drop("window_id") if ms_level == 1 else kept
 
 
+def merge_frequent_copies(peaks: DataFrame) -> DataFrame:
+    """Add up the intensities of peaks that agree in everything else, if any peak has thousands of copies.
+
+    Every copy would meet every probe in its bin, all in one task. Merging leaves all summed
+    intensities as they are but costs a shuffle, so a sample decides whether it is needed.
+    """
+    key = [name for name in peaks.columns if name != "intensity"]
+    repeats = peaks.sample(_SAMPLED_SHARE, seed=0).groupBy(*key).count().where(F.col("count") >= _SAMPLED_COPIES)
+    if repeats.isEmpty():
+        return peaks
+    return stage(peaks.where("intensity > 0").groupBy(*key).agg(F.sum("intensity").alias("intensity")))
+
+
 def match_peaks(
-    peaks: DataFrame, probes: DataFrame, on: Sequence[str], mz: str, ppm: float, band: TimeBand | None = None
+    peaks: DataFrame,
+    probes: DataFrame,
+    on: Sequence[str],
+    mz: str,
+    ppm: float,
+    band: TimeBand | None = None,
+    bands_per_bin: int = 1,
 ) -> DataFrame:
     """Each pair of a peak and a probe with equal `on` whose column `mz` is within `ppm` of the peak, inclusive.
 
-    `peaks` may be a stream.
+    Wider bins mean fewer copies of each probe and more false candidates, which pays when probes are
+    about as many as peaks. `peaks` may be a stream.
     """
-    tolerance = ppm / 1e6
-    axes = {"_mz_bin": (F.log("mz"), F.log(F.col(mz) * (1 - tolerance)), F.log(F.col(mz) * (1 + tolerance)), 2 * tolerance)}
+    expected, tolerance = F.col(mz), ppm / 1e6
+    lowest, highest = F.log(expected * (1 - tolerance)), F.log(expected * (1 + tolerance))
+    axes = {"_mz_bin": (F.log("mz"), lowest, highest, 2 * tolerance)}
     if band:
         axes["_time_bin"] = (band.time, band.start, band.end, band.span)
     for name, (value, start, end, span) in axes.items():
-        density = BINS_PER_BAND / span
-        peaks = peaks.withColumn(name, F.floor(value * density))
-        touched = F.sequence(F.floor(start * density - _SLACK), F.floor(end * density + _SLACK))
+        width = span * bands_per_bin
+        peaks = peaks.withColumn(name, F.floor(value / width))
+        touched = F.sequence(F.floor(start / width - _SLACK), F.floor(end / width + _SLACK))
         probes = probes.withColumn(name, F.explode(touched))
-    close = F.abs(F.col("mz") - F.col(mz)) <= F.col(mz) * tolerance
-    return peaks.join(probes, [*on, *axes]).where(close).drop(*axes)
+    return peaks.join(probes, [*axes, *on]).where(F.abs(F.col("mz") - expected) <= expected * tolerance).drop(*axes)

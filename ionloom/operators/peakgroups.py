@@ -13,10 +13,9 @@ from ionloom.functions.columns import all_present, joined_text, unit_hash
 from ionloom.functions.linear import LinearModel
 from ionloom.operators.fdr import with_qvalues
 from ionloom.operators.library import passes_globally, protein_links
-from ionloom.operators.quantify import CELL
 from ionloom.operators.ranking import first_rows
 from ionloom.operators.scores import Scores
-from ionloom.schemas import PEAKGROUP_SUBSCORES
+from ionloom.schemas import CELL, PEAKGROUP_SUBSCORES
 from ionloom.settings import Cutoffs
 from ionloom.sources.experiment import Experiment
 from ionloom.staging import stage
@@ -82,7 +81,9 @@ def reduce_to_best(scored: DataFrame) -> DataFrame:
         F.expr("max(if(place = 2, score, NULL))").alias("runner_up_score"),
     )
     candidates = scored.groupBy(*CELL).agg(F.count("*").alias("n_candidates"))
-    best = winners.join(candidates, CELL).select(*CELL, "feature_id", "decoy", "score", "n_candidates", "runner_up_score")
+    best = winners.join(candidates, CELL).select(
+        "run_id", "precursor_id", "feature_id", "decoy", "score", "n_candidates", "runner_up_score"
+    )
     return with_run_qvalues(best, "precursor_qvalue")
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ionloom.operators.ranking import first_rows, median_by
-
-CELL = ["run_id", "precursor_id"]
+from ionloom.schemas import CELL
 
 
 def check_method(method: str) -> None:
@@ -44,7 +43,7 @@ def quantify(fragments: DataFrame, method: str) -> DataFrame:
     else:
         chosen = most_confident(fragments, int(method.removeprefix("top")))
         cells = chosen.groupBy(*CELL).agg(total, F.median("rt_apex").alias("rt"), count)
-    return cells.select(*CELL, "intensity", "rt", "n_fragments")
+    return cells.select("run_id", "precursor_id", "intensity", "rt", "n_fragments")
 
 
 def most_confident(fragments: DataFrame, n: int) -> DataFrame:

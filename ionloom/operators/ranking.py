@@ -11,7 +11,7 @@ The cuts come from a sample. They decide where rows are processed, never what is
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -45,9 +45,9 @@ class Ranking:
     is_sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], score: str) -> Ranking:
+    def of(cls, rows: DataFrame, by: Sequence[str], score: str, n_rows: int | None = None) -> Ranking:
         """Prepare `rows`, which are scanned several times: pass a staged table or a projection of one."""
-        cuts = _find_cuts(rows, by, score)
+        cuts = _find_cuts(rows, by, score, rows.count() if n_rows is None else n_rows)
         if cuts is None:
             return cls(rows, tuple(by), score, is_sliced=False)
         return cls(_assign_slices(rows, by, score, *cuts), tuple(by), score, is_sliced=True)
@@ -79,55 +79,18 @@ class Ranking:
             accumulated = self._carry_across_cuts(rows, accumulated, above, below, whole)
         return replace(self, rows=accumulated.withColumns({name: F.when(has_score, F.col(name)) for name in values}))
 
-    def lowest_passing(self, good: Column, bad: Column, passes: Callable[[Column, Column], Column]) -> DataFrame:
-        """Per group, the lowest score at which the running counts of good and bad rows pass a test.
-
-        Returns `threshold`, with `n_good` and `n_bad` counted at or above it; a group that never
-        passes has no row. More good rows or fewer bad ones must never make the test fail. Slice
-        totals then rule out nearly all slices, and only the rest are shuffled and sorted.
-        """
-        rows = self.rows.where(F.col(self.score).isNotNull()).withColumns({"n_good": good, "n_bad": bad})
-        falling = self._task_window().orderBy(F.desc(self.score))
-        running = {name: F.sum(name).over(falling) for name in ("n_good", "n_bad")}
-        point = [*self.by, self.score, *running]
-        passing = passes(F.col("n_good"), F.col("n_bad"))
-        if self.is_sliced:
-            ends = self._slice_ends(rows, list(running))
-            is_settled = F.bool_or(passing).over(self._slice_window().orderBy(_SLICE))
-            could_pass = ~_is_level() & passes(F.col("n_good"), F.col("n_bad_before"))
-            searched = ends.withColumn("_is_open", could_pass & ~is_settled).where("_is_open")
-            searched = searched.select(*self.by, _SLICE, "_is_open", "n_good_before", "n_bad_before")
-            rows = rows.join(F.broadcast(searched), [*self.by, _SLICE], "left").where(f"_is_open OR NOT {_IS_CUT}")
-            inner = rows.withColumns({name: F.zeroifnull(f"{name}_before") + n for name, n in running.items()})
-            points = inner.select(*point).unionByName(ends.select(*point))
-        else:
-            points = rows.withColumns(running)
-        counts = [F.max(name).alias(name) for name in running]
-        return points.where(passing).groupBy(*self.by).agg(F.min(self.score).alias("threshold"), *counts)
-
     def _task_window(self) -> WindowSpec:
         if self.is_sliced:
-            return Window.partitionBy(*self.by, _SLICE, _SALT)
+            return Window.partitionBy(_SLICE, _SALT, _IS_CUT, *self.by)
         return Window.partitionBy(*(self.by or [F.isnull(self.score)]))
 
-    def _slice_window(self) -> WindowSpec:
-        return Window.partitionBy(*self.by, F.col(_SLICE) < 0)
-
-    def _per_slice(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        return rows.where(_IS_CUT).groupBy(*self.by, _SLICE).agg(*aggregates)
-
-    def _slice_ends(self, rows: DataFrame, counts: list[str]) -> DataFrame:
-        """Each slice's lowest score, with the running counts there and before the slice."""
-        slices = self._per_slice(rows, F.min(self.score).alias(self.score), *(F.sum(n).alias(n) for n in counts))
-        through = {name: F.sum(name).over(self._slice_window().orderBy(F.desc(_SLICE))) for name in counts}
-        return slices.withColumns({f"{name}_before": n - F.col(name) for name, n in through.items()} | through)
-
     def _carry_across_cuts(
         self, rows: DataFrame, accumulated: DataFrame, above: list[str], below: list[str], whole: list[str]
     ) -> DataFrame:
         """Complete the aggregates within slices by what the group's other slices contribute."""
-        slices = self._per_slice(rows, *(F.sum(n).alias(n) for n in above + whole), *(F.min(n).alias(n) for n in below))
-        group = self._slice_window()
+        per_slice = [*(F.sum(name).alias(name) for name in above + whole), *(F.min(name).alias(name) for name in below)]
+        slices = rows.where(_IS_CUT).groupBy(*self.by, _SLICE).agg(*per_slice)
+        group = Window.partitionBy(*self.by, F.col(_SLICE) < 0)
 
         def passed(aggregate: Column, order: Column) -> Column:
             """Over the slices before this one; a level slice is included, as no task sees all of it."""
@@ -149,14 +112,20 @@ class Ranking:
         return accumulated.join(F.broadcast(slices), [*self.by, _SLICE], "left").withColumns(completed).drop("_carried")
 
 
+def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the columns of a table with at most one row per group, null where it has none."""
+    if by:
+        return rows.join(per_group, list(by), "left")
+    return rows.withColumns({name: per_group.select(name).scalar() for name in per_group.columns})
+
+
 def _is_level() -> Column:
     return F.col(_SLICE) % 2 != 0
 
 
-def _find_cuts(rows: DataFrame, by: Sequence[str], score: str) -> tuple[DataFrame, int] | None:
+def _find_cuts(rows: DataFrame, by: Sequence[str], score: str, n_rows: int) -> tuple[DataFrame, int] | None:
     """The sorted cuts of each group that is too large for one task, and the most that any group has."""
     spark = rows.sparkSession
-    n_rows = rows.count()
     slice_rows = max(size_limit(spark, ROWS_PER_TASK), math.ceil(n_rows / MAX_CUTS))
     if n_rows <= slice_rows:
         return None
@@ -172,7 +141,7 @@ def _find_cuts(rows: DataFrame, by: Sequence[str], score: str) -> tuple[DataFram
 
 
 def _assign_slices(rows: DataFrame, by: Sequence[str], score: str, cuts: DataFrame, most_cuts: int) -> DataFrame:
-    rows = rows.join(F.broadcast(cuts), list(by), "left") if by else rows.withColumn(_CUTS, cuts.scalar())
+    rows = attach(rows, F.broadcast(cuts), by)
     value, n_reached = F.col(score), F.col("_n_reached")
 
     # A binary search for the number of cuts at or below the score, unrolled to stay in generated code.
@@ -214,10 +183,13 @@ def first_rows(
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of a few very large groups from 1. The columns `order` must not tie."""
-    ranges = stage(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    sizes = ranges.groupBy(*by, "_range").count()
-    before = F.sum("count").over(Window.partitionBy(*by).orderBy("_range")) - F.col("count")
-    offsets = lookup(sizes.select(*by, "_range", before.alias("_before")))
-    within = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order))
-    return ranges.join(offsets, [*by, "_range"]).withColumn(name, F.col("_before") + within).drop("_range", "_before")
+    """Number the rows of a few very large groups from 1. The columns `order` must not tie.
+
+    After a distributed sort each task counts its own rows, and staging fixes those counts.
+    """
+    positions = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    ranges = stage(rows.orderBy(*by, *order).withColumns(positions))
+    sizes = ranges.groupBy(*by, "_range").agg(F.count("*").alias("size"), F.min("_position").alias("start"))
+    before = F.sum("size").over(Window.partitionBy(*by).orderBy("_range")) - F.col("size")
+    shifts = lookup(sizes.select(*by, "_range", (before - F.col("start") + 1).alias("_shift")))
+    return ranges.join(shifts, [*by, "_range"]).select(*rows.columns, F.expr("_position + _shift").alias(name))

@@ -12,22 +12,26 @@ from pyspark.sql import functions as F
 from ionloom.functions.columns import all_present, nan_to_null
 from ionloom.functions.linear import LinearModel
 from ionloom.operators.fdr import with_qvalues
-from ionloom.operators.fragments import FEATURE_KEY, distinct_fragments, feature_times, with_classifier_inputs
+from ionloom.operators.fragments import distinct_fragments, feature_times, with_classifier_inputs
 from ionloom.operators.profiling import warn_about_zero_inputs
-from ionloom.schemas import CLASSIFIER_INPUTS, FRAGMENT_KEY, FRAGMENT_SUBSCORES
+from ionloom.schemas import CLASSIFIER_INPUTS, FEATURE_KEY, FRAGMENT_KEY, FRAGMENT_SUBSCORES
 from ionloom.sources.experiment import Experiment
 
 Scorer = Column | Callable[..., Column] | Transformer
 
 
-def score_against_features(fragments: DataFrame, features: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
-    """Join distinct fragments to `features` and add one score column per model, named by its key.
+def partial_scores(fragments: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+    """Distinct fragments with one column per model, named by its key: the score without `rt_length`.
 
-    `features` must have `rt_start` and `rt_end`. The eleven sub-scores are folded into one partial
-    score right at the scan, so the shuffles that follow carry a fraction of each row.
+    The eleven sub-scores are folded into one number right at the scan, so the shuffles that follow
+    carry a fraction of each row.
     """
-    partial = fragments.withColumns({name: model.add_terms(FRAGMENT_SUBSCORES) for name, model in models.items()})
-    joined = distinct_fragments(partial).join(features.withColumn("rt_length", F.expr("rt_end - rt_start")), FEATURE_KEY)
+    return distinct_fragments(fragments.withColumns({name: m.add_terms(FRAGMENT_SUBSCORES) for name, m in models.items()}))
+
+
+def complete_scores(partial: DataFrame, features: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+    """Join `partial_scores` to features with `rt_start` and `rt_end`, and add the missing term."""
+    joined = partial.join(features.withColumn("rt_length", F.expr("rt_end - rt_start")), FEATURE_KEY)
     return joined.withColumns({name: model.add_terms(["rt_length"], to=name) for name, model in models.items()})
 
 
@@ -46,8 +50,8 @@ def one_row_per_model(rows: DataFrame, models: Mapping[str, LinearModel], name:
 def training_scores(experiment: Experiment, models: Mapping[str, LinearModel]) -> DataFrame:
     """Each complete training fragment with its `target` label and one score column per model."""
     labels = experiment.precursors.selectExpr("precursor_id", "1 - decoy AS target")
-    fragments = experiment.feature_transitions.where(all_present(FRAGMENT_SUBSCORES))
-    scored = score_against_features(fragments, feature_times(experiment.features).join(labels, "precursor_id"), models)
+    fragments = partial_scores(experiment.feature_transitions.where(all_present(FRAGMENT_SUBSCORES)), models)
+    scored = complete_scores(fragments, feature_times(experiment.features).join(labels, "precursor_id"), models)
     return scored.select(*FRAGMENT_KEY, "target", *models)
 
 

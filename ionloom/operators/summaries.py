@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ionloom.functions.statistics import correlation
 from ionloom.operators.confidence import Evidence
 from ionloom.operators.fdr import score_thresholds
-from ionloom.operators.quantify import CELL
 from ionloom.operators.ranking import median_by
+from ionloom.schemas import CELL
 from ionloom.staging import local_table, lookup, stage
 
 FUNNEL_STAGES = ("all", "identified", "peakgroup", "fragment")

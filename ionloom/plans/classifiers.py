@@ -46,6 +46,13 @@ def fit_scaler(spark: SparkSession, data: Data, output_dir: str | None = None) -
     return Output(spark, output_dir).write("scaler", scaler)
 
 
+def standardize_features(spark: SparkSession, data: Data, *, scaler_id: str = "baseline") -> DataFrame:
+    """Apply a stored model's scaler to the complete rows, giving the inputs as its classifier sees them."""
+    experiment = Experiment.of(spark, data)
+    scaler = experiment.classifier(scaler_id).scaler
+    return complete_rows(experiment).select(*FRAGMENT_KEY, *scaler.standardized(), "target")
+
+
 def decision_scores(spark: SparkSession, data: Data, *, model_ids: Sequence[str] = CLASSIFIER_IDS) -> DataFrame:
     """Score every complete row with each stored classifier; a positive score predicts a target."""
     experiment = Experiment.of(spark, data)

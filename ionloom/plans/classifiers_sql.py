@@ -21,6 +21,12 @@ FROM ({CLASSIFIER_ROWS}) UNPIVOT (x FOR feature IN ({", ".join(CLASSIFIER_INPUTS
 WHERE is_complete
 GROUP BY feature"""
 
+STANDARDIZED_ROWS = f"""
+SELECT run_id, feature_id, transition_id,
+    {", ".join(f"({name} - t_{name}.m) / t_{name}.s AS {name}" for name in CLASSIFIER_INPUTS)}, target
+FROM ({CLASSIFIER_ROWS}) JOIN {models(CLASSIFIER_INPUTS)} ON model_id = 'baseline'
+WHERE is_complete"""
+
 DECISION_SCORES = f"""
 SELECT model_id, run_id, feature_id, transition_id, target, {linear_score(CLASSIFIER_INPUTS)} AS score,
     (score > 0)::INT AS predicted

@@ -23,10 +23,10 @@ from ionloom.operators.confidence import (
 )
 from ionloom.operators.cross_validation import out_of_fold_probability
 from ionloom.operators.matrix import check_run_names, export_matrix, matrix_cells, quantity_lines
-from ionloom.operators.quantify import CELL, check_method, most_confident, quantify
+from ionloom.operators.quantify import check_method, most_confident, quantify
 from ionloom.operators.scores import Scores
 from ionloom.plans.fragments import imported_evidence
-from ionloom.schemas import CLASSIFIER_INPUTS, GLOBAL_TABLE, SCORED_FRAGMENT_TABLE
+from ionloom.schemas import CELL, CLASSIFIER_INPUTS, GLOBAL_TABLE, SCORED_FRAGMENT_TABLE
 from ionloom.settings import Cutoffs
 from ionloom.sources.delimited import find_run_files, read_common_columns, read_table
 from ionloom.sources.experiment import Data, Experiment
@@ -119,7 +119,9 @@ def top_fragments(
     experiment = Experiment.of(spark, data)
     chosen = most_confident(imported_evidence(experiment, model_id, cutoffs).confident_with_qvalues(), n)
     annotated = chosen.join(experiment.transitions.select("transition_id", "annotation"), "transition_id")
-    return annotated.select(*CELL, "place", "feature_id", "transition_id", "annotation", "apex_intensity", "fragment_qvalue")
+    return annotated.select(
+        "run_id", "precursor_id", "place", "feature_id", "transition_id", "annotation", "apex_intensity", "fragment_qvalue"
+    )
 
 
 def quantities(
@@ -130,6 +132,11 @@ def quantities(
     return quantify(imported_evidence(Experiment.of(spark, data), model_id, cutoffs).confident(), method)
 
 
+def quant_top_n(spark: SparkSession, data: Data, *, n: int = 3) -> DataFrame:
+    """Quantify each precursor in each run by the sum of its `n` most confident fragments."""
+    return quantities(spark, data, method=f"top{n}")
+
+
 def quant_sum(spark: SparkSession, data: Data) -> DataFrame:
     """Quantify each precursor in each run by the sum of its confident fragments."""
     return quantities(spark, data, method="sum")

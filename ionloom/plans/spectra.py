@@ -51,7 +51,8 @@ def ingest_spectra(spark: SparkSession, data: Data, output_dir: str | None = Non
     """
     output = Output(spark, output_dir)
     spectra, _ = _decode_and_report(Experiment.of(spark, data), output)
-    return output.write("spectrum_peaks", mzml.spectrum_peaks(spectra), by="run_id")
+    peaks = mzml.spectrum_peaks(spectra.hint("rebalance", "run_id"))
+    return output.write("spectrum_peaks", peaks, by="run_id", is_clustered=True)
 
 
 def convert_spectra(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
@@ -70,11 +71,11 @@ def convert_spectra(spark: SparkSession, data: Data, output_dir: str | None = No
     in_file_order = Ranking.of(good.withColumn("earliness", -F.col("spectrum_index")), ["file_path"], "earliness")
     opens_cycle = (is_ms1 & (F.col("spectrum_index") > 0)).cast("int")
     scans = with_window(in_file_order.accumulate(sum_above={"cycle_no": opens_cycle}).result(), "isolation_mz", windows)
-    peaks = scans.select(
+    peaks = scans.hint("rebalance", "run_id").select(
         *("run_id", F.col("cycle_no").cast("int"), "ms_level", F.when(~is_ms1, F.col("window_id")).alias("window_id"), "rt"),
         F.inline(F.arrays_zip("mz", "intensity")),
     )
-    return output.write("peaks", peaks.selectExpr(*PEAKS), by="run_id")
+    return output.write("peaks", peaks.selectExpr(*PEAKS), by="run_id", is_clustered=True)
 
 
 def _decode_and_report(experiment: Experiment, output: Output) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ionloom.operators import fragment_subscores as subscores
 from ionloom.operators.assays import windowed_assays
 from ionloom.operators.feature_subscores import fragment_evidence, precursor_evidence
-from ionloom.operators.traces import FEATURE, trace_from_peaks
+from ionloom.operators.matching import merge_frequent_copies
+from ionloom.operators.traces import FEATURE, FRAGMENT, trace_from_peaks
 from ionloom.schemas import FRAGMENT_KEY
 from ionloom.settings import Extraction
 from ionloom.sources.experiment import Data, Experiment
@@ -20,53 +21,54 @@ from ionloom.staging import stage
 
 def fragment_intensity_scores(spark: SparkSession, data: Data, *, extraction: Extraction = Extraction()) -> DataFrame:
     """Measure each fragment's area and apex, and its three intensity sub-scores."""
-    traced = _traced(Experiment.of(spark, data), extraction, context=extraction.rt_tolerance)
-    return subscores.with_intensity_scores(traced).select(
-        *(*FRAGMENT_KEY, "area_intensity", "apex_intensity", "total_area_intensity"),
-        *("var_intensity_score", "var_intensity_ratio_score", "var_log_intensity"),
-    )
+    traced, _ = _trace(Experiment.of(spark, data), extraction, context=extraction.rt_tolerance)
+    measured = ("area_intensity", "apex_intensity", "total_area_intensity")
+    scores = ("var_intensity_score", "var_intensity_ratio_score", "var_log_intensity")
+    return subscores.with_intensity_scores(traced).select(*FRAGMENT_KEY, *measured, *scores)
 
 
 def fragment_xcorr_scores(spark: SparkSession, data: Data, *, extraction: Extraction = Extraction()) -> DataFrame:
     """Score how closely each fragment's trace follows the others of its feature, in shape and in time."""
-    compared = subscores.with_similarity_scores(stage(_traced(Experiment.of(spark, data), extraction)))
+    traced, _ = _trace(Experiment.of(spark, data), extraction)
+    compared = subscores.with_similarity_scores(stage(traced.select(*FRAGMENT, "area_intensity", "points")))
     return compared.select(*FRAGMENT_KEY, "var_xcorr_shape", "var_xcorr_coelution")
 
 
 def fragment_mi_scores(spark: SparkSession, data: Data, *, extraction: Extraction = Extraction()) -> DataFrame:
     """Score the mutual information between each fragment's trace and the others of its feature."""
-    compared = subscores.with_similarity_scores(stage(_traced(Experiment.of(spark, data), extraction)))
+    traced, _ = _trace(Experiment.of(spark, data), extraction)
+    compared = subscores.with_similarity_scores(stage(traced.select(*FRAGMENT, "area_intensity", "points")))
     return compared.select(*FRAGMENT_KEY, "var_mi_score", "var_mi_ratio_score")
 
 
 def fragment_signal_scores(spark: SparkSession, data: Data, *, extraction: Extraction = Extraction()) -> DataFrame:
     """Score each fragment's mass accuracy, and its signal against the background of its isolation window."""
     experiment = Experiment.of(spark, data)
-    scored = subscores.with_signal_scores(_traced(experiment, extraction), subscores.window_noise(experiment.peaks))
+    traced, _ = _trace(experiment, extraction)
+    scored = subscores.with_signal_scores(traced, subscores.window_noise(experiment.peaks))
     return scored.select(*FRAGMENT_KEY, "var_massdev_score", "noise", "var_log_sn_score")
 
 
 def fragment_isotope_scores(spark: SparkSession, data: Data, *, extraction: Extraction = Extraction()) -> DataFrame:
     """Score how well each fragment's isotope pattern fits, and whether its peak is another ion's isotope."""
-    experiment = Experiment.of(spark, data)
-    traced = stage(_traced(experiment, extraction).drop("points"))
-    scored = subscores.with_isotope_scores(traced, experiment.peaks, extraction.fragment_ppm)
-    return scored.select(*FRAGMENT_KEY, "var_isotope_correlation_score", "var_isotope_overlap_score")
+    traced, peaks = _trace(Experiment.of(spark, data), extraction)
+    scored = subscores.with_isotope_scores(stage(traced.drop("points")), peaks, extraction.fragment_ppm)
+    return scored.select(*FRAGMENT_KEY, *subscores.ISOTOPE_SCORES)
 
 
 def peakgroup_subscores(spark: SparkSession, data: Data, *, extraction: Extraction = Extraction()) -> DataFrame:
     """Roll fragment and MS1 evidence up to one row of sub-scores per feature."""
     experiment = Experiment.of(spark, data)
-    fragments = subscores.with_similarity_scores(stage(_traced(experiment, extraction)))
+    traced, peaks = _trace(experiment, extraction)
+    fragments = subscores.with_similarity_scores(stage(traced))
     ms2 = fragment_evidence(subscores.with_signal_scores(fragments, subscores.window_noise(experiment.peaks)))
-    ms1 = precursor_evidence(experiment.features, experiment.precursors, experiment.peaks, extraction.precursor_ppm)
+    ms1 = precursor_evidence(experiment.features, experiment.precursors, peaks, extraction.precursor_ppm)
     features = ms2.join(ms1, FEATURE, "left").fillna(0.0, "ms1_area")
-    return features.select(
-        *("run_id", "feature_id", "n_detected", "ms2_area", "ms1_area", "library_cosine"),
-        *("xcorr_shape", "xcorr_coelution", "massdev", "log_sn"),
-    )
+    means = ("xcorr_shape", "xcorr_coelution", "massdev", "log_sn")
+    return features.select("run_id", "feature_id", "n_detected", "ms2_area", "ms1_area", "library_cosine", *means)
 
 
-def _traced(experiment: Experiment, extraction: Extraction, context: float | None = None) -> DataFrame:
-    assays = windowed_assays(experiment)
-    return trace_from_peaks(experiment.features, assays, experiment.peaks, extraction.fragment_ppm, context)
+def _trace(experiment: Experiment, extraction: Extraction, context: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """The traced fragments, and the peaks as prepared for further matching."""
+    assays, peaks = stage(windowed_assays(experiment)), merge_frequent_copies(experiment.peaks)
+    return trace_from_peaks(experiment.features, assays, peaks, extraction.fragment_ppm, context), peaks

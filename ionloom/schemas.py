@@ -50,6 +50,10 @@ PEAKGROUP_SUBSCORES = (
 
 FRAGMENT_KEY = ("run_id", "feature_id", "transition_id")
 
+# Keys for joins and windows. The id comes first because sorts compare the leading key fastest.
+FEATURE_KEY = ["feature_id", "run_id"]
+CELL = ["precursor_id", "run_id"]
+
 PROTEINS = {"protein_id": "bigint", "protein_accession": "string", "decoy": "int"}
 PEPTIDES = {"peptide_id": "bigint", **_typed("string", "unmodified_sequence", "modified_sequence"), "decoy": "int"}
 PEPTIDE_PROTEIN_MAPPING = _typed("bigint", "peptide_id", "protein_id")

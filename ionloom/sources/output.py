@@ -36,9 +36,9 @@ class Output:
         paths = [files.literal_path(self.path(name))] if files.exists(self.spark, self.path(name)) else []
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*(f"`{n}`" for n in schema.names))
 
-    def write(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
-        """Store `rows` as a Parquet table and return a scan of it."""
-        writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
+    def write(self, name: str, rows: DataFrame, by: str | None = None, *, is_clustered: bool = False) -> DataFrame:
+        """Store `rows` as a Parquet table and return a scan of it. Rows are shuffled by `by` unless they are already."""
+        writer = (rows if is_clustered else rows.hint("rebalance", by)).write.partitionBy(by) if by else rows.write
         writer.option("partitionOverwriteMode", "static").parquet(self.path(name), mode="overwrite")
         return self.read(name, rows.schema)
 

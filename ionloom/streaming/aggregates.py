@@ -17,7 +17,6 @@ from ionloom.settings import Extraction
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
 from ionloom.sources.upserts import BatchTable
-from ionloom.staging import lookup
 from ionloom.streaming.inbox import drain, read_inbox
 
 _BEST_FEATURES = {
@@ -80,7 +79,7 @@ def stream_chromatograms(
     Late peaks update the points stored in `calibration_traces`.
     """
     output = Output(spark, output_dir)
-    assays = lookup(windowed_assays(Experiment.of(spark, data)).where("is_irt"))
+    assays = windowed_assays(Experiment.of(spark, data))
     traces = calibration_traces(read_inbox(spark, inbox, PEAKS, files_per_batch), assays, extraction.anchor_ppm)
     points = BatchTable(output, "calibration_traces", _TRACE_POINTS)
     drain(traces, output, "stream_chromatograms", points.write, mode="update")
