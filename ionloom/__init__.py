@@ -5,9 +5,9 @@ import sys
 from pyspark import cloudpickle
 
 from ionloom.session import build_session
-from ionloom.settings import Cutoffs, Extraction, Learning
+from ionloom.settings import Cutoffs, Extraction, Intake, Learning
 
-__all__ = ["Cutoffs", "Extraction", "Learning", "build_session"]
+__all__ = ["Cutoffs", "Extraction", "Intake", "Learning", "build_session"]
 
 # The few functions that run in Python workers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

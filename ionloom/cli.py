@@ -89,7 +89,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=text, formatter_class=argparse.RawTextHelpFormatter)
+        command = commands.add_parser(
+            name, help=summary, description=text, formatter_class=argparse.RawTextHelpFormatter
+        )
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter, hints[parameter.name])

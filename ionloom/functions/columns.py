@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def nan_to_null(rows: DataFrame, names: Iterable[str] | None = None) -> DataFram
     return rows.selectExpr(*(f"nanvl(`{n}`, NULL) AS `{n}`" if n in chosen else f"`{n}`" for n in rows.columns))
 
 
+def named(columns: Mapping[str, Column | str]) -> list[Column]:
+    """Each column, or SQL expression, under its key."""
+    return [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
+
+
 def all_present(names: Iterable[str]) -> Column:
     """True if none of the named columns is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))

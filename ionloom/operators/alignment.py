@@ -64,6 +64,6 @@ def match_across_runs(peakgroups: DataFrame, mappings: DataFrame, max_rt_differe
     # Spark splits a skewed join only between plain shuffles, hence the staging before it and the rebalance after.
     near = aligned.join(stage(seeds), "precursor_id").where(F.expr("abs(aligned_rt - seed_rt)") <= max_rt_difference)
     return _best(near.hint("rebalance"), CELL).selectExpr(
-        *("run_id", "precursor_id", "feature_id", "decoy", "rt", "aligned_rt", "intensity", "qvalue"),
+        "run_id", "precursor_id", "feature_id", "decoy", "rt", "aligned_rt", "intensity", "qvalue",
         "feature_id = seed AS is_seed",
     )

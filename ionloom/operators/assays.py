@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ionloom.schemas import ISOLATION_WINDOWS
 from ionloom.sources.experiment import Experiment
-from ionloom.sources.windows import IsolationWindow, collect_windows
+from ionloom.sources.windows import IsolationWindow
 from ionloom.staging import local_table
 
 
@@ -33,5 +33,5 @@ def with_window(rows: DataFrame, mz: str, windows: Sequence[IsolationWindow]) ->
 
 def windowed_assays(experiment: Experiment) -> DataFrame:
     """One row per transition whose precursor lies in a window, with the precursor's columns and `window_id`."""
-    precursors = with_window(experiment.precursors, "precursor_mz", collect_windows(experiment.isolation_windows))
-    return experiment.transitions.join(precursors.where("window_id IS NOT NULL").drop("mz_start", "mz_end"), "precursor_id")
+    precursors = with_window(experiment.precursors, "precursor_mz", experiment.windows).drop("mz_start", "mz_end")
+    return experiment.transitions.join(precursors.where("window_id IS NOT NULL"), "precursor_id")

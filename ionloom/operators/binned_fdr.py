@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ionloom.operators.fdr import class_counts, false_discovery_rate, with_qvalues
+from ionloom.operators.ranking import attach
 from ionloom.staging import lookup, stage
 
 # Histograms cover this many standard deviations on each side of the group's mean score.
@@ -62,12 +63,12 @@ def with_approximate_qvalues(
     best_case = false_discovery_rate(targets, decoys - F.col("_decoys"))
     gap = false_discovery_rate(targets, decoys) - best_case
     is_tight = gap < F.greatest(F.lit(absolute_error), relative_error * best_case)
-    merged = lookup(bins.select(*by, "_bin", F.when(is_tight, F.col("_lowest")).alias("_level")))
+    merged = stage(bins.select(*by, "_bin", F.when(is_tight, F.col("_lowest")).alias("_level")))
 
-    leveled = _look_up(binned, merged, by, "_bin").withColumn("_level", F.coalesce("_level", score))
+    leveled = attach(binned, merged, [*by, "_bin"]).withColumn("_level", F.coalesce("_level", score))
     levels = stage(_histogram(leveled, [*by, "_level"], counts))
     levels = with_qvalues(levels, by, "_level", name, (F.col("_targets"), F.col("_decoys")))
-    return _look_up(leveled, lookup(levels.select(*by, "_level", name)), by, "_level").select(*rows.columns, name)
+    return attach(leveled, stage(levels.select(*by, "_level", name)), [*by, "_level"]).select(*rows.columns, name)
 
 
 def with_smoothed_qvalues(
@@ -93,11 +94,11 @@ def with_smoothed_qvalues(
     rate = false_discovery_rate(F.sum("_targets").over(falling), F.sum("_decoys").over(falling))
     edges = density.withColumn("_rate", rate).withColumn("_at_start", F.min("_rate").over(rising))
     at_end = F.coalesce(F.lead("_at_start").over(rising), "_at_start")
-    edges = lookup(edges.select(*by, "_bin", "_at_start", at_end.alias("_at_end")))
+    edges = stage(edges.select(*by, "_bin", "_at_start", at_end.alias("_at_end")))
 
     drop = (F.col("_position") - F.col("_bin")) * (F.col("_at_start") - F.col("_at_end"))
     qvalue = F.greatest(F.col("_at_start") - drop, "_at_end")
-    return _look_up(binned, edges, by, "_bin").select(*rows.columns, qvalue.alias(name))
+    return attach(binned, edges, [*by, "_bin"]).select(*rows.columns, qvalue.alias(name))
 
 
 def _smoothed(bins: DataFrame, by: Sequence[str], n_bins: int) -> DataFrame:
@@ -117,7 +118,3 @@ def _smoothed(bins: DataFrame, by: Sequence[str], n_bins: int) -> DataFrame:
         for name in ("_targets", "_decoys")
     ]
     return spread.groupBy(*by, landing.alias("_bin")).agg(*shares)
-
-
-def _look_up(rows: DataFrame, table: DataFrame, by: Sequence[str], key: str) -> DataFrame:
-    return rows.join(table, [*by, key], "left")

@@ -21,8 +21,8 @@ from ionloom.staging import stage
 
 LABEL = ["precursor_id", "protein_accession", "modified_sequence", "precursor_charge"]
 CONFIDENT_COLUMNS = [
-    *("run_id", "precursor_id", "feature_id", "transition_id", "apex_intensity", "rt_apex"),
-    *("peakgroup_qvalue", "fragment_score", "fragment_qvalue"),
+    "run_id", "precursor_id", "feature_id", "transition_id", "apex_intensity", "rt_apex",
+    "peakgroup_qvalue", "fragment_score", "fragment_qvalue",
 ]
 
 
@@ -43,7 +43,12 @@ class Evidence:
 
     @classmethod
     def gather(
-        cls, experiment: Experiment, scores: Scores, model: LinearModel, cutoffs: Cutoffs, links: DataFrame | None = None
+        cls,
+        experiment: Experiment,
+        scores: Scores,
+        model: LinearModel,
+        cutoffs: Cutoffs,
+        links: DataFrame | None = None,
     ) -> Evidence:
         """Score the experiment's fragments. Pass `identified_links` to share them between batches of runs."""
         links = identified_links(experiment, scores, cutoffs) if links is None else links
@@ -77,7 +82,9 @@ class Evidence:
 
     def confident_with_qvalues(self) -> DataFrame:
         """As `confident`, with `fragment_qvalue`. Decoys must stay until the q-values are counted."""
-        ranked = with_qvalues(self.within_fragment_fdr(), self.by, "fragment_score", "fragment_qvalue", self.counts)
+        ranked = with_qvalues(
+            stage(self.within_fragment_fdr()), self.by, "fragment_score", "fragment_qvalue", self.counts
+        )
         return ranked.where(self.passes_upper_levels)
 
     def labels(self) -> DataFrame:
@@ -109,7 +116,7 @@ def narrow_fragments(
     fragments = partial_scores(experiment.feature_transitions, models).join(known, "transition_id")
     return complete_scores(fragments, features, models).select(
         *FRAGMENT_KEY,
-        *("precursor_id", "decoy", "n_proteins", "is_identified", "apex_intensity", "rt_apex", "peakgroup_qvalue"),
+        "precursor_id", "decoy", "n_proteins", "is_identified", "apex_intensity", "rt_apex", "peakgroup_qvalue",
         *models,
         *inputs,
     )
@@ -122,7 +129,7 @@ def identified_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs
 
 def confident_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs) -> tuple[DataFrame, DataFrame]:
     """Apply all four cutoffs to a scored flat table: the fragments, each once, and their precursors' labels."""
-    passing = scored.where((F.col("peakgroup_qvalue") < cutoffs.peakgroup) & (F.col("fragment_qvalue") < cutoffs.fragment))
+    passes = (F.col("peakgroup_qvalue") < cutoffs.peakgroup) & (F.col("fragment_qvalue") < cutoffs.fragment)
     needed = [name for name in dict.fromkeys(CONFIDENT_COLUMNS + LABEL) if name in scored.columns]
-    kept = stage(identified_rows(passing, global_table, cutoffs).select(*needed))
+    kept = stage(identified_rows(scored.where(passes), global_table, cutoffs).select(*needed))
     return distinct_fragments(kept.drop(*LABEL[1:])), precursor_labels(kept)

@@ -24,7 +24,9 @@ MAX_ITERATIONS = 25
 LAST_STEP = 1e-3
 
 
-def out_of_fold_probability(rows: DataFrame, by: Sequence[str], scaler: Scaler, seed: int, n_folds: int = 2) -> DataFrame:
+def out_of_fold_probability(
+    rows: DataFrame, by: Sequence[str], scaler: Scaler, seed: int, n_folds: int = 2
+) -> DataFrame:
     """Add each fragment's `fold` and its `probability` of being a target under a model of the other folds.
 
     Each group `by` has models of its own. The probability is null where the other folds lack a
@@ -51,7 +53,8 @@ def _fit_groups(rows: DataFrame, by: list[str], terms: list[str]) -> DataFrame:
     """The `_weights` of each group that has both classes. A group that has converged is left alone."""
     start = F.expr(f"array(ln(_share / (1 - _share)){', 0D' * (len(terms) - 1)})").alias("_weights")
     shares = rows.groupBy(*by).agg(F.avg("target").alias("_share")).where("_share > 0 AND _share < 1")
-    models = lookup(shares.select(*by, F.monotonically_increasing_id().alias("model"), start, F.lit(True).alias("_is_moving")))
+    number = F.monotonically_increasing_id().alias("model")
+    models = lookup(shares.select(*by, number, start, F.lit(True).alias("_is_moving")))
 
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
     step = F.arrow_udf(newton_steps, "array<double>")("_weights", "sums")
@@ -61,9 +64,11 @@ def _fit_groups(rows: DataFrame, by: list[str], terms: list[str]) -> DataFrame:
             break
         examples = rows.join(moving, by).select("model", "target", _probability(terms).alias("probability"), *terms)
         sums = examples.mapInArrow(newton_sums, "model bigint, sums array<double>").groupBy("model").agg(total)
+        stepped = sums.join(moving, "model").withColumn("_step", step)
         # Nine decimals hide the order in which tasks happened to add their sums.
-        moved = sums.join(moving, "model").withColumn("_step", step).selectExpr(
-            *(*by, "model"),
+        moved = stepped.selectExpr(
+            *by,
+            "model",
             "zip_with(_weights, _step, (weight, step) -> bround(weight + step, 9)) AS _weights",
             f"exists(_step, step -> abs(step) > {LAST_STEP}) AS _is_moving",
         )

@@ -81,6 +81,7 @@ def with_pvalues(rows: DataFrame, by: Sequence[str], score: str = "score") -> Da
         total={"_n_weak": (is_target & (pvalue > 0.5)).cast("int")},
     )
     pi0 = F.least(F.lit(1.0), F.greatest(F.lit(1), "_n_weak") / (0.5 * F.col("_n_targets")))
-    estimates = {"pvalue": pvalue, "pi0": pi0, "qvalue": F.least(F.lit(1.0), pi0 * F.col("_n_targets") * F.col("_rate"))}
+    qvalue = F.least(F.lit(1.0), pi0 * F.col("_n_targets") * F.col("_rate"))
+    estimates = {"pvalue": pvalue, "pi0": pi0, "qvalue": qvalue}
     known = [F.when(F.col("_n_decoys") > 0, value).alias(name) for name, value in estimates.items()]
     return ranking.result().where(is_target).select(*rows.columns, *known)

@@ -50,8 +50,8 @@ def joint_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         for given in LABELS
         for inferred in LABELS
     ]
-    joint = judged.withColumn("inferred", _inferred_label(limits)).groupBy(*by, *names).agg(F.array(*cells).alias("joint"))
-    return joint.select(*by, F.inline("joint"))
+    groups = judged.withColumn("inferred", _inferred_label(limits)).groupBy(*by, *names)
+    return groups.agg(F.array(*cells).alias("joint")).select(*by, F.inline("joint"))
 
 
 def flag_label_issues(rows: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ def assay_table(experiment: Experiment) -> DataFrame:
     )
     peptides = experiment.peptides.select("peptide_id", "modified_sequence").join(accessions, "peptide_id", "left")
     return experiment.transitions.join(experiment.precursors.join(peptides, "peptide_id"), "precursor_id").select(
-        *("transition_id", "precursor_id", "peptide_id", "modified_sequence", "charge", "precursor_mz", "product_mz"),
-        *("library_rt", "library_intensity", "annotation", "decoy", "is_irt", "proteins"),
+        "transition_id", "precursor_id", "peptide_id", "modified_sequence", "charge", "precursor_mz", "product_mz",
+        "library_rt", "library_intensity", "annotation", "decoy", "is_irt", "proteins",
         F.zeroifnull("n").cast("bigint").alias("n_proteins"),
     )
 

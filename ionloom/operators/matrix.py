@@ -52,8 +52,8 @@ def quantity_lines(quantities: DataFrame, labels: DataFrame, runs: Sequence[str]
         .join(labels, "precursor_id")
         .selectExpr(
             *by,
-            *("protein_accession AS protein", "modified_sequence AS peptide", "precursor_id AS precursor"),
-            *("precursor_charge AS charge", "consensus_rt AS rt", "intensities"),
+            "protein_accession AS protein", "modified_sequence AS peptide", "precursor_id AS precursor",
+            "precursor_charge AS charge", "consensus_rt AS rt", "intensities",
         )
     )
 

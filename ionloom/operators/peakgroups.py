@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ionloom.functions.columns import all_present, joined_text, unit_hash
+from ionloom.functions.columns import all_present, joined_text, named, unit_hash
 from ionloom.functions.linear import LinearModel
 from ionloom.operators.fdr import with_qvalues
 from ionloom.operators.library import passes_globally, protein_links
@@ -47,7 +47,7 @@ def pool_summary(features: DataFrame, precursors: DataFrame) -> DataFrame:
         "n_precursors": "count(decoy)",
         "n_unknown_precursors": "count_if(decoy IS NULL)",
     }
-    return cells.groupBy("run_id").agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+    return cells.groupBy("run_id").agg(*named(figures))
 
 
 def usable_features(features: DataFrame, precursors: DataFrame) -> DataFrame:
@@ -123,8 +123,8 @@ def passing_peakgroups(experiment: Experiment, scores: Scores, cutoffs: Cutoffs)
         experiment.features.join(scores.peakgroups.where(F.col("peakgroup_qvalue") < cutoffs.peakgroup), "feature_id")
         .join(precursors, "precursor_id")
         .selectExpr(
-            *("run_id", "feature_id", "precursor_id", "modified_sequence", "precursor_charge AS charge", "proteins"),
-            *("precursor_decoy AS decoy", "exp_rt AS rt", "area_intensity AS intensity"),
-            *("peakgroup_score AS score", "peakgroup_qvalue AS qvalue"),
+            "run_id", "feature_id", "precursor_id", "modified_sequence", "precursor_charge AS charge", "proteins",
+            "precursor_decoy AS decoy", "exp_rt AS rt", "area_intensity AS intensity",
+            "peakgroup_score AS score", "peakgroup_qvalue AS qvalue",
         )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ionloom.operators.ranking import first_rows, median_by
 from ionloom.schemas import CELL
+from ionloom.staging import stage
 
 
 def check_method(method: str) -> None:
@@ -24,28 +25,41 @@ def quantify(fragments: DataFrame, method: str) -> DataFrame:
     a mean or median of none is null. `rt` is the median apex time of the fragments used.
 
     `top1` differs: it takes the most confident intensity that exists, and the time of the most
-    confident fragment. `fragments` is scanned several times, as in `Ranking.of`.
+    confident fragment.
     """
     check_method(method)
-    total = F.coalesce(F.sum("apex_intensity"), F.lit(0.0)).alias("intensity")
-    count = F.count("*").alias("n_fragments")
-    if method == "sum":
-        cells = median_by(fragments, CELL, "rt_apex", "rt", total, count)
-    elif method == "mean":
-        cells = median_by(fragments, CELL, "rt_apex", "rt", F.avg("apex_intensity").alias("intensity"), count)
-    elif method == "median":
-        times = median_by(fragments, CELL, "rt_apex", "rt", count)
-        cells = median_by(fragments, CELL, "apex_intensity", "intensity").join(times, CELL)
-    elif method == "top1":
-        order = F.struct(*_confidence_order(fragments))
-        intensity = F.min_by("apex_intensity", F.when(F.col("apex_intensity").isNotNull(), order))
-        cells = fragments.groupBy(*CELL).agg(intensity.alias("intensity"), F.min_by("rt_apex", order).alias("rt"), count)
-    else:
+    if method == "top1":
+        cells = _first_measured(fragments)
+    elif method.startswith("top"):
         chosen = most_confident(fragments, int(method.removeprefix("top")))
-        cells = chosen.groupBy(*CELL).agg(total, F.median("rt_apex").alias("rt"), count)
+        cells = chosen.groupBy(*CELL).agg(_total(), F.median("rt_apex").alias("rt"), _count())
+    else:
+        cells = _pooled(stage(fragments.select(*CELL, "apex_intensity", "rt_apex")), method)
     return cells.select("run_id", "precursor_id", "intensity", "rt", "n_fragments")
 
 
+def _total() -> Column:
+    return F.coalesce(F.sum("apex_intensity"), F.lit(0.0)).alias("intensity")
+
+
+def _count() -> Column:
+    return F.count("*").alias("n_fragments")
+
+
+def _pooled(fragments: DataFrame, method: str) -> DataFrame:
+    if method == "median":
+        times = median_by(fragments, CELL, "rt_apex", "rt", _count())
+        return median_by(fragments, CELL, "apex_intensity", "intensity").join(times, CELL)
+    intensity = _total() if method == "sum" else F.avg("apex_intensity").alias("intensity")
+    return median_by(fragments, CELL, "rt_apex", "rt", intensity, _count())
+
+
+def _first_measured(fragments: DataFrame) -> DataFrame:
+    order = F.struct(*_confidence_order(fragments))
+    intensity = F.min_by("apex_intensity", F.when(F.col("apex_intensity").isNotNull(), order)).alias("intensity")
+    return fragments.groupBy(*CELL).agg(intensity, F.min_by("rt_apex", order).alias("rt"), _count())
+
+
 def most_confident(fragments: DataFrame, n: int) -> DataFrame:
     """The `n` most confident fragments of each run and precursor, numbered by `place`."""
     check_method(f"top{n}")

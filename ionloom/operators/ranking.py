@@ -82,7 +82,7 @@ class Ranking:
     def _task_window(self) -> WindowSpec:
         if self.is_sliced:
             return Window.partitionBy(_SLICE, _SALT, _IS_CUT, *self.by)
-        return Window.partitionBy(*(self.by or [F.isnull(self.score)]))
+        return group_window(self.by, self.score)
 
     def _carry_across_cuts(
         self, rows: DataFrame, accumulated: DataFrame, above: list[str], below: list[str], whole: list[str]
@@ -112,6 +112,11 @@ class Ranking:
         return accumulated.join(F.broadcast(slices), [*self.by, _SLICE], "left").withColumns(completed).drop("_carried")
 
 
+def group_window(by: Sequence[str], score: str) -> WindowSpec:
+    """A window per group, for a table known to be small. Without keys, the scored rows are the one group."""
+    return Window.partitionBy(*(by or [F.isnull(score)]))
+
+
 def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the columns of a table with at most one row per group, null where it has none."""
     if by:
@@ -131,7 +136,7 @@ def _find_cuts(rows: DataFrame, by: Sequence[str], score: str, n_rows: int) -> t
         return None
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*by, score).sample(stride / slice_rows, seed=0)
-    place = F.row_number().over(Window.partitionBy(*(by or [F.isnull(score)])).orderBy(score))
+    place = F.row_number().over(group_window(by, score).orderBy(score))
     marks = sample.withColumn("_place", place).where(F.col("_place") % stride == 0)
     cuts = marks.groupBy(*by).agg(F.sort_array(F.collect_set(score)).alias(_CUTS))
     table = cuts.toArrow()

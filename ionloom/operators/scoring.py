@@ -26,7 +26,8 @@ def partial_scores(fragments: DataFrame, models: Mapping[str, LinearModel]) -> D
     The eleven sub-scores are folded into one number right at the scan, so the shuffles that follow
     carry a fraction of each row.
     """
-    return distinct_fragments(fragments.withColumns({name: m.add_terms(FRAGMENT_SUBSCORES) for name, m in models.items()}))
+    sums = {name: model.add_terms(FRAGMENT_SUBSCORES) for name, model in models.items()}
+    return distinct_fragments(fragments.withColumns(sums))
 
 
 def complete_scores(partial: DataFrame, features: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
@@ -75,7 +76,8 @@ def apply_scorer(rows: DataFrame, scorer: Scorer) -> DataFrame:
     complete = rows.where("is_complete")
     if isinstance(scorer, Transformer):
         predicted = scorer.transform(complete.withColumn("features", array_to_vector(F.array(*CLASSIFIER_INPUTS))))
-        scored = predicted.select(*rows.columns, vector_to_array(F.col("rawPrediction"))[1].alias("score"))
+        per_class = F.col("probability" if "probability" in predicted.columns else "rawPrediction")
+        scored = predicted.select(*rows.columns, vector_to_array(per_class)[1].alias("score"))
     else:
         score = scorer if isinstance(scorer, Column) else scorer(*map(F.col, CLASSIFIER_INPUTS))
         scored = complete.withColumn("score", score.cast("double"))

@@ -9,6 +9,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ionloom.functions.columns import named
 from ionloom.functions.statistics import correlation
 from ionloom.operators.confidence import Evidence
 from ionloom.operators.fdr import score_thresholds
@@ -26,7 +27,9 @@ def funnel(evidence: Evidence) -> DataFrame:
 
     Stages are nested, so each entity is described by the `depth` that its best fragment reaches.
     """
-    thresholds = score_thresholds(evidence.fragments, ["run_id"], evidence.cutoffs.fragment, "fragment_score", evidence.counts)
+    thresholds = score_thresholds(
+        evidence.fragments, ["run_id"], evidence.cutoffs.fragment, "fragment_score", evidence.counts
+    )
     depth = (
         F.when(evidence.passes_upper_levels & (F.col("fragment_score") >= F.col("threshold")), 3)
         .when(evidence.passes_upper_levels, 2)
@@ -64,7 +67,9 @@ def cutoff_grid(fragments: DataFrame, permilles: Sequence[int], n_runs: int) ->
         F.count_if((F.col("peakgroup_qvalue") < upper / 1000) & (F.col("fragment_qvalue") < lower / 1000)).alias(name)
         for name, (upper, lower) in pairs.items()
     ]
-    per_precursor = [F.expr(f"struct(sum({name}) AS fragments, count_if({name} > 0) AS cells) AS {name}") for name in pairs]
+    per_precursor = [
+        F.expr(f"struct(sum({name}) AS fragments, count_if({name} > 0) AS cells) AS {name}") for name in pairs
+    ]
     totals = ", ".join(
         f"struct({upper:d} AS peakgroup_permille, {lower:d} AS fragment_permille,"
         f" zeroifnull(sum({name}.fragments)) AS n_fragments, zeroifnull(sum({name}.cells)) AS n_cells,"
@@ -86,8 +91,9 @@ def classifier_yield(evidence: Evidence) -> DataFrame:
         "n_precursors": F.count_distinct(F.when(confident, F.col("precursor_id"))),
         "total_intensity": F.sum(F.when(confident, F.col("apex_intensity"))),
     }
-    passed = evidence.within_fragment_fdr().groupBy(*evidence.by).agg(*(value.alias(name) for name, value in figures.items()))
-    return evidence.fragments.select(*evidence.by).distinct().join(passed, list(evidence.by), "left").fillna(0, list(figures))
+    passed = evidence.within_fragment_fdr().groupBy(*evidence.by).agg(*named(figures))
+    groups = evidence.fragments.select(*evidence.by).distinct()
+    return groups.join(passed, list(evidence.by), "left").fillna(0, list(figures))
 
 
 def method_statistics(quantities: DataFrame, methods: Sequence[str]) -> DataFrame:
@@ -98,8 +104,9 @@ def method_statistics(quantities: DataFrame, methods: Sequence[str]) -> DataFram
     by_value = median_by(values, ["method"], "intensity", "median_intensity", F.count("*").alias("n_values"))
     by_precursor = median_by(precursors, ["method"], "cv", "median_cv", F.count("*").alias("n_precursors"))
     listed = local_table(quantities.sparkSession, [(method,) for method in methods], {"method": "string"})
-    joined = listed.join(by_value, "method", "left").join(by_precursor, "method", "left").fillna(0, ["n_values", "n_precursors"])
-    return joined.select("method", "n_values", "n_precursors", "median_intensity", "median_cv")
+    joined = listed.join(by_value, "method", "left").join(by_precursor, "method", "left")
+    counts = ["n_values", "n_precursors"]
+    return joined.fillna(0, counts).select("method", *counts, "median_intensity", "median_cv")
 
 
 def agreement(standard: DataFrame, filtered: DataFrame, runs: DataFrame) -> DataFrame:
@@ -115,7 +122,7 @@ def agreement(standard: DataFrame, filtered: DataFrame, runs: DataFrame) -> Data
         "n_standard_only": F.count_if(F.isnull("filtered")),
         "n_filtered_only": F.count_if(F.isnull("standard")),
     }
-    figures = [*(count.alias(name) for name, count in counts.items()), correlation(*logs).alias("log_correlation")]
+    figures = [*named(counts), correlation(*logs).alias("log_correlation")]
     per_run = runs.join(median_by(pairs, ["run_id"], "ratio", "median_ratio", *figures), "run_id", "left")
     return per_run.fillna(0, list(counts)).select("run_id", *counts, "median_ratio", "log_correlation")
 
@@ -125,8 +132,8 @@ def identification_growth(identified: DataFrame, runs: Sequence[str]) -> DataFra
 
     Each run is reduced to one HyperLogLog sketch per class, and the running union is over those.
     """
-    sketch = F.hll_sketch_agg("precursor_id", SKETCH_BITS).alias("sketch")
-    sketches = identified.select(*CELL, "decoy").distinct().groupBy("run_id", "decoy").agg(F.count("*").alias("n"), sketch)
+    figures = {"n": F.count("*"), "sketch": F.hll_sketch_agg("precursor_id", SKETCH_BITS)}
+    sketches = identified.select(*CELL, "decoy").distinct().groupBy("run_id", "decoy").agg(*named(figures))
     slots = [(run, run_no, decoy) for run_no, run in enumerate(runs, start=1) for decoy in (0, 1)]
     listed = local_table(identified.sparkSession, slots, {"run_id": "string", "run_no": "int", "decoy": "int"})
     so_far = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(Window.partitionBy("decoy").orderBy("run_no")))

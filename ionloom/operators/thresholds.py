@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ionloom.operators.ranking import Ranking, attach
+from ionloom.operators.ranking import Ranking, attach, group_window
 from ionloom.staging import ROWS_PER_TASK, lookup, size_limit, stage
 
 # Bins are logarithmic in the size of the score: a few hundred for usual scores, and bounded for any.
@@ -17,7 +17,9 @@ Test = Callable[[Column, Column], Column]
 _COUNTS = ("n_targets", "n_decoys")
 
 
-def lowest_passing(rows: DataFrame, by: Sequence[str], score: str, counts: tuple[Column, Column], passes: Test) -> DataFrame:
+def lowest_passing(
+    rows: DataFrame, by: Sequence[str], score: str, counts: tuple[Column, Column], passes: Test
+) -> DataFrame:
     """Per group, the lowest score at which the targets and decoys scoring at least as high pass a test.
 
     Returns `threshold`, `n_targets` and `n_decoys`; a group that never passes has no row. `counts`
@@ -30,7 +32,8 @@ def lowest_passing(rows: DataFrame, by: Sequence[str], score: str, counts: tuple
         points, n_rows = stage(_near_threshold(points, by, passes)), None
     running = Ranking.of(points, by, "threshold", n_rows).accumulate(sum_above={name: F.col(name) for name in _COUNTS})
     passing = running.result().where(passes(*map(F.col, _COUNTS)))
-    return passing.groupBy(*by).agg(F.min("threshold").alias("threshold"), *(F.max(name).alias(name) for name in _COUNTS))
+    admitted = [F.max(name).alias(name) for name in _COUNTS]
+    return passing.groupBy(*by).agg(F.min("threshold").alias("threshold"), *admitted)
 
 
 def _near_threshold(points: DataFrame, by: Sequence[str], passes: Test) -> DataFrame:
@@ -44,7 +47,7 @@ def _near_threshold(points: DataFrame, by: Sequence[str], passes: Test) -> DataF
     number = F.floor(F.signum("threshold") * F.log1p(F.abs("threshold")) * BINS_PER_LOG_UNIT)
     bins = points.groupBy(*by, number).agg(F.min("threshold").alias("lowest"), *sums)
 
-    targets, decoys = (F.sum(name).over(Window.partitionBy(*by).orderBy(F.desc("lowest"))) for name in _COUNTS)
+    targets, decoys = (F.sum(name).over(group_window(by, "lowest").orderBy(F.desc("lowest"))) for name in _COUNTS)
     tests = {"_floor": passes(targets, decoys - F.col("n_decoys")), "_ceiling": passes(targets, decoys)}
     tested = bins.withColumns({name: F.when(test, F.col("lowest")) for name, test in tests.items()})
     brackets = lookup(tested.groupBy(*by).agg(*(F.min(name).alias(name) for name in tests)))

@@ -18,7 +18,9 @@ from ionloom.staging import run_names
 ALIGNED_TITLES = {"precursor_id": "Precursor", "decoy": "Decoy", "consensus_rt": "RT"}
 
 
-def align_rt(spark: SparkSession, data: Data, output_dir: str | None = None, *, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
+def align_rt(
+    spark: SparkSession, data: Data, output_dir: str | None = None, *, cutoffs: Cutoffs = Cutoffs()
+) -> DataFrame:
     """Map every run onto the time scale of the run with the most identifications. Writes `time_mappings`."""
     mappings = time_mappings(imported_peakgroups(Experiment.of(spark, data), cutoffs))
     return Output(spark, output_dir).write("time_mappings", mappings)

@@ -8,7 +8,8 @@ _BEST_FIRST = "ORDER BY qvalue, score DESC NULLS LAST, feature_id"
 def time_mappings(peakgroups: str) -> str:
     return f"""
 WITH passing AS ({peakgroups}), best AS (
-    SELECT * FROM passing WHERE decoy = 0 QUALIFY row_number() OVER (PARTITION BY run_id, precursor_id {_BEST_FIRST}) = 1
+    SELECT * FROM passing WHERE decoy = 0
+    QUALIFY row_number() OVER (PARTITION BY run_id, precursor_id {_BEST_FIRST}) = 1
 ), base AS (
     SELECT run_id AS base_run_id FROM best GROUP BY run_id ORDER BY count(*) DESC, run_id LIMIT 1
 ), fits AS (

@@ -82,7 +82,8 @@ def precision_threshold(
     spark: SparkSession, data: Data, *, model_ids: Sequence[str] = CLASSIFIER_IDS, min_precision: float = 0.9
 ) -> DataFrame:
     """Find the lowest score at which each classifier reaches `min_precision`, and the recall it leaves."""
-    return evaluation.precision_tradeoff(_staged_scores(Experiment.of(spark, data), model_ids), ["model_id"], min_precision)
+    scores = _staged_scores(Experiment.of(spark, data), model_ids)
+    return evaluation.precision_tradeoff(scores, ["model_id"], min_precision)
 
 
 def confident_joint(spark: SparkSession, data: Data, *, model_id: str = "baseline") -> DataFrame:
@@ -106,7 +107,9 @@ def custom_scorer(spark: SparkSession, data: Data, *, scorer: Scorer | None = No
     return with_qvalues(scored, ["run_id"], counts=evaluation.label_counts())
 
 
-def cv_probability(spark: SparkSession, data: Data, *, scaler_id: str = "baseline", n_folds: int = 2, seed: int = 0) -> DataFrame:
+def cv_probability(
+    spark: SparkSession, data: Data, *, scaler_id: str = "baseline", n_folds: int = 2, seed: int = 0
+) -> DataFrame:
     """Score complete rows by out-of-fold probabilities from a classifier refitted on their own run.
 
     Only the scaler of the stored model `scaler_id` is used. Q-values follow within each run.
@@ -114,7 +117,8 @@ def cv_probability(spark: SparkSession, data: Data, *, scaler_id: str = "baselin
     experiment = Experiment.of(spark, data)
     scaler = experiment.classifier(scaler_id).scaler
     refitted = out_of_fold_probability(stage(complete_rows(experiment)), ["run_id"], scaler, seed, n_folds)
-    return with_qvalues(stage(refitted.drop(*CLASSIFIER_INPUTS)), ["run_id"], "probability", counts=evaluation.label_counts())
+    probabilities = stage(refitted.drop(*CLASSIFIER_INPUTS))
+    return with_qvalues(probabilities, ["run_id"], "probability", counts=evaluation.label_counts())
 
 
 def _staged_scores(experiment: Experiment, model_ids: Sequence[str]) -> DataFrame:

@@ -62,7 +62,12 @@ def score_fragments(
 
 
 def fragment_qvalues_approx(
-    spark: SparkSession, data: Data, *, model_id: str = "confident", absolute_error: float = 0.001, relative_error: float = 0.05
+    spark: SparkSession,
+    data: Data,
+    *,
+    model_id: str = "confident",
+    absolute_error: float = 0.001,
+    relative_error: float = 0.05,
 ) -> DataFrame:
     """Estimate the q-values of `score_fragments` from histograms, within the larger of the two errors."""
     evidence = imported_evidence(Experiment.of(spark, data), model_id)

@@ -14,7 +14,6 @@ from ionloom.schemas import GLOBAL_TABLE
 from ionloom.settings import Cutoffs
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
-from ionloom.sources.windows import collect_windows, read_window_file
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +36,9 @@ def assign_windows(spark: SparkSession, data: Data, *, window_file: str | None =
     below the window's end, whose heavier isotopes fall outside it. Windows come from the experiment
     or from a tab-separated `window_file`.
     """
-    experiment = Experiment.of(spark, data)
-    windows = read_window_file(spark, window_file) if window_file else collect_windows(experiment.isolation_windows)
-    assigned = with_window(experiment.precursors.select("precursor_id", "precursor_mz"), "precursor_mz", windows)
+    experiment = Experiment.of(spark, data).with_window_file(window_file)
+    precursors = experiment.precursors.select("precursor_id", "precursor_mz")
+    assigned = with_window(precursors, "precursor_mz", experiment.windows)
     return assigned.withColumn("near_upper_edge", F.col("mz_end") - F.col("precursor_mz") < edge)
 
 

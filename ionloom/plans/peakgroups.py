@@ -57,7 +57,8 @@ def learn_peakgroup_model(
     """
     experiment = Experiment.of(spark, data)
     sample = peakgroups.subsample(experiment.features, learning.ratio, learning.seed)
-    model = learn_and_save(peakgroups.usable_features(sample, experiment.precursors), Output(spark, output_dir), learning)
+    usable = peakgroups.usable_features(sample, experiment.precursors)
+    model = learn_and_save(usable, Output(spark, output_dir), learning)
     return model_table(spark, {"peakgroup": model}).drop("model_id")
 
 
@@ -89,7 +90,7 @@ def best_peakgroups(
 
 
 def peakgroup_pvalues(spark: SparkSession, data: Data, *, model_id: str = "peakgroup") -> DataFrame:
-    """Give target peak groups p-values from their run's decoys, and q-values corrected for the share of false targets."""
+    """Give target peak groups decoy-based p-values, and q-values corrected for the share of false targets."""
     scored = stage(_scored(Experiment.of(spark, data), model_id).drop("precursor_id"))
     return with_pvalues(scored, ["run_id"]).drop("decoy")
 

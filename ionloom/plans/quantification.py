@@ -28,9 +28,10 @@ from ionloom.operators.scores import Scores
 from ionloom.plans.fragments import imported_evidence
 from ionloom.schemas import CELL, CLASSIFIER_INPUTS, GLOBAL_TABLE, SCORED_FRAGMENT_TABLE
 from ionloom.settings import Cutoffs
-from ionloom.sources.delimited import find_run_files, read_common_columns, read_table
+from ionloom.sources.delimited import read_common_columns, read_table
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
+from ionloom.sources.run_files import find_run_files
 from ionloom.staging import run_names, stage
 
 
@@ -96,7 +97,8 @@ def quant_matrix_refit(
     runs, scaler = matrix_runs(experiment), experiment.classifier(scaler_id).scaler
     scores = Scores.imported(experiment.imported_scores)
     links = identified_links(experiment, scores, cutoffs)
-    rows = stage(narrow_fragments(experiment, scores, links, {}, *CLASSIFIER_INPUTS).where(all_present(CLASSIFIER_INPUTS)))
+    unscored = narrow_fragments(experiment, scores, links, {}, *CLASSIFIER_INPUTS)
+    rows = stage(unscored.where(all_present(CLASSIFIER_INPUTS)))
     refitted = out_of_fold_probability(rows.withColumn("target", 1 - F.col("decoy")), ["run_id"], scaler, seed)
     fragments = refitted.drop(*CLASSIFIER_INPUTS, "target", "fold").withColumnRenamed("probability", "fragment_score")
     evidence = Evidence(stage(fragments), links, cutoffs)
@@ -119,9 +121,8 @@ def top_fragments(
     experiment = Experiment.of(spark, data)
     chosen = most_confident(imported_evidence(experiment, model_id, cutoffs).confident_with_qvalues(), n)
     annotated = chosen.join(experiment.transitions.select("transition_id", "annotation"), "transition_id")
-    return annotated.select(
-        "run_id", "precursor_id", "place", "feature_id", "transition_id", "annotation", "apex_intensity", "fragment_qvalue"
-    )
+    fragment = ("feature_id", "transition_id", "annotation", "apex_intensity", "fragment_qvalue")
+    return annotated.select("run_id", "precursor_id", "place", *fragment)
 
 
 def quantities(

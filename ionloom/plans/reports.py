@@ -99,7 +99,9 @@ def fdr_cutoff_sweep(
     return summaries.cutoff_grid(evidence.confident_with_qvalues(), permilles, len(run_names(experiment.features)))
 
 
-def fdr_funnel(spark: SparkSession, data: Data, *, model_id: str = "confident", cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
+def fdr_funnel(
+    spark: SparkSession, data: Data, *, model_id: str = "confident", cutoffs: Cutoffs = Cutoffs()
+) -> DataFrame:
     """Count what is left of each run after each level of FDR control."""
     return summaries.funnel(imported_evidence(Experiment.of(spark, data), model_id, cutoffs))
 

@@ -22,7 +22,8 @@ WITH confident AS ({CONFIDENT_FRAGMENTS}), cells AS (
     SELECT method, stddev_samp(intensity) / avg(intensity) AS cv
     FROM cells GROUP BY method, precursor_id HAVING count(intensity) > 1 AND avg(intensity) > 0
 )
-SELECT method, count(intensity) AS n_values, count(DISTINCT precursor_id) FILTER (intensity IS NOT NULL) AS n_precursors,
+SELECT method, count(intensity) AS n_values,
+    count(DISTINCT precursor_id) FILTER (intensity IS NOT NULL) AS n_precursors,
     median(intensity) AS median_intensity, (SELECT median(cv) FROM variation v WHERE v.method = m.method) AS median_cv
 FROM (SELECT unnest({_METHODS}) AS method) m LEFT JOIN cells USING (method)
 GROUP BY m.method"""
@@ -56,7 +57,9 @@ FROM (SELECT DISTINCT run_id FROM features) LEFT JOIN pairs USING (run_id)
 GROUP BY run_id"""
 
 CUTOFF_GRID = f"""
-WITH grid AS (SELECT *, unnest([1, 10, 50]) AS fragment_permille FROM (SELECT unnest([1, 10, 50]) AS peakgroup_permille))
+WITH grid AS (
+    SELECT *, unnest([1, 10, 50]) AS fragment_permille FROM (SELECT unnest([1, 10, 50]) AS peakgroup_permille)
+)
 SELECT peakgroup_permille, fragment_permille,
     count(DISTINCT (feature_id, transition_id)) FILTER (is_identified) AS n_fragments,
     count(DISTINCT (run_id, precursor_id)) FILTER (is_identified) AS n_cells,

@@ -10,13 +10,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ionloom.functions.columns import named
 from ionloom.operators.assays import with_window
 from ionloom.operators.ranking import Ranking
 from ionloom.schemas import PEAKS
 from ionloom.sources import mzml
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
-from ionloom.sources.windows import collect_windows
 from ionloom.staging import stage
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def spectra_file_report(spark: SparkSession, data: Data) -> DataFrame:
         "rt_first": F.min("rt"),
         "rt_last": F.max("rt"),
     }
-    per_file = stage(spectra.groupBy("file_path", "run_id").agg(*(value.alias(name) for name, value in figures.items())))
+    per_file = stage(spectra.groupBy("file_path", "run_id").agg(*named(figures)))
     return mzml.with_name_clash(per_file).select("file_path", "run_id", "name_clash", *figures)
 
 
@@ -63,7 +63,7 @@ def convert_spectra(spark: SparkSession, data: Data, output_dir: str | None = No
     their peaks could not be told apart. Writes `peaks` split by run, `quarantine` and `name_clashes`.
     """
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
-    windows = collect_windows(experiment.isolation_windows)
+    windows = experiment.windows
     spectra, clashes = _decode_and_report(experiment, output)
     good = spectra.where("problem IS NULL").join(clashes, "file_path", "left_anti")
 
@@ -71,10 +71,9 @@ def convert_spectra(spark: SparkSession, data: Data, output_dir: str | None = No
     in_file_order = Ranking.of(good.withColumn("earliness", -F.col("spectrum_index")), ["file_path"], "earliness")
     opens_cycle = (is_ms1 & (F.col("spectrum_index") > 0)).cast("int")
     scans = with_window(in_file_order.accumulate(sum_above={"cycle_no": opens_cycle}).result(), "isolation_mz", windows)
-    peaks = scans.hint("rebalance", "run_id").select(
-        *("run_id", F.col("cycle_no").cast("int"), "ms_level", F.when(~is_ms1, F.col("window_id")).alias("window_id"), "rt"),
-        F.inline(F.arrays_zip("mz", "intensity")),
-    )
+    scans = scans.withColumns({"cycle_no": F.expr("int(cycle_no)"), "window_id": F.when(~is_ms1, F.col("window_id"))})
+    points = F.inline(F.arrays_zip("mz", "intensity"))
+    peaks = scans.hint("rebalance", "run_id").select("run_id", "cycle_no", "ms_level", "window_id", "rt", points)
     return output.write("peaks", peaks.selectExpr(*PEAKS), by="run_id", is_clustered=True)
 
 
@@ -82,8 +81,8 @@ def _decode_and_report(experiment: Experiment, output: Output) -> tuple[DataFram
     spectra = stage(mzml.decode_spectra(mzml.distinct_deliveries(experiment.mzml_spectra)))
     if n_bad := output.write("quarantine", mzml.bad_spectra(spectra)).count():
         log.warning("%d damaged spectra were set aside; see %s", n_bad, output.path("quarantine"))
-    named = mzml.with_name_clash(spectra.select("run_id", "file_path").distinct())
-    clashes = output.write("name_clashes", named.where("name_clash").drop("name_clash"))
+    uploads = mzml.with_name_clash(spectra.select("run_id", "file_path").distinct())
+    clashes = output.write("name_clashes", uploads.where("name_clash").drop("name_clash"))
     if n_clashing := clashes.count():
         log.warning("%d files share a run name with another; see %s", n_clashing, output.path("name_clashes"))
     return spectra, clashes

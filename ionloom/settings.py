@@ -58,5 +58,17 @@ class Learning:
             raise ValueError("learning needs at least two repeats and one iteration")
 
 
+@dataclass(frozen=True)
+class Intake:
+    """How a stream takes in files. With `poll_seconds` it keeps running; with 0 it stops once the inbox is drained."""
+
+    files_per_batch: int = 1000
+    poll_seconds: int = 0
+
+    def __post_init__(self) -> None:
+        if self.files_per_batch < 1 or self.poll_seconds < 0:
+            raise ValueError("a batch needs at least one file, and the polling interval cannot be negative")
+
+
 # Training data is extracted with a wider fragment tolerance from strictly calibrated runs.
 TRAINING_EXTRACTION = Extraction(anchor_ppm=25.0, fragment_ppm=25.0, min_r_squared=0.95)

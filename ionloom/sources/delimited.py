@@ -1,49 +1,27 @@
-"""Per-run text tables: tab-separated fragment tables and comma-separated training tables.
-
-A run is either one file, named after the run, or a folder `run_id=<run>` of part files as the jobs
-of this library write them.
-"""
+"""Per-run text tables: tab-separated fragment tables and comma-separated training tables."""
 
 from __future__ import annotations
 
 import csv
-import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from ionloom.functions.columns import nan_to_null, run_name
+from ionloom.functions.columns import nan_to_null
 from ionloom.schemas import Layout, ddl
 from ionloom.sources import files
+from ionloom.sources.run_files import find_run_files, scannable, scanned_path, scanned_run
 
 SEPARATORS = {"tsv": "\t", "csv": ","}
 # Quotes are doubled as spreadsheets do it, and blanks around a value belong to the value.
 TEXT_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_RUN_FOLDER = r"/(?:run_id|file_id)=([^/]+)/part-[^/]+$"
 _HEADER_THREADS = 16
 
 
-def find_run_files(spark: SparkSession, folder: str, extension: str) -> dict[str, str]:
-    """Map each `*.<extension>` file below `folder` to its run. Fails if two sources name one run."""
-    runs: dict[str, str] = {}
-    sources: dict[str, set[str]] = defaultdict(set)
-    for path in files.list_files(spark, folder, f"*.{extension}"):
-        parent, _, name = path.rpartition("/")
-        part_of = re.search(_RUN_FOLDER, path)
-        runs[path] = unquote(part_of[1]) if part_of else name.split(".")[0]
-        sources[runs[path]].add(parent if part_of else path)
-    if not runs:
-        raise FileNotFoundError(f"no run files (*.{extension}) below {folder}")
-    if clashes := {run: sorted(paths) for run, paths in sources.items() if len(paths) > 1}:
-        raise ValueError(f"several files give the same run name: {clashes}")
-    return runs
-
-
 def read_run_tables(spark: SparkSession, folder: str, layout: Layout, extension: str = "tsv") -> DataFrame:
     """All runs below `folder` as one table with `file_name` and `run_id`; headers must equal `layout`."""
     by_header = _by_header(spark, list(find_run_files(spark, folder, extension)), extension)
@@ -68,8 +46,12 @@ def read_common_columns(spark: SparkSession, folder: str, layout: Layout, extens
 
 def read_table(spark: SparkSession, path: str, layout: Layout, extension: str = "tsv") -> DataFrame:
     """One text table that is not split by run: a file or a folder of part files."""
-    reader = spark.read.schema(ddl(layout)).options(**TEXT_OPTIONS, enforceSchema=False)
-    return nan_to_null(reader.csv(files.literal_path(path), sep=SEPARATORS[extension], mode="FAILFAST"))
+    return nan_to_null(_reader(spark, layout, extension).csv(files.literal_path(path), enforceSchema=False))
+
+
+def _reader(spark: SparkSession, layout: Layout, extension: str) -> DataFrameReader:
+    options = {**TEXT_OPTIONS, "sep": SEPARATORS[extension], "nanValue": "nan", "mode": "FAILFAST"}
+    return spark.read.schema(ddl(layout)).options(**options)
 
 
 def _by_header(spark: SparkSession, paths: list[str], extension: str) -> dict[tuple[str, ...], list[str]]:
@@ -84,20 +66,11 @@ def _by_header(spark: SparkSession, paths: list[str], extension: str) -> dict[tu
 
 def _scan(spark: SparkSession, by_header: dict, layout: Layout, extension: str) -> DataFrame:
     """One scan per distinct header, because a scan of many files matches columns by position."""
-    path = _unescaped(F.col("_metadata.file_path"))
-    part_of = F.nullif(F.regexp_extract(path, _RUN_FOLDER, 1), F.lit(""))
-    origin = [
-        F.substring_index(path, "/", -1).alias("file_name"),
-        F.coalesce(_unescaped(part_of), run_name(path)).alias("run_id"),
-    ]
+    origin = [F.substring_index(scanned_path(), "/", -1).alias("file_name"), scanned_run().alias("run_id")]
     scans = []
     for header, paths in by_header.items():
-        columns = {name if name in layout else f"_unused{i}": layout.get(name, "string") for i, name in enumerate(header)}
-        reader = spark.read.schema(ddl(columns)).options(**TEXT_OPTIONS, sep=SEPARATORS[extension], mode="FAILFAST")
-        scans.append(reader.csv([files.literal_path(p) for p in paths]).select(*origin, *(f"`{n}`" for n in layout)))
+        # Of two columns with one name, the first counts.
+        names = (name if name in layout and name not in header[:n] else f"_unused{n}" for n, name in enumerate(header))
+        reader = _reader(spark, {name: layout.get(name, "string") for name in names}, extension)
+        scans.append(reader.csv(scannable(spark, paths)).select(*origin, *(f"`{name}`" for name in layout)))
     return nan_to_null(reduce(DataFrame.unionByName, scans))
-
-
-def _unescaped(text: Column) -> Column:
-    """Undo percent escapes. In a path, unlike in a web form, a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

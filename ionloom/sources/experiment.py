@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from ionloom.functions.columns import nan_to_null
 from ionloom.functions.linear import LinearModel
 from ionloom.sources import files
 from ionloom.sources.models import find_models
+from ionloom.sources.windows import IsolationWindow, collect_windows, read_window_file
+from ionloom.staging import local_table
 
 Folders = str | Sequence[str]
 
@@ -59,6 +62,7 @@ class Experiment:
         self.spark = spark
         self.folders = [folders] if isinstance(folders, str) else list(folders)
         self._given = tables
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Experiment:
@@ -68,16 +72,26 @@ class Experiment:
     def only_runs(self, runs: Sequence[str]) -> Experiment:
         """The same experiment with the features and fragments of some runs only."""
         chosen = F.col("run_id").isin(*runs)
-        return self.with_tables(**{name: self.table(name).where(chosen) for name in ("features", "feature_transitions")})
+        features, fragments = self.features.where(chosen), self.feature_transitions.where(chosen)
+        return self.with_tables(features=features, feature_transitions=fragments)
+
+    def with_window_file(self, path: str | None) -> Experiment:
+        """The same experiment with the isolation windows of a tab-separated file, if one is named."""
+        if path is None:
+            return self
+        windows = local_table(self.spark, read_window_file(self.spark, path), schemas.ISOLATION_WINDOWS)
+        return self.with_tables(isolation_windows=windows)
 
     def with_tables(self, **tables: DataFrame) -> Experiment:
         """The same experiment with some tables swapped, for example for one batch of runs."""
         return Experiment(self.spark, self.folders, **{**self._given, **tables})
 
     def table(self, name: str) -> DataFrame:
-        rows = self._given[name] if name in self._given else self._read(name, self.path(name))
-        missing_as_nan = _TABLES[name][1]
-        return nan_to_null(rows, missing_as_nan) if missing_as_nan else rows
+        if name not in self._opened:
+            rows = self._given[name] if name in self._given else self._read(name, self.path(name))
+            missing_as_nan = _TABLES[name][1]
+            self._opened[name] = nan_to_null(rows, missing_as_nan) if missing_as_nan else rows
+        return self._opened[name]
 
     def path(self, name: str) -> str:
         """Where the table is stored. Fails if no folder has it."""
@@ -92,6 +106,11 @@ class Experiment:
         given = [self._given[name].semanticHash() for name in names if name in self._given]
         return (files.fingerprint(self.spark, stored) if stored else None, *given)
 
+    @cached_property
+    def windows(self) -> list[IsolationWindow]:
+        """The isolation windows by m/z, checked to be few and free of overlaps."""
+        return collect_windows(self.isolation_windows)
+
     def classifiers(self, model_ids: Sequence[str]) -> dict[str, LinearModel]:
         """Stored fragment classifiers by id."""
         return self._models(model_ids, schemas.CLASSIFIER_INPUTS)

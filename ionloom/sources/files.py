@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    location = hadoop.Path(path)
+    file_system = location.getFileSystem(settings)
+    if ":" in path.rpartition("/")[2] and file_system.getScheme() == "file":
+        # The checksum layer over local files cannot handle a colon in a name.
+        uri, file_system = file_system.getUri(), hadoop.RawLocalFileSystem()
+        file_system.initialize(uri, settings)
+    return file_system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -58,19 +63,32 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _listing(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load([literal_path(path) for path in paths])
+def list_files(spark: SparkSession, folder: str, extension: str) -> list[str]:
+    """The files at any depth below `folder` with this extension, sorted.
 
+    Names that start with a dot, and the folders of unfinished Spark writes, are skipped. Unlike in
+    Spark's own listing, a file whose name starts with an underscore counts.
+    """
+    file_system, root = hadoop_path(spark, folder)
+    found, folders = [], [root] if file_system.exists(root) else []
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            path = status.getPath().toString()
+            if path.rpartition("/")[2].startswith((".", "_temporary")):
+                continue
+            if status.isDirectory():
+                folders.append(status.getPath())
+            elif path.endswith(f".{extension}"):
+                found.append(path)
+    return sorted(found)
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The files at any depth below `folder` whose name matches the glob `pattern`, sorted."""
-    if not exists(spark, folder):
-        return []
-    return sorted(unquote(uri) for uri in _listing(spark, [folder], pattern).inputFiles())
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*hadoop_path(spark, source), *hadoop_path(spark, target), False, spark._jsc.hadoopConfiguration())
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
     """A number that changes when a file below `paths` is added, removed or rewritten."""
-    stamps = _listing(spark, paths, "*").select(F.xxhash64("path", "length", "modificationTime").alias("stamp"))
-    return stamps.agg(F.bit_xor("stamp")).first()[0]
+    listing = spark.read.load([literal_path(path) for path in paths], "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

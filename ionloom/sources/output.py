@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,10 +16,11 @@ from ionloom.staging import scratch_path
 
 
 class Output:
-    """Named tables below one folder. Writing a table replaces that table and nothing else there.
+    """Named tables below one folder.
 
     A table is a folder of part files. With `by` it has one subfolder per value of that column,
-    usually the run; a large run is written by many tasks and small runs share one.
+    usually the run; a large run is written by many tasks and small runs share one. Writing a table
+    again replaces it, but a path that this library did not make is never written to.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -29,6 +30,15 @@ class Output:
     def path(self, name: str, extension: str = "parquet") -> str:
         return f"{self.folder}/{name}.{extension}"
 
+    def claim(self, name: str, extension: str = "parquet") -> str:
+        """The path of a table that is about to be written. Fails if something else already lies there."""
+        path, mark = self.path(name, extension), f"{self.folder}/_tables/{name}.{extension}"
+        if not files.exists(self.spark, mark):
+            if files.exists(self.spark, path):
+                raise FileExistsError(f"{path} was not written by this library; choose another output folder")
+            files.write_text(self.spark, mark, "")
+        return path
+
     def read(self, name: str, schema: StructType | Layout) -> DataFrame:
         """A stored Parquet table; empty if it has not been written yet."""
         if not isinstance(schema, StructType):
@@ -37,9 +47,8 @@ class Output:
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*(f"`{n}`" for n in schema.names))
 
     def write(self, name: str, rows: DataFrame, by: str | None = None, *, is_clustered: bool = False) -> DataFrame:
-        """Store `rows` as a Parquet table and return a scan of it. Rows are shuffled by `by` unless they are already."""
-        writer = (rows if is_clustered else rows.hint("rebalance", by)).write.partitionBy(by) if by else rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(name), mode="overwrite")
+        """Store `rows` as a Parquet table and return a scan of it."""
+        table_writer(rows, by, is_clustered).parquet(self.claim(name))
         return self.read(name, rows.schema)
 
     def replace(self, name: str, rows: DataFrame, values: Sequence[str], by: str = "run_id") -> DataFrame:
@@ -47,11 +56,11 @@ class Output:
 
         The files of other values are not touched.
         """
-        earlier = self._partitions(self.path(name), by, values)
-        writer = rows.hint("rebalance", by).write.partitionBy(by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), mode="overwrite")
+        path = self.claim(name)
+        earlier = self._partitions(path, by, values)
+        table_writer(rows, by, is_partial=True).parquet(path)
         for folder in _left_behind(earlier, rows, by):
-            rows.drop(by).limit(0).write.parquet(folder, mode="overwrite")
+            table_writer(rows.drop(by).limit(0)).parquet(folder)
         return self.read(name, rows.schema).where(F.col(by).isin(*values))
 
     def export(
@@ -70,19 +79,15 @@ class Output:
         Each part starts with `header`, by default the column names in upper case. With `only`, just
         those values of `by` are replaced. Sorting reads `rows` twice, so pass a stored table.
         """
-        path = self.path(name, extension)
-        split = [by] if by else []
+        path = self.claim(name, extension)
         earlier = self._partitions(path, by, only) if only else {}
         if order:
-            rows = rows.orderBy(*split, *order)
-        elif by:
-            rows = rows.hint("rebalance", by)
+            rows = rows.orderBy(by, *order) if by else rows.orderBy(*order)
         rows = rows.toDF(*(header or [column if column == by else column.upper() for column in rows.columns]))
         options = {**TEXT_OPTIONS, "sep": SEPARATORS[extension], "extension": extension}
-        overwrite = "static" if only is None else "dynamic"
-        rows.write.partitionBy(*split).options(**options, partitionOverwriteMode=overwrite).csv(path, mode="overwrite")
+        table_writer(rows, by, is_clustered=bool(order), is_partial=only is not None).options(**options).csv(path)
         for folder in _left_behind(earlier, rows, by):
-            rows.drop(by).limit(0).write.options(**options).csv(folder, mode="overwrite")
+            table_writer(rows.drop(by).limit(0)).options(**options).csv(folder)
 
     def _partitions(self, path: str, by: str, values: Sequence[str]) -> dict[str, str]:
         """The subfolders that a table already has for some of `values`."""
@@ -94,6 +99,20 @@ class Output:
         return {value: f"{path}/{stored[value]}" for value in values if value in stored}
 
 
+def table_writer(
+    rows: DataFrame, by: str | None = None, is_clustered: bool = False, is_partial: bool = False
+) -> DataFrameWriter:
+    """A writer that replaces a table or, if it `is_partial`, only the values of `by` that `rows` has.
+
+    Unless the rows are clustered by that column already they are rebalanced, which avoids a file
+    per task and value without sending a whole run to one task.
+    """
+    if by and not is_clustered:
+        rows = rows.hint("rebalance", by)
+    writer = rows.write.partitionBy(by) if by else rows.write
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic" if is_partial else "static")
+
+
 def _left_behind(earlier: dict[str, str], rows: DataFrame, by: str) -> list[str]:
     """The earlier subfolders that a dynamic overwrite skipped because `rows` has nothing for them."""
     if not earlier:

@@ -100,7 +100,7 @@ class RunLedger:
 
 def start_attempt(output: Output) -> int:
     """Count one more attempt at the job that writes to `output`, and return its number."""
-    path = output.path("attempts", "txt")
+    path = output.claim("attempts", "txt")
     attempt = int(files.read_text(output.spark, path) or 0) + 1
     files.write_text(output.spark, path, str(attempt))
     return attempt

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ionloom.schemas import Layout
-from ionloom.sources.output import Output
+from ionloom.sources.output import Output, table_writer
 
 
 @dataclass(frozen=True)
@@ -24,12 +24,9 @@ class BatchTable:
     name: str
     layout: Layout
 
-    def write(self, rows: DataFrame, batch_no: int, by: str | None = None) -> None:
-        rows = rows.selectExpr(*self.layout)
-        writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(
-            f"{self.output.path(self.name)}/batch_no={batch_no}", mode="overwrite"
-        )
+    def write(self, rows: DataFrame, batch_no: int, by: str | None = None, *, is_clustered: bool = False) -> None:
+        writer = table_writer(rows.selectExpr(*self.layout), by, is_clustered)
+        writer.parquet(f"{self.output.claim(self.name)}/batch_no={batch_no}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before some batch."""

@@ -13,7 +13,7 @@ from ionloom.operators.assays import windowed_assays
 from ionloom.operators.calibration import calibration_traces
 from ionloom.operators.peakgroups import best_per_peptide, score_features, with_global_qvalues
 from ionloom.schemas import FEATURES, PEAKS
-from ionloom.settings import Extraction
+from ionloom.settings import Extraction, Intake
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
 from ionloom.sources.upserts import BatchTable
@@ -38,14 +38,14 @@ def stream_peptide_qvalues(
     output_dir: str,
     *,
     model_id: str = "peakgroup",
-    files_per_batch: int | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Track each peptide's best feature while `features` rows arrive, and keep the global q-values current.
 
     Upserts into `best_features`, and rewrites `peptide_scores` after each batch.
     """
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
-    features = read_inbox(spark, inbox, FEATURES, files_per_batch)
+    features = read_inbox(spark, inbox, FEATURES, intake)
     scored = score_features(features, experiment.precursors, experiment.peakgroup_model(model_id))
     winner = F.min(F.struct(-F.col("score"), "feature_id", "run_id"))
     peptides = best_per_peptide(
@@ -61,7 +61,7 @@ def stream_peptide_qvalues(
         best.write(changed, batch_no)
         output.write("peptide_scores", with_global_qvalues(best.latest(["peptide_id"])))
 
-    drain(peptides, output, "stream_peptide_qvalues", upsert, mode="update")
+    drain(peptides, output, "stream_peptide_qvalues", upsert, intake, mode="update")
     return output.read("peptide_scores", {**_BEST_FEATURES, "qvalue": "double"})
 
 
@@ -72,7 +72,7 @@ def stream_chromatograms(
     output_dir: str,
     *,
     extraction: Extraction = Extraction(),
-    files_per_batch: int | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Build the calibration precursors' traces while `peaks` rows arrive, to watch runs during acquisition.
 
@@ -80,7 +80,7 @@ def stream_chromatograms(
     """
     output = Output(spark, output_dir)
     assays = windowed_assays(Experiment.of(spark, data))
-    traces = calibration_traces(read_inbox(spark, inbox, PEAKS, files_per_batch), assays, extraction.anchor_ppm)
+    traces = calibration_traces(read_inbox(spark, inbox, PEAKS, intake), assays, extraction.anchor_ppm)
     points = BatchTable(output, "calibration_traces", _TRACE_POINTS)
-    drain(traces, output, "stream_chromatograms", points.write, mode="update")
+    drain(traces, output, "stream_chromatograms", points.write, intake, mode="update")
     return points.latest(list(_TRACE_KEY))

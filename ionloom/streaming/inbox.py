@@ -1,4 +1,4 @@
-"""Reading an inbox of Parquet files as a stream, and draining it."""
+"""An inbox of Parquet files, read as a stream."""
 
 from __future__ import annotations
 
@@ -8,24 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ionloom.functions.columns import nan_to_null
 from ionloom.schemas import Layout, ddl
+from ionloom.settings import Intake
 from ionloom.sources.output import Output
 
+BatchHandler = Callable[[DataFrame, int], None]
 
-def read_inbox(spark: SparkSession, inbox: str, layout: Layout, files_per_batch: int | None) -> DataFrame:
+
+def read_inbox(spark: SparkSession, inbox: str, layout: Layout, intake: Intake) -> DataFrame:
     """The files at any depth below `inbox`, oldest first, with a declared schema and NaN as null."""
-    reader = spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nan_to_null(reader.parquet(inbox))
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": intake.files_per_batch}
+    return nan_to_null(spark.readStream.schema(ddl(layout)).options(**options).parquet(inbox))
 
 
-def drain(stream: DataFrame, output: Output, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Hand everything that is waiting to `handle`, batch by batch, under the checkpoint `name`.
+def drain(
+    stream: DataFrame, output: Output, name: str, handle: BatchHandler, intake: Intake, mode: str = "append"
+) -> None:
+    """Hand the stream to `handle`, batch by batch, under the checkpoint `name`.
 
     A batch that was interrupted is handed over again after a restart, so `handle` must be idempotent.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.path(name, "checkpoint"))
-    query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    trigger = {"processingTime": f"{intake.poll_seconds} seconds"} if intake.poll_seconds else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.claim(name, "checkpoint"))
+    query = writer.foreachBatch(handle).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

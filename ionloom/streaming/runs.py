@@ -16,7 +16,7 @@ from ionloom.plans.fragments import SCORE_COLUMNS, imported_fragment_table
 from ionloom.plans.incremental import ScoredRuns
 from ionloom.plans.quantification import matrix_runs
 from ionloom.schemas import FEATURE_TRANSITIONS
-from ionloom.settings import Cutoffs
+from ionloom.settings import Cutoffs, Intake
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
 from ionloom.staging import run_names, stage
@@ -32,7 +32,7 @@ def score_new_runs(
     output_dir: str,
     *,
     model_id: str = "confident",
-    files_per_batch: int | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Flatten and score runs as they arrive, each once. Keeps `scored_fragments`, split by run."""
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
@@ -43,7 +43,7 @@ def score_new_runs(
             arrived = experiment.with_tables(feature_transitions=batch).only_runs(runs)
             store.put(stage(imported_fragment_table(arrived)), runs, batch_no)
 
-    drain(read_inbox(spark, inbox, FEATURE_TRANSITIONS, files_per_batch), output, "score_new_runs", score)
+    drain(read_inbox(spark, inbox, FEATURE_TRANSITIONS, intake), output, "score_new_runs", score, intake)
     return store.read().select(*SCORE_COLUMNS)
 
 
@@ -56,7 +56,7 @@ def stream_quant_matrix(
     method: str = "top3",
     model_id: str = "confident",
     cutoffs: Cutoffs = Cutoffs(),
-    files_per_batch: int | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Quantify runs as they arrive. Keeps `quantities`, and refreshes the tab-separated `matrix` after each batch.
 
@@ -76,5 +76,5 @@ def stream_quant_matrix(
             lines = quantity_lines(output.read("quantities", _QUANTITIES), evidence.labels(), all_runs)
             export_matrix(output, "matrix", lines, all_runs)
 
-    drain(read_inbox(spark, inbox, FEATURE_TRANSITIONS, files_per_batch), output, "stream_quant_matrix", merge)
+    drain(read_inbox(spark, inbox, FEATURE_TRANSITIONS, intake), output, "stream_quant_matrix", merge, intake)
     return with_consensus_rt(output.read("quantities", _QUANTITIES))

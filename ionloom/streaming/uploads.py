@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ionloom.schemas import MZML_SPECTRA
+from ionloom.settings import Intake
 from ionloom.sources import mzml
 from ionloom.sources.output import Output
 from ionloom.sources.upserts import BatchTable
@@ -13,7 +14,15 @@ from ionloom.streaming.inbox import drain, read_inbox
 
 _KEY = {"file_path": "string", "spectrum_index": "bigint"}
 _SCAN = {"ms_level": "int", "rt": "double"}
-_PEAKS = {**_KEY, "peak_index": "int", "run_id": "string", **_SCAN, "isolation_mz": "double", "mz": "double", "intensity": "double"}
+_PEAKS = {
+    **_KEY,
+    "peak_index": "int",
+    "run_id": "string",
+    **_SCAN,
+    "isolation_mz": "double",
+    "mz": "double",
+    "intensity": "double",
+}
 _SPECTRA = {
     **_KEY,
     "received_at": "timestamp",
@@ -25,7 +34,7 @@ _SPECTRA = {
 }
 
 
-def stream_ingest_spectra(spark: SparkSession, inbox: str, output_dir: str, *, files_per_batch: int | None = None) -> DataFrame:
+def stream_ingest_spectra(spark: SparkSession, inbox: str, output_dir: str, *, intake: Intake = Intake()) -> DataFrame:
     """Decode `mzml_spectra` rows while they are uploaded, storing each spectrum once.
 
     Appends to `spectrum_peaks` and `quarantine`, and to `spectra`, a summary of every spectrum that
@@ -40,11 +49,11 @@ def stream_ingest_spectra(spark: SparkSession, inbox: str, output_dir: str, *, f
     def store(batch: DataFrame, batch_no: int) -> None:
         unseen = mzml.distinct_deliveries(batch).join(index.read(before=batch_no), mzml.SPECTRUM_KEY, "left_anti")
         spectra = stage(mzml.decode_spectra(unseen))
-        peaks.write(mzml.spectrum_peaks(spectra), batch_no, by="run_id")
+        peaks.write(mzml.spectrum_peaks(spectra.hint("rebalance", "run_id")), batch_no, by="run_id", is_clustered=True)
         quarantine.write(mzml.bad_spectra(spectra), batch_no)
         index.write(_summaries(spectra), batch_no)
 
-    drain(read_inbox(spark, inbox, MZML_SPECTRA, files_per_batch), output, "stream_ingest_spectra", store)
+    drain(read_inbox(spark, inbox, MZML_SPECTRA, intake), output, "stream_ingest_spectra", store, intake)
     return index.read()
 
 

@@ -32,7 +32,9 @@ def assert_same_rows(actual, expected, *, tolerance: float = 1e-9, check_types:
     if check_types:
         assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    expected = pa.table([column.cast(kind) for column, kind in zip(expected.columns, actual.schema.types)], expected.column_names)
+    expected = pa.table(
+        [column.cast(kind) for column, kind in zip(expected.columns, actual.schema.types)], expected.column_names
+    )
 
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
@@ -44,15 +46,17 @@ def assert_same_rows(actual, expected, *, tolerance: float = 1e-9, check_types:
         else:
             same = pc.equal(found, wanted)
         differs = pc.invert(pc.coalesce(same, pc.and_(found.is_null(), wanted.is_null())))
-        wrong, right = actual.filter(differs), expected.filter(differs)
-        assert not wrong.num_rows, f"{wrong.num_rows} rows differ in {name}: {wrong[:1].to_pylist()} != {right[:1].to_pylist()}"
+        wrong, right = (table.filter(differs)[:1].to_pylist() for table in (actual, expected))
+        assert not wrong, f"{pc.sum(differs)} rows differ in {name}: {wrong} != {right}"
 
 
 def read_text_table(folder: Path) -> pd.DataFrame:
     """The part files of an exported table in order, with every field as text."""
     parts = sorted(folder.glob("part-*"))
     separator = "\t" if parts[0].suffix == ".tsv" else ","
-    return pd.concat([pd.read_csv(part, sep=separator, dtype=str, keep_default_na=False) for part in parts], ignore_index=True)
+    return pd.concat(
+        [pd.read_csv(part, sep=separator, dtype=str, keep_default_na=False) for part in parts], ignore_index=True
+    )
 
 
 def file_stamps(folder: Path) -> dict[str, int]:
