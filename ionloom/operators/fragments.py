@@ -17,6 +17,14 @@ def distinct_fragments(fragments: DataFrame) -> DataFrame:
     return fragments.dropDuplicates(list(FRAGMENT_KEY))
 
 
+def join_features(fragments: DataFrame, features: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the two tables that grow with the runs.
+
+    Neither is ever broadcast. Left to its estimates, Spark may take the fragments for the smaller side.
+    """
+    return fragments.join(features.hint("merge"), FEATURE_KEY, how)
+
+
 def feature_times(features: DataFrame) -> DataFrame:
     """What a fragment inherits from its feature. The two widths are really start and end times."""
     return features.selectExpr(
@@ -32,12 +40,8 @@ def flatten(experiment: Experiment, scores: Scores) -> DataFrame:
     links = protein_links(experiment, scores).drop("decoy").withColumnRenamed("precursor_decoy", "decoy")
     features = feature_times(experiment.features).join(scores.peakgroups, "feature_id").join(links, "precursor_id")
     annotations = experiment.transitions.selectExpr("transition_id", "annotation AS transition_annotation")
-    return (
-        distinct_fragments(experiment.feature_transitions)
-        .join(annotations, "transition_id")
-        .join(features, FEATURE_KEY)
-        .selectExpr("run_id", *FRAGMENT_TABLE)
-    )
+    fragments = distinct_fragments(experiment.feature_transitions).join(annotations, "transition_id")
+    return join_features(fragments, features).selectExpr("run_id", *FRAGMENT_TABLE)
 
 
 def flatten_outcomes(experiment: Experiment, scores: Scores) -> DataFrame:
@@ -66,12 +70,9 @@ def flatten_outcomes(experiment: Experiment, scores: Scores) -> DataFrame:
     needs = ("feature", "transition", "precursor", "peptide", "protein")
     needs += ("peakgroup_score", "peptide_score", "protein_score")
     outcome = F.coalesce(*(F.when(F.isnull(need), f"no_{need}") for need in needs), F.lit("kept"))
-    return (
-        distinct_fragments(experiment.feature_transitions)
-        .join(present(experiment.transitions, "transition", "transition_id"), "transition_id", "left")
-        .join(features, FEATURE_KEY, "left")
-        .select(*FRAGMENT_KEY, outcome.alias("outcome"))
-    )
+    transitions = present(experiment.transitions, "transition", "transition_id")
+    fragments = distinct_fragments(experiment.feature_transitions).join(transitions, "transition_id", "left")
+    return join_features(fragments, features, "left").select(*FRAGMENT_KEY, outcome.alias("outcome"))
 
 
 def labelled_fragments(experiment: Experiment) -> DataFrame:
@@ -79,7 +80,7 @@ def labelled_fragments(experiment: Experiment) -> DataFrame:
     precursors = experiment.precursors.selectExpr("precursor_id", "charge", "precursor_mz AS mz", "decoy")
     features = feature_times(experiment.features).join(precursors, "precursor_id")
     fragments = distinct_fragments(experiment.feature_transitions)
-    return fragments.join(features, FEATURE_KEY).selectExpr("run_id", *TRAINING_TABLE)
+    return join_features(fragments, features).selectExpr("run_id", *TRAINING_TABLE)
 
 
 def with_classifier_inputs(fragments: DataFrame) -> DataFrame:

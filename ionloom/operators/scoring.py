@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from ionloom.functions.columns import all_present, nan_to_null
 from ionloom.functions.linear import LinearModel
 from ionloom.operators.fdr import with_qvalues
-from ionloom.operators.fragments import distinct_fragments, feature_times, with_classifier_inputs
+from ionloom.operators.fragments import distinct_fragments, feature_times, join_features, with_classifier_inputs
 from ionloom.operators.profiling import warn_about_zero_inputs
-from ionloom.schemas import CLASSIFIER_INPUTS, FEATURE_KEY, FRAGMENT_KEY, FRAGMENT_SUBSCORES
+from ionloom.schemas import CLASSIFIER_INPUTS, FRAGMENT_KEY, FRAGMENT_SUBSCORES
 from ionloom.sources.experiment import Experiment
 
 Scorer = Column | Callable[..., Column] | Transformer
@@ -32,7 +32,7 @@ def partial_scores(fragments: DataFrame, models: Mapping[str, LinearModel]) -> D
 
 def complete_scores(partial: DataFrame, features: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Join `partial_scores` to features with `rt_start` and `rt_end`, and add the missing term."""
-    joined = partial.join(features.withColumn("rt_length", F.expr("rt_end - rt_start")), FEATURE_KEY)
+    joined = join_features(partial, features.withColumn("rt_length", F.expr("rt_end - rt_start")))
     return joined.withColumns({name: model.add_terms(["rt_length"], to=name) for name, model in models.items()})
 
 

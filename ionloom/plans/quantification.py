@@ -22,6 +22,7 @@ from ionloom.operators.confidence import (
     precursor_labels,
 )
 from ionloom.operators.cross_validation import out_of_fold_probability
+from ionloom.operators.library import protein_links
 from ionloom.operators.matrix import check_run_names, export_matrix, matrix_cells, quantity_lines
 from ionloom.operators.quantify import check_method, most_confident, quantify
 from ionloom.operators.scores import Scores
@@ -31,6 +32,7 @@ from ionloom.settings import Cutoffs
 from ionloom.sources.delimited import read_common_columns, read_table
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
+from ionloom.sources.run_databases import read_global_model
 from ionloom.sources.run_files import find_run_files
 from ionloom.staging import run_names, stage
 
@@ -67,13 +69,13 @@ def quantify_scored_runs(
     """Build the matrix of `quant_matrix` from text files: scored runs and the table of global scores.
 
     These are what `score_fragments` and `global_table` write. Runs scored by other tools need a
-    `FRAGMENT_QVALUE` column but no score.
+    `FRAGMENT_QVALUE` column but no score, and their global scores may be a SQLite database (`*.osw`).
     """
     check_method(method)
     runs = sorted(set(find_run_files(spark, table_dir, "tsv").values()))
     check_run_names(runs)
     scored = read_common_columns(spark, table_dir, SCORED_FRAGMENT_TABLE, "tsv")
-    fragments, labels = confident_rows(scored, read_table(spark, global_table, GLOBAL_TABLE), cutoffs)
+    fragments, labels = confident_rows(scored, _read_global_table(spark, global_table), cutoffs)
     return _publish(Output(spark, output_dir), quantify(fragments, method), labels, runs)
 
 
@@ -186,6 +188,13 @@ def matrix_runs(experiment: Experiment) -> list[str]:
     return runs
 
 
+def _read_global_table(spark: SparkSession, path: str) -> DataFrame:
+    if not path.endswith(".osw"):
+        return read_table(spark, path, GLOBAL_TABLE)
+    database = read_global_model(spark, path)
+    return protein_links(database, Scores.imported(database.imported_scores))
+
+
 def _publish(output: Output, cells: DataFrame, labels: DataFrame, runs: Sequence[str]) -> DataFrame:
     lines = stage(quantity_lines(cells, labels, runs))
     export_matrix(output, "matrix", lines, runs)

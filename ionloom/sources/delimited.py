@@ -8,12 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from ionloom.functions.columns import nan_to_null
 from ionloom.schemas import Layout, ddl
 from ionloom.sources import files
-from ionloom.sources.run_files import find_run_files, scannable, scanned_path, scanned_run
+from ionloom.sources.run_files import find_run_files, scannable, with_origin
 
 SEPARATORS = {"tsv": "\t", "csv": ","}
 # Quotes are doubled as spreadsheets do it, and blanks around a value belong to the value.
@@ -37,7 +36,7 @@ def read_common_columns(spark: SparkSession, folder: str, layout: Layout, extens
     Columns match by name. `layout` gives order and types; columns beyond it follow as text.
     """
     by_header = _by_header(spark, list(find_run_files(spark, folder, extension)), extension)
-    shared = set.intersection(*map(set, by_header)) - {"", "file_name", "run_id", "file_id"}
+    shared = set.intersection(*map(set, by_header)) - {"", "file_path", "file_name", "run_id", "file_id"}
     if not shared:
         raise ValueError(f"the files below {folder} have no column in common")
     known = {name: kind for name, kind in layout.items() if name in shared}
@@ -66,11 +65,11 @@ def _by_header(spark: SparkSession, paths: list[str], extension: str) -> dict[tu
 
 def _scan(spark: SparkSession, by_header: dict, layout: Layout, extension: str) -> DataFrame:
     """One scan per distinct header, because a scan of many files matches columns by position."""
-    origin = [F.substring_index(scanned_path(), "/", -1).alias("file_name"), scanned_run().alias("run_id")]
     scans = []
     for header, paths in by_header.items():
         # Of two columns with one name, the first counts.
         names = (name if name in layout and name not in header[:n] else f"_unused{n}" for n, name in enumerate(header))
         reader = _reader(spark, {name: layout.get(name, "string") for name in names}, extension)
-        scans.append(reader.csv(scannable(spark, paths)).select(*origin, *(f"`{name}`" for name in layout)))
+        scan = with_origin(reader.csv(scannable(spark, paths)))
+        scans.append(scan.select("file_name", "run_id", *(f"`{name}`" for name in layout)))
     return nan_to_null(reduce(DataFrame.unionByName, scans))

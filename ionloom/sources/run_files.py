@@ -11,26 +11,30 @@ from collections import defaultdict
 from collections.abc import Iterable
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ionloom.functions.columns import run_name
 from ionloom.sources import files
-from ionloom.staging import scratch_path
+from ionloom.staging import local_table, scratch_path
 
-_RUN_FOLDER = r"/(?:run_id|file_id)=([^/]+)/part-[^/]+$"
+_RUN_FOLDER = re.compile(r"(.*/(?:run_id|file_id)=([^/]+))/part-[^/]+")
 _COPY = "/escaped-copy="
+_ORIGIN = {"_file": "string", "file_path": "string", "file_name": "string", "run_id": "string"}
+
+
+def run_of(path: str) -> str:
+    """The run that a file belongs to: that of its run folder, or else its name up to the first dot."""
+    part = _RUN_FOLDER.fullmatch(path)
+    return unquote(part[2]) if part else path.rpartition("/")[2].split(".")[0]
 
 
 def find_run_files(spark: SparkSession, folder: str, extension: str) -> dict[str, str]:
     """Map each `*.<extension>` file below `folder` to its run. Fails if two sources name one run."""
-    runs: dict[str, str] = {}
-    sources: dict[str, set[str]] = defaultdict(set)
-    for path in files.list_files(spark, folder, extension):
-        parent, _, name = path.rpartition("/")
-        part_of = re.search(_RUN_FOLDER, path)
-        runs[path] = unquote(part_of[1]) if part_of else name.split(".")[0]
-        sources[runs[path]].add(parent if part_of else path)
+    runs = {path: run_of(path) for path in files.list_files(spark, folder, extension)}
+    sources = defaultdict(set)
+    for path, run in runs.items():
+        part = _RUN_FOLDER.fullmatch(path)
+        sources[run].add(part[1] if part else path)
     if not runs:
         raise FileNotFoundError(f"no run files (*.{extension}) below {folder}")
     if clashes := {run: sorted(paths) for run, paths in sources.items() if len(paths) > 1}:
@@ -54,18 +58,17 @@ def scannable(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     return readable
 
 
-def scanned_path() -> Column:
-    """In a scan of `scannable` paths, the file that the row came from, under its original name."""
-    path = _unescaped(F.col("_metadata.file_path"))
-    return F.when(path.contains(_COPY), _unescaped(F.substring_index(path, _COPY, -1))).otherwise(path)
-
-
-def scanned_run() -> Column:
-    """In a scan of `scannable` paths, the run that the row belongs to."""
-    folder = F.nullif(F.regexp_extract(scanned_path(), _RUN_FOLDER, 1), F.lit(""))
-    return F.coalesce(_unescaped(folder), run_name(scanned_path()))
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add `file_path`, `file_name` and `run_id` to a scan of `scannable` paths. They are worked out once per file."""
+    records = []
+    for uri in scan.inputFiles():
+        folder, is_copy, escaped = unquote(uri).rpartition(_COPY)
+        path = f"{folder}/{unquote(escaped)}" if is_copy else unquote(uri)
+        records.append((uri, path, path.rpartition("/")[2], run_of(path)))
+    origins = local_table(scan.sparkSession, records, _ORIGIN).withColumn("_file", _canonical("_file"))
+    return scan.withColumn("_file", _canonical("_metadata.file_path")).join(origins, "_file", "left").drop("_file")
 
 
-def _unescaped(text: Column) -> Column:
-    """Undo percent escapes. In a path, unlike in a web form, a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _canonical(uri: str) -> Column:
+    """Spark spells a URI without a host with one slash in some places and with three in others."""
+    return F.replace(uri, F.lit(":///"), F.lit(":/"))

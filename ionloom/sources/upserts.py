@@ -1,4 +1,4 @@
-"""Upserts into plain Parquet."""
+"""Idempotent appends and upserts into plain Parquet, for streams and repeated merges."""
 
 from __future__ import annotations
 
@@ -29,14 +29,34 @@ class BatchTable:
         writer.parquet(f"{self.output.claim(self.name)}/batch_no={batch_no}")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before some batch."""
-        return self._batches(before).drop("batch_no")
-
-    def latest(self, key: Sequence[str], before: int | None = None) -> DataFrame:
-        """The table with its batches taken as upserts: for each key, the row of the last batch that has it."""
-        newest = [F.max_by(name, "batch_no").alias(name) for name in self.layout if name not in key]
-        return self._batches(before).groupBy(*key).agg(*newest).selectExpr(*self.layout)
-
-    def _batches(self, before: int | None) -> DataFrame:
+        """All rows with their `batch_no`, or those of the batches before some batch."""
         rows = self.output.read(self.name, {**self.layout, "batch_no": "bigint"})
         return rows if before is None else rows.where(F.col("batch_no") < before)
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A keyed table kept as consecutive batches of changed rows, of which each key's last one counts.
+
+    Every `period`-th batch holds the whole table, so a read never covers more batches than that.
+    """
+
+    batches: BatchTable
+    key: Sequence[str]
+    period: int = 20
+
+    def upsert(self, rows: DataFrame, batch_no: int) -> None:
+        if batch_no and batch_no % self.period == 0:
+            changes = rows.selectExpr(*self.batches.layout, f"{batch_no} AS batch_no")
+            rows = self._newest(self.read(before=batch_no).withColumn("batch_no", F.lit(0)).unionByName(changes))
+        self.batches.write(rows, batch_no)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current table, or the table as it was before some batch."""
+        rows = self.batches.read(before)
+        last = rows.agg(F.max("batch_no")).first()[0] or 0
+        return self._newest(rows.where(F.col("batch_no") >= last - last % self.period))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [F.max_by(name, "batch_no").alias(name) for name in self.batches.layout if name not in self.key]
+        return rows.groupBy(*self.key).agg(*values).selectExpr(*self.batches.layout)

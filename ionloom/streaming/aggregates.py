@@ -1,7 +1,7 @@
 """Running aggregates over streams whose rows may come in any order and are never too late.
 
-Spark's state store holds the aggregate, and each batch upserts the keys that changed. The state
-grows with the library, not with the rows that have passed.
+Spark's state store holds the aggregate, and each batch upserts the keys that changed. Without a
+watermark the state is as large as the result, so on a cluster use the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from ionloom.schemas import FEATURES, PEAKS
 from ionloom.settings import Extraction, Intake
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
-from ionloom.sources.upserts import BatchTable
+from ionloom.sources.upserts import BatchTable, UpsertTable
 from ionloom.streaming.inbox import drain, read_inbox
 
 _BEST_FEATURES = {
@@ -55,11 +55,11 @@ def stream_peptide_qvalues(
         winner["feature_id"].alias("best_feature_id"),
         winner["run_id"].alias("best_run_id"),
     )
-    best = BatchTable(output, "best_features", _BEST_FEATURES)
+    best = UpsertTable(BatchTable(output, "best_features", _BEST_FEATURES), ["peptide_id"])
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
-        best.write(changed, batch_no)
-        output.write("peptide_scores", with_global_qvalues(best.latest(["peptide_id"])))
+        best.upsert(changed, batch_no)
+        output.write("peptide_scores", with_global_qvalues(best.read()))
 
     drain(peptides, output, "stream_peptide_qvalues", upsert, intake, mode="update")
     return output.read("peptide_scores", {**_BEST_FEATURES, "qvalue": "double"})
@@ -81,6 +81,6 @@ def stream_chromatograms(
     output = Output(spark, output_dir)
     assays = windowed_assays(Experiment.of(spark, data))
     traces = calibration_traces(read_inbox(spark, inbox, PEAKS, intake), assays, extraction.anchor_ppm)
-    points = BatchTable(output, "calibration_traces", _TRACE_POINTS)
-    drain(traces, output, "stream_chromatograms", points.write, intake, mode="update")
-    return points.latest(list(_TRACE_KEY))
+    points = UpsertTable(BatchTable(output, "calibration_traces", _TRACE_POINTS), list(_TRACE_KEY))
+    drain(traces, output, "stream_chromatograms", points.upsert, intake, mode="update")
+    return points.read()

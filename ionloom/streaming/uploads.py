@@ -54,7 +54,7 @@ def stream_ingest_spectra(spark: SparkSession, inbox: str, output_dir: str, *, i
         index.write(_summaries(spectra), batch_no)
 
     drain(read_inbox(spark, inbox, MZML_SPECTRA, intake), output, "stream_ingest_spectra", store, intake)
-    return index.read()
+    return index.read().drop("batch_no")
 
 
 def _summaries(spectra: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from ionloom.plans import ingest
-from ionloom.schemas import FRAGMENT_MEASUREMENTS
+from ionloom.plans.quantification import quantify_scored_runs
+from ionloom.schemas import FRAGMENT_MEASUREMENTS, FRAGMENT_TABLE
 from ionloom.sources.experiment import Experiment
 from tests.comparison import file_stamps, read_text_table
 
@@ -95,22 +96,38 @@ def test_scores_and_separately_stored_subscores_come_along(spark, tmp_path):
     }
 
 
-def test_calibration_precursors_are_recognised_by_sequence_and_charge(spark, tmp_path):
-    def write_library(name: str, charges: dict[int, int]) -> str:
-        ids, n = list(charges), len(charges)
-        write_database(
-            tmp_path / name,
-            PROTEIN={"ID": [1], "PROTEIN_ACCESSION": ["P1"], "DECOY": [0]},
-            PEPTIDE={"ID": [2], "UNMODIFIED_SEQUENCE": ["AAK"], "MODIFIED_SEQUENCE": ["AAK"], "DECOY": [0]},
-            PEPTIDE_PROTEIN_MAPPING={"PEPTIDE_ID": [2], "PROTEIN_ID": [1]},
-            PRECURSOR={"ID": ids, "CHARGE": charges.values(), "PRECURSOR_MZ": ids, "LIBRARY_RT": ids, "DECOY": [0] * n},
-            PRECURSOR_PEPTIDE_MAPPING={"PRECURSOR_ID": ids, "PEPTIDE_ID": [2] * n},
-            TRANSITION={"ID": ids, "PRODUCT_MZ": [300.5] * n, "LIBRARY_INTENSITY": [None] * n},
-            TRANSITION_PRECURSOR_MAPPING={"TRANSITION_ID": ids, "PRECURSOR_ID": ids},
-        )
-        return str(tmp_path / name)
+def write_library(path: Path, charges: dict[int, int], **scores: dict[str, list]) -> str:
+    """A library of one peptide, with a precursor of each id and charge."""
+    ids, n = list(charges), len(charges)
+    write_database(
+        path,
+        PROTEIN={"ID": [1], "PROTEIN_ACCESSION": ["P1"], "DECOY": [0]},
+        PEPTIDE={"ID": [2], "UNMODIFIED_SEQUENCE": ["AAK"], "MODIFIED_SEQUENCE": ["AAK"], "DECOY": [0]},
+        PEPTIDE_PROTEIN_MAPPING={"PEPTIDE_ID": [2], "PROTEIN_ID": [1]},
+        PRECURSOR={"ID": ids, "CHARGE": charges.values(), "PRECURSOR_MZ": ids, "LIBRARY_RT": ids, "DECOY": [0] * n},
+        PRECURSOR_PEPTIDE_MAPPING={"PRECURSOR_ID": ids, "PEPTIDE_ID": [2] * n},
+        TRANSITION={"ID": ids, "PRODUCT_MZ": [300.5] * n, "LIBRARY_INTENSITY": [None] * n},
+        TRANSITION_PRECURSOR_MAPPING={"TRANSITION_ID": ids, "PRECURSOR_ID": ids},
+        **scores,
+    )
+    return str(path)
 
-    library, standards = write_library("all.pqp", {10: 2, 11: 3}), write_library("standards.pqp", {10: 3})
+
+def test_runs_scored_by_another_tool_are_quantified_against_its_global_database(spark, tmp_path):
+    scores = {
+        f"SCORE_{level}": {f"{level}_ID": [n], "QVALUE": [0.001]} for level, n in (("PROTEIN", 1), ("PEPTIDE", 2))
+    }
+    database = write_library(tmp_path / "global.osw", {10: 2}, **scores)
+    row = dict.fromkeys(FRAGMENT_TABLE, 0) | {"precursor_id": 10, "precursor_charge": 2, "rt_apex": 60.0}
+    row |= {"protein_accession": "P1", "modified_sequence": "AAK", "apex_intensity": 5.0}
+    fragments = pd.DataFrame({**row, "transition_id": [1, 2, 3], "fragment_qvalue": [0.0, 0.001, 0.5]})
+    fragments.rename(columns=str.upper).to_csv(tmp_path / "RT1.tsv", sep="\t", index=False)
+    assert quantify_scored_runs(spark, str(tmp_path), database).collect() == [("P1", "AAK", 10, 2, 60.0, "RT1", 10.0)]
+
+
+def test_calibration_precursors_are_recognised_by_sequence_and_charge(spark, tmp_path):
+    library = write_library(tmp_path / "all.pqp", {10: 2, 11: 3})
+    standards = write_library(tmp_path / "standards.pqp", {10: 3})
     assays = ingest.ingest_library(spark, library, calibration_file=standards)
     result = sorted(assays.select("precursor_id", "is_irt", "proteins").collect())
     assert result == [(10, False, "P1"), (11, True, "P1")]

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ionloom.operators.alignment import match_across_runs, time_mappings
+from ionloom.operators.discriminant import learn_model
 from ionloom.operators.peakgroups import subsample
 from ionloom.plans import alignment, fragments, peakgroups, reports
 from ionloom.plans.library_sql import IMPORTED_SCORES
@@ -71,6 +72,22 @@ def test_learning_is_repeatable(spark, tiny_data):
     )
 
 
+def test_learning_gets_going_although_decoys_top_the_most_promising_subscore(spark):
+    # Made-up features: `spoilt` has the wider gap between the class means, but its highest values are decoys.
+    features = spark.range(1200).selectExpr(
+        "'a' AS run_id",
+        "id AS precursor_id",
+        "id AS feature_id",
+        "int(id % 2) AS decoy",
+        "rand(1) / 10 + CASE WHEN id % 10 = 1 THEN 1.2 WHEN id % 2 = 0 THEN 1 ELSE 0 END AS spoilt",
+        "randn(2) + if(id % 6 = 0, 6, 0) AS sound",
+    )
+    learned = learn_model(features, ["spoilt", "sound"], Learning())
+    confident = learned.progress.toPandas().groupby("iteration").n_confident.min()
+    assert confident.iloc[0] == 0 and confident.iloc[-1] > 100
+    assert learned.model.weights["sound"] > 0
+
+
 def test_pooling_accepts_reduced_runs_and_sets_unknown_precursors_aside(spark, tiny_data, tmp_path):
     layout = {"run_id": "string", "precursor_id": "bigint", "decoy": "int"}
     reduced = local_table(spark, [("a", 0, 0), ("a", -1, 0), ("a", -1, 0)], layout)

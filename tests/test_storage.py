@@ -7,7 +7,7 @@ from ionloom.sources.experiment import Experiment
 from ionloom.sources.models import save_models
 from ionloom.sources.output import Output
 from ionloom.sources.restart import RunLedger, Stages
-from ionloom.sources.upserts import BatchTable
+from ionloom.sources.upserts import BatchTable, UpsertTable
 from ionloom.staging import MAX_BROADCAST_ROWS, local_table, lookup, shared_folder, stage
 from tests.comparison import file_stamps
 from tests.conftest import configured
@@ -101,10 +101,12 @@ def test_the_ledger_trusts_only_each_runs_latest_entry(output):
     assert ledger.pending(["a", "b", "c", "d"], runs_per_commit=2) == [["b", "c"], ["d"]]
 
 
-def test_upserts_keep_the_newest_row_and_a_replayed_batch_replaces_itself(spark, output):
-    table = BatchTable(output, "t", VALUES)
+@pytest.mark.parametrize("period", [2, 20])
+def test_upserts_keep_the_newest_row_and_a_replayed_batch_replaces_itself(spark, output, period):
+    table = UpsertTable(BatchTable(output, "t", VALUES), ["run_id"], period)
     assert table.read().isEmpty()
-    for batch_no, records in [(9, [("a", 1), ("b", 1)]), (10, [("b", 2), ("c", 2)]), (10, [("b", None)])]:
-        table.write(local_table(spark, records, VALUES), batch_no)
-    assert dict(table.latest(["run_id"]).collect()) == {"a": 1, "b": None}
-    assert dict(table.latest(["run_id"], before=10).collect()) == {"a": 1, "b": 1}
+    batches = [(0, {"a": 1, "b": 1}), (1, {"d": 1}), (2, {"b": 2, "c": 2}), (2, {"b": None}), (3, {"d": 3}), (4, {})]
+    for batch_no, changes in batches:
+        table.upsert(local_table(spark, changes.items(), VALUES), batch_no)
+    assert dict(table.read().collect()) == {"a": 1, "b": None, "d": 3}
+    assert dict(table.read(before=2).collect()) == {"a": 1, "b": 1, "d": 1}
