@@ -63,18 +63,23 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 def list_files(spark: SparkSession, folder: str, extension: str) -> list[str]:
     """The files at any depth below `folder` with this extension, sorted.
 
-    Names that start with a dot, and the folders of unfinished Spark writes, are skipped. Unlike in
-    Spark's own listing, a file whose name starts with an underscore counts.
+    Names that start with a dot, and the folders of unfinished or replaced output, are skipped.
+    Unlike in Spark's own listing, a file whose name starts with an underscore counts.
     """
     file_system, root = hadoop_path(spark, folder)
     found, folders = [], [root] if file_system.exists(root) else []
     while folders:
         for status in file_system.listStatus(folders.pop()):
             path = status.getPath().toString()
-            if path.rpartition("/")[2].startswith((".", "_temporary")):
+            if path.rpartition("/")[2].startswith((".", "_temporary", "_drafts", "_replaced")):
                 continue
             if status.isDirectory():
                 folders.append(status.getPath())
@@ -88,6 +93,20 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     copy(*hadoop_path(spark, source), *hadoop_path(spark, target), False, spark._jsc.hadoopConfiguration())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be unused."""
+    file_system, location = hadoop_path(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(hadoop_path(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the running job has itself made."""
+    file_system, location = hadoop_path(spark, folder)
+    file_system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
     """A number that changes when a file below `paths` is added, removed or rewritten."""
     listing = spark.read.load([literal_path(path) for path in paths], "binaryFile", recursiveFileLookup=True)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,20 +21,24 @@ class Output:
     """Named tables below one folder.
 
     A table is a folder of part files. With `by` it has one subfolder per value of that column,
-    usually the run; a large run is written by many tasks and small runs share one. Writing a table
-    again replaces it, but a path that this library did not make is never written to.
+    usually the run; a large run is written by many tasks and small runs share one.
+
+    A table or run that is written again stays in place until its successor is complete. What an
+    earlier job wrote is then kept under `_replaced`, and a path that this library did not make is
+    never touched at all.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = (folder or scratch_path(spark, "output")).rstrip("/")
+        self._made_here: set[str] = set()
 
     def path(self, name: str, extension: str = "parquet") -> str:
         return f"{self.folder}/{name}.{extension}"
 
     def claim(self, name: str, extension: str = "parquet") -> str:
         """The path of a table that is about to be written. Fails if something else already lies there."""
-        path, mark = self.path(name, extension), f"{self.folder}/_tables/{name}.{extension}"
+        path, mark = self.path(name, extension), f"{self.folder}/_tables/{name}_{extension}"
         if not files.exists(self.spark, mark):
             if files.exists(self.spark, path):
                 raise FileExistsError(f"{path} was not written by this library; choose another output folder")
@@ -48,7 +54,7 @@ class Output:
 
     def write(self, name: str, rows: DataFrame, by: str | None = None, *, is_clustered: bool = False) -> DataFrame:
         """Store `rows` as a Parquet table and return a scan of it."""
-        table_writer(rows, by, is_clustered).parquet(self.claim(name))
+        self.publish(self.claim(name), table_writer(rows, by, is_clustered))
         return self.read(name, rows.schema)
 
     def replace(self, name: str, rows: DataFrame, values: Sequence[str], by: str = "run_id") -> DataFrame:
@@ -56,11 +62,7 @@ class Output:
 
         The files of other values are not touched.
         """
-        path = self.claim(name)
-        earlier = self._partitions(path, by, values)
-        table_writer(rows, by, is_partial=True).parquet(path)
-        for folder in _left_behind(earlier, rows, by):
-            table_writer(rows.drop(by).limit(0)).parquet(folder)
+        self._publish_subfolders(self.claim(name), table_writer(rows, by), by, values)
         return self.read(name, rows.schema).where(F.col(by).isin(*values))
 
     def export(
@@ -80,42 +82,64 @@ class Output:
         those values of `by` are replaced. Sorting reads `rows` twice, so pass a stored table.
         """
         path = self.claim(name, extension)
-        earlier = self._partitions(path, by, only) if only else {}
         if order:
             rows = rows.orderBy(by, *order) if by else rows.orderBy(*order)
         rows = rows.toDF(*(header or [column if column == by else column.upper() for column in rows.columns]))
         options = {**TEXT_OPTIONS, "sep": SEPARATORS[extension], "extension": extension}
-        table_writer(rows, by, is_clustered=bool(order), is_partial=only is not None).options(**options).csv(path)
-        for folder in _left_behind(earlier, rows, by):
-            table_writer(rows.drop(by).limit(0)).options(**options).csv(folder)
+        writer = table_writer(rows, by, is_clustered=bool(order)).format("csv").options(**options)
+        if only is None:
+            self.publish(path, writer)
+        else:
+            self._publish_subfolders(path, writer, by, only)
+
+    def publish(self, path: str, writer: DataFrameWriter) -> None:
+        """Put what `writer` saves at `path`: a claimed table, or a folder inside one."""
+        if files.exists(self.spark, path):
+            draft = self._draft(writer)
+            self._retire(path)
+            files.move(self.spark, draft, path)
+        else:
+            writer.save(path)
+        self._made_here.add(path)
+
+    def _publish_subfolders(self, table: str, writer: DataFrameWriter, by: str, values: Sequence[str]) -> None:
+        if not files.exists(self.spark, table):
+            self.publish(table, writer)
+            return
+        draft = self._draft(writer)
+        old, new = self._subfolders(table, by), self._subfolders(draft, by)
+        for value in {*values, *new}:
+            if value in old:
+                self._retire(f"{table}/{old[value]}")
+            if value in new:
+                files.move(self.spark, f"{draft}/{new[value]}", f"{table}/{new[value]}")
+        files.remove_own(self.spark, draft)
+
+    def _draft(self, writer: DataFrameWriter) -> str:
+        path = f"{self.folder}/_drafts/{uuid.uuid4().hex}"
+        writer.save(path)
+        return path
+
+    def _retire(self, path: str) -> None:
+        """Make room at `path`. Only an interim version of this very job, such as a stream's, is not kept."""
+        if path in self._made_here:
+            files.remove_own(self.spark, path)
+        else:
+            moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
+            files.move(self.spark, path, f"{self.folder}/_replaced{path.removeprefix(self.folder)}@{moment}")
 
-    def _partitions(self, path: str, by: str, values: Sequence[str]) -> dict[str, str]:
-        """The subfolders that a table already has for some of `values`."""
-        file_system, location = files.hadoop_path(self.spark, path)
-        if not file_system.exists(location):
-            return {}
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
-        stored = {unquote(name.removeprefix(f"{by}=")): name for name in names if name.startswith(f"{by}=")}
-        return {value: f"{path}/{stored[value]}" for value in values if value in stored}
+    def _subfolders(self, table: str, by: str) -> dict[str, str]:
+        """The name of a table's subfolder for each value of `by`."""
+        names = (name for name in files.list_names(self.spark, table) if name.startswith(f"{by}="))
+        return {unquote(name.removeprefix(f"{by}=")): name for name in names}
 
 
-def table_writer(
-    rows: DataFrame, by: str | None = None, is_clustered: bool = False, is_partial: bool = False
-) -> DataFrameWriter:
-    """A writer that replaces a table or, if it `is_partial`, only the values of `by` that `rows` has.
+def table_writer(rows: DataFrame, by: str | None = None, is_clustered: bool = False) -> DataFrameWriter:
+    """A Parquet writer that splits by `by`, if given.
 
     Unless the rows are clustered by that column already they are rebalanced, which avoids a file
     per task and value without sending a whole run to one task.
     """
     if by and not is_clustered:
         rows = rows.hint("rebalance", by)
-    writer = rows.write.partitionBy(by) if by else rows.write
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic" if is_partial else "static")
-
-
-def _left_behind(earlier: dict[str, str], rows: DataFrame, by: str) -> list[str]:
-    """The earlier subfolders that a dynamic overwrite skipped because `rows` has nothing for them."""
-    if not earlier:
-        return []
-    written = {row[0] for row in rows.where(F.col(by).isin(*earlier)).select(by).distinct().collect()}
-    return [folder for value, folder in earlier.items() if value not in written]
+    return (rows.write.partitionBy(by) if by else rows.write).format("parquet")

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Iterable, Sequence
+from itertools import batched, count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +19,27 @@ from pyspark.sql.types import StructType
 
 from ionloom.sources import files
 from ionloom.sources.output import Output
+from ionloom.sources.upserts import BatchTable
 from ionloom.staging import local_table
 
 RUNS_PER_COMMIT = 200
-_LEDGER = {"run_id": "string", "entry_no": "int", "version": "int", "signature": "string"}
+_FINISHED_RUNS = {"run_id": "string", "attempt": "int", "revision": "int"}
+_LEDGER = {**_FINISHED_RUNS, "signature": "string"}
 
 
 def _signature(settings: tuple) -> str:
     return hashlib.sha256(repr(settings).encode()).hexdigest()
 
 
+class Entry(NamedTuple):
+    attempt: int = 1
+    revision: int = 1
+
+
 class Stages:
     """The tables of a workflow, each built only if it is not already there for the same settings.
 
-    The record lies inside the table's folder, so it vanishes as soon as the table is rewritten.
+    The record lies inside the table's folder, so it goes with the table when that is replaced.
     """
 
     def __init__(self, output: Output, *settings: object):
@@ -68,39 +77,37 @@ class Stages:
 class RunLedger:
     """An append-only table of the runs whose per-run outputs are complete.
 
-    Each run is recorded with a version of the caller's choosing, such as the attempt that wrote it.
+    An entry says which attempt at the job wrote the run, and which revision of the run that was.
     """
 
     def __init__(self, output: Output, name: str, *settings: object):
-        self.output = output
-        self.name = name
+        self._table = BatchTable(output, name, _LEDGER)
         self.signature = _signature(settings)
-        latest = F.max(F.struct("entry_no", "version", "signature")).alias("latest")
-        entries = output.read(name, _LEDGER).groupBy("run_id").agg(latest).select("run_id", "latest.*").collect()
-        self.entry_no = max((entry.entry_no for entry in entries), default=0)
-        self.versions = {entry.run_id: entry.version for entry in entries if entry.signature == self.signature}
-        self.has_other_settings = len(self.versions) < len(entries)
+        latest = F.max(F.struct("batch_no", "attempt", "revision", "signature")).alias("latest")
+        rows = self._table.read().groupBy("run_id").agg(latest).select("run_id", "latest.*").collect()
+        self.entry_no = max((row.batch_no for row in rows), default=0)
+        self.runs = {row.run_id: Entry(row.attempt, row.revision) for row in rows if row.signature == self.signature}
+        self.has_other_settings = len(self.runs) < len(rows)
 
     def pending(self, runs: Iterable[str], runs_per_commit: int = RUNS_PER_COMMIT) -> list[list[str]]:
         """The unfinished ones of `runs`, in lots that are processed and recorded together."""
-        left = [run for run in runs if run not in self.versions]
-        return [left[start : start + runs_per_commit] for start in range(0, len(left), runs_per_commit)]
+        return [list(lot) for lot in batched((run for run in runs if run not in self.runs), runs_per_commit)]
 
-    def record(self, runs: Sequence[str], version: int = 1) -> None:
+    def record(self, runs: Sequence[str], entry: Entry = Entry()) -> None:
+        records = local_table(self._table.output.spark, [(run, *entry, self.signature) for run in runs], _LEDGER)
+        self._table.write(records.coalesce(1), self.entry_no + 1)
         self.entry_no += 1
-        records = [(run, self.entry_no, version, self.signature) for run in runs]
-        entries = local_table(self.output.spark, records, _LEDGER)
-        entries.coalesce(1).write.parquet(self.output.path(self.name), mode="append")
-        self.versions |= dict.fromkeys(runs, version)
+        self.runs |= dict.fromkeys(runs, entry)
 
     def finished(self) -> DataFrame:
-        """One row per finished run, with its `version`."""
-        return local_table(self.output.spark, self.versions.items(), {"run_id": "string", "version": "int"})
+        """One row per finished run, with its `attempt` and `revision`."""
+        records = [(run, *entry) for run, entry in self.runs.items()]
+        return local_table(self._table.output.spark, records, _FINISHED_RUNS)
 
 
 def start_attempt(output: Output) -> int:
     """Count one more attempt at the job that writes to `output`, and return its number."""
-    path = output.claim("attempts", "txt")
-    attempt = int(files.read_text(output.spark, path) or 0) + 1
-    files.write_text(output.spark, path, str(attempt))
+    folder = output.claim("attempts", "log")
+    attempt = next(number for number in count(1) if not files.exists(output.spark, f"{folder}/{number}"))
+    files.write_text(output.spark, f"{folder}/{attempt}", f"{output.spark.sparkContext.applicationId}\n")
     return attempt

@@ -26,7 +26,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_no: int, by: str | None = None, *, is_clustered: bool = False) -> None:
         writer = table_writer(rows.selectExpr(*self.layout), by, is_clustered)
-        writer.parquet(f"{self.output.claim(self.name)}/batch_no={batch_no}")
+        self.output.publish(f"{self.output.claim(self.name)}/batch_no={batch_no}", writer)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows with their `batch_no`, or those of the batches before some batch."""

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ionloom.schemas import Layout, ddl
-from ionloom.sources.files import hadoop_path, literal_path
+from ionloom.sources.files import hadoop_path, literal_path, remove_own
 
 ROWS_PER_TASK = "spark.ionloom.rowsPerTask"
 MAX_BROADCAST_ROWS = "spark.ionloom.maxBroadcastRows"
-_DEFAULT_LIMITS = {ROWS_PER_TASK: 300_000, MAX_BROADCAST_ROWS: 100_000}
+_DEFAULT_LIMITS = {ROWS_PER_TASK: 100_000, MAX_BROADCAST_ROWS: 100_000}
 
 _scratch_folders: dict[tuple[str, str], str] = {}
+_short_lived: ContextVar[str | None] = ContextVar("short_lived", default=None)
 
 
 def size_limit(spark: SparkSession, name: str) -> int:
@@ -59,11 +62,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return a scan of the result."""
-    path = scratch_path(rows.sparkSession, "stage")
+    scope = _short_lived.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block stages when it ends, so that a long series of batches does not pile them up."""
+    folder = scratch_path(spark, "stages")
+    token = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        remove_own(spark, folder)
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Compute a narrow table that is expected to be small, for joining to a large one.
 

@@ -10,6 +10,7 @@ from ionloom.functions.columns import nan_to_null
 from ionloom.schemas import Layout, ddl
 from ionloom.settings import Intake
 from ionloom.sources.output import Output
+from ionloom.staging import short_lived_stages
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -27,9 +28,14 @@ def drain(
 
     A batch that was interrupted is handed over again after a restart, so `handle` must be idempotent.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with short_lived_stages(output.spark):
+            handle(batch, batch_no)
+
     trigger = {"processingTime": f"{intake.poll_seconds} seconds"} if intake.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.claim(name, "checkpoint"))
-    query = writer.foreachBatch(handle).trigger(**trigger).start()
+    query = writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

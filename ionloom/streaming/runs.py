@@ -41,7 +41,7 @@ def score_new_runs(
     def score(batch: DataFrame, batch_no: int) -> None:
         if runs := run_names(batch):
             arrived = experiment.with_tables(feature_transitions=batch).only_runs(runs)
-            store.put(stage(imported_fragment_table(arrived)), runs, batch_no)
+            store.put(stage(imported_fragment_table(arrived)), runs)
 
     drain(read_inbox(spark, inbox, FEATURE_TRANSITIONS, intake), output, "score_new_runs", score, intake)
     return store.read().select(*SCORE_COLUMNS)

@@ -1,14 +1,16 @@
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from ionloom.functions.linear import LinearModel, Scaler
 from ionloom.sources.experiment import Experiment
+from ionloom.sources.files import exists
 from ionloom.sources.models import save_models
 from ionloom.sources.output import Output
-from ionloom.sources.restart import RunLedger, Stages
+from ionloom.sources.restart import Entry, RunLedger, Stages
 from ionloom.sources.upserts import BatchTable, UpsertTable
-from ionloom.staging import MAX_BROADCAST_ROWS, local_table, lookup, shared_folder, stage
+from ionloom.staging import MAX_BROADCAST_ROWS, local_table, lookup, shared_folder, short_lived_stages, stage
 from tests.comparison import file_stamps
 from tests.conftest import configured
 
@@ -28,6 +30,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_short_lived_stages_go_and_others_stay(spark):
+    lasting = stage(spark.range(3))
+    with short_lived_stages(spark):
+        passing = stage(lasting).inputFiles()
+    assert lasting.count() == 3 and not any(exists(spark, path) for path in passing)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -52,6 +61,14 @@ def test_replacing_runs_leaves_the_others_and_can_empty_one(spark, output, tmp_p
     assert file_stamps(tmp_path / "t.parquet" / "run_id=007") == untouched and (tmp_path / "notes.txt").exists()
 
 
+def test_what_an_earlier_job_wrote_is_kept_when_it_is_replaced(spark, output, tmp_path):
+    output.write("t", spark.range(1))
+    later_job = Output(spark, output.folder)
+    later_job.write("t", spark.range(2))
+    assert later_job.write("t", spark.range(3)).count() == 3
+    assert [len(pd.read_parquet(kept)) for kept in (tmp_path / "_replaced").iterdir()] == [1]
+
+
 def test_a_table_that_something_else_wrote_is_never_replaced(spark, output, tmp_path):
     (tmp_path / "features.parquet").write_text("the user's own data")
     with pytest.raises(FileExistsError):
@@ -81,23 +98,28 @@ def test_a_missing_or_unfitting_classifier_is_refused(spark, tiny_data, model_id
         Experiment(spark, tiny_data).classifier(model_id)
 
 
-def test_a_stage_is_rebuilt_after_a_failure_or_a_change_of_settings(spark, output):
+def test_a_stage_is_rebuilt_only_for_other_settings_and_survives_a_failed_rebuild(spark, output):
     def build(value: int):
         return lambda: local_table(spark, [("007", value)], VALUES)
 
+    def fail():
+        return spark.range(1).selectExpr("int(raise_error('interrupted')) AS value")
+
+    with pytest.raises(Exception, match="interrupted"):
+        Stages(output, "old").table("t", fail)
     assert Stages(output, "old").table("t", build(1), by="run_id").collect() == [("007", 1)]
-    assert Stages(output, "old").table("t", build(2), by="run_id").collect() == [("007", 1)]
     with pytest.raises(Exception, match="interrupted"):
-        Stages(output, "new").table("t", lambda: spark.range(1).selectExpr("int(raise_error('interrupted')) AS value"))
-    assert Stages(output, "old").table("t", build(3), by="run_id").collect() == [("007", 3)]
-    assert Stages(output, "new").table("t", build(4), by="run_id").collect() == [("007", 4)]
+        Stages(output, "new").table("t", fail)
+    assert Stages(output, "old").table("t", build(2), by="run_id").collect() == [("007", 1)]
+    assert Stages(output, "new").table("t", build(3), by="run_id").collect() == [("007", 3)]
+    assert Stages(output, "old").table("t", build(4), by="run_id").collect() == [("007", 4)]
 
 
 def test_the_ledger_trusts_only_each_runs_latest_entry(output):
-    RunLedger(output, "done", "old").record(["a", "b"], version=7)
+    RunLedger(output, "done", "old").record(["a", "b"], Entry(revision=7))
     RunLedger(output, "done", "new").record(["b"])
     ledger = RunLedger(output, "done", "old")
-    assert ledger.versions == {"a": 7}
+    assert ledger.runs == {"a": Entry(revision=7)}
     assert ledger.pending(["a", "b", "c", "d"], runs_per_commit=2) == [["b", "c"], ["d"]]
 
 
