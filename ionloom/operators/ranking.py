@@ -156,7 +156,10 @@ def _assign_slices(rows: DataFrame, by: Sequence[str], score: str, cuts: DataFra
         rows = rows.withColumn("_n_reached", n_reached + F.when(reaches, step).otherwise(0))
 
     on_cut = value.isNull() | F.get(_CUTS, n_reached - 1).eqNullSafe(value)
-    rows = rows.withColumns({_IS_CUT: F.col(_CUTS).isNotNull(), _SLICE: 2 * n_reached - on_cut.cast("int")})
+    # The optimizer traces a join key by inlining its projections, which doubles with each step of the
+    # search. It stops at a generator, hence the one-element explode.
+    number = F.explode(F.array(2 * n_reached - on_cut.cast("int")))
+    rows = rows.withColumn(_SLICE, number).withColumn(_IS_CUT, F.col(_CUTS).isNotNull())
     return rows.drop(_CUTS, "_n_reached").withColumn(_SALT, F.when(_is_level(), F.spark_partition_id()).otherwise(0))
 
 
