@@ -1,16 +1,17 @@
 """The precursor-by-run matrix.
 
 Inside Spark a matrix is a table of *lines* that keep their cells in one array, `intensities`, in
-the order of a list of runs. It is spread into one column per run only when it is written as text.
-A precursor has at most one row per run, so no group here is larger than a line of the result.
+the order of a sorted list of runs. It is spread into one column per run only when it is written as
+text. A precursor has at most one row per run, so no group here is larger than a line of the result.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ionloom.sources.output import Output
@@ -31,13 +32,24 @@ def with_consensus_rt(quantities: DataFrame, rt: str = "rt", by: Sequence[str] =
     return quantities.withColumn("consensus_rt", F.median(rt).over(Window.partitionBy(*by, "precursor_id")))
 
 
+def _as_array(runs: Sequence[str]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(runs))), "array<string>")
+
+
 def pivot_runs(cells: DataFrame, keys: Sequence[str], runs: Sequence[str]) -> DataFrame:
-    """One line per `keys` with the `intensities` of `runs`, null where a run has none."""
-    if not runs:
-        return cells.select(*keys, F.array().cast("array<double>").alias("intensities")).limit(0)
-    columns = [f"_run{number}" for number in range(len(runs))]
-    wide = cells.groupBy(*keys).pivot("run_id", list(runs)).agg(F.first("intensity")).toDF(*keys, *columns)
-    return wide.selectExpr(*keys, f"array({', '.join(columns)}) AS intensities")
+    """One line per `keys` with the `intensities` of `runs`, null where a run has none.
+
+    `runs` must list all runs of `cells`. Unlike with `pivot`, the plan stays the same size for
+    thousands of them.
+    """
+    if list(runs) != sorted(runs):
+        raise ValueError("the runs of a matrix must be in code-point order")
+    lines = cells.groupBy(*keys).agg(F.collect_list(F.struct("run_id", "intensity")).alias("seen"))
+    absent, nothing = F.array_except(_as_array(runs), "seen.run_id"), F.lit(None).cast("double")
+    gaps = F.transform(absent, lambda run: F.struct(run.alias("run_id"), nothing.alias("intensity")))
+    filled = lines.select(*keys, F.sort_array(F.concat("seen", gaps))["intensity"].alias("intensities"))
+    misfit = F.when(F.size("intensities") != len(runs), F.raise_error("a cell belongs to no column of the matrix"))
+    return filled.withColumn("intensities", misfit.otherwise(F.col("intensities")))
 
 
 def quantity_lines(quantities: DataFrame, labels: DataFrame, runs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -60,8 +72,7 @@ def quantity_lines(quantities: DataFrame, labels: DataFrame, runs: Sequence[str]
 
 def matrix_cells(lines: DataFrame, runs: Sequence[str]) -> DataFrame:
     """The matrix in long form: one row per line and run, empty cells included."""
-    names = F.lit(list(runs)).cast("array<string>")
-    cells = F.arrays_zip(names.alias("run_id"), F.col("intensities").alias("intensity"))
+    cells = F.arrays_zip(_as_array(runs).alias("run_id"), F.col("intensities").alias("intensity"))
     return lines.select("*", F.inline(cells)).drop("intensities")
 
 
@@ -73,7 +84,8 @@ def export_matrix(
     titles: Mapping[str, str] = QUANTITY_TITLES,
     by: str | None = None,
 ) -> None:
-    """Write the tab-separated matrix: the columns of `titles`, which also order it, then one per run."""
+    """Write stored `lines` as tab-separated text: the columns of `titles`, which also order it, then one per run."""
     split = [by] if by else []
-    wide = lines.selectExpr(*split, *titles, *(f"intensities[{number}] AS _run{number}" for number in range(len(runs))))
-    output.export(name, wide, order=list(titles), by=by, header=[*split, *titles.values(), *runs])
+    cells = (f"intensities[{number}] AS _run{number}" for number in range(len(runs)))
+    wide = lines.orderBy(*split, *titles).selectExpr(*split, *titles, *cells)
+    output.export(name, wide, by=by, header=[*split, *titles.values(), *runs], is_clustered=True)

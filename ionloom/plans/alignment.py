@@ -12,7 +12,7 @@ from ionloom.plans.peakgroups import imported_peakgroups
 from ionloom.settings import Cutoffs
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
-from ionloom.staging import run_names
+from ionloom.staging import run_names, stage
 
 # The columns that precede the runs in the aligned matrix, with their titles.
 ALIGNED_TITLES = {"precursor_id": "Precursor", "decoy": "Decoy", "consensus_rt": "RT"}
@@ -55,4 +55,4 @@ def export_aligned_table(output: Output, matched: DataFrame) -> None:
 
 def export_aligned_matrix(output: Output, matched: DataFrame, runs: Sequence[str]) -> None:
     lines = pivot_runs(with_consensus_rt(matched, "aligned_rt"), list(ALIGNED_TITLES), runs)
-    export_matrix(output, "aligned_matrix", lines, runs, ALIGNED_TITLES)
+    export_matrix(output, "aligned_matrix", stage(lines), runs, ALIGNED_TITLES)

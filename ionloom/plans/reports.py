@@ -49,7 +49,7 @@ def compare_quant_methods(
     per_method = (quantify(fragments, method).withColumn("method", F.lit(method)) for method in methods)
     quantities = stage(reduce(DataFrame.unionByName, per_method))
     lines = quantity_lines(quantities, evidence.labels(), runs, by=["method"])
-    export_matrix(Output(spark, output_dir), "matrices", lines, runs, by="method")
+    export_matrix(Output(spark, output_dir), "matrices", stage(lines), runs, by="method")
     return summaries.method_statistics(quantities, methods)
 
 

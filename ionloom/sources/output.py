@@ -75,6 +75,7 @@ class Output:
         only: Sequence[str] | None = None,
         extension: str = "tsv",
         header: Sequence[str] | None = None,
+        is_clustered: bool = False,
     ) -> None:
         """Write `rows` as a text table whose part files, taken by name, follow `order`.
 
@@ -86,7 +87,7 @@ class Output:
             rows = rows.orderBy(by, *order) if by else rows.orderBy(*order)
         rows = rows.toDF(*(header or [column if column == by else column.upper() for column in rows.columns]))
         options = {**TEXT_OPTIONS, "sep": SEPARATORS[extension], "extension": extension}
-        writer = table_writer(rows, by, is_clustered=bool(order)).format("csv").options(**options)
+        writer = table_writer(rows, by, is_clustered or bool(order)).format("csv").options(**options)
         if only is None:
             self.publish(path, writer)
         else:

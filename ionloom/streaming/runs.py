@@ -64,7 +64,7 @@ def stream_quant_matrix(
     """
     check_method(method)
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
-    model, all_runs = experiment.classifier(model_id), matrix_runs(experiment)
+    model, expected_runs = experiment.classifier(model_id), matrix_runs(experiment)
     scores = Scores.imported(experiment.imported_scores)
     links = stage(identified_links(experiment, scores, cutoffs))
 
@@ -73,8 +73,9 @@ def stream_quant_matrix(
             arrived = experiment.with_tables(feature_transitions=batch).only_runs(runs)
             evidence = Evidence.gather(arrived, scores, model, cutoffs, links)
             output.replace("quantities", quantify(evidence.confident(), method).select(*_QUANTITIES), runs)
-            lines = quantity_lines(output.read("quantities", _QUANTITIES), evidence.labels(), all_runs)
-            export_matrix(output, "matrix", lines, all_runs)
+            stored = output.read("quantities", _QUANTITIES)
+            columns = sorted({*expected_runs, *run_names(stored)})
+            export_matrix(output, "matrix", stage(quantity_lines(stored, evidence.labels(), columns)), columns)
 
     drain(read_inbox(spark, inbox, FEATURE_TRANSITIONS, intake), output, "stream_quant_matrix", merge, intake)
     return with_consensus_rt(output.read("quantities", _QUANTITIES))

@@ -10,6 +10,7 @@ from ionloom.settings import Cutoffs
 from ionloom.sources.output import Output
 from ionloom.staging import local_table
 from tests.comparison import assert_same_rows, read_text_table, run_sql
+from tests.conftest import configured
 
 LABEL = {"protein_accession": "string", "modified_sequence": "string"}
 SCORED = {
@@ -99,6 +100,19 @@ def test_the_written_matrix_keeps_odd_run_names_and_empty_runs(spark, one_protei
     assert matrix_cells(lines, runs).count() == 2 * len(runs)
 
 
+def test_a_matrix_that_spans_many_files_stays_in_order(spark, tmp_path):
+    lines = spark.range(0, 500, numPartitions=4).selectExpr(
+        "if(id % 2 = 0, 'sum', 'mean') AS method", "hash(id) AS precursor", "array(double(id)) AS intensities"
+    )
+    with configured(
+        spark, {"spark.sql.shuffle.partitions": 12, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    ):
+        export_matrix(Output(spark, str(tmp_path)), "m", lines, ["a"], {"precursor": "Precursor"}, by="method")
+    folder = tmp_path / "m.tsv" / "method=sum"
+    assert len(list(folder.glob("part-*"))) > 3
+    assert read_text_table(folder).Precursor.astype(int).is_monotonic_increasing
+
+
 @pytest.mark.parametrize("runs", [["rt"], ["a", "PROTEIN"], ["mix", "Mix"]])
 def test_run_names_that_clash_are_rejected(runs):
     with pytest.raises(ValueError, match="clash"):
