@@ -20,10 +20,9 @@ from ionloom.sources.experiment import Experiment
 from ionloom.staging import stage
 
 LABEL = ["precursor_id", "protein_accession", "modified_sequence", "precursor_charge"]
-CONFIDENT_COLUMNS = [
-    "run_id", "precursor_id", "feature_id", "transition_id", "apex_intensity", "rt_apex",
-    "peakgroup_qvalue", "fragment_score", "fragment_qvalue",
-]
+_MEASURED = ["apex_intensity", "rt_apex", "peakgroup_qvalue"]
+_SCORED = ["fragment_score", "fragment_qvalue"]
+CONFIDENT_COLUMNS = ["run_id", "precursor_id", "feature_id", "transition_id", *_MEASURED, *_SCORED]
 
 
 @dataclass(frozen=True)
@@ -82,9 +81,8 @@ class Evidence:
 
     def confident_with_qvalues(self) -> DataFrame:
         """As `confident`, with `fragment_qvalue`. Decoys must stay until the q-values are counted."""
-        ranked = with_qvalues(
-            stage(self.within_fragment_fdr()), self.by, "fragment_score", "fragment_qvalue", self.counts
-        )
+        passing = stage(self.within_fragment_fdr())
+        ranked = with_qvalues(passing, self.by, "fragment_score", "fragment_qvalue", self.counts)
         return ranked.where(self.passes_upper_levels)
 
     def labels(self) -> DataFrame:
@@ -97,10 +95,12 @@ class Evidence:
 
 
 def identified_links(experiment: Experiment, scores: Scores, cutoffs: Cutoffs) -> DataFrame:
+    """The staged `protein_links`, each with `is_identified`."""
     return mark_identified(stage(protein_links(experiment, scores)), cutoffs)
 
 
 def precursor_labels(rows: DataFrame) -> DataFrame:
+    """What names a line of the matrix: precursor, accession, sequence and charge."""
     return rows.select(*LABEL).distinct()
 
 
@@ -114,12 +114,8 @@ def narrow_fragments(
     features = feature_times(experiment.features).join(precursors, "precursor_id").join(scores.peakgroups, "feature_id")
     known = experiment.transitions.select("transition_id")
     fragments = partial_scores(experiment.feature_transitions, models).join(known, "transition_id")
-    return complete_scores(fragments, features, models).select(
-        *FRAGMENT_KEY,
-        "precursor_id", "decoy", "n_proteins", "is_identified", "apex_intensity", "rt_apex", "peakgroup_qvalue",
-        *models,
-        *inputs,
-    )
+    scored = complete_scores(fragments, features, models)
+    return scored.select(*FRAGMENT_KEY, *precursors.columns, *_MEASURED, *models, *inputs)
 
 
 def identified_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs) -> DataFrame:

@@ -54,5 +54,6 @@ def export_aligned_table(output: Output, matched: DataFrame) -> None:
 
 
 def export_aligned_matrix(output: Output, matched: DataFrame, runs: Sequence[str]) -> None:
+    """Write the intensities by precursor and run, with each precursor's median aligned time."""
     lines = pivot_runs(with_consensus_rt(matched, "aligned_rt"), list(ALIGNED_TITLES), runs)
     export_matrix(output, "aligned_matrix", stage(lines), runs, ALIGNED_TITLES)

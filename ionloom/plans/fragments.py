@@ -90,6 +90,7 @@ def fragment_qvalues_smoothed(spark: SparkSession, data: Data, *, model_id: str
 
 
 def imported_fragment_table(experiment: Experiment) -> DataFrame:
+    """The fragment table under the imported scores."""
     return flatten(experiment, Scores.imported(experiment.imported_scores))
 
 

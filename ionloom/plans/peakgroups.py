@@ -63,6 +63,7 @@ def learn_peakgroup_model(
 
 
 def learn_and_save(sample: DataFrame, output: Output, learning: Learning) -> LinearModel:
+    """Learn from pooled `usable_features`, and store the model and its progress."""
     learned = learn_model(sample, PEAKGROUP_SUBSCORES, learning)
     output.write("learning_progress", learned.progress.coalesce(1))
     save_models(output, {"peakgroup": learned.model})

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep results current while data arrives.
 
-Each job drains the files that are waiting in an inbox folder and returns its stored result.
-Started again with the same `output_dir`, it carries on from its checkpoint.
+Each job drains the files that are waiting in an inbox folder and returns its stored result, or
+keeps polling if its `Intake` says so. Started again with the same `output_dir`, it carries on
+from its checkpoint.
 """

@@ -104,9 +104,8 @@ def test_a_matrix_that_spans_many_files_stays_in_order(spark, tmp_path):
     lines = spark.range(0, 500, numPartitions=4).selectExpr(
         "if(id % 2 = 0, 'sum', 'mean') AS method", "hash(id) AS precursor", "array(double(id)) AS intensities"
     )
-    with configured(
-        spark, {"spark.sql.shuffle.partitions": 12, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    ):
+    many_tasks = {"spark.sql.shuffle.partitions": 12, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, many_tasks):
         export_matrix(Output(spark, str(tmp_path)), "m", lines, ["a"], {"precursor": "Precursor"}, by="method")
     folder = tmp_path / "m.tsv" / "method=sum"
     assert len(list(folder.glob("part-*"))) > 3

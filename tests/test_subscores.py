@@ -49,14 +49,7 @@ def test_similarity_scores_match_brute_force_however_features_are_tiled(spark, t
     features = [random.integers(0, 4, random.integers(1, 9, 2)) for _ in range(60)]
     features += [np.zeros((3, 4)), np.array([[2, 2, 2], [0, 0, 0], [1, 5, 1]]), random.integers(0, 9, (3, 300))]
     records = [
-        (
-            "a",
-            0,
-            feature,
-            transition,
-            float(trace.sum()),
-            [(int(c) + 7, float(trace[c])) for c in np.flatnonzero(trace)],
-        )
+        ("a", 0, feature, transition, float(trace.sum()), [(7 + n, float(x)) for n, x in enumerate(trace) if x])
         for feature, traces in enumerate(features)
         for transition, trace in enumerate(traces)
     ]
