@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def nan_to_null(rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """Turn NaN into null in the named columns, by default in all double columns.
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,7 @@ from ionloom.sources.files import hadoop_path, literal_path, remove_own
 ROWS_PER_TASK = "spark.ionloom.rowsPerTask"
 MAX_BROADCAST_ROWS = "spark.ionloom.maxBroadcastRows"
 _DEFAULT_LIMITS = {ROWS_PER_TASK: 100_000, MAX_BROADCAST_ROWS: 100_000}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_folders: dict[tuple[str, str], str] = {}
 _short_lived: ContextVar[str | None] = ContextVar("short_lived", default=None)
@@ -35,6 +36,11 @@ def size_limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's partition count, for shuffles before heavy work that adaptive execution must not coalesce."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session gets one made for it."""
     context = spark.sparkContext
@@ -43,7 +49,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ionloom-"))
+    own = tempfile.mkdtemp(prefix="ionloom-")
+    file_system, location = hadoop_path(spark, own)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -60,14 +69,39 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, and return a scan of the result."""
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block when it ends, not at some later collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def stage(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `rows` once, now, and return a scan of the result. `options` go to the Parquet writer."""
+    return _store(rows, _stage_path(rows.sparkSession), options or {})
+
+
+def _stage_path(spark: SparkSession) -> str:
     scope = _short_lived.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    return f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(spark, "stage")
+
+
+def _store(rows: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Stage `rows`, and count them, or those that meet `condition`, from the stored table."""
+    staged = stage(rows)
+    return staged, (staged if condition is None else staged.where(condition)).count()
+
+
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that a block stages when it ends, so that a long series of batches does not pile them up."""
@@ -80,6 +114,13 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
         remove_own(spark, folder)
 
 
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and remove the tables that it staged on the way."""
+    path = _stage_path(spark)
+    with short_lived_stages(spark):
+        return _store(build(), path, {})
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Compute a narrow table that is expected to be small, for joining to a large one.
 
