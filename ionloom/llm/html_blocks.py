@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -23,7 +24,13 @@ _TEXT_LEVEL = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody tfoot thead tr ul".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_ENDS_OPEN = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
+# The open elements that a start tag ends.
+_ENDS_OPEN = {
+    "li": ("li",),
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
 
 # What authors call the parts of a page around its article, as elements and as words in class, id and role.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -35,6 +42,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_SOMETHING_ELSE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+_UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 FEATURES = (
@@ -49,19 +57,20 @@ FEATURES = (
     "next_words",
     "heading",
     "in_densest_container",
+    "is_unstructured",
 )
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """`block`, `container` and `furniture` are the innermost elements of each kind around this one, or itself."""
+    """`block`, `container` and `furniture` are the innermost elements of their kind here, `article` the outermost."""
 
     tag: str
     parent: _Element | None = None
     block: _Element | None = None
     container: _Element | None = None
     furniture: _Element | None = None
-    in_article: bool = False
+    article: _Element | None = None
     in_main: bool = False
     in_link: bool = False
     is_unseen: bool = False
@@ -77,6 +86,10 @@ class _Block:
     link_density: float
     element: _Element
 
+    @property
+    def prose(self) -> float:
+        return self.words * (1 - self.link_density)
+
 
 class _Flattener(HTMLParser):
     """Ends a block at every tag that is not inline, and tolerates missing and stray end tags."""
@@ -91,6 +104,8 @@ class _Flattener(HTMLParser):
 
     def flatten(self, html: str) -> list[_Block]:
         self.feed(html)
+        if _UNFINISHED_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         self.close()
         self._end_block()
         while self._inside.parent:
@@ -106,9 +121,9 @@ class _Flattener(HTMLParser):
             self._end_block()
             if self._inside.block.tag == "p" and tag not in _VOID:
                 self.handle_endtag("p")
-        if self._inside.block.tag in _ENDS_OPEN.get(tag, ()) or tag == self._inside.block.tag == "p":
+        while self._inside.block.tag in _ENDS_OPEN.get(tag, ()):
             self.handle_endtag(self._inside.block.tag)
-        elif tag == "a":
+        if tag == "a":
             self.handle_endtag(tag)
         if tag not in _VOID:
             self._enter(tag, {name: value or "" for name, value in attrs})
@@ -131,7 +146,7 @@ class _Flattener(HTMLParser):
         own.block = outer.block if tag in _INLINE else own
         own.container = outer.container if tag in _INLINE or tag in _TEXT_LEVEL else own
         own.furniture = own if tag in _FURNITURE_TAGS or _is_named_furniture(tag, attributes) else outer.furniture
-        own.in_article = outer.in_article or "article" in (tag, role)
+        own.article = outer.article or (own if "article" in (tag, role) else None)
         own.in_main = outer.in_main or "main" in (tag, role)
         own.in_link = outer.in_link or tag == "a" and "href" in attributes
         own.holds_title = tag == "h1" or "main" in (tag, role)
@@ -165,7 +180,7 @@ def page_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
     blocks = _Flattener().flatten(html or "")
     if not blocks:
         return [], np.zeros((0, len(FEATURES)))
-    prose = np.cumsum([0, *(block.words * (1 - block.link_density) for block in blocks)]).tolist()
+    prose = np.cumsum([0, *(block.prose for block in blocks)]).tolist()
 
     def is_furniture(marked: _Element | None) -> bool:
         """A form or a layout element that wraps the title and most of the prose is the page itself."""
@@ -176,24 +191,38 @@ def page_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
 
     in_furniture = [is_furniture(block.element.furniture) for block in blocks]
     plain = [block for block, marked in zip(blocks, in_furniture) if not marked]
-    has_article, has_main = any(block.element.in_article for block in plain), any(block.element.in_main for block in plain)
-    densest = _densest_container(plain)
+    articles = _weights((block.element.article, block.prose) for block in plain if block.element.article)
+    least = max(articles.values(), default=0) / 2
+    if articles:
+        inside = [block.element.article in articles and articles[block.element.article] >= least for block in blocks]
+    else:
+        inside = [block.element.in_main for block in blocks]
+    is_marked, densest = any(inside), _densest_container(plain)
+    # Where no element sets the article apart from the menus, only the blocks' own figures are left to go by.
+    is_unstructured = not is_marked and len(densest) == len(blocks) and any(block.link_density > 0.5 for block in plain)
 
     sizes = [(0.0, 0), *((block.link_density, block.words) for block in blocks), (0.0, 0)]
     rows = []
     for place, block in enumerate(blocks):
-        element = block.element
-        inside = element.in_article if has_article else element.in_main
-        heading = 2 if element.block.tag == "h1" else element.block.tag in _HEADINGS
-        region = in_furniture[place], inside, (has_article or has_main) and not inside
-        rows.append((*region, *sizes[place + 1], *sizes[place], *sizes[place + 2], heading, place in densest))
+        tag = block.element.block.tag
+        region = in_furniture[place], inside[place], is_marked and not inside[place]
+        figures = *sizes[place + 1], *sizes[place], *sizes[place + 2]
+        rows.append((*region, *figures, 2 if tag == "h1" else tag in _HEADINGS, place in densest, is_unstructured))
     return [block.text for block in blocks], np.array(rows, float)
 
 
-def _densest_container(blocks: list[_Block]) -> range:
-    """The blocks within the element that directly holds the most unlinked words; a title counts in its favour."""
+def _weights(holdings: Iterable[tuple[_Element, float]]) -> dict[_Element, float]:
+    """The unlinked words that each element holds; a title counts in its favour."""
     held: Counter[_Element] = Counter()
-    for block in blocks:
-        held[block.element.container] += block.words * (1 - block.link_density)
-    best = max(held, key=lambda element: held[element] * (3 if element.holds_title else 1), default=None)
+    for element, words in holdings:
+        held[element] += words * (3 if element.holds_title else 1)
+    return held
+
+
+def _densest_container(blocks: list[_Block]) -> range:
+    """The blocks within the weightiest container. A container also gets half of what its sections hold."""
+    own = [(block.element.container, block.prose) for block in blocks]
+    outer = [(element.parent.container, words / 2) for element, words in own if element.parent]
+    weights = _weights([*own, *(holding for holding in outer if holding[0].tag not in ("", "html", "body"))])
+    best = max(weights, key=weights.get, default=None)
     return range(best.first_block, best.end_block) if best else range(0)

@@ -19,12 +19,14 @@ _DIALECTS = {
     "form": ("form", "form", "form"),
     "footer": ("footer", 'div class="footer"', "div"),
 }
-_SEMANTIC, _NAMED, _BARE = range(3)
+# A flat page wraps nothing at all.
+_SEMANTIC, _NAMED, _BARE, _FLAT = range(4)
+_MIXTURE = (_SEMANTIC, _NAMED, _BARE, _SEMANTIC, _NAMED, _BARE, _SEMANTIC, _FLAT)
 
 
-def labelled_pages(count: int = 150) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 240) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text, one line per block. Always the same pages."""
-    return [_Page(Random(number), dialect=number % 3).write() for number in range(count)]
+    return [_Page(Random(number), _MIXTURE[number % len(_MIXTURE)]).write() for number in range(count)]
 
 
 class _Page:
@@ -51,11 +53,16 @@ class _Page:
         return f"<html><body>{top}{article}{bottom}</body></html>", "\n".join(self._main)
 
     def _article(self) -> str:
-        is_brief = self._dialect != _BARE and self._random.random() < 0.3
-        parts = [self._kept("h1", 1, 12), self._kept("p", 1, 8) if is_brief else self._kept("p", 40, 200)]
-        for _ in range(self._random.randint(0, 2 if is_brief else 12)):
-            parts.append(self._article_part(self._random.random(), 8 if is_brief else 120))
-        return "".join(parts)
+        is_brief = self._dialect < _BARE and self._random.random() < 0.3
+        title, sections = self._kept("h1", 1, 12), []
+        for _ in range(1 if is_brief else self._random.choice((1, 1, 2, 3))):
+            parts = [self._kept("p", 1, 8) if is_brief else self._kept("p", 40, 200)]
+            for _ in range(self._random.randint(0, 2 if is_brief else 7)):
+                parts.append(self._article_part(self._random.random(), 8 if is_brief else 120))
+            sections.append("".join(parts))
+        is_divided = self._dialect != _FLAT and self._random.random() < 0.4
+        depth = self._random.randint(1, 2 if self._dialect == _SEMANTIC else 1) * is_divided
+        return title + "".join("<div>" * depth + section + "</div>" * depth for section in sections)
 
     def _article_part(self, choice: float, longest: int) -> str:
         if choice < 0.08:
@@ -68,7 +75,7 @@ class _Page:
             return f'<p>{prose} <a href="/">{link}</a></p>'
         if choice < 0.35:
             return self._links(2, 9)
-        if choice < 0.45 and self._dialect != _BARE:
+        if choice < 0.45 and self._dialect < _BARE:
             return f'<div class="promo">{self._line(2, 60)}</div>'
         return self._kept("p", 1, self._random.choice((5, longest)))
 
@@ -79,6 +86,8 @@ class _Page:
         return f"<{tag}>{text}</{tag}>"
 
     def _part(self, name: str, content: str) -> str:
+        if self._dialect == _FLAT:
+            return f"{content}<hr>"
         is_unnamed = name != "article" and self._dialect == _SEMANTIC and self._random.random() < 0.35
         opening = _DIALECTS[name][_BARE if is_unnamed else self._dialect]
         return f"<{opening}>{content}</{opening.split()[0]}>"

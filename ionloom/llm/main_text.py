@@ -20,7 +20,7 @@ from ionloom.llm.labelled_pages import labelled_pages
 
 
 def fit_block_tree(
-    labelled: DataFrame | None = None, max_pages: int = 500, max_depth: int = 8, min_leaf: int = 5
+    labelled: DataFrame | None = None, max_pages: int = 500, max_depth: int = 10, min_leaf: int = 5
 ) -> Split | bool:
     """Train on at most `max_pages` rows of (`html`, `main_text`), by default on the built-in table.
 
