@@ -20,6 +20,7 @@ from ionloom.plans import (
     ingest,
     library,
     peakgroups,
+    proteins,
     quantification,
     reports,
     spectra,
@@ -37,6 +38,7 @@ _MODULES = (
     workflows,
     spectra_workflows,
     quantification,
+    proteins,
     fragments,
     peakgroups,
     alignment,

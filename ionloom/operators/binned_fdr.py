@@ -13,18 +13,40 @@ from pyspark.sql import functions as F
 
 from ionloom.operators.fdr import class_counts, false_discovery_rate, with_qvalues
 from ionloom.operators.ranking import attach
+from ionloom.operators.thresholds import logarithmic_bin
 from ionloom.staging import lookup, stage
 
-# Histograms cover this many standard deviations on each side of the group's mean score.
-_SPREAD = 8.0
+# Histograms reach this many interquartile ranges beyond the quartiles of the group's scores.
+_FENCE = 6.0
 _KERNEL_REACH = 4.0
+_QUARTILES_PER_DEVIATION = 1.349
+
+
+def _grids(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+    """Each group's scale, as `_low` and `_span`. It rests on quantiles, so no outlier can stretch it.
+
+    They are read off a fixed logarithmic histogram, which unlike a sketch does not depend on row order.
+    Where ties close the gap between the quartiles, wider quantiles stand in.
+    """
+    ends = F.min(score).alias("_min"), F.max(score).alias("_max"), F.count(score).alias("_n")
+    group = Window.partitionBy(*by)
+    through = F.sum("_n").over(group.orderBy("_min"))
+    shares = {"_through": through, "_before": through - F.col("_n")}
+    bins = rows.groupBy(*by, logarithmic_bin(score)).agg(*ends)
+    bins = bins.withColumns({name: F.try_divide(n, F.sum("_n").over(group)) for name, n in shares.items()})
+
+    def between(tail: float) -> tuple[Column, Column]:
+        return F.expr(f"min(if(_through >= {tail}, _min, NULL))"), F.expr(f"max(if(_before < 1 - {tail}, _max, NULL))")
+
+    reach = _FENCE * F.coalesce(*(F.nullifzero(upper - lower) for lower, upper in map(between, (0.25, 0.02, 0.0))))
+    lower, upper = between(0.25)
+    low, high = F.greatest(F.min("_min"), lower - reach), F.least(F.max("_max"), upper + reach)
+    return bins.groupBy(*by).agg(low.alias("_low"), F.when(high > low, high - low).alias("_span"))
 
 
 def _with_position(rows: DataFrame, by: Sequence[str], score: str, n_bins: int) -> DataFrame:
     """Add the score's `_position` on a scale from 0 to `n_bins`, and its `_bin`. Outliers go to the ends."""
-    mean, spread = F.avg(score), _SPREAD * F.stddev_pop(score)
-    low, high = F.greatest(F.min(score), mean - spread), F.least(F.max(score), mean + spread)
-    grids = lookup(rows.groupBy(*by).agg(low.alias("_low"), F.when(high > low, high - low).alias("_span")))
+    grids = lookup(_grids(rows, by, score))
     share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col(score) - F.col("_low")) / F.col("_span")))
     has_score = F.col(score).isNotNull()
     located = rows.join(grids, list(by)).withColumn("_position", F.when(has_score, share * n_bins))
@@ -84,7 +106,7 @@ def with_smoothed_qvalues(
 
     Counted q-values move in steps and are 0 above the best decoy. These fall smoothly with the
     score, which also tells the most confident rows apart. Each class is smoothed by a Gaussian
-    kernel of Silverman's bandwidth; q-values are taken at the bin edges and interpolated between.
+    kernel of Silverman's robust bandwidth; q-values are taken at the bin edges and interpolated between.
     """
     binned = _with_position(rows, by, score, n_bins)
     density = _smoothed(_histogram(binned, [*by, "_bin"], counts or class_counts()), by, n_bins)
@@ -107,7 +129,10 @@ def _smoothed(bins: DataFrame, by: Sequence[str], n_bins: int) -> DataFrame:
     kind = Window.partitionBy(*by, "_class")
     size, first, second = (F.sum(F.col("_mass") * F.pow("_bin", F.lit(power))).over(kind) for power in range(3))
     deviation = F.sqrt(F.greatest(second / size - F.pow(first / size, 2), F.lit(0.0)))
-    masses = masses.withColumn("_bandwidth", F.greatest(1.06 * deviation * F.pow(size, -0.2), F.lit(1.0)))
+    masses = masses.withColumn("_through", F.sum("_mass").over(kind.orderBy("_bin")) / size)
+    lower, upper = (F.min(F.when(F.col("_through") >= share, F.col("_bin"))).over(kind) for share in (0.25, 0.75))
+    robust = F.least(deviation, (upper - lower) / _QUARTILES_PER_DEVIATION)
+    masses = masses.withColumn("_bandwidth", F.greatest(0.9 * robust * F.pow(size, -0.2), F.lit(1.0)))
 
     reach = F.ceil(_KERNEL_REACH * F.col("_bandwidth")).cast("int")
     spread = masses.withColumn("_offset", F.explode(F.sequence(-reach, reach)))

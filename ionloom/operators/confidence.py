@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ionloom.functions.linear import LinearModel
-from ionloom.operators.fdr import class_counts, with_qvalues, within_fdr
-from ionloom.operators.fragments import distinct_fragments, feature_times
+from ionloom.operators.fdr import within_fdr
+from ionloom.operators.fragment_scoring import Scoring, weighted_counts, with_fragment_qvalues
+from ionloom.operators.fragments import distinct_fragments, feature_times, flatten, of_known_transitions
 from ionloom.operators.library import IDENTITY, identified_pairs, mark_identified, protein_links
+from ionloom.operators.profiling import warn_about_zero_inputs
 from ionloom.operators.scores import Scores
 from ionloom.operators.scoring import complete_scores, one_row_per_model, partial_scores, score_columns
 from ionloom.schemas import FRAGMENT_KEY
-from ionloom.settings import Cutoffs
+from ionloom.settings import Cutoffs, Estimator
 from ionloom.sources.experiment import Experiment
 from ionloom.staging import stage
 
@@ -32,26 +35,31 @@ class Evidence:
     `fragments` has one narrow row per fragment of the fragment table (and per model, if several are
     compared). Its `n_proteins` is the number of flat rows it stands for, and `is_identified` says
     whether any of these passes the protein and peptide cutoffs. `links` is `protein_links` with that
-    flag per protein. `by` names the groups within which fragment q-values are counted.
+    flag per protein. `by` names the groups within which `estimator` finds fragment q-values, and
+    `refits` reports on the runs if their classifiers were refitted.
     """
 
     fragments: DataFrame
     links: DataFrame
     cutoffs: Cutoffs
     by: tuple[str, ...] = ("run_id",)
+    estimator: Estimator = Estimator()
+    refits: DataFrame | None = None
 
     @classmethod
     def gather(
         cls,
         experiment: Experiment,
         scores: Scores,
-        model: LinearModel,
-        cutoffs: Cutoffs,
+        scoring: Scoring,
+        cutoffs: Cutoffs = Cutoffs(),
         links: DataFrame | None = None,
     ) -> Evidence:
         """Score the experiment's fragments. Pass `identified_links` to share them between batches of runs."""
         links = identified_links(experiment, scores, cutoffs) if links is None else links
-        return cls(stage(narrow_fragments(experiment, scores, links, {"fragment_score": model})), links, cutoffs)
+        inputs = scoring.needed_inputs(experiment.subscores)
+        fragments, refits = scoring.apply(narrow_fragments(experiment, scores, links, {"fragment_score": scoring.model}, *inputs))
+        return cls(fragments, links, cutoffs, estimator=scoring.estimator, refits=refits)
 
     @classmethod
     def per_model(
@@ -64,8 +72,12 @@ class Evidence:
 
     @property
     def counts(self) -> tuple[Column, Column]:
-        """Towards fragment q-values, a fragment counts once per protein."""
-        return class_counts("n_proteins")
+        return weighted_counts(self.estimator)
+
+    @cached_property
+    def ranked(self) -> DataFrame:
+        """All fragments with their `fragment_qvalue`, staged."""
+        return stage(with_fragment_qvalues(self.fragments, self.estimator, self.by))
 
     @property
     def passes_upper_levels(self) -> Column:
@@ -73,17 +85,29 @@ class Evidence:
 
     def within_fragment_fdr(self) -> DataFrame:
         """The fragments below the fragment cutoff alone, decoys included."""
+        if self.estimator.method == "smoothed":
+            return self.ranked.where(F.col("fragment_qvalue") < self.cutoffs.fragment)
         return within_fdr(self.fragments, self.by, self.cutoffs.fragment, "fragment_score", self.counts)
 
     def confident(self) -> DataFrame:
-        """The fragments that pass all four cutoffs. They have scores, but no `fragment_qvalue`."""
+        """The fragments that pass all four cutoffs. They have scores, but may lack `fragment_qvalue`."""
         return self.within_fragment_fdr().where(self.passes_upper_levels)
 
     def confident_with_qvalues(self) -> DataFrame:
         """As `confident`, with `fragment_qvalue`. Decoys must stay until the q-values are counted."""
+        if self.estimator.method == "smoothed":
+            return self.confident()
         passing = stage(self.within_fragment_fdr())
-        ranked = with_qvalues(passing, self.by, "fragment_score", "fragment_qvalue", self.counts)
-        return ranked.where(self.passes_upper_levels)
+        return with_fragment_qvalues(passing, self.estimator, self.by).where(self.passes_upper_levels)
+
+    def scored_table(self, experiment: Experiment, scores: Scores) -> DataFrame:
+        """The wide fragment table that this evidence was gathered from, with score and q-value.
+
+        Warns about inputs that are zero throughout a run.
+        """
+        lengths = experiment.features.selectExpr("run_id", "right_width - left_width AS rt_length")
+        warn_about_zero_inputs(experiment.feature_transitions, lengths, self.fragments.selectExpr("run_id", "1 - decoy AS target"))
+        return flatten(experiment, scores, self.links, self.ranked.select(*FRAGMENT_KEY, *_SCORED))
 
     def labels(self) -> DataFrame:
         """One row per precursor and identified accession, with sequence and charge."""
@@ -112,8 +136,7 @@ def narrow_fragments(
         F.count("*").alias("n_proteins"), F.bool_or("is_identified").alias("is_identified")
     )
     features = feature_times(experiment.features).join(precursors, "precursor_id").join(scores.peakgroups, "feature_id")
-    known = experiment.transitions.select("transition_id")
-    fragments = partial_scores(experiment.feature_transitions, models).join(known, "transition_id")
+    fragments = partial_scores(of_known_transitions(experiment.feature_transitions, experiment.transitions), models)
     scored = complete_scores(fragments, features, models)
     return scored.select(*FRAGMENT_KEY, *precursors.columns, *_MEASURED, *models, *inputs)
 
@@ -123,9 +146,18 @@ def identified_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs
     return scored.join(stage(identified_pairs(global_table, cutoffs).select(*IDENTITY)), IDENTITY, "left_semi")
 
 
-def confident_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs) -> tuple[DataFrame, DataFrame]:
-    """Apply all four cutoffs to a scored flat table: the fragments, each once, and their precursors' labels."""
+def kept_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """The rows of a scored flat table that pass all four cutoffs, with what quantification needs of them."""
     passes = (F.col("peakgroup_qvalue") < cutoffs.peakgroup) & (F.col("fragment_qvalue") < cutoffs.fragment)
     needed = [name for name in dict.fromkeys(CONFIDENT_COLUMNS + LABEL) if name in scored.columns]
-    kept = stage(identified_rows(scored.where(passes), global_table, cutoffs).select(*needed))
+    return identified_rows(scored.where(passes), global_table, cutoffs).select(*needed)
+
+
+def fragments_and_labels(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of stored `kept_rows`: the fragments, each once, and their precursors' labels."""
     return distinct_fragments(kept.drop(*LABEL[1:])), precursor_labels(kept)
+
+
+def confident_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs) -> tuple[DataFrame, DataFrame]:
+    """Apply all four cutoffs to a scored flat table: the fragments, each once, and their precursors' labels."""
+    return fragments_and_labels(stage(kept_rows(scored, global_table, cutoffs)))

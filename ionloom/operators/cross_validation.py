@@ -7,6 +7,7 @@ over the rows it scans, and only those sums are shuffled.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,39 +18,39 @@ from pyspark.sql import functions as F
 from ionloom.functions.columns import sigmoid, unit_hash
 from ionloom.functions.linear import Scaler
 from ionloom.functions.newton import newton_steps, newton_sums
+from ionloom.settings import Refit
 from ionloom.staging import lookup
 
-MAX_ITERATIONS = 25
+log = logging.getLogger(__name__)
+
 # Newton's method squares the error with each step, so a step this small leaves about a millionth.
 LAST_STEP = 1e-3
 
 
-def out_of_fold_probability(
-    rows: DataFrame, by: Sequence[str], scaler: Scaler, seed: int, n_folds: int = 2
-) -> DataFrame:
+def out_of_fold_probability(rows: DataFrame, by: Sequence[str], scaler: Scaler, refit: Refit = Refit()) -> DataFrame:
     """Add each fragment's `fold` and its `probability` of being a target under a model of the other folds.
 
-    Each group `by` has models of its own. The probability is null where the other folds lack a
-    class. `rows` need the label `target` and complete inputs, and are scanned once per iteration.
+    Each group `by` has models of its own. `converged` is false, and a warning is logged, where a model
+    was still moving at the last iteration. Both are null where the other folds lack a class. `rows`
+    need the label `target` and complete inputs, and are scanned once per iteration.
     """
-    if n_folds < 2:
-        raise ValueError(f"cross-validation needs at least two folds, got {n_folds}")
+    n_folds, seed = refit.n_folds, refit.seed
     terms = [f"_x{number}" for number in range(len(scaler.inputs) + 1)]
     design = dict(zip(terms, [F.lit(1.0), *scaler.standardized()]))
     fold = (unit_hash(seed, "feature_id", "transition_id") * n_folds).cast("int")
     folded = rows.withColumns({"fold": fold, **design})
 
     trains_for = F.explode(F.array(*((F.col("fold") + shift) % n_folds for shift in range(1, n_folds))))
-    models = _fit_groups(folded.withColumn("fold", trains_for), [*by, "fold"], terms)
+    models = _fit_groups(folded.withColumn("fold", trains_for), [*by, "fold"], terms, refit.max_iterations)
     predicted = folded.join(models, [*by, "fold"], "left")
-    return predicted.select(*rows.columns, "fold", _probability(terms).alias("probability"))
+    return predicted.select(*rows.columns, "fold", _probability(terms).alias("probability"), "converged")
 
 
 def _probability(terms: list[str]) -> Column:
     return sigmoid(F.expr(" + ".join(f"_weights[{number}] * {term}" for number, term in enumerate(terms))))
 
 
-def _fit_groups(rows: DataFrame, by: list[str], terms: list[str]) -> DataFrame:
+def _fit_groups(rows: DataFrame, by: list[str], terms: list[str], max_iterations: int) -> DataFrame:
     """The `_weights` of each group that has both classes. A group that has converged is left alone."""
     start = F.expr(f"array(ln(_share / (1 - _share)){', 0D' * (len(terms) - 1)})").alias("_weights")
     shares = rows.groupBy(*by).agg(F.avg("target").alias("_share")).where("_share > 0 AND _share < 1")
@@ -58,7 +59,7 @@ def _fit_groups(rows: DataFrame, by: list[str], terms: list[str]) -> DataFrame:
 
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
     step = F.arrow_udf(newton_steps, "array<double>")("_weights", "sums")
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         moving = models.where("_is_moving")
         if moving.isEmpty():
             break
@@ -73,4 +74,7 @@ def _fit_groups(rows: DataFrame, by: list[str], terms: list[str]) -> DataFrame:
             f"exists(_step, step -> abs(step) > {LAST_STEP}) AS _is_moving",
         )
         models = lookup(moved.unionByName(models.where("NOT _is_moving")))
-    return models.drop("model", "_is_moving")
+    else:
+        if n_moving := models.where("_is_moving").count():
+            log.warning("%d out-of-fold fits did not converge within %d iterations", n_moving, max_iterations)
+    return models.select(*by, "_weights", (~F.col("_is_moving")).alias("converged"))

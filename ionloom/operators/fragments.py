@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ionloom.functions.columns import all_present
 from ionloom.operators.library import peptide_proteins, protein_links
 from ionloom.operators.scores import Scores
-from ionloom.schemas import CLASSIFIER_INPUTS, FEATURE_KEY, FRAGMENT_KEY, FRAGMENT_TABLE, TRAINING_TABLE
+from ionloom.schemas import FEATURE_KEY, FRAGMENT_KEY, FRAGMENT_TABLE, TRAINING_TABLE, classifier_inputs, with_subscores
 from ionloom.sources.experiment import Experiment
+from ionloom.staging import fits_broadcast, lookup, stage
 
 
 def distinct_fragments(fragments: DataFrame) -> DataFrame:
@@ -32,16 +33,42 @@ def feature_times(features: DataFrame) -> DataFrame:
     )
 
 
-def flatten(experiment: Experiment, scores: Scores) -> DataFrame:
+def of_known_transitions(fragments: DataFrame, transitions: DataFrame) -> DataFrame:
+    """The stored `fragments` whose transition is in the library, found without shuffling them.
+
+    Against a library too large to broadcast, the few ids that it lacks are found first.
+    """
+    known = transitions.select("transition_id")
+    if fits_broadcast(known):
+        return fragments.join(F.broadcast(known), "transition_id", "left_semi")
+    unknown = stage(fragments.select("transition_id").distinct()).join(known, "transition_id", "left_anti")
+    return fragments.join(lookup(unknown), "transition_id", "left_anti")
+
+
+def flatten(
+    experiment: Experiment, scores: Scores, links: DataFrame | None = None, per_fragment: DataFrame | None = None
+) -> DataFrame:
     """The fragment table: one wide row per fragment and protein, with the scores of all three levels.
 
-    A fragment that lacks any partner or score row is dropped; `flatten_outcomes` tells why.
+    A fragment that lacks any partner or score row is dropped; `flatten_outcomes` tells why. `links` are
+    `protein_links` built beforehand, and `per_fragment` has further columns by `FRAGMENT_KEY`.
+
+    The measurements are shuffled twice, to collapse copies and to meet their feature. Whatever else
+    belongs to a fragment is gathered on narrow rows, which join them where the copies collapsed.
     """
-    links = protein_links(experiment, scores).drop("decoy").withColumnRenamed("precursor_decoy", "decoy")
+    links = protein_links(experiment, scores) if links is None else links
+    links = links.drop("decoy").withColumnRenamed("precursor_decoy", "decoy")
     features = feature_times(experiment.features).join(scores.peakgroups, "feature_id").join(links, "precursor_id")
     annotations = experiment.transitions.selectExpr("transition_id", "annotation AS transition_annotation")
-    fragments = distinct_fragments(experiment.feature_transitions).join(annotations, "transition_id")
-    return join_features(fragments, features).selectExpr("run_id", *FRAGMENT_TABLE)
+    fragments = distinct_fragments(experiment.feature_transitions)
+    narrow = fragments.select(*FRAGMENT_KEY) if per_fragment is None else per_fragment
+    if per_fragment is None and fits_broadcast(annotations):
+        annotated = fragments.join(F.broadcast(annotations), "transition_id")
+    else:
+        annotated = fragments.join(narrow.join(annotations, "transition_id").hint("merge"), list(FRAGMENT_KEY))
+    further = (name for name in narrow.columns if name not in FRAGMENT_KEY)
+    layout = with_subscores(FRAGMENT_TABLE, fragments.columns)
+    return join_features(annotated, features).selectExpr("run_id", *layout, *further)
 
 
 def flatten_outcomes(experiment: Experiment, scores: Scores) -> DataFrame:
@@ -80,7 +107,7 @@ def labelled_fragments(experiment: Experiment) -> DataFrame:
     precursors = experiment.precursors.selectExpr("precursor_id", "charge", "precursor_mz AS mz", "decoy")
     features = feature_times(experiment.features).join(precursors, "precursor_id")
     fragments = distinct_fragments(experiment.feature_transitions)
-    return join_features(fragments, features).selectExpr("run_id", *TRAINING_TABLE)
+    return join_features(fragments, features).selectExpr("run_id", *with_subscores(TRAINING_TABLE, fragments.columns))
 
 
 def with_classifier_inputs(fragments: DataFrame) -> DataFrame:
@@ -89,11 +116,12 @@ def with_classifier_inputs(fragments: DataFrame) -> DataFrame:
 
 
 def classifier_rows(experiment: Experiment) -> DataFrame:
-    """Each fragment's twelve inputs and label, and whether it `is_complete`. Nothing is filled in."""
+    """Each fragment's inputs and label, and whether it `is_complete`. Nothing is filled in."""
     rows = with_classifier_inputs(labelled_fragments(experiment))
-    return rows.select(*FRAGMENT_KEY, *CLASSIFIER_INPUTS, "target", all_present(CLASSIFIER_INPUTS).alias("is_complete"))
+    inputs = classifier_inputs(rows.columns)
+    return rows.select(*FRAGMENT_KEY, *inputs, "target", all_present(inputs).alias("is_complete"))
 
 
 def complete_rows(experiment: Experiment) -> DataFrame:
-    """The fragments that a classifier can be trained on: those with all twelve inputs."""
+    """The fragments that a classifier can be trained on: those with all inputs."""
     return classifier_rows(experiment).where("is_complete").drop("is_complete")

@@ -25,13 +25,14 @@ _SAMPLED_SHARE, _SAMPLED_COPIES = 1e-3, 4
 class TimeBand:
     """A second join axis: `time` of the peak against `start` to `end` of the probe, `span` being a typical length.
 
-    It only narrows the candidates. The caller applies the exact condition on time.
+    It only narrows the candidates. The caller applies the exact condition on time. If `span` is a column,
+    it may use only columns that the two sides are joined on.
     """
 
     time: Column
     start: Column
     end: Column
-    span: float
+    span: float | Column
 
 
 def signal(peaks: DataFrame, ms_level: int) -> DataFrame:

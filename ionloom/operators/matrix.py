@@ -18,6 +18,14 @@ from ionloom.sources.output import Output
 
 # The columns that precede the runs, with their titles in the written matrix.
 QUANTITY_TITLES = {"protein": "Protein", "peptide": "Peptide", "precursor": "Precursor", "charge": "Charge", "rt": "RT"}
+LINES = {
+    "protein": "string",
+    "peptide": "string",
+    "precursor": "bigint",
+    "charge": "bigint",
+    "rt": "double",
+    "intensities": "array<double>",
+}
 
 
 def check_run_names(runs: Sequence[str], titles: Iterable[str] = QUANTITY_TITLES.values()) -> None:
@@ -76,6 +84,17 @@ def matrix_cells(lines: DataFrame, runs: Sequence[str]) -> DataFrame:
     return lines.select("*", F.inline(cells)).drop("intensities")
 
 
+def cell_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The cells of either of two long-form matrices, with `old_intensity` beside the new values and a `status`."""
+    key = ["protein", "peptide", "precursor", "charge", "run_id"]
+    before = old.select(*key, F.col("intensity").alias("old_intensity"))
+    values = (F.max(name).alias(name) for name in ("rt", "old_intensity", "intensity"))
+    cells = new.unionByName(before, allowMissingColumns=True).groupBy(*key).agg(*values)
+    was, now = F.col("old_intensity").isNotNull(), F.col("intensity").isNotNull()
+    status = F.when(was & now, "kept").when(now, "gained").when(was, "lost").otherwise("empty")
+    return cells.select(*QUANTITY_TITLES, "run_id", "old_intensity", "intensity", status.alias("status"))
+
+
 def export_matrix(
     output: Output,
     name: str,

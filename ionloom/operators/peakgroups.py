@@ -100,15 +100,20 @@ def infer_peptides(scored: DataFrame, experiment: Experiment) -> DataFrame:
     return with_global_qvalues(best_per_peptide(scored, experiment, F.count_distinct("run_id").alias("n_runs")))
 
 
-def infer_proteins(peptides: DataFrame, experiment: Experiment) -> DataFrame:
-    """Each protein's best peptide score and q-value. A shared peptide counts for all its proteins."""
+def best_per_protein(peptides: DataFrame, experiment: Experiment) -> DataFrame:
+    """Each protein's flag `decoy` and best peptide `score`. A shared peptide counts for all its proteins."""
     best = (
         experiment.peptide_protein_mapping.distinct()
         .join(peptides.select("peptide_id", "score"), "peptide_id")
         .groupBy("protein_id")
         .agg(F.count("*").alias("n_peptides"), F.max("score").alias("score"))
     )
-    return with_global_qvalues(experiment.proteins.select("protein_id", "decoy").join(best, "protein_id"))
+    return experiment.proteins.select("protein_id", "decoy").join(best, "protein_id")
+
+
+def infer_proteins(peptides: DataFrame, experiment: Experiment) -> DataFrame:
+    """Each protein's best peptide score and its q-value."""
+    return with_global_qvalues(best_per_protein(peptides, experiment))
 
 
 def passing_peakgroups(experiment: Experiment, scores: Scores, cutoffs: Cutoffs) -> DataFrame:

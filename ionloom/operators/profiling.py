@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ionloom.schemas import CLASSIFIER_INPUTS
+from ionloom.schemas import classifier_inputs
 
 log = logging.getLogger(__name__)
 
@@ -19,15 +20,17 @@ def zero_counts(rows: DataFrame) -> DataFrame:
     counts = ", ".join(
         f"struct('{name}' AS column_name, count(*) AS n_rows, count_if({name} = 0) AS n_zero,"
         f" count(*) - count({name}) AS n_missing)"
-        for name in (*CLASSIFIER_INPUTS, "target")
+        for name in (*classifier_inputs(rows.columns), "target")
+        if name in rows.columns
     )
     per_run = rows.groupBy("run_id").agg(F.expr(f"array({counts})").alias("columns"))
     return per_run.select("run_id", F.inline("columns")).withColumn("all_zero", F.expr("n_zero = n_rows"))
 
 
-def warn_about_zero_inputs(rows: DataFrame) -> None:
-    """Log one warning for each run in which an input, or the label, is zero throughout."""
-    for run in zero_counts(rows).where("all_zero").groupBy("run_id").agg(F.collect_list("column_name")).collect():
+def warn_about_zero_inputs(*tables: DataFrame) -> None:
+    """Log one warning for each run in which an input, or the label, is zero throughout one of the tables."""
+    counts = reduce(DataFrame.union, map(zero_counts, tables))
+    for run in counts.where("all_zero").groupBy("run_id").agg(F.collect_list("column_name")).collect():
         log.warning("run %r: %s zero throughout, so its scores are doubtful", run[0], ", ".join(sorted(run[1])))
 
 
@@ -39,7 +42,7 @@ def input_quantiles(rows: DataFrame, rank_error: float) -> DataFrame:
     profiles = ", ".join(
         f"struct('{name}' AS feature, count({name}) AS n_values,"
         f" percentile_approx({name}, array({levels}), {accuracy}) AS quantiles)"
-        for name in CLASSIFIER_INPUTS
+        for name in classifier_inputs(rows.columns)
     )
     per_class = rows.groupBy("run_id", "target").agg(F.expr(f"array({profiles})").alias("inputs"))
     return (

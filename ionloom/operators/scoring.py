@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from ionloom.functions.columns import all_present, nan_to_null
 from ionloom.functions.linear import LinearModel
-from ionloom.operators.fdr import with_qvalues
-from ionloom.operators.fragments import distinct_fragments, feature_times, join_features, with_classifier_inputs
-from ionloom.operators.profiling import warn_about_zero_inputs
-from ionloom.schemas import CLASSIFIER_INPUTS, FRAGMENT_KEY, FRAGMENT_SUBSCORES
+from ionloom.operators.fragments import distinct_fragments, feature_times, join_features
+from ionloom.schemas import FRAGMENT_KEY, classifier_inputs, subscores_in
 from ionloom.sources.experiment import Experiment
+from ionloom.staging import stage
 
 Scorer = Column | Callable[..., Column] | Transformer
 
@@ -23,10 +22,10 @@ Scorer = Column | Callable[..., Column] | Transformer
 def partial_scores(fragments: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Distinct fragments with one column per model, named by its key: the score without `rt_length`.
 
-    The eleven sub-scores are folded into one number right at the scan, so the shuffles that follow
+    The sub-scores are folded into one number right at the scan, so the shuffles that follow
     carry a fraction of each row.
     """
-    sums = {name: model.add_terms(FRAGMENT_SUBSCORES) for name, model in models.items()}
+    sums = {name: model.add_terms(subscores_in(fragments.columns)) for name, model in models.items()}
     return distinct_fragments(fragments.withColumns(sums))
 
 
@@ -51,37 +50,30 @@ def one_row_per_model(rows: DataFrame, models: Mapping[str, LinearModel], name:
 def training_scores(experiment: Experiment, models: Mapping[str, LinearModel]) -> DataFrame:
     """Each complete training fragment with its `target` label and one score column per model."""
     labels = experiment.precursors.selectExpr("precursor_id", "1 - decoy AS target")
-    fragments = partial_scores(experiment.feature_transitions.where(all_present(FRAGMENT_SUBSCORES)), models)
+    fragments = partial_scores(experiment.feature_transitions.where(all_present(experiment.subscores)), models)
     scored = complete_scores(fragments, feature_times(experiment.features).join(labels, "precursor_id"), models)
     return scored.select(*FRAGMENT_KEY, "target", *models)
 
 
-def score_flat_table(flat: DataFrame, model: LinearModel) -> DataFrame:
-    """Add `fragment_score` and the per-run `fragment_qvalue` to whole runs of the fragment table.
-
-    Warns about inputs that are zero throughout a run, and scores the run all the same. `flat` is
-    scanned several times, so pass a stored table.
-    """
-    scored = with_classifier_inputs(flat).withColumn("fragment_score", model.score())
-    warn_about_zero_inputs(scored)
-    return with_qvalues(scored.drop("rt_length", "target"), ["run_id"], "fragment_score", "fragment_qvalue")
-
-
 def apply_scorer(rows: DataFrame, scorer: Scorer) -> DataFrame:
-    """Add the `score` of any model to `classifier_rows`. It is null for incomplete rows, which the model never sees.
+    """Add the `score` of any model to rows with classifier inputs. It is null for incomplete rows, which it never sees.
 
-    A scorer is a column expression over the inputs, a function of the twelve input columns (such as
-    a pandas UDF), or an MLlib classification model that reads `features`.
+    A scorer is a column expression over the inputs, a function of the input columns (such as a pandas
+    UDF), or an MLlib classification model that reads `features`. `rows` are computed once.
     """
-    complete = rows.where("is_complete")
+    inputs = classifier_inputs(rows.columns)
+    is_complete = all_present(inputs)
+    if isinstance(scorer, Column):
+        return nan_to_null(rows.withColumn("score", F.when(is_complete, scorer.cast("double"))), ["score"])
+    rows = stage(rows)
+    complete = rows.where(is_complete)
     if isinstance(scorer, Transformer):
-        predicted = scorer.transform(complete.withColumn("features", array_to_vector(F.array(*CLASSIFIER_INPUTS))))
+        predicted = scorer.transform(complete.withColumn("features", array_to_vector(F.array(*inputs))))
         per_class = F.col("probability" if "probability" in predicted.columns else "rawPrediction")
         scored = predicted.select(*rows.columns, vector_to_array(per_class)[1].alias("score"))
     else:
-        score = scorer if isinstance(scorer, Column) else scorer(*map(F.col, CLASSIFIER_INPUTS))
-        scored = complete.withColumn("score", score.cast("double"))
-    return nan_to_null(scored, ["score"]).unionByName(rows.where("NOT is_complete"), allowMissingColumns=True)
+        scored = complete.withColumn("score", scorer(*map(F.col, inputs)).cast("double"))
+    return nan_to_null(scored, ["score"]).unionByName(rows.where(~is_complete), allowMissingColumns=True)
 
 
 def committee(models: Iterable[LinearModel]) -> Column:

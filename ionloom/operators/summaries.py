@@ -143,3 +143,24 @@ def identification_growth(identified: DataFrame, runs: Sequence[str]) -> DataFra
         F.expr("max(if(decoy = 0, so_far, 0))").alias("cumulative_targets"),
         F.expr("max(if(decoy = 1, so_far, 0))").alias("cumulative_decoys"),
     )
+
+
+def ratio_accuracy(quantities: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per `method` and pair of sample groups, how well the precursors' log2 ratios match those of the loaded amounts.
+
+    `samples` gives runs their `sample_group` and positive `relative_amount`. A precursor needs two runs
+    with a positive intensity in a group to have a level there.
+    """
+    figures = {"n": F.count("*"), "level": F.avg(F.log2("intensity")), "load": F.avg(F.log2("relative_amount"))}
+    measured = quantities.where("intensity > 0").join(lookup(samples), "run_id")
+    levels = stage(measured.groupBy("method", "precursor_id", "sample_group").agg(*named(figures)).where("n > 1"))
+    a, b = (
+        levels.selectExpr("method", "precursor_id", f"sample_group AS group_{side}", f"struct(level, load) AS {side}")
+        for side in "ab"
+    )
+    pair, error = ["method", "group_a", "group_b"], "(b.level - a.level) - (b.load - a.load)"
+    values = {"median_log_ratio": "b.level - a.level", "median_error": error, "median_abs_error": f"abs({error})"}
+    ratios = a.join(b, ["method", "precursor_id"]).where("group_a < group_b").select(*pair, *named(values))
+    stacked = stage(ratios).unpivot(pair, list(values), "figure", "value")
+    medians = median_by(stacked, [*pair, "figure"], "value", "value", F.count("*").alias("n_precursors"))
+    return medians.groupBy(*pair, "n_precursors").pivot("figure", list(values)).max("value")

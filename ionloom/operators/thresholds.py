@@ -17,6 +17,10 @@ Test = Callable[[Column, Column], Column]
 _COUNTS = ("n_targets", "n_decoys")
 
 
+def logarithmic_bin(score: str) -> Column:
+    return F.floor(F.signum(score) * F.log1p(F.abs(score)) * BINS_PER_LOG_UNIT)
+
+
 def lowest_passing(
     rows: DataFrame, by: Sequence[str], score: str, counts: tuple[Column, Column], passes: Test
 ) -> DataFrame:
@@ -44,8 +48,7 @@ def _near_threshold(points: DataFrame, by: Sequence[str], passes: Test) -> DataF
     bracket cannot matter, and those above it are merged into one.
     """
     sums = [F.sum(name).alias(name) for name in _COUNTS]
-    number = F.floor(F.signum("threshold") * F.log1p(F.abs("threshold")) * BINS_PER_LOG_UNIT)
-    bins = points.groupBy(*by, number).agg(F.min("threshold").alias("lowest"), *sums)
+    bins = points.groupBy(*by, logarithmic_bin("threshold")).agg(F.min("threshold").alias("lowest"), *sums)
 
     targets, decoys = (F.sum(name).over(group_window(by, "lowest").orderBy(F.desc("lowest"))) for name in _COUNTS)
     tests = {"_floor": passes(targets, decoys - F.col("n_decoys")), "_ceiling": passes(targets, decoys)}

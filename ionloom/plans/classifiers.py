@@ -1,6 +1,7 @@
 """Jobs that inspect the classifier inputs and evaluate classifiers on the labelled fragments.
 
-They need no imported scores. A row is *complete* if it has all twelve inputs.
+They need no imported scores. The inputs are every `var_*` column of the fragments and `rt_length`,
+and a row is *complete* if it has them all.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from ionloom.operators.label_noise import joint_counts, ranked_label_issues
 from ionloom.operators.profiling import input_quantiles, zero_counts
 from ionloom.operators.scaling import scaler_table
 from ionloom.operators.scoring import Scorer, apply_scorer, committee, one_row_per_model, score_columns, training_scores
-from ionloom.schemas import CLASSIFIER_IDS, CLASSIFIER_INPUTS, FRAGMENT_KEY
+from ionloom.schemas import CLASSIFIER_IDS, FRAGMENT_KEY, classifier_inputs
+from ionloom.settings import Refit
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
 from ionloom.staging import stage
 
 
 def prepare_features(spark: SparkSession, data: Data) -> DataFrame:
-    """Derive the twelve classifier inputs and the target label of every fragment."""
+    """Derive the classifier inputs and the target label of every fragment."""
     return classifier_rows(Experiment.of(spark, data))
 
 
@@ -42,8 +44,8 @@ def subscore_quantiles_approx(spark: SparkSession, data: Data, *, rank_error: fl
 
 def fit_scaler(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Fit the standard scaler to all complete rows. Writes `scaler`."""
-    scaler = scaler_table(complete_rows(Experiment.of(spark, data)), CLASSIFIER_INPUTS)
-    return Output(spark, output_dir).write("scaler", scaler)
+    rows = complete_rows(Experiment.of(spark, data))
+    return Output(spark, output_dir).write("scaler", scaler_table(rows, classifier_inputs(rows.columns)))
 
 
 def standardize_features(spark: SparkSession, data: Data, *, scaler_id: str = "baseline") -> DataFrame:
@@ -108,7 +110,7 @@ def custom_scorer(spark: SparkSession, data: Data, *, scorer: Scorer | None = No
 
 
 def cv_probability(
-    spark: SparkSession, data: Data, *, scaler_id: str = "baseline", n_folds: int = 2, seed: int = 0
+    spark: SparkSession, data: Data, *, scaler_id: str = "baseline", refit: Refit = Refit()
 ) -> DataFrame:
     """Score complete rows by out-of-fold probabilities from a classifier refitted on their own run.
 
@@ -116,8 +118,8 @@ def cv_probability(
     """
     experiment = Experiment.of(spark, data)
     scaler = experiment.classifier(scaler_id).scaler
-    refitted = out_of_fold_probability(stage(complete_rows(experiment)), ["run_id"], scaler, seed, n_folds)
-    probabilities = stage(refitted.drop(*CLASSIFIER_INPUTS))
+    refitted = out_of_fold_probability(stage(complete_rows(experiment)), ["run_id"], scaler, refit)
+    probabilities = stage(refitted.drop(*classifier_inputs(refitted.columns), "converged"))
     return with_qvalues(probabilities, ["run_id"], "probability", counts=evaluation.label_counts())
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ionloom.operators.binned_fdr import with_approximate_qvalues, with_smoothed_qvalues
 from ionloom.operators.confidence import Evidence
+from ionloom.operators.fragment_scoring import Scoring, score_flat_table
 from ionloom.operators.fragments import flatten, flatten_outcomes
 from ionloom.operators.scores import Scores
-from ionloom.operators.scoring import score_flat_table
-from ionloom.schemas import FRAGMENT_KEY, FRAGMENT_TABLE, SCORED_FRAGMENT_TABLE
-from ionloom.settings import Cutoffs
+from ionloom.operators.scoring import Scorer
+from ionloom.schemas import FRAGMENT_KEY, FRAGMENT_TABLE
+from ionloom.settings import Cutoffs, Estimator, Refit
 from ionloom.sources.delimited import read_run_tables
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
@@ -46,19 +47,33 @@ def score_fragments(
     output_dir: str | None = None,
     *,
     model_id: str = "confident",
+    scorer: Scorer | str = "stored",
+    estimator: Estimator = Estimator(),
+    refit: Refit = Refit(),
     table_dir: str | None = None,
 ) -> DataFrame:
-    """Score every fragment with a stored classifier and give it a q-value within its run.
+    """Score every fragment and give it a q-value within its run.
 
+    `scorer` is "stored" for the classifier `model_id`, "refit", or a model of your own (see `Scoring`).
     The fragment tables are read from the text files in `table_dir`, or else flattened from the
-    experiment. Writes `scored_fragments` as one tab-separated table per run, with all columns.
+    experiment. Writes `scored_fragments` as one tab-separated table per run, with all columns, and after
+    a refit `refits`.
     """
-    experiment = Experiment.of(spark, data)
-    model = experiment.classifier(model_id)
-    flat = read_run_tables(spark, table_dir, FRAGMENT_TABLE) if table_dir else imported_fragment_table(experiment)
-    scored = stage(score_flat_table(stage(flat), model).selectExpr("run_id", *SCORED_FRAGMENT_TABLE))
-    Output(spark, output_dir).export("scored_fragments", scored, by="run_id", order=TABLE_ORDER)
-    return scored.select(*SCORE_COLUMNS)
+    experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
+    flat = read_run_tables(spark, table_dir, FRAGMENT_TABLE).drop("file_name") if table_dir else None
+    scoring = Scoring(experiment.classifier(model_id, flat), scorer, estimator, refit)
+    if flat is None:
+        scores = Scores.imported(experiment.imported_scores)
+        evidence = Evidence.gather(experiment, scores, scoring)
+        scored, refits = evidence.scored_table(experiment, scores), evidence.refits
+        result = evidence.per_protein(evidence.ranked)
+    else:
+        scored, refits = score_flat_table(stage(flat), scoring)
+        result = scored
+    if refits is not None:
+        output.write("refits", refits)
+    output.export("scored_fragments", scored, by="run_id", order=TABLE_ORDER)
+    return result.select(*SCORE_COLUMNS)
 
 
 def fragment_qvalues_approx(
@@ -96,5 +111,5 @@ def imported_fragment_table(experiment: Experiment) -> DataFrame:
 
 def imported_evidence(experiment: Experiment, model_id: str, cutoffs: Cutoffs = Cutoffs()) -> Evidence:
     """The experiment's fragments under a stored classifier and the imported scores."""
-    model = experiment.classifier(model_id)
-    return Evidence.gather(experiment, Scores.imported(experiment.imported_scores), model, cutoffs)
+    scoring = Scoring(experiment.classifier(model_id))
+    return Evidence.gather(experiment, Scores.imported(experiment.imported_scores), scoring, cutoffs)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from ionloom.settings import Cutoffs
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
 
-log = logging.getLogger(__name__)
-
 
 def load_library(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Assemble the library into one assay table with a row per transition.
@@ -24,8 +20,7 @@ def load_library(spark: SparkSession, data: Data, output_dir: str | None = None)
     Writes `assays`, and `orphan_transitions` for those whose precursor or peptide is missing.
     """
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
-    if n_orphans := output.write("orphan_transitions", orphan_transitions(experiment)).count():
-        log.warning("%d transitions lack a precursor or peptide; see %s", n_orphans, output.path("orphan_transitions"))
+    output.report("orphan_transitions", orphan_transitions(experiment), "transitions lack a precursor or peptide")
     return output.write("assays", assay_table(experiment))
 
 

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ionloom.functions.columns import all_present
 from ionloom.operators.confidence import (
     CONFIDENT_COLUMNS,
     LABEL,
@@ -21,14 +20,15 @@ from ionloom.operators.confidence import (
     narrow_fragments,
     precursor_labels,
 )
-from ionloom.operators.cross_validation import out_of_fold_probability
+from ionloom.operators.fragment_scoring import Scoring
 from ionloom.operators.library import protein_links
 from ionloom.operators.matrix import check_run_names, export_matrix, matrix_cells, quantity_lines
 from ionloom.operators.quantify import check_method, most_confident, quantify
 from ionloom.operators.scores import Scores
+from ionloom.operators.scoring import Scorer
 from ionloom.plans.fragments import imported_evidence
-from ionloom.schemas import CELL, CLASSIFIER_INPUTS, GLOBAL_TABLE, SCORED_FRAGMENT_TABLE
-from ionloom.settings import Cutoffs
+from ionloom.schemas import CELL, GLOBAL_TABLE, SCORED_FRAGMENT_TABLE
+from ionloom.settings import Cutoffs, Estimator, Refit
 from ionloom.sources.delimited import read_common_columns, read_table
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
@@ -44,17 +44,23 @@ def quant_matrix(
     *,
     method: str = "top3",
     model_id: str = "confident",
+    scorer: Scorer | str = "stored",
+    estimator: Estimator = Estimator(),
+    refit: Refit = Refit(),
     cutoffs: Cutoffs = Cutoffs(),
 ) -> DataFrame:
     """Combine all runs into a matrix of precursor intensities with a consensus retention time.
 
-    Writes the tab-separated `matrix`, with one column per run, and returns it as one row per cell.
+    Fragments are scored as in `score_fragments`. Writes the tab-separated `matrix`, with one column per
+    run, and after a refit `refits`. Returns the matrix as one row per cell.
     """
     check_method(method)
-    experiment = Experiment.of(spark, data)
-    runs = matrix_runs(experiment)
-    evidence = imported_evidence(experiment, model_id, cutoffs)
-    return _publish(Output(spark, output_dir), quantify(evidence.confident(), method), evidence.labels(), runs)
+    experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
+    scoring, runs = Scoring(experiment.classifier(model_id), scorer, estimator, refit), matrix_runs(experiment)
+    evidence = Evidence.gather(experiment, Scores.imported(experiment.imported_scores), scoring, cutoffs)
+    if evidence.refits is not None:
+        output.write("refits", evidence.refits)
+    return _publish(output, quantify(evidence.confident(), method), evidence.labels(), runs)
 
 
 def quantify_scored_runs(
@@ -85,26 +91,17 @@ def quant_matrix_refit(
     output_dir: str | None = None,
     *,
     method: str = "top3",
-    scaler_id: str = "baseline",
+    model_id: str = "confident",
+    refit: Refit = Refit(),
     cutoffs: Cutoffs = Cutoffs(),
-    seed: int = 0,
 ) -> DataFrame:
     """Build the matrix of `quant_matrix` with a classifier refitted on each run instead of stored weights.
 
-    A fragment's score is its out-of-fold probability of being a target, as in `cv_probability`. A
-    run without decoys cannot be refitted, so its column stays empty.
+    A fragment's score is its out-of-fold probability of being a target, as in `cv_probability`. A run
+    that cannot be refitted, such as one without decoys, is scored by the stored model; `refits` tells which.
     """
-    check_method(method)
-    experiment = Experiment.of(spark, data)
-    runs, scaler = matrix_runs(experiment), experiment.classifier(scaler_id).scaler
-    scores = Scores.imported(experiment.imported_scores)
-    links = identified_links(experiment, scores, cutoffs)
-    unscored = narrow_fragments(experiment, scores, links, {}, *CLASSIFIER_INPUTS)
-    rows = stage(unscored.where(all_present(CLASSIFIER_INPUTS)))
-    refitted = out_of_fold_probability(rows.withColumn("target", 1 - F.col("decoy")), ["run_id"], scaler, seed)
-    fragments = refitted.drop(*CLASSIFIER_INPUTS, "target", "fold").withColumnRenamed("probability", "fragment_score")
-    evidence = Evidence(stage(fragments), links, cutoffs)
-    return _publish(Output(spark, output_dir), quantify(evidence.confident(), method), evidence.labels(), runs)
+    options = {"method": method, "model_id": model_id, "refit": refit, "cutoffs": cutoffs}
+    return quant_matrix(spark, data, output_dir, scorer="refit", **options)
 
 
 def confident_fragments(

@@ -12,26 +12,30 @@ from pyspark.sql import functions as F
 from ionloom.operators import summaries
 from ionloom.operators.alignment import check_tolerance, match_across_runs, time_mappings
 from ionloom.operators.confidence import Evidence
+from ionloom.operators.fdr import class_counts
+from ionloom.operators.fdr_correction import corrected_yield
 from ionloom.operators.matrix import export_matrix, quantity_lines
-from ionloom.operators.peakgroups import with_decoy_flag
+from ionloom.operators.peakgroups import best_per_peptide, best_per_protein, score_features, with_decoy_flag
 from ionloom.operators.quantify import check_method, quantify
 from ionloom.operators.scores import Scores
 from ionloom.plans.fragments import imported_evidence
 from ionloom.plans.peakgroups import imported_peakgroups
 from ionloom.plans.quantification import matrix_runs
-from ionloom.schemas import CLASSIFIER_IDS
+from ionloom.schemas import CELL, CLASSIFIER_IDS
 from ionloom.settings import Cutoffs
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
 from ionloom.staging import run_names, stage
 
+_METHODS = ("top1", "top2", "top3", "top5", "mean", "median", "sum")
+
 
 def compare_quant_methods(
     spark: SparkSession,
     data: Data,
     output_dir: str | None = None,
     *,
-    methods: Sequence[str] = ("top1", "top2", "top3", "top5", "mean", "median", "sum"),
+    methods: Sequence[str] = _METHODS,
     model_id: str = "confident",
     cutoffs: Cutoffs = Cutoffs(),
 ) -> DataFrame:
@@ -39,20 +43,44 @@ def compare_quant_methods(
 
     Writes `matrices`, with one tab-separated matrix per method.
     """
-    methods = list(dict.fromkeys(methods))
-    for method in methods:
-        check_method(method)
-    experiment = Experiment.of(spark, data)
+    methods, experiment = _checked(methods), Experiment.of(spark, data)
     runs = matrix_runs(experiment)
     evidence = imported_evidence(experiment, model_id, cutoffs)
-    fragments = stage(evidence.confident())
-    per_method = (quantify(fragments, method).withColumn("method", F.lit(method)) for method in methods)
-    quantities = stage(reduce(DataFrame.unionByName, per_method))
+    quantities = stage(_per_method(evidence, methods))
     lines = quantity_lines(quantities, evidence.labels(), runs, by=["method"])
     export_matrix(Output(spark, output_dir), "matrices", stage(lines), runs, by="method")
     return summaries.method_statistics(quantities, methods)
 
 
+def compare_quant_accuracy(
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    *,
+    methods: Sequence[str] = _METHODS,
+    model_id: str = "confident",
+    cutoffs: Cutoffs = Cutoffs(),
+    max_rt_difference: float = 30.0,
+) -> DataFrame:
+    """Measure how well each method, and the standard "aligned" areas, recover the known ratios between sample groups.
+
+    Groups and amounts come from the experiment's `sample_sheet`. Writes `sample_sheet_issues`: the runs
+    without a usable row, and the rows without a run.
+    """
+    check_tolerance(max_rt_difference)
+    methods, experiment = _checked(methods), Experiment.of(spark, data)
+    sheet, is_usable = experiment.sample_sheet, F.expr("sample_group IS NOT NULL AND relative_amount > 0")
+    runs = experiment.features.select("run_id", F.lit(True).alias("was_measured")).distinct()
+    listed = sheet.select("run_id", F.coalesce(is_usable, F.lit(False)).alias("is_usable")).join(runs, "run_id", "full")
+    issue = F.when(F.isnull("was_measured"), "no run").when(F.isnull("is_usable"), "no row").when(~F.col("is_usable"), "unusable row")
+    issues = listed.select("run_id", issue.alias("issue")).dropna()
+    Output(spark, output_dir).report("sample_sheet_issues", issues, "runs and sample sheet rows do not fit")
+
+    filtered = _per_method(imported_evidence(experiment, model_id, cutoffs), methods).select("method", *CELL, "intensity")
+    aligned = _aligned_targets(experiment, cutoffs, max_rt_difference).select(F.lit("aligned"), *CELL, "intensity")
+    return summaries.ratio_accuracy(filtered.union(aligned), sheet.where(is_usable))
+
+
 def compare_classifiers(
     spark: SparkSession, data: Data, *, model_ids: Sequence[str] = CLASSIFIER_IDS, cutoffs: Cutoffs = Cutoffs()
 ) -> DataFrame:
@@ -77,8 +105,7 @@ def compare_workflows(
     check_tolerance(max_rt_difference)
     experiment = Experiment.of(spark, data)
     filtered = quantify(imported_evidence(experiment, model_id, cutoffs).confident(), method)
-    passing = imported_peakgroups(experiment, cutoffs)
-    standard = match_across_runs(passing.where("decoy = 0"), time_mappings(passing), max_rt_difference)
+    standard = _aligned_targets(experiment, cutoffs, max_rt_difference)
     return summaries.agreement(standard, filtered, experiment.features.select("run_id").distinct())
 
 
@@ -106,6 +133,38 @@ def fdr_funnel(
     return summaries.funnel(imported_evidence(Experiment.of(spark, data), model_id, cutoffs))
 
 
+def fdr_correction_report(
+    spark: SparkSession,
+    data: Data,
+    *,
+    peakgroup_model_id: str = "peakgroup",
+    model_id: str = "confident",
+    max_q: float = 0.01,
+    pi0: float | None = None,
+    target_decoy_ratio: float | None = None,
+) -> DataFrame:
+    """Show at all four levels what passes once unequal classes and the share of false targets are allowed for.
+
+    One row per run for peak groups and fragments, and one with null `run_id` for peptides and for
+    proteins. `pi0` and `target_decoy_ratio` are estimated for each row unless they are given.
+    """
+    if not (pi0 is None or 0 < pi0 <= 1) or not (target_decoy_ratio is None or target_decoy_ratio > 0):
+        raise ValueError("pi0 must lie in (0, 1], and the target-to-decoy ratio must be positive")
+    experiment = Experiment.of(spark, data)
+    groups = stage(score_features(experiment.features, experiment.precursors, experiment.peakgroup_model(peakgroup_model_id)))
+    peptides = stage(best_per_peptide(groups, experiment))
+    fragments = imported_evidence(experiment, model_id, Cutoffs(fragment=max_q)).fragments.where("fragment_score IS NOT NULL")
+    levels = [
+        groups.selectExpr("'peakgroup' AS level", "run_id", "score", "decoy", "1L AS n"),
+        fragments.selectExpr("'fragment'", "run_id", "fragment_score", "decoy", "n_proteins"),
+        peptides.selectExpr("'peptide'", "''", "score", "decoy", "1L"),
+        stage(best_per_protein(peptides, experiment)).selectExpr("'protein'", "''", "score", "decoy", "1L"),
+    ]
+    scored = reduce(DataFrame.union, levels)
+    report = corrected_yield(scored, ["level", "run_id"], class_counts("n"), max_q, pi0, target_decoy_ratio)
+    return report.withColumn("run_id", F.nullif("run_id", F.lit("")))
+
+
 def identification_growth_approx(spark: SparkSession, data: Data, *, max_q: float = 0.01) -> DataFrame:
     """Estimate how distinct identifications pile up as runs, each controlled alone, are added.
 
@@ -115,3 +174,19 @@ def identification_growth_approx(spark: SparkSession, data: Data, *, max_q: floa
     passing = Scores.imported(experiment.imported_scores).peakgroups.where(F.col("peakgroup_qvalue") < max_q)
     identified = with_decoy_flag(experiment.features.join(passing, "feature_id", "left_semi"), experiment.precursors)
     return summaries.identification_growth(identified, run_names(experiment.features))
+
+
+def _checked(methods: Sequence[str]) -> list[str]:
+    for method in methods:
+        check_method(method)
+    return list(dict.fromkeys(methods))
+
+
+def _per_method(evidence: Evidence, methods: Sequence[str]) -> DataFrame:
+    fragments = stage(evidence.confident())
+    return reduce(DataFrame.unionByName, (quantify(fragments, name).withColumn("method", F.lit(name)) for name in methods))
+
+
+def _aligned_targets(experiment: Experiment, cutoffs: Cutoffs, max_rt_difference: float) -> DataFrame:
+    passing = imported_peakgroups(experiment, cutoffs)
+    return match_across_runs(passing.where("decoy = 0"), time_mappings(passing), max_rt_difference)

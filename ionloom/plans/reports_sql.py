@@ -3,6 +3,7 @@
 from ionloom.plans.alignment_sql import MATCHED_PEAKGROUPS
 from ionloom.plans.fragments_sql import SCORED_FRAGMENT_TABLE, scored_fragment_table
 from ionloom.plans.library_sql import IDENTIFIED_PAIRS, IMPORTED_SCORES
+from ionloom.plans.peakgroups_sql import FEATURE_SCORES, PEPTIDE_QVALUES, PROTEIN_QVALUES
 from ionloom.plans.quantification_sql import CONFIDENT_FRAGMENTS, SUM_QUANTITIES, quantities
 from ionloom.schemas import CLASSIFIER_IDS
 
@@ -15,10 +16,10 @@ SELECT scored.*, pairs.n_precursors IS NOT NULL AS is_identified
 FROM ({scored}) scored LEFT JOIN ({IDENTIFIED_PAIRS}) pairs USING (protein_accession, modified_sequence)"""
 
 
+_PER_METHOD = " UNION ALL ".join(f"SELECT '{m}' AS method, * FROM ({quantities('FROM confident', m)})" for m in _METHODS)
+
 METHOD_STATISTICS = f"""
-WITH confident AS ({CONFIDENT_FRAGMENTS}), cells AS (
-    {" UNION ALL ".join(f"SELECT '{m}' AS method, * FROM ({quantities('FROM confident', m)})" for m in _METHODS)}
-), variation AS (
+WITH confident AS ({CONFIDENT_FRAGMENTS}), cells AS ({_PER_METHOD}), variation AS (
     SELECT method, stddev_samp(intensity) / avg(intensity) AS cv
     FROM cells GROUP BY method, precursor_id HAVING count(intensity) > 1 AND avg(intensity) > 0
 )
@@ -82,3 +83,49 @@ SELECT run_id, stage, count(DISTINCT (feature_id, transition_id)) FILTER (kept)
     count(DISTINCT peptide_id) FILTER (kept) AS n_peptides, count(DISTINCT protein_id) FILTER (kept) AS n_proteins
 FROM judged
 GROUP BY ALL"""
+
+RATIO_ACCURACY = f"""
+WITH confident AS ({CONFIDENT_FRAGMENTS}), levels AS (
+    SELECT method, precursor_id, sample_group, avg(log2(intensity)) AS level, avg(log2(relative_amount)) AS amount
+    FROM (
+        SELECT method, run_id, precursor_id, intensity FROM ({_PER_METHOD})
+        UNION ALL SELECT 'aligned', run_id, precursor_id, intensity FROM ({MATCHED_PEAKGROUPS}) WHERE decoy = 0
+    )
+    JOIN sample_sheet USING (run_id)
+    WHERE intensity > 0 AND sample_group IS NOT NULL AND relative_amount > 0 AND NOT isnan(relative_amount)
+    GROUP BY ALL HAVING count(*) > 1
+), ratios AS (
+    SELECT method, a.sample_group AS group_a, b.sample_group AS group_b, b.level - a.level AS ratio,
+        ratio - (b.amount - a.amount) AS error
+    FROM levels a JOIN levels b USING (method, precursor_id)
+    WHERE a.sample_group < b.sample_group
+)
+SELECT method, group_a, group_b, count(*) AS n_precursors, median(ratio) AS median_log_ratio,
+    median(error) AS median_error, median(abs(error)) AS median_abs_error
+FROM ratios
+GROUP BY ALL"""
+
+CORRECTED_YIELD = f"""
+WITH scored AS (
+    SELECT 'peakgroup' AS level, run_id, score, decoy FROM ({FEATURE_SCORES})
+    UNION ALL SELECT 'fragment', run_id, fragment_score, decoy FROM ({SCORED_FRAGMENT_TABLE})
+    UNION ALL SELECT 'peptide', NULL, score, decoy FROM ({PEPTIDE_QVALUES})
+    UNION ALL SELECT 'protein', NULL, score, decoy FROM ({PROTEIN_QVALUES})
+), counted AS (
+    SELECT *, sum(decoy) OVER above AS decoys, greatest(1, sum(1 - decoy) OVER above) AS targets,
+        sum(decoy) OVER whole AS d, sum(1 - decoy) OVER whole AS m
+    FROM scored WHERE score IS NOT NULL
+    WINDOW whole AS (PARTITION BY level, run_id), above AS (PARTITION BY level, run_id ORDER BY score DESC)
+), estimated AS (
+    SELECT *, least(m, 2 * greatest(1, count(*) FILTER (decoy = 0 AND (1 + decoys) / (1 + d) > 0.5) OVER whole)) AS n_false
+    FROM counted WINDOW whole AS (PARTITION BY level, run_id)
+), judged AS (
+    SELECT *, decoy = 0 AND bool_or(decoys / targets < 1e-2) OVER below AS plain,
+        decoy = 0 AND bool_or(100 * n_false * decoys < d * targets) OVER below AS corrected
+    FROM estimated WINDOW below AS (PARTITION BY level, run_id ORDER BY score)
+)
+SELECT level, run_id, m::BIGINT AS n_targets, d::BIGINT AS n_decoys, if(m * d > 0, n_false / m, NULL) AS pi0,
+    count(*) FILTER (plain) AS n_plain, if(m * d > 0, count(*) FILTER (corrected), NULL) AS n_corrected,
+    min(score) FILTER (corrected) AS score_cutoff
+FROM judged
+GROUP BY level, run_id, m, d, n_false"""

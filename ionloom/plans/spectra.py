@@ -5,21 +5,19 @@ They read the experiment's `mzml_spectra` table, which `stage_mzml_files` makes
 
 from __future__ import annotations
 
-import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ionloom.functions.columns import named
 from ionloom.operators.assays import with_window
-from ionloom.operators.ranking import Ranking
+from ionloom.operators.scans import number_cycles
 from ionloom.schemas import PEAKS
 from ionloom.sources import mzml
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
-from ionloom.staging import stage
-
-log = logging.getLogger(__name__)
+from ionloom.staging import lookup, stage
 
 
 def stage_mzml_files(spark: SparkSession, mzml_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,31 +56,36 @@ def ingest_spectra(spark: SparkSession, data: Data, output_dir: str | None = Non
 def convert_spectra(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Turn uploaded spectra into the `peaks` table that extraction reads.
 
-    Each MS1 scan after a file's first spectrum opens a new cycle, and a fragment scan gets the
-    isolation window that holds its target m/z. Files that share a run name are left out, since
-    their peaks could not be told apart. Writes `peaks` split by run, `quarantine` and `name_clashes`.
+    A fragment scan gets the isolation window that holds its target m/z, and cycles are counted over all
+    scans, damaged ones included. Files that share a run name are kept apart by a suffix made from their
+    paths. Writes `peaks` split by run, `quarantine`, and `name_clashes` with the names used.
     """
-    experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
+    output = Output(spark, output_dir)
+    return output.write("peaks", converted_peaks(Experiment.of(spark, data), output), by="run_id", is_clustered=True)
+
+
+def converted_peaks(experiment: Experiment, output: Output) -> DataFrame:
+    """The rows of `convert_spectra`, clustered by run. Writes its two reports."""
     windows = experiment.windows
     spectra, clashes = _decode_and_report(experiment, output)
-    good = spectra.where("problem IS NULL").join(clashes, "file_path", "left_anti")
-
-    is_ms1 = F.col("ms_level") == 1
-    in_file_order = Ranking.of(good.withColumn("earliness", -F.col("spectrum_index")), ["file_path"], "earliness")
-    opens_cycle = (is_ms1 & (F.col("spectrum_index") > 0)).cast("int")
-    scans = with_window(in_file_order.accumulate(sum_above={"cycle_no": opens_cycle}).result(), "isolation_mz", windows)
-    scans = scans.withColumns({"cycle_no": F.expr("int(cycle_no)"), "window_id": F.when(~is_ms1, F.col("window_id"))})
+    indexed = spectra.where("spectrum_index IS NOT NULL").withColumn("target", F.col("scan.isolation_mz"))
+    scans, is_ms1 = with_window(indexed, "target", windows), F.col("scan.ms_level") == 1
+    slot = F.when(is_ms1, -math.inf).otherwise(F.col("mz_start"))
+    cycles = number_cycles(scans.select(*mzml.SPECTRUM_KEY, slot.alias("slot"), "scan.rt"))
+
+    good = scans.where("problem IS NULL").join(lookup(clashes.drop("run_id")), "file_path", "left")
+    named_scans = good.join(cycles, mzml.SPECTRUM_KEY).withColumns(
+        {"run_id": F.coalesce("distinct_run_id", "run_id"), "window_id": F.when(~is_ms1, F.col("window_id"))}
+    )
     points = F.inline(F.arrays_zip("mz", "intensity"))
-    peaks = scans.hint("rebalance", "run_id").select("run_id", "cycle_no", "ms_level", "window_id", "rt", points)
-    return output.write("peaks", peaks.selectExpr(*PEAKS), by="run_id", is_clustered=True)
+    peaks = named_scans.hint("rebalance", "run_id").select("run_id", "cycle_no", "ms_level", "window_id", "rt", points)
+    return peaks.selectExpr(*PEAKS)
 
 
 def _decode_and_report(experiment: Experiment, output: Output) -> tuple[DataFrame, DataFrame]:
     spectra = stage(mzml.decode_spectra(mzml.distinct_deliveries(experiment.mzml_spectra)))
-    if n_bad := output.write("quarantine", mzml.bad_spectra(spectra)).count():
-        log.warning("%d damaged spectra were set aside; see %s", n_bad, output.path("quarantine"))
+    output.report("quarantine", mzml.bad_spectra(spectra), "damaged spectra were set aside")
     uploads = mzml.with_name_clash(spectra.select("run_id", "file_path").distinct())
-    clashes = output.write("name_clashes", uploads.where("name_clash").drop("name_clash"))
-    if n_clashing := clashes.count():
-        log.warning("%d files share a run name with another; see %s", n_clashing, output.path("name_clashes"))
-    return spectra, clashes
+    distinct_name = F.concat_ws("-", "run_id", F.substring(F.sha2("file_path", 256), 1, 12)).alias("distinct_run_id")
+    clashes = uploads.where("name_clash").select("run_id", "file_path", distinct_name)
+    return spectra, output.report("name_clashes", clashes, "files share a run name with another")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ionloom.operators import fragment_subscores as subscores
 from ionloom.operators.assays import windowed_assays
-from ionloom.operators.feature_subscores import fragment_evidence, precursor_evidence
+from ionloom.operators.feature_subscores import fragment_evidence, precursor_areas
 from ionloom.operators.matching import merge_frequent_copies
 from ionloom.operators.traces import FEATURE, FRAGMENT, trace_from_peaks
 from ionloom.schemas import FRAGMENT_KEY
@@ -62,7 +62,7 @@ def peakgroup_subscores(spark: SparkSession, data: Data, *, extraction: Extracti
     traced, peaks = _trace(experiment, extraction)
     fragments = subscores.with_similarity_scores(stage(traced))
     ms2 = fragment_evidence(subscores.with_signal_scores(fragments, subscores.window_noise(experiment.peaks)))
-    ms1 = precursor_evidence(experiment.features, experiment.precursors, peaks, extraction.precursor_ppm)
+    ms1 = precursor_areas(experiment.features, experiment.precursors, peaks, extraction.precursor_ppm)
     features = ms2.join(ms1, FEATURE, "left").fillna(0.0, "ms1_area")
     means = ("xcorr_shape", "xcorr_coelution", "massdev", "log_sn")
     return features.select("run_id", "feature_id", "n_detected", "ms2_area", "ms1_area", "library_cosine", *means)

@@ -21,3 +21,20 @@ FROM ({matrix_cells(quantities(confident_fragments(_SCORES), "sum"), _CATALOG)})
 ALIGNED_PEAKGROUPS = f"""
 WITH computed AS ({COMPUTED_SCORES})
 SELECT * EXCLUDE (is_seed) FROM ({matched_peakgroups(passing_peakgroups(_SCORES))})"""
+
+_CELL = "protein, peptide, precursor, charge, run_id"
+_EARLIER_RUNS = """
+FROM (SELECT DISTINCT run_id FROM main.features) QUALIFY row_number() OVER (ORDER BY run_id) <= count(*) OVER () // 2"""
+
+# How the matrix of the first half of the runs, by name, changes when the others are added.
+MATRIX_CHANGES = f"""
+SELECT protein, peptide, precursor, charge, max(rt) AS rt, run_id, max(before) AS old_intensity, max(now) AS intensity,
+    CASE WHEN old_intensity IS NULL THEN if(intensity IS NULL, 'empty', 'gained')
+        ELSE if(intensity IS NULL, 'lost', 'kept') END AS status
+FROM (
+    SELECT {_CELL}, rt, intensity AS now FROM ({FILTERED_MATRIX})
+    UNION ALL BY NAME
+    SELECT {_CELL}, intensity AS before
+    FROM (WITH features AS (FROM main.features WHERE run_id IN ({_EARLIER_RUNS})) FROM ({FILTERED_MATRIX}))
+)
+GROUP BY {_CELL}"""

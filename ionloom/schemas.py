@@ -5,7 +5,8 @@ A layout maps column names to Spark SQL types, in column order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 Layout = Mapping[str, str]
 
@@ -19,7 +20,7 @@ def _typed(kind: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, kind)
 
 
-# The sub-scores of a fragment, in the column order of run databases.
+# The usual sub-scores of a fragment, in the column order of run databases. Others are found by their prefix.
 FRAGMENT_SUBSCORES = (
     "var_intensity_score",
     "var_intensity_ratio_score",
@@ -79,12 +80,14 @@ FEATURE_TRANSITIONS = {
     "run_id": "string",
     **_typed("double", *FRAGMENT_MEASUREMENTS),
 }
+# `run_id` is set on peak-group rows where it is known, which lets a job read the scores of some runs only.
 IMPORTED_SCORES = {
     "score_level": "string",
     **_typed("bigint", "feature_id", "peptide_id", "protein_id"),
     "score": "double",
     "peak_rank": "bigint",
     "qvalue": "double",
+    "run_id": "string",
 }
 PEAKS = {
     "run_id": "string",
@@ -94,6 +97,7 @@ PEAKS = {
 }
 MZML_SPECTRA = {"file_path": "string", "spectrum_index": "bigint", "received_at": "timestamp", "spectrum_xml": "string"}
 ISOLATION_WINDOWS = {"window_id": "bigint", **_typed("double", "mz_start", "mz_end")}
+SAMPLE_SHEET = {**_typed("string", "run_id", "sample_group"), "relative_amount": "double"}
 MODEL_WEIGHTS = {**_typed("string", "model_id", "feature"), **_typed("double", "mean", "scale", "weight", "intercept")}
 
 # The columns of the text tables that are exchanged with other tools, in file order.
@@ -133,3 +137,20 @@ TRAINING_TABLE = {
 def without_run(layout: Layout) -> dict[str, str]:
     """The layout of one run's own file, where the file name stands in for `run_id`."""
     return {name: kind for name, kind in layout.items() if name != "run_id"}
+
+
+def subscores_in(columns: Iterable[str]) -> list[str]:
+    """The sub-scores among some column names, each once."""
+    return [name for name in dict.fromkeys(columns) if re.fullmatch(r"var_\w+", name, re.ASCII)]
+
+
+def classifier_inputs(columns: Iterable[str]) -> list[str]:
+    """The inputs of a fragment classifier for a table with these columns: all sub-scores, then `rt_length`."""
+    return [*subscores_in(columns), "rt_length"]
+
+
+def with_subscores(layout: Layout, columns: Iterable[str]) -> dict[str, str]:
+    """A fragment layout in which the sub-scores among `columns` take the place of the usual ones."""
+    found = _typed("double", *subscores_in(columns))
+    parts = (found if name in FRAGMENT_SUBSCORES else {name: kind} for name, kind in layout.items())
+    return {name: kind for part in parts for name, kind in part.items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
 
@@ -20,9 +21,45 @@ class Cutoffs:
                 raise ValueError(f"the {level} cutoff must lie in (0, 1], got {limit}")
 
 
+@dataclass(frozen=True)
+class Estimator:
+    """How fragment scores become q-values: "counted", or "smoothed" through fitted score distributions.
+
+    A decoy stands for `pi0 * target_decoy_ratio` false targets: `pi0` is the share of targets that are
+    false, and the ratio allows for a library with fewer decoys than targets.
+    """
+
+    method: str = "counted"
+    pi0: float = 1.0
+    target_decoy_ratio: float = 1.0
+
+    def __post_init__(self) -> None:
+        if self.method not in ("counted", "smoothed"):
+            raise ValueError(f"the estimator must be counted or smoothed, got {self.method!r}")
+        if not (0 < self.pi0 <= 1 and 0 < self.target_decoy_ratio < math.inf):
+            raise ValueError("pi0 must lie in (0, 1], and the target-to-decoy ratio must be positive")
+
+
+@dataclass(frozen=True)
+class Refit:
+    """How a classifier is fitted out of fold. Fits that reach `max_iterations` are reported."""
+
+    n_folds: int = 2
+    max_iterations: int = 25
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.n_folds < 2 or self.max_iterations < 1:
+            raise ValueError("cross-validation needs at least two folds and one iteration")
+
+
 @dataclass(frozen=True)
 class Extraction:
-    """How signal is pulled from spectra. Tolerances are inclusive half widths."""
+    """How signal is pulled from spectra. Tolerances are inclusive half widths.
+
+    `calibration` is "plain" (a line through all anchors), "robust" (wrong anchors are removed first) or
+    "lowess" (a locally weighted curve through the anchors that remain).
+    """
 
     anchor_ppm: float = 50.0
     fragment_ppm: float = 15.0
@@ -30,10 +67,13 @@ class Extraction:
     rt_tolerance: float = 300.0
     min_r_squared: float = 0.7
     max_peakgroups: int = 5
+    calibration: str = "plain"
 
     def __post_init__(self) -> None:
+        if self.calibration not in ("plain", "robust", "lowess"):
+            raise ValueError(f"the calibration must be plain, robust or lowess, got {self.calibration!r}")
         for name, value in asdict(self).items():
-            if not value > 0:
+            if name != "calibration" and not value > 0:
                 raise ValueError(f"{name} must be positive, got {value}")
         if self.min_r_squared > 1:
             raise ValueError(f"min_r_squared cannot exceed 1, got {self.min_r_squared}")
@@ -72,3 +112,5 @@ class Intake:
 
 # Training data is extracted with a wider fragment tolerance from strictly calibrated runs.
 TRAINING_EXTRACTION = Extraction(anchor_ppm=25.0, fragment_ppm=25.0, min_r_squared=0.95)
+ROBUST_EXTRACTION = Extraction(min_r_squared=0.95, calibration="robust")
+CURVED_EXTRACTION = Extraction(min_r_squared=0.95, calibration="lowess")

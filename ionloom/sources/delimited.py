@@ -4,42 +4,50 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from ionloom.functions.columns import nan_to_null
-from ionloom.schemas import Layout, ddl
+from ionloom.schemas import Layout, ddl, subscores_in, with_subscores
 from ionloom.sources import files
-from ionloom.sources.run_files import find_run_files, scannable, with_origin
+from ionloom.sources.run_files import find_run_files, scannable, source_of, with_origin
+from ionloom.sources.task_files import first_line, is_reachable
+from ionloom.staging import local_table
 
 SEPARATORS = {"tsv": "\t", "csv": ","}
 # Quotes are doubled as spreadsheets do it, and blanks around a value belong to the value.
 TEXT_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_HEADER_THREADS = 16
+Header = tuple[str, ...]
 
 
 def read_run_tables(spark: SparkSession, folder: str, layout: Layout, extension: str = "tsv") -> DataFrame:
-    """All runs below `folder` as one table with `file_name` and `run_id`; headers must equal `layout`."""
-    by_header = _by_header(spark, list(find_run_files(spark, folder, extension)), extension)
-    for header, paths in by_header.items():
-        if header != tuple(layout):
-            raise ValueError(f"the header of {paths[0]} is {list(header)}, expected {list(layout)}")
-    return _scan(spark, by_header, layout, extension)
+    """All runs below `folder` as one table with `file_name` and `run_id`.
+
+    Headers must equal `layout`, apart from further sub-scores that every file has.
+    """
+    by_header = _sources_by_header(spark, folder, extension)
+    further = sorted(set(subscores_in(set.intersection(*map(set, by_header)))) - layout.keys())
+    for header, sources in by_header.items():
+        if [name for name in header if name not in further] != list(layout):
+            raise ValueError(f"the header of {sources[0]} is {list(header)}, expected {list(layout)}")
+    return _scan(spark, by_header, with_subscores(layout, [*layout, *further]), extension)
 
 
 def read_common_columns(spark: SparkSession, folder: str, layout: Layout, extension: str = "csv") -> DataFrame:
     """All runs below `folder` as one table with `file_name`, `run_id` and the columns that every file has.
 
-    Columns match by name. `layout` gives order and types; columns beyond it follow as text.
+    Columns match by name. `layout` gives order and types; further sub-scores are numbers, and other
+    columns follow as text.
     """
-    by_header = _by_header(spark, list(find_run_files(spark, folder, extension)), extension)
+    by_header = _sources_by_header(spark, folder, extension)
     shared = set.intersection(*map(set, by_header)) - {"", "file_path", "file_name", "run_id", "file_id"}
     if not shared:
         raise ValueError(f"the files below {folder} have no column in common")
-    known = {name: kind for name, kind in layout.items() if name in shared}
+    known = {name: kind for name, kind in with_subscores(layout, [*layout, *sorted(shared)]).items() if name in shared}
     return _scan(spark, by_header, known | dict.fromkeys(sorted(shared - known.keys()), "string"), extension)
 
 
@@ -48,28 +56,61 @@ def read_table(spark: SparkSession, path: str, layout: Layout, extension: str =
     return nan_to_null(_reader(spark, layout, extension).csv(files.literal_path(path), enforceSchema=False))
 
 
+def read_wide_table(spark: SparkSession, path: str, leading: Layout, name: str) -> tuple[DataFrame, list[str]]:
+    """A tab-separated table with its columns after `leading` in one array of numbers, `name`, and their titles."""
+    if not (parts := files.list_files(spark, path, "tsv")):
+        raise FileNotFoundError(f"no *.tsv file at {path}")
+    header = next(csv.reader([files.first_line(spark, parts[0])], delimiter="\t"), [])
+    if [title.lower() for title in header[: len(leading)]] != list(leading):
+        raise ValueError(f"the header of {path} must begin with {list(leading)}")
+    numbers = {f"_number{place}": "double" for place in range(len(header) - len(leading))}
+    rows = _reader(spark, {**leading, **numbers}, "tsv").csv(files.literal_path(path))
+    return rows.selectExpr(*leading, f"CAST(array({', '.join(numbers)}) AS array<double>) AS {name}"), header[len(leading) :]
+
+
 def _reader(spark: SparkSession, layout: Layout, extension: str) -> DataFrameReader:
     options = {**TEXT_OPTIONS, "sep": SEPARATORS[extension], "nanValue": "nan", "mode": "FAILFAST"}
     return spark.read.schema(ddl(layout)).options(**options)
 
 
-def _by_header(spark: SparkSession, paths: list[str], extension: str) -> dict[tuple[str, ...], list[str]]:
-    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-        lines = list(pool.map(partial(files.first_line, spark), paths))
+def _sources_by_header(spark: SparkSession, folder: str, extension: str) -> dict[Header, list[str]]:
+    """The sources of the runs, grouped by header. The parts of one run must agree."""
+    headers: dict[str, Header] = {}
+    for line, sources in _first_lines(spark, list(find_run_files(spark, folder, extension))):
+        header = tuple(name.strip().lower() for name in next(csv.reader([line], delimiter=SEPARATORS[extension]), []))
+        for source in sources:
+            if headers.setdefault(source, header) != header:
+                raise ValueError(f"the parts of {source} have different headers")
     groups = defaultdict(list)
-    for path, line in zip(paths, lines):
-        names = next(csv.reader([line], delimiter=SEPARATORS[extension]), [])
-        groups[tuple(name.strip().lower() for name in names)].append(path)
+    for source, header in sorted(headers.items()):
+        groups[header].append(source)
     return groups
 
 
-def _scan(spark: SparkSession, by_header: dict, layout: Layout, extension: str) -> DataFrame:
+def _first_lines(spark: SparkSession, paths: list[str]) -> list[tuple[str, list[str]]]:
+    """The first lines of the files, each with the sources that have it. Tasks read them.
+
+    In a store that only the JVM can open, the application reads one file of each run instead.
+    """
+    if not is_reachable(paths[0]):
+        examples = {source_of(path): path for path in paths}
+        return [(files.first_line(spark, path), [source]) for source, path in examples.items()]
+    listed = local_table(spark, [(path, source_of(path)) for path in paths], {"path": "string", "source": "string"})
+    lines = listed.select(F.arrow_udf(_read_first_lines, "string")("path").alias("line"), "source")
+    return lines.groupBy("line").agg(F.collect_set("source")).collect()
+
+
+def _read_first_lines(paths: pa.Array) -> pa.Array:
+    return pa.array([first_line(path) for path in paths.to_pylist()], pa.string())
+
+
+def _scan(spark: SparkSession, by_header: dict[Header, list[str]], layout: Layout, extension: str) -> DataFrame:
     """One scan per distinct header, because a scan of many files matches columns by position."""
     scans = []
-    for header, paths in by_header.items():
+    for header, sources in by_header.items():
         # Of two columns with one name, the first counts.
         names = (name if name in layout and name not in header[:n] else f"_unused{n}" for n, name in enumerate(header))
         reader = _reader(spark, {name: layout.get(name, "string") for name in names}, extension)
-        scan = with_origin(reader.csv(scannable(spark, paths)))
+        scan = with_origin(reader.csv(scannable(spark, sources), pathGlobFilter=f"*.{extension}"))
         scans.append(scan.select("file_name", "run_id", *(f"`{name}`" for name in layout)))
     return nan_to_null(reduce(DataFrame.unionByName, scans))

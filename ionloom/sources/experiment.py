@@ -12,12 +12,16 @@ from ionloom import schemas
 from ionloom.functions.columns import nan_to_null
 from ionloom.functions.linear import LinearModel
 from ionloom.sources import files
+from ionloom.sources.digests import Digests
 from ionloom.sources.models import find_models
 from ionloom.sources.windows import IsolationWindow, collect_windows, read_window_file
-from ionloom.staging import local_table
+from ionloom.staging import local_table, stage_split
 
 Folders = str | Sequence[str]
 
+LIBRARY = ("proteins", "peptides", "peptide_protein_mapping", "precursors", "transitions")
+MEASUREMENTS = ("features", "feature_transitions")
+
 # Per table: its layout, and the columns in which NaN stands for a missing value.
 _TABLES = {
     "proteins": (schemas.PROTEINS, ()),
@@ -30,6 +34,8 @@ _TABLES = {
     "imported_scores": (schemas.IMPORTED_SCORES, ("score", "qvalue")),
     "peaks": (schemas.PEAKS, ()),
     "mzml_spectra": (schemas.MZML_SPECTRA, ()),
+    "mzml_acquisitions": (schemas.MZML_SPECTRA, ()),
+    "sample_sheet": (schemas.SAMPLE_SHEET, ("relative_amount",)),
     "isolation_windows": (schemas.ISOLATION_WINDOWS, ()),
     "model_weights": (schemas.MODEL_WEIGHTS, ()),
 }
@@ -56,6 +62,7 @@ class Experiment:
     imported_scores = _table("imported_scores")
     peaks = _table("peaks")
     mzml_spectra = _table("mzml_spectra")
+    sample_sheet = _table("sample_sheet")
     isolation_windows = _table("isolation_windows")
 
     def __init__(self, spark: SparkSession, folders: Folders = (), **tables: DataFrame):
@@ -63,6 +70,7 @@ class Experiment:
         self.folders = [folders] if isinstance(folders, str) else list(folders)
         self._given = tables
         self._opened: dict[str, DataFrame] = {}
+        self._runs: list[str] | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Experiment:
@@ -70,10 +78,38 @@ class Experiment:
         return data if isinstance(data, Experiment) else cls(spark, data)
 
     def only_runs(self, runs: Sequence[str]) -> Experiment:
-        """The same experiment with the features and fragments of some runs only."""
-        chosen = F.col("run_id").isin(*runs)
-        features, fragments = self.features.where(chosen), self.feature_transitions.where(chosen)
-        return self.with_tables(features=features, feature_transitions=fragments)
+        """The same experiment without the rows of any other run."""
+        narrowed = self.with_tables()
+        narrowed._runs = [run for run in runs if self._runs is None or run in self._runs]
+        return narrowed
+
+    def split_by_run(self, *names: str) -> Experiment:
+        """The same experiment with the named tables in one folder per run, so that `only_runs` reads no others.
+
+        Tables that are not stored that way are staged. Peak-group scores take their run from `features`.
+        """
+        staged = {}
+        for name in names:
+            if name in self._given or not any(n.startswith("run_id=") for n in files.list_names(self.spark, self.path(name))):
+                rows = self.table(name)
+                if name == "imported_scores":
+                    owned = rows.drop("run_id").join(self.features.select(*schemas.FEATURE_KEY), "feature_id")
+                    rows = rows.where("feature_id IS NULL").unionByName(owned)
+                staged[name] = stage_split(rows, *(column for column in ("run_id", "ms_level") if column in rows.columns))
+        return self.with_tables(**staged)
+
+    def under(self, folder: str) -> Experiment:
+        """The same experiment with the tables that `folder` holds laid over it."""
+        given = {name: rows for name, rows in self._given.items() if not Experiment(self.spark, folder)._paths(name)}
+        covered = Experiment(self.spark, [folder, *self.folders], **given)
+        covered._runs = self._runs
+        return covered
+
+    def reopened(self) -> Experiment:
+        """The same experiment with its stored tables listed anew, which finds the files added since."""
+        fresh = self.with_tables()
+        fresh._opened.clear()
+        return fresh
 
     def with_window_file(self, path: str | None) -> Experiment:
         """The same experiment with the isolation windows of a tab-separated file, if one is named."""
@@ -84,14 +120,22 @@ class Experiment:
 
     def with_tables(self, **tables: DataFrame) -> Experiment:
         """The same experiment with some tables swapped, for example for one batch of runs."""
-        return Experiment(self.spark, self.folders, **{**self._given, **tables})
+        other = Experiment(self.spark, self.folders, **{**self._given, **tables})
+        other._opened = {name: rows for name, rows in self._opened.items() if name not in tables}
+        other._runs = self._runs
+        return other
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             rows = self._given[name] if name in self._given else self._read(name, self.path(name))
-            missing_as_nan = _TABLES[name][1]
+            if name == "imported_scores" and "run_id" not in rows.columns:
+                rows = rows.withColumn("run_id", F.lit(None).cast("string"))
+            missing_as_nan = [*_TABLES[name][1], *schemas.subscores_in(rows.columns)]
             self._opened[name] = nan_to_null(rows, missing_as_nan) if missing_as_nan else rows
-        return self._opened[name]
+        rows = self._opened[name]
+        if self._runs is None or "run_id" not in rows.columns:
+            return rows
+        return rows.where(F.col("run_id").isin(self._runs) | F.isnull("run_id"))
 
     def path(self, name: str) -> str:
         """Where the table is stored. Fails if no folder has it."""
@@ -100,11 +144,20 @@ class Experiment:
             raise FileNotFoundError(f"no table {name}.parquet in {self.folders}")
         return paths[0]
 
-    def fingerprint(self, *names: str) -> tuple[int | None, ...]:
-        """A value that changes when one of the named tables does. Fails if a table is missing."""
+    def digests(self, *names: str) -> Digests:
+        """The content of the named tables, digested run by run. Fails if a table is missing."""
+        return Digests({name: self.table(name) for name in names})
+
+    def fingerprint(self, *names: str) -> int | None:
+        """A value that changes when a file of the named tables is added, removed or rewritten. It reads no rows."""
         stored = [self.path(name) for name in names if name not in self._given]
-        given = [self._given[name].semanticHash() for name in names if name in self._given]
-        return (files.fingerprint(self.spark, stored) if stored else None, *given)
+        return files.fingerprint(self.spark, stored) if stored else None
+
+    @cached_property
+    def subscores(self) -> list[str]:
+        """The sub-scores of the fragments; the usual ones if the experiment has no fragments yet."""
+        has_fragments = "feature_transitions" in self._given or self._paths("feature_transitions")
+        return schemas.subscores_in(self.feature_transitions.columns if has_fragments else schemas.FRAGMENT_SUBSCORES)
 
     @cached_property
     def windows(self) -> list[IsolationWindow]:
@@ -113,10 +166,12 @@ class Experiment:
 
     def classifiers(self, model_ids: Sequence[str]) -> dict[str, LinearModel]:
         """Stored fragment classifiers by id."""
-        return self._models(model_ids, schemas.CLASSIFIER_INPUTS)
+        return self._models(model_ids, schemas.classifier_inputs(self.subscores))
 
-    def classifier(self, model_id: str) -> LinearModel:
-        return self.classifiers([model_id])[model_id]
+    def classifier(self, model_id: str, fragments: DataFrame | None = None) -> LinearModel:
+        """A stored classifier that fits the columns of `fragments`, by default those of the experiment's own."""
+        columns = self.subscores if fragments is None else fragments.columns
+        return self._models([model_id], schemas.classifier_inputs(columns))[model_id]
 
     def peakgroup_model(self, model_id: str) -> LinearModel:
         return self._models([model_id], schemas.PEAKGROUP_SUBSCORES)[model_id]
@@ -135,7 +190,15 @@ class Experiment:
 
     def _read(self, name: str, path: str) -> DataFrame:
         layout = _TABLES[name][0]
+        if name == "feature_transitions":
+            layout = schemas.with_subscores(layout, [*layout, *self._stored_columns(path)])
         return self.spark.read.schema(schemas.ddl(layout)).parquet(files.literal_path(path)).selectExpr(*layout)
 
+    def _stored_columns(self, path: str) -> list[str]:
+        """An empty table that is split by run has no file to tell its columns."""
+        if all(name.startswith(("_", ".")) for name in files.list_names(self.spark, path)):
+            return []
+        return [name.lower() for name in self.spark.read.parquet(files.literal_path(path)).columns]
+
 
 Data = Folders | Experiment

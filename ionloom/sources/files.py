@@ -8,6 +8,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+_SKIPPED_FOLDERS = ("_temporary", "_drafts", "_replaced")
+_STATUS = re.compile(r"FileStatus\{path=(.*?); isDirectory=(true|false)", re.DOTALL)
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
@@ -63,36 +66,44 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full URI of `path`, in the file system that really holds it if it lies behind a mount table."""
+    file_system, location = hadoop_path(spark, path)
+    is_there = file_system.exists(location)
+    return (file_system.resolvePath(location) if is_there else file_system.makeQualified(location)).toString()
+
+
+def _entries(spark: SparkSession, folders: list[str]) -> list[tuple[str, bool]]:
+    """The paths directly inside some folders, and whether each is a folder.
+
+    Names cross into the JVM and back as one string each way, so the calls do not grow with the files.
+    """
+    jvm, (file_system, _) = spark._jvm, hadoop_path(spark, folders[0])
+    commons = jvm.org.apache.commons.lang3
+    locations = jvm.org.apache.hadoop.util.StringUtils.stringToPath(commons.StringUtils.split("\0".join(folders), "\0", -1))
+    statuses = commons.ArrayUtils.toString(file_system.listStatus(locations))
+    return [(path, is_folder == "true") for path, is_folder in _STATUS.findall(statuses)]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    file_system, location = hadoop_path(spark, folder)
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [path.rpartition("/")[2] for path, _ in _entries(spark, [folder])]
 
 
 def list_files(spark: SparkSession, folder: str, extension: str) -> list[str]:
     """The files at any depth below `folder` with this extension, sorted.
 
     Names that start with a dot, and the folders of unfinished or replaced output, are skipped.
-    Unlike in Spark's own listing, a file whose name starts with an underscore counts.
+    Unlike in Spark's own listing, any other name that starts with an underscore counts.
     """
-    file_system, root = hadoop_path(spark, folder)
-    found, folders = [], [root] if file_system.exists(root) else []
+    found, folders = [], [absolute(spark, folder)] if exists(spark, folder) else []
     while folders:
-        for status in file_system.listStatus(folders.pop()):
-            path = status.getPath().toString()
-            if path.rpartition("/")[2].startswith((".", "_temporary", "_drafts", "_replaced")):
-                continue
-            if status.isDirectory():
-                folders.append(status.getPath())
-            elif path.endswith(f".{extension}"):
-                found.append(path)
+        named = [(path, path.rpartition("/")[2], is_folder) for path, is_folder in _entries(spark, folders)]
+        visible = [entry for entry in named if not entry[1].startswith(".")]
+        found += [path for path, name, is_folder in visible if not is_folder and name.endswith(f".{extension}")]
+        folders = [path for path, name, is_folder in visible if is_folder and name not in _SKIPPED_FOLDERS]
     return sorted(found)
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
-    copy(*hadoop_path(spark, source), *hadoop_path(spark, target), False, spark._jsc.hadoopConfiguration())
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must be unused."""
     file_system, location = hadoop_path(spark, target)

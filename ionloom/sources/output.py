@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -16,6 +17,8 @@ from ionloom.sources import files
 from ionloom.sources.delimited import SEPARATORS, TEXT_OPTIONS
 from ionloom.staging import scratch_path
 
+log = logging.getLogger(__name__)
+
 
 class Output:
     """Named tables below one folder.
@@ -57,12 +60,21 @@ class Output:
         self.publish(self.claim(name), table_writer(rows, by, is_clustered))
         return self.read(name, rows.schema)
 
-    def replace(self, name: str, rows: DataFrame, values: Sequence[str], by: str = "run_id") -> DataFrame:
+    def report(self, name: str, rows: DataFrame, complaint: str) -> DataFrame:
+        """Write a table of problems, and warn with their number and `complaint` if there are any."""
+        stored = self.write(name, rows)
+        if count := stored.count():
+            log.warning("%d %s; see %s", count, complaint, self.path(name))
+        return stored
+
+    def replace(
+        self, name: str, rows: DataFrame, values: Sequence[str], by: str = "run_id", *, is_clustered: bool = False
+    ) -> DataFrame:
         """Make `rows` all that the table holds for these `values` of `by`, and return them as stored.
 
         The files of other values are not touched.
         """
-        self._publish_subfolders(self.claim(name), table_writer(rows, by), by, values)
+        self._publish_subfolders(self.claim(name), table_writer(rows, by, is_clustered), by, values)
         return self.read(name, rows.schema).where(F.col(by).isin(*values))
 
     def export(
@@ -80,7 +92,7 @@ class Output:
         """Write `rows` as a text table whose part files, taken by name, follow `order`.
 
         Each part starts with `header`, by default the column names in upper case. With `only`, just
-        those values of `by` are replaced. Sorting reads `rows` twice, so pass a stored table.
+        those values of `by` are replaced. Sorting runs the last stage of `rows` twice.
         """
         path = self.claim(name, extension)
         if order:
@@ -106,6 +118,7 @@ class Output:
     def _publish_subfolders(self, table: str, writer: DataFrameWriter, by: str, values: Sequence[str]) -> None:
         if not files.exists(self.spark, table):
             self.publish(table, writer)
+            self._made_here.update(f"{table}/{name}" for name in self._subfolders(table, by).values())
             return
         draft = self._draft(writer)
         old, new = self._subfolders(table, by), self._subfolders(draft, by)
@@ -114,6 +127,7 @@ class Output:
                 self._retire(f"{table}/{old[value]}")
             if value in new:
                 files.move(self.spark, f"{draft}/{new[value]}", f"{table}/{new[value]}")
+                self._made_here.add(f"{table}/{new[value]}")
         files.remove_own(self.spark, draft)
 
     def _draft(self, writer: DataFrameWriter) -> str:

@@ -1,15 +1,15 @@
 """Records of finished work, so that a restarted job does only what is left.
 
 Both kinds of record are written after the data they vouch for, so output that an interrupted job
-left behind is never taken for finished. Both carry a signature of the settings, so work that was
-done with other settings is done again.
+left behind is never taken for finished. Both carry a signature of the settings and inputs, so work
+that was done with others is done again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import batched, count
 from typing import NamedTuple
 
@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ionloom.schemas import Layout
 from ionloom.sources import files
+from ionloom.sources.experiment import Experiment
 from ionloom.sources.output import Output
 from ionloom.sources.upserts import BatchTable
-from ionloom.staging import local_table
+from ionloom.staging import local_table, short_lived_stages
 
 RUNS_PER_COMMIT = 200
 _FINISHED_RUNS = {"run_id": "string", "attempt": "int", "revision": "int"}
-_LEDGER = {**_FINISHED_RUNS, "signature": "string"}
+_LEDGER = {**_FINISHED_RUNS, "signature": "string", "inputs": "string"}
 
 
 def _signature(settings: tuple) -> str:
@@ -50,59 +52,119 @@ class Stages:
         """Later stages, which depend on these settings as well."""
         return Stages(self.output, *self.settings, *settings)
 
-    def table(self, name: str, build: Callable[[], DataFrame], by: str | None = None) -> DataFrame:
-        """The stored Parquet table `name`, written from `build()` if need be."""
+    def table(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        by: str | None = None,
+        *,
+        is_clustered: bool = False,
+        note: object = None,
+    ) -> DataFrame:
+        """The stored Parquet table `name`, written from `build()` if need be. A `note` is kept with it as JSON."""
         folder = self.output.path(name)
-        if (schema := self._record(folder)) is not None:
-            return self.output.read(name, StructType.fromJson(json.loads(schema)))
-        rows = self.output.write(name, build(), by)
-        self._finish(folder, rows.schema.json())
+        if self._is_current(record := self._record(folder)):
+            return self.output.read(name, StructType.fromJson(record["schema"]))
+        rows = self.output.write(name, build(), by, is_clustered=is_clustered)
+        self._finish(folder, schema=rows.schema.jsonValue(), note=note)
         return rows
 
     def text(self, name: str, export: Callable[[], object], extension: str = "tsv") -> None:
         """Call `export`, which writes the text table `name`, if need be."""
         folder = self.output.path(name, extension)
-        if self._record(folder) is None:
+        if not self._is_current(self._record(folder)):
             export()
-            self._finish(folder, "")
+            self._finish(folder)
 
-    def _finish(self, folder: str, note: str) -> None:
-        files.write_text(self.output.spark, f"{folder}/_FINISHED", f"{note}\n{_signature(self.settings)}")
+    def note(self, name: str) -> object:
+        """The note of the finished Parquet table `name`, whatever its settings; None if there is none."""
+        return self._record(self.output.path(name)).get("note")
 
-    def _record(self, folder: str) -> str | None:
-        note, _, signature = (files.read_text(self.output.spark, f"{folder}/_FINISHED") or "").rpartition("\n")
-        return note if signature == _signature(self.settings) else None
+    def _is_current(self, record: dict) -> bool:
+        return record.get("signature") == _signature(self.settings)
+
+    def _finish(self, folder: str, **record: object) -> None:
+        text = json.dumps({**record, "signature": _signature(self.settings)})
+        files.write_text(self.output.spark, f"{folder}/_FINISHED", text)
+
+    def _record(self, folder: str) -> dict:
+        """A record that was cut off counts as none."""
+        try:
+            return json.loads(files.read_text(self.output.spark, f"{folder}/_FINISHED") or "{}")
+        except json.JSONDecodeError:
+            return {}
 
 
 class RunLedger:
     """An append-only table of the runs whose per-run outputs are complete.
 
-    An entry says which attempt at the job wrote the run, and which revision of the run that was.
+    An entry says which attempt at the job wrote the run, and which revision of the run that was. `inputs`
+    gives the job's runs with a digest of each one's input; a run that was made from other input is not
+    finished. A run recorded without a digest was delivered from outside, and stands as it is.
     """
 
-    def __init__(self, output: Output, name: str, *settings: object):
-        self._table = BatchTable(output, name, _LEDGER)
+    def __init__(self, output: Output, name: str, *settings: object, inputs: Mapping[str, str] | None = None):
+        self.output, self.inputs = output, dict(inputs or {})
         self.signature = _signature(settings)
-        latest = F.max(F.struct("batch_no", "attempt", "revision", "signature")).alias("latest")
-        rows = self._table.read().groupBy("run_id").agg(latest).select("run_id", "latest.*").collect()
+        self._table = BatchTable(output, name, _LEDGER)
+        latest = F.max(F.struct("batch_no", "attempt", "revision", "signature", "inputs")).alias("latest")
+        is_new = not files.exists(output.spark, output.path(name))
+        rows = [] if is_new else self._table.read().groupBy("run_id").agg(latest).select("run_id", "latest.*").collect()
         self.entry_no = max((row.batch_no for row in rows), default=0)
-        self.runs = {row.run_id: Entry(row.attempt, row.revision) for row in rows if row.signature == self.signature}
-        self.has_other_settings = len(self.runs) < len(rows)
+        self.runs = {
+            row.run_id: Entry(row.attempt, row.revision)
+            for row in rows
+            if row.signature == self.signature and row.inputs in (None, self.inputs.get(row.run_id, row.inputs))
+        }
+        self.outdated = {row.run_id for row in rows} - self.runs.keys()
 
     def pending(self, runs: Iterable[str], runs_per_commit: int = RUNS_PER_COMMIT) -> list[list[str]]:
         """The unfinished ones of `runs`, in lots that are processed and recorded together."""
         return [list(lot) for lot in batched((run for run in runs if run not in self.runs), runs_per_commit)]
 
+    def catch_up(
+        self,
+        experiment: Experiment,
+        tables: Sequence[str],
+        process: Callable[[Experiment, list[str]], object],
+        entry: Entry = Entry(),
+        runs_per_commit: int = RUNS_PER_COMMIT,
+    ) -> None:
+        """Call `process` with the experiment narrowed to each lot of unfinished runs, and record the lot.
+
+        With several lots the named `tables` are first split by run, so that no lot scans the others' rows.
+        """
+        lots = self.pending(self.inputs, runs_per_commit)
+        with short_lived_stages(self.output.spark):
+            source = experiment.split_by_run(*tables) if len(lots) > 1 else experiment
+            for lot in lots:
+                # Old entries are withdrawn first: they would match again if the old input came back.
+                if outdated := self.outdated.intersection(lot):
+                    self._append([(run, *entry, None, None) for run in outdated])
+                with short_lived_stages(self.output.spark):
+                    process(source.only_runs(lot), lot)
+                self.record(lot, entry)
+
     def record(self, runs: Sequence[str], entry: Entry = Entry()) -> None:
-        records = local_table(self._table.output.spark, [(run, *entry, self.signature) for run in runs], _LEDGER)
-        self._table.write(records.coalesce(1), self.entry_no + 1)
-        self.entry_no += 1
+        self._append([(run, *entry, self.signature, self.inputs.get(run)) for run in runs])
         self.runs |= dict.fromkeys(runs, entry)
 
+    def _append(self, records: list[tuple]) -> None:
+        self._table.write(local_table(self.output.spark, records, _LEDGER).coalesce(1), self.entry_no + 1)
+        self.entry_no += 1
+
+    def read(self, name: str, layout: StructType | Layout) -> DataFrame:
+        """A per-run table of the output, without the runs that the input no longer has."""
+        return self.output.read(name, layout).where(F.col("run_id").isin(list(self.inputs)))
+
+    def stages(self, *settings: object) -> Stages:
+        """Stages that draw on all runs, and so are built again when a run is added, redone or dropped."""
+        return Stages(self.output, self._table.name, self.entry_no, self.signature, self.inputs, *settings)
+
     def finished(self) -> DataFrame:
         """One row per finished run, with its `attempt` and `revision`."""
         records = [(run, *entry) for run, entry in self.runs.items()]
-        return local_table(self._table.output.spark, records, _FINISHED_RUNS)
+        return local_table(self.output.spark, records, _FINISHED_RUNS)
 
 
 def start_attempt(output: Output) -> int:

@@ -1,25 +1,27 @@
 """Finding the files of runs, and telling in a scan which file a row came from.
 
-A run is either one file, named after the run, or a folder `run_id=<run>` of part files as the jobs
-of this library write them.
+The *source* of a run is either one file, named after the run, or a folder `run_id=<run>` of part files
+as the jobs of this library write them.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ionloom.functions.columns import run_name
 from ionloom.sources import files
+from ionloom.sources.task_files import copy_file
 from ionloom.staging import local_table, scratch_path
 
 _RUN_FOLDER = re.compile(r"(.*/(?:run_id|file_id)=([^/]+))/part-[^/]+")
 _COPY = "/escaped-copy="
-_ORIGIN = {"_file": "string", "file_path": "string", "file_name": "string", "run_id": "string"}
 
 
 def run_of(path: str) -> str:
@@ -28,13 +30,17 @@ def run_of(path: str) -> str:
     return unquote(part[2]) if part else path.rpartition("/")[2].split(".")[0]
 
 
+def source_of(path: str) -> str:
+    part = _RUN_FOLDER.fullmatch(path)
+    return part[1] if part else path
+
+
 def find_run_files(spark: SparkSession, folder: str, extension: str) -> dict[str, str]:
     """Map each `*.<extension>` file below `folder` to its run. Fails if two sources name one run."""
     runs = {path: run_of(path) for path in files.list_files(spark, folder, extension)}
     sources = defaultdict(set)
     for path, run in runs.items():
-        part = _RUN_FOLDER.fullmatch(path)
-        sources[run].add(part[1] if part else path)
+        sources[run].add(source_of(path))
     if not runs:
         raise FileNotFoundError(f"no run files (*.{extension}) below {folder}")
     if clashes := {run: sorted(paths) for run, paths in sources.items() if len(paths) > 1}:
@@ -46,29 +52,40 @@ def scannable(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """The paths as Spark's readers need them.
 
     Those readers silently skip a file whose name starts with an underscore and fail on a colon, so
-    such a file is read from a copy under an escaped name.
+    tasks first copy such a file to the shared folder, under an escaped name.
     """
-    readable = []
+    readable, copies = [], []
+    shared, _, label = scratch_path(spark, "copies").rpartition("/")
+    folder = f"{files.absolute(spark, shared)}/{label}"
     for path in paths:
         name = path.rpartition("/")[2]
         if name.startswith("_") or ":" in name:
-            original, path = path, scratch_path(spark, "copy") + _COPY + quote(name)
-            files.copy_file(spark, original, path)
+            original, path = path, f"{folder}/{len(copies)}{_COPY}{quote(name)}"
+            copies.append((original, path))
         readable.append(files.literal_path(path))
+    if copies:
+        orders = local_table(spark, copies, {"source": "string", "target": "string"}).repartition(len(copies))
+        orders.mapInArrow(_copy, orders.schema).count()
     return readable
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
-    """Add `file_path`, `file_name` and `run_id` to a scan of `scannable` paths. They are worked out once per file."""
-    records = []
-    for uri in scan.inputFiles():
-        folder, is_copy, escaped = unquote(uri).rpartition(_COPY)
-        path = f"{folder}/{unquote(escaped)}" if is_copy else unquote(uri)
-        records.append((uri, path, path.rpartition("/")[2], run_of(path)))
-    origins = local_table(scan.sparkSession, records, _ORIGIN).withColumn("_file", _canonical("_file"))
-    return scan.withColumn("_file", _canonical("_metadata.file_path")).join(origins, "_file", "left").drop("_file")
-
-
-def _canonical(uri: str) -> Column:
-    """Spark spells a URI without a host with one slash in some places and with three in others."""
-    return F.replace(uri, F.lit(":///"), F.lit(":/"))
+    """Add `file_path`, `file_name` and `run_id` to a scan of `scannable` paths."""
+    uri = F.col("_metadata.file_path")
+    stored = _unescaped(F.substring_index(uri, "/", -1))
+    name = F.when(uri.contains(_COPY), _unescaped(F.substr(stored, F.lit(len(_COPY))))).otherwise(stored)
+    folder = _unescaped(F.regexp_replace(F.replace(uri, F.lit(":///"), F.lit(":/")), "[^/]*$", ""))
+    run_folder = F.nullif(F.regexp_extract(F.substring_index(uri, "/", -3), _RUN_FOLDER.pattern + "$", 2), F.lit(""))
+    run = F.coalesce(F.when(uri.contains("/part-"), _unescaped(_unescaped(run_folder))), run_name(name))
+    return scan.withColumns({"file_path": F.concat(folder, name), "file_name": name, "run_id": run})
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for order in batch.to_pylist():
+            copy_file(**order)
+        yield batch

@@ -28,9 +28,10 @@ class BatchTable:
         writer = table_writer(rows.selectExpr(*self.layout), by, is_clustered)
         self.output.publish(f"{self.output.claim(self.name)}/batch_no={batch_no}", writer)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows with their `batch_no`, or those of the batches before some batch."""
+    def read(self, before: int | None = None, runs: Sequence[str] | None = None) -> DataFrame:
+        """All rows with their `batch_no`, or those of the batches before some batch, or of some runs."""
         rows = self.output.read(self.name, {**self.layout, "batch_no": "bigint"})
+        rows = rows if runs is None else rows.where(F.coalesce("run_id", F.lit("")).isin(*runs))
         return rows if before is None else rows.where(F.col("batch_no") < before)
 
 

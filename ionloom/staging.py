@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,7 +28,7 @@ _DEFAULT_LIMITS = {ROWS_PER_TASK: 100_000, MAX_BROADCAST_ROWS: 100_000}
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_folders: dict[tuple[str, str], str] = {}
-_short_lived: ContextVar[str | None] = ContextVar("short_lived", default=None)
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
 
 def size_limit(spark: SparkSession, name: str) -> int:
@@ -77,61 +77,86 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        # Of blocks that overlap in threads, only the one that switched the setting on switches it back.
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def stage(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `rows` once, now, and return a scan of the result. `options` go to the Parquet writer."""
-    return _store(rows, _stage_path(rows.sparkSession), options or {})
+    return _store(rows, rows.write.options(**(options or {})), _stage_path(rows.sparkSession))
+
+
+def stage_split(rows: DataFrame, *by: str) -> DataFrame:
+    """Stage `rows` with a folder per value of `by`, so that a filter on these columns reads nothing else."""
+    writer = rows.hint("rebalance", *by).write.partitionBy(*by)
+    return _store(rows, writer, _stage_path(rows.sparkSession)).select(*rows.columns)
+
+
+def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Stage `rows`, and count them, or those that meet `condition`, from the stored table."""
+    staged = stage(rows)
+    return staged, (staged if condition is None else staged.where(condition)).count()
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and remove the tables that it staged on the way."""
+    path = _stage_path(spark)
+    with short_lived_stages(spark):
+        rows = build()
+        return _store(rows, rows.write, path)
 
 
 def _stage_path(spark: SparkSession) -> str:
-    scope = _short_lived.get()
+    scope = _stage_folder.get()
     return f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(spark, "stage")
 
 
-def _store(rows: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
+def _store(rows: DataFrame, writer: DataFrameWriter, path: str) -> DataFrame:
     with releasing_shuffles(rows.sparkSession):
-        rows.write.options(**options).parquet(path)
+        writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Stage `rows`, and count them, or those that meet `condition`, from the stored table."""
-    staged = stage(rows)
-    return staged, (staged if condition is None else staged.where(condition)).count()
+class StageFolder:
+    """A scratch folder for staged tables that are given up together."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._path = spark, scratch_path(spark, "stages")
+
+    @contextmanager
+    def receiving(self) -> Iterator[None]:
+        """Put what the block stages into this folder."""
+        token = _stage_folder.set(self._path)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(token)
+
+    def remove(self) -> None:
+        remove_own(self._spark, self._path)
 
 
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that a block stages when it ends, so that a long series of batches does not pile them up."""
-    folder = scratch_path(spark, "stages")
-    token = _short_lived.set(folder)
+    folder = StageFolder(spark)
     try:
-        yield
+        with folder.receiving():
+            yield
     finally:
-        _short_lived.reset(token)
-        remove_own(spark, folder)
+        folder.remove()
 
 
-def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Stage what `build` returns, and remove the tables that it staged on the way."""
-    path = _stage_path(spark)
-    with short_lived_stages(spark):
-        return _store(build(), path, {})
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table, whose rows are cheap to count, has at most `MAX_BROADCAST_ROWS`."""
+    return stored.count() <= size_limit(stored.sparkSession, MAX_BROADCAST_ROWS)
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """Compute a narrow table that is expected to be small, for joining to a large one.
-
-    It is broadcast if it has at most `MAX_BROADCAST_ROWS` rows, and otherwise staged for a
-    shuffle join.
-    """
-    limit = size_limit(rows.sparkSession, MAX_BROADCAST_ROWS)
-    head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return stage(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    """Stage a narrow table that is expected to be small, and have joins broadcast it if it `fits_broadcast`."""
+    staged = stage(rows)
+    return F.broadcast(staged) if fits_broadcast(staged) else staged
 
 
 def local_table(spark: SparkSession, records: Iterable[Sequence], layout: Layout) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running aggregates over streams whose rows may come in any order and are never too late.
 
-Spark's state store holds the aggregate, and each batch upserts the keys that changed. Without a
-watermark the state is as large as the result, so on a cluster use the RocksDB state store.
+Spark's state store holds only what the library bounds: one row per peptide. What grows with the
+runs is aggregated batch by batch and merged into stored tables.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ionloom.operators.assays import windowed_assays
-from ionloom.operators.calibration import calibration_traces
+from ionloom.operators.calibration import calibration_probes, trace_probes
 from ionloom.operators.peakgroups import best_per_peptide, score_features, with_global_qvalues
 from ionloom.schemas import FEATURES, PEAKS
 from ionloom.settings import Extraction, Intake
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
 from ionloom.sources.upserts import BatchTable, UpsertTable
+from ionloom.staging import run_names, stage
 from ionloom.streaming.inbox import drain, read_inbox
 
 _BEST_FEATURES = {
@@ -76,11 +77,19 @@ def stream_chromatograms(
 ) -> DataFrame:
     """Build the calibration precursors' traces while `peaks` rows arrive, to watch runs during acquisition.
 
-    Late peaks update the points stored in `calibration_traces`.
+    Each batch appends its own partial sums to `trace_parts`. The runs that it touches are then merged
+    from their parts into `calibration_traces`, so late peaks update the stored points, a replayed batch
+    counts once, and the stream keeps no state.
     """
-    output = Output(spark, output_dir)
-    assays = windowed_assays(Experiment.of(spark, data))
-    traces = calibration_traces(read_inbox(spark, inbox, PEAKS, intake), assays, extraction.anchor_ppm)
-    points = UpsertTable(BatchTable(output, "calibration_traces", _TRACE_POINTS), list(_TRACE_KEY))
-    drain(traces, output, "stream_chromatograms", points.upsert, intake, mode="update")
-    return points.read()
+    output, probes = Output(spark, output_dir), calibration_probes(windowed_assays(Experiment.of(spark, data)))
+    parts = BatchTable(output, "trace_parts", _TRACE_POINTS)
+    sums = F.sum("n_peaks").alias("n_peaks"), F.min("rt").alias("rt"), F.sum("intensity").alias("intensity")
+
+    def merge(peaks: DataFrame, batch_no: int) -> None:
+        points = stage(trace_probes(peaks, probes, extraction.anchor_ppm))
+        if runs := run_names(points):
+            parts.write(points, batch_no, by="run_id")
+            output.replace("calibration_traces", parts.read(runs=runs).groupBy(*_TRACE_KEY).agg(*sums), runs)
+
+    drain(read_inbox(spark, inbox, PEAKS, intake), output, "stream_chromatograms", merge, intake)
+    return output.read("calibration_traces", _TRACE_POINTS)

@@ -1,7 +1,8 @@
 """Streams of whole runs. Each inbox file holds all `feature_transitions` rows of one run.
 
 Fragment q-values need a whole run and nothing beyond it, so these jobs keep no streaming state. A
-run that arrives again replaces its own rows.
+run that arrives again replaces its own rows. Its features and imported scores must be in the
+experiment by the time its fragments arrive, and a batch reads those of its own runs only.
 """
 
 from __future__ import annotations
@@ -9,20 +10,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ionloom.operators.confidence import Evidence, identified_links
+from ionloom.operators.fragment_scoring import Scoring
 from ionloom.operators.matrix import export_matrix, quantity_lines, with_consensus_rt
 from ionloom.operators.quantify import check_method, quantify
 from ionloom.operators.scores import Scores
-from ionloom.plans.fragments import SCORE_COLUMNS, imported_fragment_table
+from ionloom.plans.fragments import SCORE_COLUMNS
 from ionloom.plans.incremental import ScoredRuns
 from ionloom.plans.quantification import matrix_runs
-from ionloom.schemas import FEATURE_TRANSITIONS
+from ionloom.schemas import FEATURE_TRANSITIONS, with_subscores
 from ionloom.settings import Cutoffs, Intake
-from ionloom.sources.experiment import Data, Experiment
+from ionloom.sources.experiment import LIBRARY, Data, Experiment
 from ionloom.sources.output import Output
-from ionloom.staging import run_names, stage
+from ionloom.staging import StageFolder, run_names, stage
 from ionloom.streaming.inbox import drain, read_inbox
 
 _QUANTITIES = {"run_id": "string", "precursor_id": "bigint", "intensity": "double", "rt": "double"}
+_AT_REST = ("features", "imported_scores")
+
+
+class Surroundings:
+    """The tables that arriving runs meet, prepared once and again whenever their files change."""
+
+    def __init__(self, experiment: Experiment, cutoffs: Cutoffs = Cutoffs()):
+        self._experiment, self._cutoffs = experiment, cutoffs
+        self._folder = StageFolder(experiment.spark)
+        self._fingerprint = self._prepared = self.links = None
+
+    def inbox(self, folder: str, intake: Intake) -> DataFrame:
+        layout = with_subscores(FEATURE_TRANSITIONS, self._experiment.subscores)
+        return read_inbox(self._experiment.spark, folder, layout, intake)
+
+    def around(self, batch: DataFrame, runs: list[str]) -> Experiment:
+        """The experiment of just the runs in a batch of fragments. This also brings `links` up to date."""
+        fingerprint = self._experiment.fingerprint(*_AT_REST, *LIBRARY)
+        if self._prepared is None or fingerprint != self._fingerprint:
+            self._folder.remove()
+            with self._folder.receiving():
+                self._prepared = self._experiment.reopened().split_by_run(*_AT_REST)
+                global_scores = Scores.imported(self._prepared.only_runs([]).imported_scores)
+                self.links = identified_links(self._prepared, global_scores, self._cutoffs)
+            self._fingerprint = fingerprint
+        return self._prepared.with_tables(feature_transitions=batch).only_runs(runs)
 
 
 def score_new_runs(
@@ -36,14 +64,15 @@ def score_new_runs(
 ) -> DataFrame:
     """Flatten and score runs as they arrive, each once. Keeps `scored_fragments`, split by run."""
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
-    store = ScoredRuns(output, experiment.classifier(model_id))
+    store, surroundings = ScoredRuns(output, experiment.classifier(model_id)), Surroundings(experiment)
 
     def score(batch: DataFrame, batch_no: int) -> None:
         if runs := run_names(batch):
-            arrived = experiment.with_tables(feature_transitions=batch).only_runs(runs)
-            store.put(stage(imported_fragment_table(arrived)), runs)
+            arrived = surroundings.around(batch, runs)
+            store.score(surroundings.links, arrived, runs)
+            store.ledger.record(runs)
 
-    drain(read_inbox(spark, inbox, FEATURE_TRANSITIONS, intake), output, "score_new_runs", score, intake)
+    drain(surroundings.inbox(inbox, intake), output, "score_new_runs", score, intake)
     return store.read().select(*SCORE_COLUMNS)
 
 
@@ -64,18 +93,18 @@ def stream_quant_matrix(
     """
     check_method(method)
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
-    model, expected_runs = experiment.classifier(model_id), matrix_runs(experiment)
-    scores = Scores.imported(experiment.imported_scores)
-    links = stage(identified_links(experiment, scores, cutoffs))
+    scoring, expected_runs = Scoring(experiment.classifier(model_id)), matrix_runs(experiment)
+    surroundings = Surroundings(experiment, cutoffs)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         if runs := run_names(batch):
-            arrived = experiment.with_tables(feature_transitions=batch).only_runs(runs)
-            evidence = Evidence.gather(arrived, scores, model, cutoffs, links)
+            arrived = surroundings.around(batch, runs)
+            scores = Scores.imported(arrived.imported_scores)
+            evidence = Evidence.gather(arrived, scores, scoring, cutoffs, surroundings.links)
             output.replace("quantities", quantify(evidence.confident(), method).select(*_QUANTITIES), runs)
             stored = output.read("quantities", _QUANTITIES)
             columns = sorted({*expected_runs, *run_names(stored)})
             export_matrix(output, "matrix", stage(quantity_lines(stored, evidence.labels(), columns)), columns)
 
-    drain(read_inbox(spark, inbox, FEATURE_TRANSITIONS, intake), output, "stream_quant_matrix", merge, intake)
+    drain(surroundings.inbox(inbox, intake), output, "stream_quant_matrix", merge, intake)
     return with_consensus_rt(output.read("quantities", _QUANTITIES))

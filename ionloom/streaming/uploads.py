@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ionloom.functions.columns import run_name
 from ionloom.schemas import MZML_SPECTRA
 from ionloom.settings import Intake
 from ionloom.sources import mzml
 from ionloom.sources.output import Output
 from ionloom.sources.upserts import BatchTable
-from ionloom.staging import stage
+from ionloom.staging import run_names, stage
 from ionloom.streaming.inbox import drain, read_inbox
 
 _KEY = {"file_path": "string", "spectrum_index": "bigint"}
@@ -31,6 +33,7 @@ _SPECTRA = {
     "n_peaks": "bigint",
     "total_intensity": "double",
     "base_peak_mz": "double",
+    "run_id": "string",
 }
 
 
@@ -39,7 +42,7 @@ def stream_ingest_spectra(spark: SparkSession, inbox: str, output_dir: str, *, i
 
     Appends to `spectrum_peaks` and `quarantine`, and to `spectra`, a summary of every spectrum that
     is also returned. A repeat may come at any time, so no watermark could forget a key; instead each
-    batch is checked against the keys that earlier batches stored.
+    batch is checked against the keys that earlier batches stored for its own runs.
     """
     output = Output(spark, output_dir)
     peaks = BatchTable(output, "spectrum_peaks", _PEAKS)
@@ -47,14 +50,15 @@ def stream_ingest_spectra(spark: SparkSession, inbox: str, output_dir: str, *, i
     index = BatchTable(output, "spectra", _SPECTRA)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        unseen = mzml.distinct_deliveries(batch).join(index.read(before=batch_no), mzml.SPECTRUM_KEY, "left_anti")
+        runs = run_names(batch.select(run_name(F.col("file_path")).alias("run_id")))
+        unseen = mzml.distinct_deliveries(batch).join(index.read(batch_no, runs), mzml.SPECTRUM_KEY, "left_anti")
         spectra = stage(mzml.decode_spectra(unseen))
         peaks.write(mzml.spectrum_peaks(spectra.hint("rebalance", "run_id")), batch_no, by="run_id", is_clustered=True)
         quarantine.write(mzml.bad_spectra(spectra), batch_no)
-        index.write(_summaries(spectra), batch_no)
+        index.write(_summaries(spectra), batch_no, by="run_id")
 
     drain(read_inbox(spark, inbox, MZML_SPECTRA, intake), output, "stream_ingest_spectra", store, intake)
-    return index.read().drop("batch_no")
+    return index.read().drop("batch_no", "run_id")
 
 
 def _summaries(spectra: DataFrame) -> DataFrame:

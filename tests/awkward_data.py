@@ -67,6 +67,7 @@ _CHANGES = {
     ],
     "peaks": [f"{_RUN} AS run_id", _sometimes("rt, mz", 50, "NULL", "window_id")],
     "mzml_spectra": [],
+    "sample_sheet": [_sometimes("run_id", 12, _NAN, "relative_amount")],
     "isolation_windows": [],
     "model_weights": [],
 }

@@ -59,6 +59,15 @@ def read_text_table(folder: Path) -> pd.DataFrame:
     )
 
 
+def files_to_scan(rows: DataFrame) -> list[str]:
+    """The files that the scans of a plan will open, after pruning."""
+    leaves, paths = rows._jdf.queryExecution().sparkPlan().collectLeaves(), []
+    for scan in (leaves.apply(number) for number in range(leaves.size())):
+        if scan.getClass().getSimpleName() == "FileSourceScanExec":
+            paths += [file.urlEncodedPath() for part in scan.inputRDD().partitions() for file in part.files()]
+    return paths
+
+
 def file_stamps(folder: Path) -> dict[str, int]:
     """The modification time of every file below the folder."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

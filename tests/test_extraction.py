@@ -7,10 +7,14 @@ from ionloom.operators.assays import with_window
 from ionloom.operators.calibration import fit_lines, lowess_curves, mark_outliers
 from ionloom.operators.chromatograms import pick_groups
 from ionloom.operators.matching import TimeBand, match_peaks, merge_frequent_copies
+from ionloom.plans.extraction import extract_chromatograms
+from ionloom.plans.extraction_sql import CALIBRATION, ROBUST_CALIBRATION, chromatograms
 from ionloom.plans.library import assign_windows
 from ionloom.schemas import ISOLATION_WINDOWS
+from ionloom.settings import ROBUST_EXTRACTION
 from ionloom.sources.windows import IsolationWindow, collect_windows, read_window_file
 from ionloom.staging import local_table
+from tests.comparison import assert_same_rows, run_sql
 
 ANCHORS = {"run_id": "string", "precursor_id": "bigint", "library_rt": "double", "observed_rt": "double"}
 
@@ -127,3 +131,10 @@ def test_picking_on_sparse_traces_equals_picking_on_dense_ones(spark):
     assert found.feature_id.is_unique and set(found.precursor_id) == set(precursor)
     for number, groups in found.sort_values("peak_rank").groupby("precursor_id"):
         assert list(zip(groups.area_intensity, groups.rt_apex / 4)) == groups_by_brute_force(traces[number])[:5]
+
+
+def test_robust_calibration_extracts_a_run_that_the_plain_line_rejects(spark, sample_data):
+    found = extract_chromatograms(spark, sample_data, extraction=ROBUST_EXTRACTION).toArrow()
+    assert_same_rows(found, run_sql(chromatograms(ROBUST_CALIBRATION, 15), sample_data))
+    rejected = run_sql(f"SELECT run_id FROM ({CALIBRATION}) WHERE NOT accepted", sample_data)
+    assert set(rejected["run_id"].to_pylist()) & set(found["run_id"].to_pylist())

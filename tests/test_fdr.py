@@ -1,11 +1,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ionloom.operators.binned_fdr import with_approximate_qvalues, with_smoothed_qvalues
-from ionloom.operators.fdr import with_pvalues, with_qvalues
+from ionloom.operators.fdr import class_counts, with_pvalues, with_qvalues
+from ionloom.operators.fdr_correction import corrected_yield
+from ionloom.operators.fragment_scoring import with_fragment_qvalues
 from ionloom.plans import fragments
 from ionloom.plans.fragments_sql import FRAGMENT_SCORES
+from ionloom.settings import Estimator
 from ionloom.staging import local_table, stage
 from tests import brute_force
 from tests.comparison import run_sql
@@ -96,3 +100,19 @@ def test_estimated_fragment_qvalues_follow_the_exact_ones(spark, awkward_data):
     assert_within_bound(approximate.approx_qvalue, approximate.fragment_qvalue)
     assert_never_rises(smoothed, "fragment_score", "smoothed_qvalue")
     assert (smoothed.smoothed_qvalue < 0.01).sum() == pytest.approx((exact.fragment_qvalue < 0.01).sum(), rel=0.15)
+
+
+@pytest.mark.parametrize("wild", [1e4, 1e12, -1e12])
+def test_one_wild_score_hardly_changes_the_smoothed_yield(simulated_runs, wild):
+    run = simulated_runs.where("run_id = 'outlier'").replace(1e12, wild, "score")
+    found = with_smoothed_qvalues(run, ["run_id"]).toPandas()
+    n_smoothed = ((found.smoothed_qvalue < 0.01) & (found.decoy == 0)).sum()
+    assert n_smoothed == pytest.approx(brute_force.accepted_targets(found, found.score), rel=0.1)
+
+
+def test_decoys_can_be_weighted_by_the_false_share_and_the_class_ratio(spark):
+    rows = local_table(spark, WORKED_EXAMPLE, SCORED).selectExpr("*", "1 AS n_proteins", "score AS fragment_score")
+    found = with_fragment_qvalues(rows, Estimator(pi0=0.5, target_decoy_ratio=3)).orderBy(F.desc("score")).collect()
+    assert [row.fragment_qvalue for row in found] == pytest.approx([0, 0, 0.5, 0.5, 0.6, 0.6, 0.6, 0.9])
+    # The rate of 0.6 lies exactly on the limit, and so fails.
+    assert corrected_yield(rows, ["run_id"], class_counts(), 0.6, 0.5, 3).collect() == [("a", 5, 3, 0.5, 5, 3, 6.0)]

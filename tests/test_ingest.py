@@ -4,13 +4,20 @@ import sqlite3
 from contextlib import closing
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
-from ionloom.plans import ingest
+from ionloom.plans import fragments as fragment_jobs
+from ionloom.plans import ingest, training
+from ionloom.plans.extraction import find_rt_anchors
 from ionloom.plans.quantification import quantify_scored_runs
-from ionloom.schemas import FRAGMENT_MEASUREMENTS, FRAGMENT_TABLE
+from ionloom.schemas import CLASSIFIER_INPUTS, FRAGMENT_MEASUREMENTS, FRAGMENT_TABLE, ISOLATION_WINDOWS, PEAKS
+from ionloom.sources import task_files
 from ionloom.sources.experiment import Experiment
+from ionloom.staging import local_table
+from tests import brute_force
 from tests.comparison import file_stamps, read_text_table
 
 BIG_ID = 2**62 + 1
@@ -89,10 +96,10 @@ def test_scores_and_separately_stored_subscores_come_along(spark, tmp_path):
     result = sorted(experiment.features.select("area_intensity", "var_ms2_xcorr_shape").collect())
     assert result == [(10, 0.9), (20, 0.9)]
     assert set(experiment.imported_scores.collect()) == {
-        ("peakgroup", 1, None, None, 3.0, 1, 0.001),
-        ("peakgroup", 2, None, None, 3.0, 1, 0.001),
-        ("peptide", None, 4, None, None, None, 0.002),
-        ("protein", None, None, 5, None, None, 0.003),
+        ("peakgroup", 1, None, None, 3.0, 1, 0.001, "a"),
+        ("peakgroup", 2, None, None, 3.0, 1, 0.001, "b"),
+        ("peptide", None, 4, None, None, None, 0.002, None),
+        ("protein", None, None, 5, None, None, 0.003, None),
     }
 
 
@@ -137,11 +144,11 @@ def test_calibration_precursors_are_recognised_by_sequence_and_charge(spark, tmp
 
 def test_run_tables_are_found_at_any_depth_and_named_after_their_files(spark, tmp_path):
     line = "\t".join([str(BIG_ID), "1", "0.1", "", "NaN", "nan", *["1e-3"] * 11])
-    texts = {name: f"{HEADER}\n{line}\n{line}\n" for name in ("0417.scored.tsv", "a.b/c/Mix d+[1].tsv", "_pool.tsv")}
+    names = ("0417.scored.tsv", "a.b/c/Mix d+[1].tsv", "_replaced_01.tsv", "_drafts2/50%:a.tsv", "_replaced/old.tsv")
+    texts = dict.fromkeys(names, f"{HEADER}\n{line}\n{line}\n")
     rows = ingest.scan_run_tables(spark, write_files(tmp_path, texts | {"notes.txt": "no run"})).collect()
-    assert sorted(tuple(row)[:2] for row in rows) == sorted(
-        [("0417.scored.tsv", "0417"), ("Mix d+[1].tsv", "Mix d+[1]"), ("_pool.tsv", "_pool")] * 2
-    )
+    runs = [("0417.scored.tsv", "0417"), *((f"{run}.tsv", run) for run in ("Mix d+[1]", "_replaced_01", "50%:a"))]
+    assert sorted(tuple(row)[:2] for row in rows) == sorted(runs * 2)
     assert {tuple(row)[2:9] for row in rows} == {(BIG_ID, 1, 0.1, None, None, None, 0.001)}
 
 
@@ -167,3 +174,79 @@ def test_training_files_are_merged_by_column_name(spark, tmp_path):
     assert merged.dtypes == [("file_id", "string"), ("feature_id", "bigint"), ("decoy", "int"), ("note", "string")]
     assert sorted(merged.collect()) == [("01", BIG_ID, 0, 'x, "y"'), ("b", 7, 1, None)]
     assert sorted(read_text_table(tmp_path / "out" / "training_set.csv").FILE_ID) == ["01", "b"]
+
+
+def test_a_standard_that_only_the_calibration_library_has_becomes_an_anchor(spark, tmp_path):
+    library, out = write_library(tmp_path / "all.pqp", {10: 2, 11: 3}), str(tmp_path / "out")
+    standards = write_library(tmp_path / "standards.pqp", {10: 2})
+    with closing(sqlite3.connect(standards)) as connection, connection:
+        connection.executescript("UPDATE PEPTIDE SET MODIFIED_SEQUENCE = 'GGR'; UPDATE PROTEIN SET PROTEIN_ACCESSION = 'S'")
+    assays = ingest.ingest_library(spark, library, out, calibration_file=standards)
+    found = assays.select("precursor_id", "transition_id", "peptide_id", "modified_sequence", "proteins", "is_irt")
+    assert sorted(found.collect())[1:] == [(11, 11, 2, "AAK", "P1", False), (12, 12, 3, "GGR", "S", True)]
+
+    peaks = local_table(spark, [("a", 0, 2, 1, 60.0, 300.5, 9.0)], PEAKS)
+    experiment = Experiment(spark, out, peaks=peaks, isolation_windows=local_table(spark, [(1, 1.0, 99.0)], ISOLATION_WINDOWS))
+    assert [row.precursor_id for row in find_rt_anchors(spark, experiment).collect()] == [12]
+
+
+def test_a_twelfth_subscore_is_carried_through_training_and_scoring(spark, tmp_path):
+    random, runs, out = np.random.default_rng(0), tmp_path / "runs", str(tmp_path / "out")
+    runs.mkdir()
+    for run, ids in (("a", range(100)), ("b", range(100, 200))):
+        further = {"VAR_TELLING": [random.normal(3 * (n % 2)) for n in ids]} | ({"VAR_RARE": ids} if run == "a" else {})
+        write_database(
+            runs / f"{run}.osw",
+            FEATURE=feature_table(*ids) | {"PRECURSOR_ID": [10 + n % 2 for n in ids], "VAR_OTHER": ids},
+            FEATURE_TRANSITION=fragment_table(*((n, 1.0) for n in ids)) | {"TRANSITION_ID": [10] * 100} | further,
+            SCORE_MS2={"FEATURE_ID": ids, "SCORE": ids, "RANK": ids, "QVALUE": ids},
+            **{f"SCORE_{level}": {f"{level}_ID": [n], "QVALUE": [0.0]} for level, n in (("PROTEIN", 1), ("PEPTIDE", 2))},
+        )
+    with closing(sqlite3.connect(library := write_library(tmp_path / "all.pqp", {10: 2, 11: 3}))) as connection, connection:
+        connection.execute("UPDATE PRECURSOR SET DECOY = 1 WHERE ID = 10")
+    ingest.ingest_library(spark, library, out)
+
+    model = training.custom_subscore_workflow(spark, str(runs), out, out).toPandas()
+    assert sorted(model.feature) == sorted([*CLASSIFIER_INPUTS, "var_telling"]) and set(model.n_training) == {200}
+    issues = {(Path(path).stem, *rest) for path, _, *rest in pd.read_parquet(f"{out}/subscore_issues.parquet").values}
+    assert issues == {("a", "var_rare", "unread"), ("b", "var_rare", "missing"), *((run, "var_other", "unread") for run in "ab")}
+
+    scored = fragment_jobs.score_fragments(spark, out, out, model_id="custom").toPandas()
+    assert set(model.n_accepted) == {brute_force.accepted_targets(scored, scored.fragment_score)} != {0}
+    assert "VAR_TELLING" in read_text_table(tmp_path / "out" / "scored_fragments.tsv" / "run_id=a")
+    assert training.train_baseline(spark, out).count() == 13
+
+
+def test_run_databases_are_read_through_a_uri_and_leave_no_copy(spark, tmp_path, monkeypatch):
+    (store := tmp_path / "store").mkdir()
+    write_database(store / "a.osw", FEATURE=feature_table(1), FEATURE_TRANSITION=fragment_table((1, 2.0)))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lab.link./runs", store.as_uri())
+    remote, root = str(store), SubTreeFileSystem("/", LocalFileSystem())
+
+    def locate(uri: str):
+        """Has tasks take the folder for an object store, whose files SQLite cannot open in place."""
+        path = uri.removeprefix("file:")
+        return (root, path.lstrip("/")) if path.startswith(remote) else (LocalFileSystem(), path)
+
+    monkeypatch.setattr(task_files, "locate", locate)
+    assert ingest.ingest_run_databases(spark, "viewfs://lab/runs").collect() == [("a", 1, 1, 1.0, 1, 2.0)]
+    with task_files.as_local_file(f"{remote}/a.osw") as copy:
+        assert not copy.startswith(remote) and Path(copy).read_bytes() == (store / "a.osw").read_bytes()
+    assert not Path(copy).exists()
+
+
+def test_thousands_of_parts_are_found_and_checked_without_a_call_per_file(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {f"run_id={n % 5}/part-{n}.tsv": f"{HEADER}\n" for n in range(5000)})
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting_send(command, *options, **more):
+        calls.append(command[0])
+        return send(command, *options, **more)
+
+    monkeypatch.setattr(client, "send_command", counting_send)
+    ingest.scan_run_tables(spark, folder)
+    assert calls.count("c") < 1500
+    (tmp_path / "run_id=3" / "part-odd.tsv").write_text("OTHER\n")
+    with pytest.raises(ValueError, match="different headers"):
+        ingest.scan_run_tables(spark, folder)

@@ -4,9 +4,12 @@ import pytest
 from ionloom.operators.confidence import confident_rows
 from ionloom.operators.matrix import check_run_names, export_matrix, matrix_cells, quantity_lines
 from ionloom.operators.quantify import most_confident, quantify
-from ionloom.plans import fragments, library, quantification, reports
+from ionloom.plans import fragments, library, peakgroups, proteins, quantification, reports
+from ionloom.plans.peakgroups_sql import PASSING_PEAKGROUPS
+from ionloom.plans.proteins_sql import PROTEIN_QUANTITIES
 from ionloom.plans.quantification_sql import TOP_THREE_MATRIX
-from ionloom.settings import Cutoffs
+from ionloom.settings import Cutoffs, Estimator
+from ionloom.sources.experiment import Experiment
 from ionloom.sources.output import Output
 from ionloom.staging import local_table
 from tests.comparison import assert_same_rows, read_text_table, run_sql
@@ -143,6 +146,28 @@ def test_text_tables_carry_a_quantification_from_job_to_job(spark, awkward_data,
     assert pd.MultiIndex.from_frame(run[["PRECURSOR_ID", "RT_APEX"]].astype(float)).is_monotonic_increasing
     matrix = read_text_table(tmp_path / "matrix.tsv").astype({"Precursor": int})
     assert pd.MultiIndex.from_frame(matrix[["Protein", "Peptide", "Precursor"]]).is_monotonic_increasing
+    order = read_text_table(tmp_path / "global_table.tsv")[["PROTEIN_ID", "PEPTIDE_ID", "PRECURSOR_ID"]].astype(int)
+    assert len(order) > 1 and pd.MultiIndex.from_frame(order).is_monotonic_increasing
+
+    groups = proteins.roll_up_proteins(spark, f"{out}/matrix.tsv", out)
+    assert_same_rows(groups, run_sql(PROTEIN_QUANTITIES, awkward_data))
+    assert list(read_text_table(tmp_path / "protein_matrix.tsv").columns) == ["ProteinGroup", *matrix.columns[5:]]
+
+
+def test_the_exported_text_holds_the_passing_peak_groups_in_order(spark, tiny_data, tmp_path):
+    peakgroups.export_peakgroups(spark, tiny_data, str(tmp_path))
+    statement = f"SELECT * EXCLUDE (run_id) FROM ({PASSING_PEAKGROUPS}) WHERE run_id = 'pool_deep'"
+    expected = run_sql(f"{statement} ORDER BY precursor_id, rt, feature_id", tiny_data).to_pandas()
+    written = read_text_table(tmp_path / "peakgroup_export.tsv" / "run_id=pool_deep").rename(columns=str.lower)
+    pd.testing.assert_frame_equal(written.mask(written == "").astype(expected.dtypes), expected)
+
+
+def test_a_supplied_scorer_and_the_smoothed_estimator_reach_the_matrix(spark, sample_data):
+    counted = run_sql(TOP_THREE_MATRIX, sample_data)
+    doubled = 2 * Experiment(spark, sample_data).classifier("confident").score()
+    assert_same_rows(quantification.quant_matrix(spark, sample_data, model_id="baseline", scorer=doubled), counted)
+    smoothed = quantification.quant_matrix(spark, sample_data, estimator=Estimator("smoothed")).toPandas()
+    assert smoothed.intensity.count() == pytest.approx(counted.to_pandas().intensity.count(), rel=0.1)
 
 
 def test_comparing_methods_writes_one_matrix_each(spark, tiny_data, tmp_path):
@@ -152,10 +177,11 @@ def test_comparing_methods_writes_one_matrix_each(spark, tiny_data, tmp_path):
     assert 0 < pd.to_numeric(top2.pool_deep).sum() < pd.to_numeric(total.pool_deep).sum()
 
 
-def test_refitting_per_run_quantifies_about_the_same_cells(spark, sample_data):
+def test_refitting_per_run_quantifies_about_the_same_cells(spark, sample_data, tmp_path):
     stored = run_sql(TOP_THREE_MATRIX, sample_data).to_pandas().dropna(subset="intensity")
-    stored = stored[stored.run_id != "targets_only"]
-    refitted = quantification.quant_matrix_refit(spark, sample_data).toPandas().dropna(subset="intensity")
+    refitted = quantification.quant_matrix_refit(spark, sample_data, str(tmp_path)).toPandas().dropna(subset="intensity")
+    assert pd.read_parquet(tmp_path / "refits.parquet").query("scorer == 'stored'").run_id.tolist() == ["targets_only"]
+    assert (refitted.run_id == "targets_only").sum() == (stored.run_id == "targets_only").sum() > 0
     shared = stored.merge(refitted, on=["protein", "precursor", "run_id"])
     assert len(shared) > 0.9 * max(len(stored), len(refitted))
     assert (shared.intensity_x / shared.intensity_y).median() == pytest.approx(1, abs=0.05)

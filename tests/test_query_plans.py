@@ -1,18 +1,25 @@
 """Properties of physical plans that decide how the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ionloom.operators.assays import windowed_assays
-from ionloom.operators.chromatograms import fragment_chromatograms
-from ionloom.operators.confidence import identified_links, narrow_fragments
+from ionloom.operators.chromatograms import fragment_chromatograms, time_candidates
+from ionloom.operators.confidence import Evidence, identified_links, narrow_fragments
+from ionloom.operators.fragment_scoring import Scoring
+from ionloom.operators.fragments import classifier_rows, flatten
 from ionloom.operators.quantify import most_confident
 from ionloom.operators.scores import Scores
+from ionloom.operators.scoring import apply_scorer
 from ionloom.operators.traces import trace_from_peaks
 from ionloom.plans.extraction import calibration_lines
 from ionloom.settings import Cutoffs, Extraction
-from ionloom.sources.experiment import Experiment
+from ionloom.sources.experiment import LIBRARY, Experiment
+from ionloom.staging import MAX_BROADCAST_ROWS, local_table
+from tests.comparison import files_to_scan
 from tests.conftest import configured
 
 
@@ -38,10 +45,11 @@ def steps(capsys):
 
 
 @pytest.fixture
-def scored_fragments(experiment):
+def scored_fragments(spark, experiment):
     scores = Scores.imported(experiment.imported_scores)
     links = identified_links(experiment, scores, Cutoffs())
-    return narrow_fragments(experiment, scores, links, {"fragment_score": experiment.classifier("confident")})
+    with configured(spark, {MAX_BROADCAST_ROWS: -1}):
+        return narrow_fragments(experiment, scores, links, {"fragment_score": experiment.classifier("confident")})
 
 
 def test_scoring_scans_fragments_once_and_shuffles_no_subscores(scored_fragments, steps):
@@ -53,6 +61,7 @@ def test_scoring_scans_fragments_once_and_shuffles_no_subscores(scored_fragments
 
 def test_scoring_stays_in_the_jvm_and_forces_no_broadcast_of_the_library(scored_fragments, steps):
     assert not steps(scored_fragments, r"\w*Python|MapIn|Broadcast|Cartesian")
+    assert not any(re.search(r"hashpartitioning\(transition_id#\w+, \d+\)", step) for step in steps(scored_fragments, "Exchange"))
 
 
 def test_top_fragments_are_limited_before_the_shuffle(scored_fragments, steps):
@@ -70,3 +79,37 @@ def test_peaks_are_filtered_at_the_scan_and_matched_by_equi_joins(experiment, st
     assert "EqualTo(ms_level,2)" in scan and "GreaterThan(intensity,0.0)" in scan
     assert any("_mz_bin" in step and "_time_bin" in step for step in steps(traces, "SortMergeJoin"))
     assert not steps(traces, "BroadcastNestedLoopJoin|CartesianProduct")
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100_000])
+def test_measurements_are_shuffled_twice_at_most_and_never_ranked(spark, experiment, steps, max_broadcast_rows):
+    scores = Scores.imported(experiment.imported_scores)
+    with configured(spark, {MAX_BROADCAST_ROWS: max_broadcast_rows}):
+        evidence = Evidence.gather(experiment, scores, Scoring(experiment.classifier("confident")))
+        for table in (flatten(experiment, scores), evidence.scored_table(experiment, scores)):
+            # Halfway through the collapse of copies, the measurements go by the names of its buffers.
+            assert len([step for step in steps(table, "Exchange") if re.search("var_|(valueSet.*?){10}", step)]) == 2
+            assert not steps(table, "Window")
+    assert not any(name.startswith("var_") for name in evidence.ranked.columns)
+
+
+def test_a_column_scorer_scans_the_fragments_once(experiment, steps):
+    scored = apply_scorer(classifier_rows(experiment), F.col("var_mi_score"))
+    assert len([step for step in steps(scored, "Scan") if "feature_transitions" in step]) == 1
+
+
+def test_one_run_is_flattened_without_a_file_of_any_other(experiment):
+    one = experiment.split_by_run("features", "feature_transitions", "imported_scores").only_runs(["0417"])
+    paths = [Path(path) for path in files_to_scan(flatten(one, Scores.imported(one.imported_scores)))]
+    folders = {path.parent.name for path in paths if path.stem not in LIBRARY}
+    assert folders == {"run_id=0417", "run_id=__HIVE_DEFAULT_PARTITION__"}
+
+
+def test_a_nearly_flat_run_adds_no_candidates_to_other_runs(spark):
+    def candidates(*lines: tuple) -> int:
+        fits = local_table(spark, lines, {"run_id": "string", "slope": "double", "intercept": "double"})
+        return time_candidates(peaks, probes, [], fits, 15, 300).count()
+
+    peaks = spark.range(100).selectExpr("'steep' AS run_id", "500D AS mz", "id * 50D AS rt")
+    probes = spark.range(100).selectExpr("500D AS ion_mz", "double(id) AS library_rt")
+    assert candidates(("steep", 50.0, 0.0), ("flat", 0.001, 0.0)) == candidates(("steep", 50.0, 0.0)) < 100 * 100 / 3

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from datetime import UTC, datetime
 
 import pandas as pd
@@ -87,28 +88,53 @@ def test_the_file_report_equals_plain_counting(spark, sample_data, delivered):
         assert report[path] == (run_id, has_clash, *counts, good.rt.min(), good.rt.max())
 
 
+def test_conversion_keeps_every_good_peak_also_of_files_that_share_a_name(spark, sample_data, delivered):
+    good = delivered.drop_duplicates(["file_path", "spectrum_index"]).dropna(subset="found")
+    per_file = good.found.map(lambda found: len(found["mz"])).groupby(good.file_path).sum()
+    per_run = spectra.convert_spectra(spark, sample_data).groupBy("run_id").count().collect()
+    assert sorted(count for _, count in per_run) == sorted(per_file)
+
+
+def document(targets: list[float | None], seconds: list[float] | None = None, damage: dict | None = None) -> str:
+    """A made-up file with a survey scan for each None. `damage` changes the text of some spectra, by index."""
+    scans = []
+    for n, target in enumerate(targets):
+        time = f'value="{seconds[n] if seconds else 90}" unitName="second"'
+        xml = spectrum([100.0 + n], [1.0], index=n, level="2" if target else "1", target=target, time=time)
+        scans.append(xml.replace(*(damage or {}).get(n, ("", ""))))
+    return f'<mzML><run><spectrumList count="{len(scans)}">{"".join(scans)}</spectrumList></run></mzML>'
+
+
 def test_mzml_files_become_peaks_with_cycles_and_windows(spark, any_task_size, tmp_path):
-    def document(targets: list[float | None]) -> str:
-        scans = [
-            spectrum([100.0 + n], [1.0], index=n, level="2" if target else "1", target=target)
-            for n, target in enumerate(targets)
-        ]
-        return f'<mzML><run><spectrumList count="{len(scans)}">{"".join(scans)}</spectrumList></run></mzML>'
-
-    # Made-up files: a whole one, one cut off in its last spectrum, and two that share a run name.
-    whole = document([None, 410.0, 450.0, None, 410.0, 999.0, None, 450.0])
-    uploads = tmp_path / "day 1"
-    uploads.mkdir()
-    for name, text in {"a+b.raw": whole, "cut": document([None, 410.0])[:-200], "twin.1": whole, "twin.2": whole}.items(
-        
-    ):
+    cycles = [None, 410.0, 450.0, None, 410.0, 999.0, None, 450.0]
+    texts = {
+        **dict.fromkeys(["a+b.raw", "twin.1", "twin.2"], document(cycles)),
+        "cut": document([None, 410.0])[:-200],
+        "damaged": document([None, 410.0] * 3, damage={2: ("<binary>", "<binary>!")}),
+        "lost": document(cycles[:5], damage={3: ("</scan>", "</scna>")}),
+        "sparse": document([None, 410.0, None, 410.0, 410.0, 410.0, 450.0], [0, 1, 4, 5, 5, 41, 50]),
+        "unnumbered": document([None, 410.0, 450.0], damage=dict.fromkeys([1, 2], ("index=", "place="))),
+    }
+    (uploads := tmp_path / "day 1").mkdir()
+    for name, text in texts.items():
         (uploads / f"{name}.mzML").write_text(text)
 
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        assert spectra.stage_mzml_files(spark, str(uploads), str(tmp_path)).count() == 26
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        assert spectra.stage_mzml_files(spark, str(uploads), str(tmp_path)).count() == 47
     windows = local_table(spark, [(1, 400.0, 425.0), (2, 425.0, 475.0)], ISOLATION_WINDOWS)
     peaks = spectra.convert_spectra(spark, Experiment(spark, str(tmp_path), isolation_windows=windows), str(tmp_path))
-    found = [tuple(row) for row in peaks.orderBy("run_id", "mz").select("run_id", "cycle_no", "window_id").collect()]
+    found = defaultdict(list)
+    for row in peaks.orderBy("mz").collect():
+        found[row.run_id].append((row.cycle_no, row.window_id))
+
     scans = [(0, None), (0, 1), (0, 2), (1, None), (1, 1), (1, None), (2, None), (2, 2)]
-    assert found == [*(("a+b", *scan) for scan in scans), ("cut", 0, None)]
-    assert pd.read_parquet(tmp_path / "quarantine.parquet").reason.tolist() == ["malformed XML"]
+    twins = pd.read_parquet(tmp_path / "name_clashes.parquet").distinct_run_id
+    assert twins.nunique() == 2 and found == {
+        **dict.fromkeys(["a+b", *twins], scans),
+        **dict.fromkeys(["cut", "unnumbered"], [(0, None)]),
+        "damaged": [(0, None), (0, 1), (1, 1), (2, None), (2, 1)],
+        "lost": [(0, None), (0, 1), (0, 2), (1, 1)],
+        "sparse": [(0, None), (0, 1), (1, None), (1, 1), (1, 1), (10, 1), (12, 2)],
+    }
+    reasons = sorted(pd.read_parquet(tmp_path / "quarantine.parquet").reason)
+    assert reasons == ["bad m/z array", "malformed XML", "malformed XML", "no index", "no index"]

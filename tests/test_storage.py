@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from ionloom.functions.linear import LinearModel, Scaler
+from ionloom.sources.digests import Digests
 from ionloom.sources.experiment import Experiment
 from ionloom.sources.files import exists
 from ionloom.sources.models import save_models
@@ -11,7 +12,7 @@ from ionloom.sources.output import Output
 from ionloom.sources.restart import Entry, RunLedger, Stages
 from ionloom.sources.upserts import BatchTable, UpsertTable
 from ionloom.staging import MAX_BROADCAST_ROWS, local_table, lookup, shared_folder, short_lived_stages, stage
-from tests.comparison import file_stamps
+from tests.comparison import file_stamps, files_to_scan
 from tests.conftest import configured
 
 VALUES = {"run_id": "string", "value": "int"}
@@ -132,3 +133,29 @@ def test_upserts_keep_the_newest_row_and_a_replayed_batch_replaces_itself(spark,
         table.upsert(local_table(spark, changes.items(), VALUES), batch_no)
     assert dict(table.read().collect()) == {"a": 1, "b": None, "d": 3}
     assert dict(table.read(before=2).collect()) == {"a": 1, "b": 1, "d": 1}
+
+
+def test_reading_some_runs_of_a_batch_table_opens_no_others(spark, output):
+    table = BatchTable(output, "t", VALUES)
+    for batch_no in range(2):
+        table.write(local_table(spark, [("a", 1), ("b", 2)], VALUES), batch_no, by="run_id")
+    assert {path.split("/")[-2] for path in files_to_scan(table.read(runs=["a"]))} == {"run_id=a"}
+
+
+def test_digests_tell_changed_runs_but_ignore_row_order(spark):
+    def digests(*rows: tuple) -> dict[str, str]:
+        return Digests({"t": local_table(spark, rows, VALUES)}).per_run("abc", "t")
+
+    before = digests(("a", 1), ("a", None), ("b", 1), ("c", 1), ("c", 1))
+    after = digests(("a", None), ("b", None), ("a", 1), ("c", 2), ("c", 2))
+    assert [run for run in "abc" if before[run] != after[run]] == ["b", "c"]
+
+
+def test_a_run_that_was_being_redone_stays_unfinished_when_its_old_input_returns(spark, output):
+    def interrupt(*_):
+        raise InterruptedError
+
+    RunLedger(output, "done", inputs={"a": "old"}).record(["a"])
+    with pytest.raises(InterruptedError):
+        RunLedger(output, "done", inputs={"a": "new"}).catch_up(Experiment(spark), [], interrupt)
+    assert RunLedger(output, "done", inputs={"a": "old"}).pending(["a"]) == [["a"]]

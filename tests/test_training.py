@@ -1,3 +1,5 @@
+import logging
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,10 +10,12 @@ from pyspark.sql import functions as F
 from ionloom.functions.linear import Scaler
 from ionloom.functions.newton import RIDGE
 from ionloom.operators.cross_validation import out_of_fold_probability
-from ionloom.operators.training import flag_mislabelled
+from ionloom.operators.training import fit_classifier, flag_mislabelled
 from ionloom.plans import training
 from ionloom.plans.classifiers_sql import CLASSIFIER_ROWS, PRECISION_THRESHOLDS
+from ionloom.plans.training_sql import TRAINING_SET
 from ionloom.schemas import CLASSIFIER_IDS, CLASSIFIER_INPUTS
+from ionloom.settings import Refit
 from ionloom.sources.experiment import Experiment
 from ionloom.staging import stage
 from tests import brute_force
@@ -92,14 +96,14 @@ def test_confident_learning_prunes_some_rows_and_keeps_the_full_scaler(spark, sa
 
 
 def test_planted_label_noise_is_found(noisy_labels):
-    flagged = flag_mislabelled(noisy_labels, UNSCALED, seed=0).toPandas()
+    flagged = flag_mislabelled(noisy_labels, UNSCALED).toPandas()
     assert flagged.is_issue[flagged.is_wrong].mean() > 0.5
     assert flagged.is_issue[~flagged.is_wrong].mean() < 0.01
 
 
 @pytest.mark.parametrize("n_folds", [2, 3])
 def test_out_of_fold_probabilities_equal_those_of_mllib_on_the_other_folds(noisy_labels, n_folds):
-    refitted = out_of_fold_probability(noisy_labels, ["run_id"], UNSCALED, seed=0, n_folds=n_folds)
+    refitted = out_of_fold_probability(noisy_labels, ["run_id"], UNSCALED, Refit(n_folds=n_folds))
     run = refitted.where("run_id = 'small'").withColumn("features", array_to_vector(F.array("x", "y")))
     others = run.where("fold <> 0")
     options = {"regParam": RIDGE / others.count(), "standardization": False, "tol": 1e-12}
@@ -131,13 +135,23 @@ def test_training_without_targets_fails_clearly(spark, tiny_data, job):
         job(spark, experiment.with_tables(precursors=experiment.precursors.where("decoy = 1")))
 
 
-def test_a_restart_of_the_training_set_writes_only_new_runs(spark, tiny_data, tmp_path):
+def test_a_restart_of_the_training_set_writes_only_new_and_changed_runs(spark, tiny_data, tmp_path):
     experiment, run_folder = Experiment(spark, tiny_data), tmp_path / "training_runs.csv" / "file_id=0417"
-    training.training_set(spark, experiment.only_runs(["0417"]), str(tmp_path))
+    early = experiment.feature_transitions.where("run_id = '0417' OR run_id = 'mix_d+spike' AND transition_id % 2 = 0")
+    training.training_set(spark, experiment.with_tables(feature_transitions=early), str(tmp_path))
     before = file_stamps(run_folder)
     merged = training.training_set(spark, experiment, str(tmp_path))
 
+    assert_same_rows(merged, run_sql(TRAINING_SET, tiny_data))
     assert file_stamps(run_folder) == before
     order = read_text_table(run_folder)[["PRECURSOR_ID", "RT_APEX"]].astype(float)
     assert pd.MultiIndex.from_frame(order).is_monotonic_increasing
     assert sorted(read_text_table(tmp_path / "training_set.csv").FILE_ID) == sorted(merged.toPandas().file_id)
+
+
+def test_fits_that_reach_their_iteration_limit_are_reported(noisy_labels, caplog):
+    with caplog.at_level(logging.WARNING, "ionloom"):
+        refitted = out_of_fold_probability(noisy_labels, ["run_id"], UNSCALED, Refit(max_iterations=1))
+        fit_classifier(noisy_labels, UNSCALED, max_iterations=1)
+    assert refitted.where("converged").isEmpty()
+    assert [message.partition(" did not converge")[0] for message in caplog.messages] == ["4 out-of-fold fits", "the classifier"]
