@@ -7,7 +7,9 @@ words, only the unseen ones go through the tokenizer, and Arrow assembles the id
 from __future__ import annotations
 
 import os
-from itertools import batched, chain
+import re
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ _LETTERS = ((0x41, 0x5A), (0x61, 0x7A))
 _VISIBLE_ASCII = ((0x21, 0x7E),)
 # First bytes of the UTF-8 characters that are surely not white space.
 _VISIBLE = (*_VISIBLE_ASCII, (0xC3, 0xE0), (0xE4, 0xF4))
-_PROBE = "It's a  probe, e.g. of  12 345 CUTS...\nThey'll do;\n\nÉté  \t 字 x.́ end. "
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PROBE = "It's a  proBe, e.g. of  12 345 CUTS...\nThey'll do;\n\nÉté  \t 字 x.́ end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,15 +46,16 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words = self._ids = pa.array([], pa.binary())
-        probe = pa.array([_PROBE])
-        self._by_words = np.array_equal(self._encode_words(probe)[0], byte_rows(self._tokenize(probe))[0].view("<u4"))
+        self._model, self._letters = self._tokenizer.model, self._spelling()
+        probe = _PROBE + " ".join(added.content for added in self._tokenizer.get_added_tokens_decoder().values())
+        self._by_words = self._encode_words(pa.array([probe]))[0].tolist() == self._text_ids(probe)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, each followed by `end_id` if given, and their offsets."""
         if self._by_words:
             ids, offsets = self._encode_words(texts)
         else:
-            packed, borders = byte_rows(self._tokenize(texts))
+            packed, borders = byte_rows(_packed_ids(texts, self._text_ids))
             ids, offsets = packed.view("<u4"), borders // 4
         if end_id is None:
             return ids, offsets
@@ -64,17 +68,30 @@ class Encoder:
         data, borders = byte_rows(texts)
         cuts, known = _word_cuts(data, borders), len(self._words)
         numbered = pa.concat_arrays([self._words, binary_column(data, cuts)]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(numbered.dictionary[known:])])
+        self._ids = pa.concat_arrays([self._ids, _packed_ids(numbered.dictionary[known:], self._word_ids)])
         self._words = numbered.dictionary
         packed, word_borders = byte_rows(self._ids.take(numbered.indices[known:]))
         return packed.view("<u4"), word_borders[np.searchsorted(cuts, borders)] // 4
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for some in batched(texts.cast(pa.string()).fill_null("").to_pylist(), 256):
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
-            parts.append(binary_column(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
+    def _spelling(self) -> dict[int, str]:
+        """What normalising and pre-tokenising make of each Latin letter, and of a word's leading space."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> str:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+        letters = {code: spelled(chr(code)) for code in range(256) if _PLAIN_WORD.fullmatch(chr(code))}
+        return letters | {ord(" "): spelled(" a").removesuffix(spelled("a"))}
+
+    def _word_ids(self, word: str) -> list[int]:
+        """A plain word is known to be one piece, so it goes straight to the model, which is three times as fast."""
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._letters))]
+        return self._text_ids(word)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 class SharedTokenizer:
@@ -92,6 +109,14 @@ class SharedTokenizer:
         return held["encoder"]
 
 
+def _packed_ids(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
+    parts, texts = [pa.array([], pa.binary())], texts.cast(pa.string()).fill_null("")
+    for first in range(0, len(texts), 512):
+        ids = list(map(ids_of, texts[first : first + 512].to_numpy(zero_copy_only=False)))
+        parts.append(binary_column(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids)))))
+    return pa.concat_arrays(parts)
+
+
 def _word_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Positions that no token spans: before a word's space, a comma or full stop, and after a lone line feed."""
     is_cut = np.zeros(len(data) + 1, bool)
