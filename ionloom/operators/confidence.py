@@ -58,7 +58,8 @@ class Evidence:
         """Score the experiment's fragments. Pass `identified_links` to share them between batches of runs."""
         links = identified_links(experiment, scores, cutoffs) if links is None else links
         inputs = scoring.needed_inputs(experiment.subscores)
-        fragments, refits = scoring.apply(narrow_fragments(experiment, scores, links, {"fragment_score": scoring.model}, *inputs))
+        narrow = narrow_fragments(experiment, scores, links, {"fragment_score": scoring.model}, *inputs)
+        fragments, refits = scoring.apply(narrow)
         return cls(fragments, links, cutoffs, estimator=scoring.estimator, refits=refits)
 
     @classmethod
@@ -106,7 +107,8 @@ class Evidence:
         Warns about inputs that are zero throughout a run.
         """
         lengths = experiment.features.selectExpr("run_id", "right_width - left_width AS rt_length")
-        warn_about_zero_inputs(experiment.feature_transitions, lengths, self.fragments.selectExpr("run_id", "1 - decoy AS target"))
+        labels = self.fragments.selectExpr("run_id", "1 - decoy AS target")
+        warn_about_zero_inputs(experiment.feature_transitions, lengths, labels)
         return flatten(experiment, scores, self.links, self.ranked.select(*FRAGMENT_KEY, *_SCORED))
 
     def labels(self) -> DataFrame:

@@ -66,7 +66,8 @@ class Scoring:
         if self.kind == "refit":
             return self._refitted(stage(narrow), inputs)
         if self.kind == "supplied":
-            narrow = apply_scorer(narrow, self.scorer).withColumn("fragment_score", F.col("score")).drop("score", *inputs)
+            scored = apply_scorer(narrow, self.scorer)
+            narrow = scored.withColumn("fragment_score", F.col("score")).drop("score", *inputs)
         return stage(narrow), None
 
     def _refitted(self, narrow: DataFrame, inputs: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -76,11 +77,13 @@ class Scoring:
         rows = predicted.unionByName(narrow.where(~is_complete), allowMissingColumns=True)
 
         is_refitted = (F.count("probability") == F.count("fold")) & (F.count("fold") > 0)
-        scorer, converged = F.when(is_refitted, "refit").otherwise("stored"), F.when(is_refitted, F.bool_and("converged"))
+        scorer = F.when(is_refitted, "refit").otherwise("stored")
+        converged = F.when(is_refitted, F.bool_and("converged"))
         refits = lookup(rows.groupBy("run_id").agg(scorer.alias("scorer"), converged.alias("converged")))
         if unfit := run_names(refits.where("scorer = 'stored'")):
             log.warning("runs that lack a class in some fold keep the stored model's scores: %s", unfit)
-        scored = rows.join(refits, "run_id").withColumn("fragment_score", F.expr("if(scorer = 'refit', probability, fragment_score)"))
+        chosen = F.expr("if(scorer = 'refit', probability, fragment_score)")
+        scored = rows.join(refits, "run_id").withColumn("fragment_score", chosen)
         return stage(scored.select(*narrow.drop(*inputs).columns)), refits
 
 

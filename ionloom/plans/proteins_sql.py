@@ -4,7 +4,8 @@ from ionloom.plans.quantification_sql import TOP_THREE_MATRIX
 
 PROTEIN_QUANTITIES = f"""
 WITH cells AS (
-    SELECT precursor, run_id, string_agg(DISTINCT protein, ';' ORDER BY protein) AS protein_group, max(intensity) AS value
+    SELECT precursor, run_id, string_agg(DISTINCT protein, ';' ORDER BY protein) AS protein_group,
+        max(intensity) AS value
     FROM ({TOP_THREE_MATRIX}) WHERE intensity > 0 GROUP BY ALL
 ), ratios AS (
     SELECT *, median(value) OVER (PARTITION BY precursor) AS typical, value / typical AS ratio FROM cells

@@ -72,11 +72,16 @@ def compare_quant_accuracy(
     sheet, is_usable = experiment.sample_sheet, F.expr("sample_group IS NOT NULL AND relative_amount > 0")
     runs = experiment.features.select("run_id", F.lit(True).alias("was_measured")).distinct()
     listed = sheet.select("run_id", F.coalesce(is_usable, F.lit(False)).alias("is_usable")).join(runs, "run_id", "full")
-    issue = F.when(F.isnull("was_measured"), "no run").when(F.isnull("is_usable"), "no row").when(~F.col("is_usable"), "unusable row")
+    issue = (
+        F.when(F.isnull("was_measured"), "no run")
+        .when(F.isnull("is_usable"), "no row")
+        .when(~F.col("is_usable"), "unusable row")
+    )
     issues = listed.select("run_id", issue.alias("issue")).dropna()
     Output(spark, output_dir).report("sample_sheet_issues", issues, "runs and sample sheet rows do not fit")
 
-    filtered = _per_method(imported_evidence(experiment, model_id, cutoffs), methods).select("method", *CELL, "intensity")
+    evidence = imported_evidence(experiment, model_id, cutoffs)
+    filtered = _per_method(evidence, methods).select("method", *CELL, "intensity")
     aligned = _aligned_targets(experiment, cutoffs, max_rt_difference).select(F.lit("aligned"), *CELL, "intensity")
     return summaries.ratio_accuracy(filtered.union(aligned), sheet.where(is_usable))
 
@@ -151,9 +156,11 @@ def fdr_correction_report(
     if not (pi0 is None or 0 < pi0 <= 1) or not (target_decoy_ratio is None or target_decoy_ratio > 0):
         raise ValueError("pi0 must lie in (0, 1], and the target-to-decoy ratio must be positive")
     experiment = Experiment.of(spark, data)
-    groups = stage(score_features(experiment.features, experiment.precursors, experiment.peakgroup_model(peakgroup_model_id)))
+    model = experiment.peakgroup_model(peakgroup_model_id)
+    groups = stage(score_features(experiment.features, experiment.precursors, model))
     peptides = stage(best_per_peptide(groups, experiment))
-    fragments = imported_evidence(experiment, model_id, Cutoffs(fragment=max_q)).fragments.where("fragment_score IS NOT NULL")
+    evidence = imported_evidence(experiment, model_id, Cutoffs(fragment=max_q))
+    fragments = evidence.fragments.where("fragment_score IS NOT NULL")
     levels = [
         groups.selectExpr("'peakgroup' AS level", "run_id", "score", "decoy", "1L AS n"),
         fragments.selectExpr("'fragment'", "run_id", "fragment_score", "decoy", "n_proteins"),
@@ -184,7 +191,8 @@ def _checked(methods: Sequence[str]) -> list[str]:
 
 def _per_method(evidence: Evidence, methods: Sequence[str]) -> DataFrame:
     fragments = stage(evidence.confident())
-    return reduce(DataFrame.unionByName, (quantify(fragments, name).withColumn("method", F.lit(name)) for name in methods))
+    per_method = (quantify(fragments, method).withColumn("method", F.lit(method)) for method in methods)
+    return reduce(DataFrame.unionByName, per_method)
 
 
 def _aligned_targets(experiment: Experiment, cutoffs: Cutoffs, max_rt_difference: float) -> DataFrame:

@@ -16,7 +16,9 @@ SELECT scored.*, pairs.n_precursors IS NOT NULL AS is_identified
 FROM ({scored}) scored LEFT JOIN ({IDENTIFIED_PAIRS}) pairs USING (protein_accession, modified_sequence)"""
 
 
-_PER_METHOD = " UNION ALL ".join(f"SELECT '{m}' AS method, * FROM ({quantities('FROM confident', m)})" for m in _METHODS)
+_PER_METHOD = " UNION ALL ".join(
+    f"SELECT '{method}' AS method, * FROM ({quantities('FROM confident', method)})" for method in _METHODS
+)
 
 METHOD_STATISTICS = f"""
 WITH confident AS ({CONFIDENT_FRAGMENTS}), cells AS ({_PER_METHOD}), variation AS (
@@ -117,7 +119,8 @@ WITH scored AS (
     FROM scored WHERE score IS NOT NULL
     WINDOW whole AS (PARTITION BY level, run_id), above AS (PARTITION BY level, run_id ORDER BY score DESC)
 ), estimated AS (
-    SELECT *, least(m, 2 * greatest(1, count(*) FILTER (decoy = 0 AND (1 + decoys) / (1 + d) > 0.5) OVER whole)) AS n_false
+    SELECT *, count(*) FILTER (decoy = 0 AND (1 + decoys) / (1 + d) > 0.5) OVER whole AS n_weak,
+        least(m, 2 * greatest(1, n_weak)) AS n_false
     FROM counted WINDOW whole AS (PARTITION BY level, run_id)
 ), judged AS (
     SELECT *, decoy = 0 AND bool_or(decoys / targets < 1e-2) OVER below AS plain,

@@ -30,7 +30,9 @@ WITH segments AS (
 ), expected AS (
     SELECT lines.run_id, precursor_id,
         coalesce(y0 + (y1 - y0) * (x - x0) / (x1 - x0), intercept + slope * x) AS expected_rt
-    FROM (SELECT *, unnest((SELECT list(precursor_id) FROM precursors)) AS precursor_id FROM ({ROBUST_CALIBRATION})) lines
+    FROM (
+        SELECT *, unnest((SELECT list(precursor_id) FROM precursors)) AS precursor_id FROM ({ROBUST_CALIBRATION})
+    ) lines
     JOIN (SELECT precursor_id, {clean("library_rt")} AS x FROM precursors) USING (precursor_id)
     LEFT JOIN segments ON segments.run_id = lines.run_id AND (is_first OR x >= x0) AND (is_last OR x < x1)
     WHERE accepted
@@ -45,7 +47,9 @@ WITH segments AS (
     SELECT id, transition_id, cycle_no, n, coalesce(intensity, 0) AS height, max(height) OVER trace > 0 AS is_seen,
         if(min(height) OVER trace < max(height) OVER trace,
             (height - avg(height) OVER trace) / stddev_pop(height) OVER trace, NULL) AS z
-    FROM (SELECT *, last_cycle - first_cycle + 1 AS n, unnest(range(first_cycle, last_cycle + 1)) AS cycle_no FROM picked)
+    FROM (
+        SELECT *, last_cycle - first_cycle + 1 AS n, unnest(range(first_cycle, last_cycle + 1)) AS cycle_no FROM picked
+    )
     JOIN transitions USING (precursor_id)
     LEFT JOIN traces USING (run_id, precursor_id, transition_id, cycle_no)
     WINDOW trace AS (PARTITION BY id, transition_id)
@@ -56,7 +60,8 @@ WITH segments AS (
     WHERE x.transition_id < y.transition_id AND x.z IS NOT NULL AND y.z IS NOT NULL
     GROUP BY ALL
 ), shapes AS (
-    SELECT id, avg(shape) AS shape FROM (SELECT id, max(correlation) AS shape FROM lags GROUP BY id, one, other) GROUP BY id
+    SELECT id, avg(shape) AS shape
+    FROM (SELECT id, max(correlation) AS shape FROM lags GROUP BY id, one, other) GROUP BY id
 )
 SELECT run_id, precursor_id, peak_rank, decoy, expected_rt, rt_apex, rt_start, rt_end, area_intensity, apex_intensity,
     n_transitions, coalesce(shape, 0) * seen AS peak_quality

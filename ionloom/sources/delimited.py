@@ -65,7 +65,8 @@ def read_wide_table(spark: SparkSession, path: str, leading: Layout, name: str)
         raise ValueError(f"the header of {path} must begin with {list(leading)}")
     numbers = {f"_number{place}": "double" for place in range(len(header) - len(leading))}
     rows = _reader(spark, {**leading, **numbers}, "tsv").csv(files.literal_path(path))
-    return rows.selectExpr(*leading, f"CAST(array({', '.join(numbers)}) AS array<double>) AS {name}"), header[len(leading) :]
+    gathered = f"CAST(array({', '.join(numbers)}) AS array<double>) AS {name}"
+    return rows.selectExpr(*leading, gathered), header[len(leading) :]
 
 
 def _reader(spark: SparkSession, layout: Layout, extension: str) -> DataFrameReader:

@@ -16,7 +16,8 @@ class Digests:
         hashed = reduce(DataFrame.union, (_hashed(name, rows) for name, rows in tables.items()))
         # Copies cancel in the XOR, so a sum of leading bits, which cannot overflow, goes with it.
         figures = F.count("*"), F.bit_xor("hash"), F.sum(F.shiftright("hash", 44))
-        self._parts = {(name, run): rest for name, run, *rest in hashed.groupBy("name", "run_id").agg(*figures).collect()}
+        parts = hashed.groupBy("name", "run_id").agg(*figures).collect()
+        self._parts = {(name, run): digest for name, run, *digest in parts}
 
     def runs(self, name: str) -> list[str]:
         """The runs that occur in a table, in code-point order."""

@@ -90,12 +90,13 @@ class Experiment:
         """
         staged = {}
         for name in names:
-            if name in self._given or not any(n.startswith("run_id=") for n in files.list_names(self.spark, self.path(name))):
+            entries = [] if name in self._given else files.list_names(self.spark, self.path(name))
+            if not any(entry.startswith("run_id=") for entry in entries):
                 rows = self.table(name)
                 if name == "imported_scores":
                     owned = rows.drop("run_id").join(self.features.select(*schemas.FEATURE_KEY), "feature_id")
                     rows = rows.where("feature_id IS NULL").unionByName(owned)
-                staged[name] = stage_split(rows, *(column for column in ("run_id", "ms_level") if column in rows.columns))
+                staged[name] = stage_split(rows, "run_id", *(["ms_level"] if name == "peaks" else []))
         return self.with_tables(**staged)
 
     def under(self, folder: str) -> Experiment:

@@ -80,7 +80,8 @@ def _entries(spark: SparkSession, folders: list[str]) -> list[tuple[str, bool]]:
     """
     jvm, (file_system, _) = spark._jvm, hadoop_path(spark, folders[0])
     commons = jvm.org.apache.commons.lang3
-    locations = jvm.org.apache.hadoop.util.StringUtils.stringToPath(commons.StringUtils.split("\0".join(folders), "\0", -1))
+    names = commons.StringUtils.split("\0".join(folders), "\0", -1)
+    locations = jvm.org.apache.hadoop.util.StringUtils.stringToPath(names)
     statuses = commons.ArrayUtils.toString(file_system.listStatus(locations))
     return [(path, is_folder == "true") for path, is_folder in _STATUS.findall(statuses)]
 

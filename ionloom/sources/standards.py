@@ -20,7 +20,7 @@ def with_standards(library: Tables, standards: Tables) -> Tables:
     library, standards = ({name: stage(rows) for name, rows in tables.items()} for tables in (library, standards))
     ours, theirs = _ions(library), _ions(standards)
     flags = theirs.select("ion", F.lit(True).alias("is_irt")).distinct()
-    marked = ours.drop("is_irt").join(flags, "ion", "left").fillna(False, "is_irt").select(*library["precursors"].columns)
+    marked = ours.drop("is_irt").join(flags, "ion", "left").fillna(False, "is_irt").drop("ion")
 
     lone = theirs.join(ours, "ion", "left_anti").join(standards["transitions"], "precursor_id", "left_semi")
     precursors = stage(lone.drop("ion").withColumn("is_irt", F.lit(True)))
@@ -31,7 +31,8 @@ def with_standards(library: Tables, standards: Tables) -> Tables:
 
 def _ions(library: Tables) -> DataFrame:
     """Precursors with their `ion`: the sequence and charge that identify them across libraries."""
-    named = library["precursors"].join(library["peptides"].select("peptide_id", "modified_sequence"), "peptide_id", "left")
+    sequences = library["peptides"].select("peptide_id", "modified_sequence")
+    named = library["precursors"].join(sequences, "peptide_id", "left")
     ion = F.when(F.col("modified_sequence").isNotNull(), F.struct("modified_sequence", "charge"))
     return named.withColumn("ion", ion).drop("modified_sequence")
 

@@ -180,13 +180,15 @@ def test_a_standard_that_only_the_calibration_library_has_becomes_an_anchor(spar
     library, out = write_library(tmp_path / "all.pqp", {10: 2, 11: 3}), str(tmp_path / "out")
     standards = write_library(tmp_path / "standards.pqp", {10: 2})
     with closing(sqlite3.connect(standards)) as connection, connection:
-        connection.executescript("UPDATE PEPTIDE SET MODIFIED_SEQUENCE = 'GGR'; UPDATE PROTEIN SET PROTEIN_ACCESSION = 'S'")
+        connection.execute("UPDATE PEPTIDE SET MODIFIED_SEQUENCE = 'GGR'")
+        connection.execute("UPDATE PROTEIN SET PROTEIN_ACCESSION = 'S'")
     assays = ingest.ingest_library(spark, library, out, calibration_file=standards)
     found = assays.select("precursor_id", "transition_id", "peptide_id", "modified_sequence", "proteins", "is_irt")
     assert sorted(found.collect())[1:] == [(11, 11, 2, "AAK", "P1", False), (12, 12, 3, "GGR", "S", True)]
 
     peaks = local_table(spark, [("a", 0, 2, 1, 60.0, 300.5, 9.0)], PEAKS)
-    experiment = Experiment(spark, out, peaks=peaks, isolation_windows=local_table(spark, [(1, 1.0, 99.0)], ISOLATION_WINDOWS))
+    windows = local_table(spark, [(1, 1.0, 99.0)], ISOLATION_WINDOWS)
+    experiment = Experiment(spark, out, peaks=peaks, isolation_windows=windows)
     assert [row.precursor_id for row in find_rt_anchors(spark, experiment).collect()] == [12]
 
 
@@ -200,16 +202,19 @@ def test_a_twelfth_subscore_is_carried_through_training_and_scoring(spark, tmp_p
             FEATURE=feature_table(*ids) | {"PRECURSOR_ID": [10 + n % 2 for n in ids], "VAR_OTHER": ids},
             FEATURE_TRANSITION=fragment_table(*((n, 1.0) for n in ids)) | {"TRANSITION_ID": [10] * 100} | further,
             SCORE_MS2={"FEATURE_ID": ids, "SCORE": ids, "RANK": ids, "QVALUE": ids},
-            **{f"SCORE_{level}": {f"{level}_ID": [n], "QVALUE": [0.0]} for level, n in (("PROTEIN", 1), ("PEPTIDE", 2))},
+            SCORE_PROTEIN={"PROTEIN_ID": [1], "QVALUE": [0.0]},
+            SCORE_PEPTIDE={"PEPTIDE_ID": [2], "QVALUE": [0.0]},
         )
-    with closing(sqlite3.connect(library := write_library(tmp_path / "all.pqp", {10: 2, 11: 3}))) as connection, connection:
+    library = write_library(tmp_path / "all.pqp", {10: 2, 11: 3})
+    with closing(sqlite3.connect(library)) as connection, connection:
         connection.execute("UPDATE PRECURSOR SET DECOY = 1 WHERE ID = 10")
     ingest.ingest_library(spark, library, out)
 
     model = training.custom_subscore_workflow(spark, str(runs), out, out).toPandas()
     assert sorted(model.feature) == sorted([*CLASSIFIER_INPUTS, "var_telling"]) and set(model.n_training) == {200}
     issues = {(Path(path).stem, *rest) for path, _, *rest in pd.read_parquet(f"{out}/subscore_issues.parquet").values}
-    assert issues == {("a", "var_rare", "unread"), ("b", "var_rare", "missing"), *((run, "var_other", "unread") for run in "ab")}
+    of_features = {(run, "var_other", "unread") for run in "ab"}
+    assert issues == {("a", "var_rare", "unread"), ("b", "var_rare", "missing"), *of_features}
 
     scored = fragment_jobs.score_fragments(spark, out, out, model_id="custom").toPandas()
     assert set(model.n_accepted) == {brute_force.accepted_targets(scored, scored.fragment_score)} != {0}

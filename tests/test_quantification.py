@@ -179,7 +179,8 @@ def test_comparing_methods_writes_one_matrix_each(spark, tiny_data, tmp_path):
 
 def test_refitting_per_run_quantifies_about_the_same_cells(spark, sample_data, tmp_path):
     stored = run_sql(TOP_THREE_MATRIX, sample_data).to_pandas().dropna(subset="intensity")
-    refitted = quantification.quant_matrix_refit(spark, sample_data, str(tmp_path)).toPandas().dropna(subset="intensity")
+    cells = quantification.quant_matrix_refit(spark, sample_data, str(tmp_path))
+    refitted = cells.toPandas().dropna(subset="intensity")
     assert pd.read_parquet(tmp_path / "refits.parquet").query("scorer == 'stored'").run_id.tolist() == ["targets_only"]
     assert (refitted.run_id == "targets_only").sum() == (stored.run_id == "targets_only").sum() > 0
     shared = stored.merge(refitted, on=["protein", "precursor", "run_id"])

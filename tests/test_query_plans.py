@@ -48,7 +48,7 @@ def steps(capsys):
 def scored_fragments(spark, experiment):
     scores = Scores.imported(experiment.imported_scores)
     links = identified_links(experiment, scores, Cutoffs())
-    with configured(spark, {MAX_BROADCAST_ROWS: -1}):
+    with configured(spark, {MAX_BROADCAST_ROWS: 50}):
         return narrow_fragments(experiment, scores, links, {"fragment_score": experiment.classifier("confident")})
 
 
@@ -60,8 +60,11 @@ def test_scoring_scans_fragments_once_and_shuffles_no_subscores(scored_fragments
 
 
 def test_scoring_stays_in_the_jvm_and_forces_no_broadcast_of_the_library(scored_fragments, steps):
-    assert not steps(scored_fragments, r"\w*Python|MapIn|Broadcast|Cartesian")
-    assert not any(re.search(r"hashpartitioning\(transition_id#\w+, \d+\)", step) for step in steps(scored_fragments, "Exchange"))
+    assert not steps(scored_fragments, r"\w*Python|MapIn|BroadcastNested|Cartesian")
+    (of_unknown_ids,) = steps(scored_fragments, "BroadcastHashJoin")
+    assert "LeftAnti" in of_unknown_ids
+    by_transition = r"hashpartitioning\(transition_id#\w+, \d+\)"
+    assert not any(re.search(by_transition, step) for step in steps(scored_fragments, "Exchange"))
 
 
 def test_top_fragments_are_limited_before_the_shuffle(scored_fragments, steps):

@@ -154,4 +154,5 @@ def test_fits_that_reach_their_iteration_limit_are_reported(noisy_labels, caplog
         refitted = out_of_fold_probability(noisy_labels, ["run_id"], UNSCALED, Refit(max_iterations=1))
         fit_classifier(noisy_labels, UNSCALED, max_iterations=1)
     assert refitted.where("converged").isEmpty()
-    assert [message.partition(" did not converge")[0] for message in caplog.messages] == ["4 out-of-fold fits", "the classifier"]
+    reported = [message.partition(" did not converge")[0] for message in caplog.messages]
+    assert reported == ["4 out-of-fold fits", "the classifier"]
