@@ -51,11 +51,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every string of 200 bytes that occurs twice out of `text`, and update `n_chars`.
 
-    A document of which that leaves only white space goes. Untouched rows, also null and empty ones, stay as they are.
+    A document of which that leaves no byte goes. Untouched rows, also null and empty ones, stay as they are.
     """
     others = [name for name in docs.columns if name != "text"]
     is_cut, text = F.col("n_removed") > 0, F.col("kept_text")
-    cut = remove_repeats(docs, carry=others).where(~is_cut | text.rlike(r"\S"))
+    cut = remove_repeats(docs, carry=others).where(~is_cut | (F.col("n_removed") < F.col("n_bytes")))
     changed = {"text": text, "n_chars": F.when(is_cut, F.length(text)).otherwise(F.col("carried")["n_chars"])}
     return cut.select(*(changed.get(name, F.col("carried")[name]).alias(name) for name in docs.columns))
 

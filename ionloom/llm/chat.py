@@ -75,7 +75,11 @@ def format_conversations(
 
 
 def _write_turns(
-    schema: pa.Schema, tokenizer: SharedTokenizer, costs: MediaCosts, trained_role: str, batches: Iterator[pa.RecordBatch]
+    schema: pa.Schema,
+    tokenizer: SharedTokenizer,
+    costs: MediaCosts,
+    trained_role: str,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, plain = batch.to_pylist(), []

@@ -41,7 +41,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         *("conv_id", "section", "piece", "is_whole", "read.n_turns"),
         F.length("read.loss").alias("loss_chars"),
         F.length("text").alias("formatted_chars"),
-        *(F.when(is_whole, F.sha2(f"read.{name}", 256)).otherwise(F.col(f"read.{name}")).alias(name) for name in _TEXTS),
+        *(F.when(is_whole, F.sha2(f"read.{key}", 256)).otherwise(F.col(f"read.{key}")).alias(key) for key in _TEXTS),
     )
     ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", F.col("section").asc_nulls_last(), "piece")
     return ordered.mapInArrow(_digest, from_arrow_schema(_DIGESTS))

@@ -128,7 +128,8 @@ class Flattener:
 
     def _attach(self, kind: str, reference: str | None, n_tokens: int) -> None:
         self._write_text()
-        self.attachments.append(self._write(f"<|{kind}|>") | {"kind": kind, "reference": reference, "n_tokens": n_tokens})
+        span = self._write(f"<|{kind}|>")
+        self.attachments.append(span | {"kind": kind, "reference": reference, "n_tokens": n_tokens})
 
     def _write_text(self) -> None:
         if text := escape("".join(self._unwritten)):

@@ -136,7 +136,7 @@ class Network:
         return states, state
 
     def _logits(self, states: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
-        """The logits of the classes, and, with columns in `order` of class, those of the members of each token's class."""
+        """The logits of the classes and, with columns in `order` of class, of the members of each token's class."""
         order = np.argsort(classes, kind="stable")
         by_class, borders = states.take(order, axis=1), offsets_of(np.bincount(classes)).tolist()
         groups = [(number, slice(*span)) for number, span in enumerate(pairwise(borders)) if span[0] < span[1]]

@@ -21,7 +21,8 @@ _UNSEEN = frozenset(
     "title video".split()
 )
 _TEXT_LEVEL = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody tfoot thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody tfoot thead tr "
+    "ul".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends.
@@ -35,10 +36,11 @@ _ENDS_OPEN = {
 # What authors call the parts of a page around its article, as elements and as words in class, id and role.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
+    "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
+    "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_SOMETHING_ELSE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
@@ -165,7 +167,8 @@ class _Flattener(HTMLParser):
         if pieces and (words := "".join(text for text, _ in pieces).split()):
             sizes = [len(text.strip()) for text, _ in pieces]
             linked = sum(size for size, (_, element) in zip(sizes, pieces) if element.in_link)
-            self.blocks.append(_Block(" ".join(words), len(words), linked / sum(sizes), pieces[sizes.index(max(sizes))][1]))
+            _, holder = pieces[sizes.index(max(sizes))]
+            self.blocks.append(_Block(" ".join(words), len(words), linked / sum(sizes), holder))
 
 
 def _is_named_furniture(tag: str, attributes: dict[str, str]) -> bool:

@@ -51,7 +51,7 @@ class RecurrentTraining:
 
 @dataclass(frozen=True)
 class RecurrentModel:
-    """`counts` has every training `token` with its `count`. `lexicon` holds tokens, counts and symbols of the commonest."""
+    """`counts` has every training `token`. `lexicon` holds the tokens, counts and symbols of the commonest."""
 
     counts: DataFrame
     n_tokens: int

@@ -238,4 +238,5 @@ def _replace_cut(content: pa.Array, spans: pa.Array, kept: list) -> pa.Array:
 def _kept_parts(content: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
     """What lies between the spans, for each text that has some."""
     for text, removed in zip(content.filter(spans.is_valid()).to_pylist(), spans.drop_null().to_pylist()):
-        yield [text[before["end"] : after["start"]] for before, after in pairwise([{"end": 0}, *removed, {"start": None}])]
+        gaps = pairwise([{"end": 0}, *removed, {"start": None}])
+        yield [text[before["end"] : after["start"]] for before, after in gaps]

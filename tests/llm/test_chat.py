@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, records, table
 
 LAYOUT = "conv_id long, turn long, role string, text string"
 PART = "struct<kind: string, text: string, reference: string, width: int, height: int, seconds: double, pages: int>"
-TRICKY = st.lists(st.sampled_from(["<", "|", "\\", "\n", "%", "%0A", "im_end|>", "<|im_end|>\n", "<|im_start|>"])).map("".join)
+PIECES = ["<", "|", "\\", "\n", "%", "%0A", "im_end|>", "<|im_end|>\n", "<|im_start|>"]
+TRICKY = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 @given(TRICKY, st.lists(TRICKY))
@@ -35,11 +36,15 @@ def test_parts_become_ordered_placeholders_with_their_tokens(spark):
         None,
     ]
     answer = [{"text": "yes"}, {"kind": "document", "reference": "c.pdf"}, {"kind": "text", "text": "no"}]
-    turns = table(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)], f"conv_id long, turn long, role string, p array<{PART}>")
+    layout = f"conv_id long, turn long, role string, p array<{PART}>"
+    turns = table(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)], layout)
     [row] = records(format_conversations(turns, F.col("p"), tokenizer_file(BYTE_VOCABULARY)))
 
-    assert row["text"] == "<|im_start|>user\nsee<|image|><|audio|><|im_end|>\n<|im_start|>assistant\nyes<|document|>no<|im_end|>\n"
-    assert [(row["text"][one["start"] : one["end"]], one["reference"], one["n_tokens"]) for one in row["attachments"]] == [
+    assert row["text"] == (
+        "<|im_start|>user\nsee<|image|><|audio|><|im_end|>\n<|im_start|>assistant\nyes<|document|>no<|im_end|>\n"
+    )
+    attached = row["attachments"]
+    assert [(row["text"][one["start"] : one["end"]], one["reference"], one["n_tokens"]) for one in attached] == [
         ("<|image|>", "a.png", 6),
         ("<|audio|>", "b.wav", 50),
         ("<|document|>", "c.pdf", 1024),
@@ -58,7 +63,8 @@ def test_conversations_read_back_as_they_were_given_even_when_split(spark):
         None: [(0, "user", "no id")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns][::-1]
-    formatted = format_conversations(table(spark, rows, LAYOUT), text_parts(F.col("text")), tokenizer_file(BYTE_VOCABULARY), max_turns=4)
+    parts, vocabulary = text_parts(F.col("text")), tokenizer_file(BYTE_VOCABULARY)
+    formatted = format_conversations(table(spark, rows, LAYOUT), parts, vocabulary, max_turns=4)
     assert formatted.agg(F.max("n_turns")).first()[0] == 4
 
     found = records(conversation_digests(formatted))
@@ -72,5 +78,6 @@ def test_conversations_read_back_as_they_were_given_even_when_split(spark):
 
 
 def test_no_turns_give_no_conversations(spark):
-    formatted = format_conversations(table(spark, [], LAYOUT), text_parts(F.col("text")), tokenizer_file(BYTE_VOCABULARY))
+    turns = table(spark, [], LAYOUT)
+    formatted = format_conversations(turns, text_parts(F.col("text")), tokenizer_file(BYTE_VOCABULARY))
     assert not records(conversation_digests(formatted))

@@ -22,7 +22,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
     passage, own = prose(random, 60), [prose(random, 100), prose(random, 100)]
     texts |= {40: None, 41: "", 42: "12 34", 43: texts[1], 44: reworded(random, texts[2], 2), 45: prose(random, 40_000)}
     texts |= {46: f"{own[0]}1{passage}", 47: f"{own[1]}2{passage}", 48: passage, 49: f"{prose(random, 80)} {QUESTION}"}
-    rows = [(doc_id, text, "xx" if doc_id % 5 else None, [None, "a"][doc_id % 2], len(text or "")) for doc_id, text in texts.items()]
+    rows = [(n, text, "xx" if n % 5 else None, [None, "a"][n % 2], len(text or "")) for n, text in texts.items()]
     docs = table(spark, [*rows, rows[0], (None, prose(random, 50), None, None, None)], LAYOUT)
 
     expected = [*texts, 0, None]

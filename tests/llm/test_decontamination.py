@@ -33,16 +33,18 @@ def brute_force(documents, items):
 def made_up():
     random = Random(1)
     few_words = [" ".join(random.choices("ab", k=40)) for _ in range(30)]
-    texts = [*(prose(random, size) for size in (1, 3, 6, 7, 9, 10, 11, 30, 60, 200)), *few_words[:3], "la " * 25, "?!", None]
+    texts = [prose(random, size) for size in (1, 3, 6, 7, 9, 10, 11, 30, 60, 200)]
+    texts += [*few_words[:3], "la " * 25, "?!", None]
     items = [*enumerate(texts), (8, texts[8]), (100, texts[8]), (None, prose(random, 12))]
-    documents = [*few_words[3:], *ODD_TEXTS, "La, " * 9, "LA-" * 300, items[-1][1], f"{prose(random, 90_000)} {texts[7]}"]
+    long = f"{prose(random, 90_000)} {texts[7]}"
+    documents = [*few_words[3:], *ODD_TEXTS, "La, " * 9, "LA-" * 300, items[-1][1], long]
     for text in texts[:10] * 8:
         first, size = random.randrange(max(text.count(" ") - 8, 1)), random.choice([8, 9, 10, 11, 25])
         documents.append(f"{prose(random, random.randrange(3))} {';\n'.join(text.split()[first : first + size])} x")
     return [*enumerate(documents), (3, documents[3]), (3, texts[5]), (None, texts[6])], items
 
 
-@pytest.mark.parametrize(("documents", "items"), [made_up(), ([(1, "a b")], []), ([], [(1, "a b")])], ids=["odd", "no items", "none"])
+@pytest.mark.parametrize(("documents", "items"), [made_up(), ([(1, "a b")], []), ([], [(1, "a b")])])
 def test_hits_equal_those_of_every_window(spark, documents, items):
     found = records(find_contamination(table(spark, documents), table(spark, items, ITEMS)))
     got = [(row["doc_id"], row["n_words"], row["n_hit"], tuple(row["item_ids"]), row["contaminated"]) for row in found]

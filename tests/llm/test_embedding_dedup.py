@@ -49,7 +49,9 @@ def test_learning_keeps_the_rotation_orthogonal_and_brings_vectors_closer_to_the
     assert np.abs((centred @ learned > 0).mean(axis=0) - 0.5).max() < 0.1
 
 
-@pytest.mark.parametrize(("dimensions", "offset", "n_vectors"), [(3, 0, 1000), (64, 0, 10**7), (64, 1.5, 10**4), (200, 0, 10**4)])
+@pytest.mark.parametrize(
+    ("dimensions", "offset", "n_vectors"), [(3, 0, 1000), (64, 0, 10**7), (64, 1.5, 10**4), (200, 0, 10**4)]
+)
 def test_unseen_pairs_at_the_threshold_meet_in_some_table(dimensions, offset, n_vectors):
     random = np.random.default_rng(3)
     sample, unseen = units(random.normal(size=(2, 1000, dimensions)).reshape(2000, -1) + offset).reshape(2, 1000, -1)

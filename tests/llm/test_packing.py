@@ -39,7 +39,8 @@ def test_every_id_lies_in_one_piece_and_windows_are_full(spark):
 
     by_document, place = defaultdict(list), 0
     for piece in pieces:
-        assert divmod(place, 100) == (piece["sequence_id"], piece["offset"]) and piece["offset"] + piece["length"] <= 100
+        assert divmod(place, 100) == (piece["sequence_id"], piece["offset"])
+        assert piece["offset"] + piece["length"] <= 100
         assert piece["doc_id"] == 501 or piece["start"] == len(by_document[piece["doc_id"]])
         by_document[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
         place += piece["length"]
