@@ -62,7 +62,8 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
     """Learn from a sample of the rows (`text`, `lang`) that is drawn by content and evenly over the languages.
 
-    Rows without a label or a letter teach nothing. With no others, the model knows no language.
+    Repeated rows count once, and rows without a label or a letter teach nothing. With no others, the
+    model knows no language.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
     sizes = dict(rows.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect())
@@ -75,6 +76,7 @@ def fit_language_model(labelled: DataFrame, training: LanguageTraining = Languag
     excerpt = F.substring("text", (F.length("text") / 2).cast("int"), F.pmod(F.hash("text"), _EXCERPT_CHARS) + 4)
     sample = (
         drawn.where((F.col("draw") < 1) & _has_letter(F.col("text")))
+        .distinct()
         .select("draw", "lang", F.posexplode(F.array("text", excerpt)).alias("part", "text"))
         .mapInArrow(
             partial(_count_subwords, training.bucket_bits),
