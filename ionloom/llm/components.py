@@ -11,14 +11,13 @@ from ionloom.staging import stage, stage_and_count
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map ids (`node`) to the smallest id that they can reach (`root`); roots themselves get no row.
 
-    `edges` has the columns `low` and `high`, with low < high. Every node hooks onto its smallest
+    The stored `edges` have ids `low` and `high`, with low < high. Every node hooks onto its smallest
     neighbour, the resulting trees contract into their roots, and the edges left between trees are
     treated likewise. Two such passes at least halve the number of nodes. The minima are aggregated
     map-side and all joins can be split by adaptive execution, so a hub never lands in one task.
     """
-    edges, remaining = stage_and_count(edges)
-    roots = None
-    while roots is None or remaining:
+    roots, remaining = None, True
+    while remaining:
         hooks = _flatten(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
         roots = hooks if roots is None else stage(_follow(roots, "root", hooks).unionByName(hooks))
         between = _follow(_follow(edges, "low", hooks), "high", hooks).where(F.col("low") != F.col("high"))

@@ -79,7 +79,8 @@ def embedding_components(
     """
     vectors = linking.identified(embeddings, "vec_id", F.col("embedding").cast("array<double>"))
     is_finite = F.forall("content", lambda value: F.abs(value) < math.inf)
-    vectors = vectors.withColumn("digest", F.when(is_finite & F.exists("content", lambda value: value != 0), F.col("digest")))
+    has_length = F.exists("content", lambda value: value != 0)
+    vectors = vectors.withColumn("digest", F.when(is_finite & has_length, F.col("digest")))
     return stage_result(embeddings.sparkSession, lambda: _link(vectors, quantisation, block_rows)).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -89,7 +90,7 @@ def embedding_components(
 
 
 def _link(vectors: DataFrame, quantisation: Quantisation, block_rows: int) -> DataFrame:
-    members, representatives = linking.collapse_copies(vectors)
+    members, representatives = linking.collapse_copies(stage(vectors.drop("content")))
     distinct = stage(vectors.join(representatives, ["id", "digest"], "semi"))
     count, dimensions = distinct.agg(F.count("*"), F.max(F.size("content"))).first()
     draw = F.pmod("digest.high", max(count, 1))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ionloom.llm.arrays import list_rows, owners, portions, whole_groups
 from ionloom.llm.components import connected_components
-from ionloom.staging import shuffle_partitions, stage
+from ionloom.staging import lookup, shuffle_partitions, stage
 
 # Given some contents, a verifier returns a function that tells which of the rows `left` link with which of `right`.
 Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -48,11 +48,11 @@ def identified(rows: DataFrame, key: str, content: Column) -> DataFrame:
 
 
 def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From (`id`, `digest`) rows, one such row per id, and one (`digest`, `id`, `copies`) row per content.
+    """From stored (`id`, `digest`) rows, one such row per id, and one (`digest`, `id`, `copies`) row per content.
 
     Of different contents under one id, that with the smallest digest stands for it.
     """
-    members = stage(rows.groupBy("id").agg(F.min("digest").alias("digest")))
+    members = rows.groupBy("id").agg(F.min("digest").alias("digest"))
     return members, stage(members.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
 
@@ -63,18 +63,18 @@ def verify_buckets(
 
     `buckets` has `id`, `n_bytes` (of its content), `table` and `bucket`; `contents` comes from `identified`.
     """
-    places = _places(stage(buckets), block_rows).join(representatives, "id")
-    place = F.col("place")
+    seats = _seats(stage(buckets))
+    blocks = F.coalesce("blocks", F.lit(1))
     tiles = (
-        contents.join(places, ["id", "digest"])
-        .withColumn("place", F.explode("places"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), place.blocks - 1)))
+        contents.join(seats.join(representatives, "id"), ["id", "digest"])
+        .withColumn("leader", F.explode(F.array_distinct("leaders")))
+        .join(_crowded(seats, block_rows), "leader", "left")
+        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
-            place.leader.alias("leader"),
-            F.least(place.block, "other").alias("left_block"),
-            F.greatest(place.block, "other").alias("right_block"),
-            place.block.alias("block"),
-            *("id", "copies", "n_bytes", "tables", "leaders", "content"),
+            F.least("block", "other").alias("left_block"),
+            F.greatest("block", "other").alias("right_block"),
+            *("leader", "block", "id", "copies", "n_bytes", "tables", "leaders", "content"),
         )
         .repartition(shuffle_partitions(buckets.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "id")
@@ -84,8 +84,8 @@ def verify_buckets(
 
 def classes(members: DataFrame, representatives: DataFrame, verified: DataFrame) -> DataFrame:
     """One row per member: `id`, `n_links` and `class_id`. Members with a null digest link with nothing."""
-    edges = verified.where(F.col("reaches") < F.col("id")).selectExpr("reaches AS low", "id AS high").distinct()
-    per_content = stage(
+    edges = verified.where(F.col("reaches") < F.col("id")).selectExpr("reaches AS low", "id AS high")
+    per_content = (
         representatives.join(verified.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(connected_components(edges).withColumnRenamed("node", "id"), "id", "left")
         .select(
@@ -111,18 +111,20 @@ def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return labels
 
 
-def _places(buckets: DataFrame, block_rows: int) -> DataFrame:
-    """Per id: the leader of its bucket in each table, and its block in each of its neighbourhoods."""
+def _seats(buckets: DataFrame) -> DataFrame:
+    """Per id that shares a bucket: the `tables` in which it does, and the `leaders` of those buckets."""
     shared = buckets.groupBy("table", "bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
     led = buckets.join(stage(shared.where("size > 1").drop("size")), ["table", "bucket"])
     seats = led.groupBy("id", "n_bytes").agg(F.collect_set(F.struct("table", "leader")).alias("seats"))
-    seats = stage(seats.selectExpr("id", "n_bytes", "seats.table AS tables", "seats.leader AS leaders"))
+    return stage(seats.selectExpr("id", "n_bytes", "seats.table AS tables", "seats.leader AS leaders"))
 
-    joined = seats.select("id", "n_bytes", F.explode(F.array_distinct("leaders")).alias("leader"))
+
+def _crowded(seats: DataFrame, block_rows: int) -> DataFrame:
+    """The leaders whose neighbourhood needs several `blocks`."""
+    members = seats.select("n_bytes", F.explode(F.array_distinct("leaders")).alias("leader"))
     needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_bytes") / _BLOCK_BYTES))
-    sizes = stage(joined.groupBy("leader").agg(F.least(needed, F.count("*")).cast("int").alias("blocks")))
-    place = F.struct("leader", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
-    return joined.join(sizes, "leader").groupBy("id").agg(F.collect_list(place).alias("places")).join(seats, "id")
+    sizes = members.groupBy("leader").agg(F.least(needed, F.count("*")).cast("int").alias("blocks"))
+    return lookup(sizes.where("blocks > 1"))
 
 
 def _compare_tiles(verifier: Verifier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
