@@ -20,15 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ionloom.llm.arrays import binary_column, by_bytes, byte_rows, offsets_of, ranges
+from ionloom.llm.arrays import binary_column, by_bytes, offsets_of, ranges
 from ionloom.llm.shards import in_shards, shard_starts
-from ionloom.llm.tokens import BATCH_BYTES, SharedTokenizer
+from ionloom.llm.tokens import SharedTokenizer
 from ionloom.staging import lookup, stage
 
 # Quanta and deficits are whole multiples of one 65,536th of a token, so all tasks agree exactly.
 TOKEN = 1 << 16
 _TOKENISED = "doc_id long, source string, checksum long, doc_tokens long, packed binary"
-_PIECES = "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECES = """doc_id long, source string, start long, length long, doc_tokens long,
+    sequence_id long, offset long, ids binary"""
 
 
 @dataclass(frozen=True)
@@ -98,14 +99,15 @@ def assemble_windows(pieces: DataFrame, pad_id: int, window: int = 4096) -> Data
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
-    padded = F.when(F.bit_count("n_tokens") == 1, ids).otherwise(F.rpad(ids, 4 * window, F.lit(pad_id.to_bytes(4, "little"))))
+    padding = F.lit(pad_id.to_bytes(4, "little"))
+    padded = F.when(F.bit_count("n_tokens") == 1, ids).otherwise(F.rpad(ids, 4 * window, padding))
     borders = F.col("pieces.offset").alias("offsets"), F.col("pieces.doc_id").alias("doc_ids")
     return gathered.select("sequence_id", "n_tokens", *borders, padded.alias("ids"))
 
 
 def _tokenise(tokenizer: SharedTokenizer, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ids wait for their places in two bytes each where they fit, which halves the disk and the shuffle."""
-    for batch in by_bytes(batches, "text", BATCH_BYTES):
+    for batch in by_bytes(batches, "text"):
         ids, offsets = tokenizer.encoder().encode(batch["text"], end_id)
         packed = binary_column(ids.astype("<u2") if ids.max() < 1 << 16 else ids, offsets)
         counted = batch.select(["doc_id", "source", "checksum"]).append_column("doc_tokens", pa.array(np.diff(offsets)))
@@ -163,7 +165,9 @@ def _cut(rounds: Rounds, window: int, batches: Iterator[pa.RecordBatch]) -> Iter
         )
 
 
-def _stretches(rounds: Rounds, queue: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _stretches(
+    rounds: Rounds, queue: np.ndarray, first: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Where each uninterrupted stretch of a document begins, among the batch's tokens and among all that are sent."""
     first_round = rounds.round_of(queue, first)
     turns = np.minimum(rounds.round_of(queue, first + sizes - 1) - first_round + 1, sizes)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ionloom.llm.arrays import by_bytes, list_column
 from ionloom.llm.shards import in_shards, shard_starts
-from ionloom.llm.tokens import BATCH_BYTES, SharedTokenizer
+from ionloom.llm.tokens import SharedTokenizer
 from ionloom.sources.files import literal_path
 from ionloom.staging import lookup, releasing_shuffles
 
@@ -55,7 +55,8 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: `doc_id`, `start` (the ids of all documents before it), `n_tokens` and `ids`."""
-    stored = _scan(spark, folder, "documents", _DOCUMENTS).join(lookup(_scan(spark, folder, "shards", _SHARDS)), "shard")
+    starts = lookup(_scan(spark, folder, "shards", _SHARDS))
+    stored = _scan(spark, folder, "documents", _DOCUMENTS).join(starts, "shard")
     return stored.select("doc_id", (F.col("shard_start") + F.col("shard_offset")).alias("start"), "n_tokens", "ids")
 
 
@@ -65,7 +66,7 @@ def _scan(spark: SparkSession, folder: str, table: str, schema: str) -> DataFram
 
 def _encode(tokenizer: SharedTokenizer, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     written = 0
-    for batch in by_bytes(batches, "text", BATCH_BYTES):
+    for batch in by_bytes(batches, "text"):
         ids, offsets = tokenizer.encoder().encode(batch["text"], end_id)
         yield pa.record_batch(
             {

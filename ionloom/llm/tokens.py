@@ -1,7 +1,7 @@
 """Token ids from a `tokenizers` vocabulary file, encoding each distinct word once per Python worker.
 
 Byte-pair tokenizers never merge across words, and text repeats its words. So a batch is cut into
-words, only the unseen ones go through the tokenizer, and Arrow assembles the ids of the rest.
+words, these are looked up in a table of bounded size, and only the unseen ones go through the tokenizer.
 """
 
 from __future__ import annotations
@@ -9,24 +9,30 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from itertools import chain
+from itertools import batched, chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ionloom.llm.arrays import binary_column, byte_rows, offsets_of
+from ionloom.llm.arrays import GOLDEN, binary_column, byte_rows, eight_bytes_at, mix, offsets_of, ranges
 from ionloom.llm.words import in_ranges
 
-BATCH_BYTES = 12 << 20
-_REMEMBERED_BYTES = 24 << 20
+Ragged = tuple[np.ndarray, np.ndarray]
+
+_SLOT_BITS = 21
+_REMEMBERED_IDS = 1 << 24
+_WORDS_AT_ONCE = 1 << 15
+_BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _LETTERS = ((0x41, 0x5A), (0x61, 0x7A))
 _VISIBLE_ASCII = ((0x21, 0x7E),)
 # First bytes of the UTF-8 characters that are surely not white space.
 _VISIBLE = (*_VISIBLE_ASCII, (0xC3, 0xE0), (0xE4, 0xF4))
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_PROBE = "It's a  proBe, e.g. of  12 345 CUTS...\nThey'll do;\n\nÉté  \t 字 x.́ end. "
+_PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PROBE = "It's a  proBe, e.g. of  12 345 CUTS...\nThey'll do;\n\nÉté.\nÀ\nla \u00a0\t 字 x.\u0301 end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,6 +40,48 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _WordTable:
+    """A direct-mapped table from words of up to 23 bytes to their ids. Keys are the bytes themselves."""
+
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        self._encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        # A slot holds three 64-bit words of key, and then where in the pool the ids start and how many they are.
+        self._slots = np.zeros((1 << _SLOT_BITS, 4), np.uint64)
+        self._pool, self._used = np.empty(_REMEMBERED_IDS, "<u4"), 0
+
+    def ids(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between the `cuts` of `data`, and how many each has."""
+        if self._used > _REMEMBERED_IDS:
+            self._forget()
+        loads, starts, lengths = eight_bytes_at(data), cuts[:-1], np.diff(cuts)
+        key = [
+            loads[np.minimum(starts + skipped, len(data))] & _BYTE_MASKS.take(lengths - skipped, mode="clip")
+            for skipped in (0, 8, 16)
+        ]
+        key[2] |= lengths.view(np.uint64) << np.uint64(56)
+        slot = (mix((key[2] * GOLDEN + key[1]) * GOLDEN + key[0]) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        *held, places = self._slots.take(slot, axis=0).T
+        unseen = np.flatnonzero((held[0] != key[0]) | (held[1] != key[1]) | (held[2] != key[2]) | (lengths > 23))
+
+        places[unseen] = self._add(binary_column(data, cuts).take(unseen))
+        short = unseen[lengths[unseen] <= 23]
+        self._slots[slot[short]] = np.column_stack([column[short] for column in (*key, places)])
+        first, counts = places.astype(np.int64) >> 32, places.astype(np.int64) & 0xFFFFFFFF
+        return self._pool[ranges(first, counts)], counts
+
+    def _add(self, words: pa.Array) -> np.ndarray:
+        distinct = words.dictionary_encode()
+        ids, first, counts = self._encode(distinct.dictionary.cast(pa.string()))
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._pool):
+            self._pool = np.resize(self._pool, self._used)
+        self._pool[start : self._used] = ids
+        return ((start + first) << 32 | counts)[distinct.indices.to_numpy()]
+
+
 class Encoder:
     """Encodes batches of texts exactly as `Tokenizer.encode(text, add_special_tokens=False)` does.
 
@@ -45,53 +93,56 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = self._ids = pa.array([], pa.binary())
-        self._model, self._letters = self._tokenizer.model, self._spelling()
+        self._letters, self._table = self._spelling(), _WordTable(self._encode_unseen)
         probe = _PROBE + " ".join(added.content for added in self._tokenizer.get_added_tokens_decoder().values())
-        self._by_words = self._encode_words(pa.array([probe]))[0].tolist() == self._text_ids(probe)
+        self._by_words = np.array_equal(self._encode_words(pa.array([probe]))[0], self._encode_whole([probe])[0])
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The unsigned 32-bit ids of all texts, each followed by `end_id` if given, and their offsets."""
-        if self._by_words:
-            ids, offsets = self._encode_words(texts)
-        else:
-            packed, borders = byte_rows(_packed_ids(texts, self._text_ids))
-            ids, offsets = packed.view("<u4"), borders // 4
+        ids, offsets = self._encode_words(texts) if self._by_words else self._encode_whole(texts.fill_null("").tolist())
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            # Frequent words were met early, so the older half is the one to keep.
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+    def _encode_words(self, texts: pa.Array) -> Ragged:
         data, borders = byte_rows(texts)
-        cuts, known = _word_cuts(data, borders), len(self._words)
-        numbered = pa.concat_arrays([self._words, binary_column(data, cuts)]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, _packed_ids(numbered.dictionary[known:], self._word_ids)])
-        self._words = numbered.dictionary
-        packed, word_borders = byte_rows(self._ids.take(numbered.indices[known:]))
-        return packed.view("<u4"), word_borders[np.searchsorted(cuts, borders)] // 4
-
-    def _spelling(self) -> dict[int, str]:
-        """What normalising and pre-tokenising make of each Latin letter, and of a word's leading space."""
+        cuts = _word_cuts(data, borders)
+        parts = (cuts[first : first + _WORDS_AT_ONCE + 1] for first in range(0, len(cuts), _WORDS_AT_ONCE))
+        ids, counts = zip(*(self._table.ids(data[own[0] : own[-1]], own - own[0]) for own in parts))
+        return np.concatenate(ids), offsets_of(np.concatenate(counts))[np.searchsorted(cuts, borders)]
+
+    def _encode_whole(self, texts: list[str]) -> Ragged:
+        encode = self._tokenizer.encode_batch_fast
+        ids = [found.ids for some in batched(texts, 256) for found in encode(list(some), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids)))
+
+    def _encode_unseen(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where each word's start and how many they are.
+
+        A plain word is known to be one piece, so it goes straight to the model, which is several times faster.
+        """
+        is_plain = pc.match_substring_regex(words, f"^{_PLAIN_WORD}$").to_numpy(zero_copy_only=False)
+        words = words.to_numpy(zero_copy_only=False)
+        spelled = "\n".join([*words[is_plain], ""]).translate(self._letters).split("\n")[:-1]
+        tokens = list(map(self._tokenizer.model.tokenize, spelled))
+        plain_ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), "<u4")
+        other_ids, other_offsets = self._encode_whole(words[~is_plain].tolist())
+
+        offsets = np.append(offsets_of(list(map(len, tokens))), len(plain_ids) + other_offsets[1:])
+        place = np.where(is_plain, np.cumsum(is_plain), len(tokens) + np.cumsum(~is_plain)) - 1
+        return np.concatenate([plain_ids, other_ids]), offsets[place], np.diff(offsets)[place]
+
+    def _spelling(self) -> list[str]:
+        """By code point, what normalising and pre-tokenising make of Latin letters and of a word's leading space."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
 
         def spelled(text: str) -> str:
             text = normalizer.normalize_str(text) if normalizer else text
             return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
-        letters = {code: spelled(chr(code)) for code in range(256) if _PLAIN_WORD.fullmatch(chr(code))}
-        return letters | {ord(" "): spelled(" a").removesuffix(spelled("a"))}
-
-    def _word_ids(self, word: str) -> list[int]:
-        """A plain word is known to be one piece, so it goes straight to the model, which is three times as fast."""
-        if _PLAIN_WORD.fullmatch(word):
-            return [token.id for token in self._model.tokenize(word.translate(self._letters))]
-        return self._text_ids(word)
-
-    def _text_ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        table = [spelled(one) if re.fullmatch(_PLAIN_WORD, one) else one for one in map(chr, range(256))]
+        table[ord(" ")] = spelled(" a").removesuffix(spelled("a"))
+        return table
 
 
 class SharedTokenizer:
@@ -109,20 +160,14 @@ class SharedTokenizer:
         return held["encoder"]
 
 
-def _packed_ids(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
-    parts, texts = [pa.array([], pa.binary())], texts.cast(pa.string()).fill_null("")
-    for first in range(0, len(texts), 512):
-        ids = list(map(ids_of, texts[first : first + 512].to_numpy(zero_copy_only=False)))
-        parts.append(binary_column(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids)))))
-    return pa.concat_arrays(parts)
-
-
 def _word_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """Positions that no token spans: before a word's space, a comma or full stop, and after a lone line feed."""
+    """Positions that no token spans: before a word's space, after its last letter, and after a lone line feed."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_letter = in_ranges(data, _LETTERS)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & in_ranges(data[1:], _VISIBLE)
-    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
-    is_cut[2:-1] |= in_ranges(data[:-2], _VISIBLE_ASCII) & (data[1:-1] == ord("\n")) & is_letter[2:]
+    is_visible, is_feed, ends_letter = in_ranges(data, _VISIBLE), data == ord("\n"), in_ranges(data, _LETTERS)
+    # All characters that begin with 0xC3 are letters, but for the signs of multiplication and division.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & is_visible[1:]
+    is_cut[1:-1] |= ends_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")) | is_feed[1:])
+    is_cut[2:-1] |= (in_ranges(data[:-2], _VISIBLE_ASCII) | ends_letter[:-2]) & is_feed[1:-1] & is_visible[2:]
     is_cut[borders] = True
     return np.flatnonzero(is_cut)
