@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,17 @@ _GRAM_BYTES = (2, 3, 4)
 _MAX_LANGUAGES = 500
 _EXCERPT_CHARS = 40
 _SUBWORDS_AT_ONCE = 1 << 16
+# Beyond this score a disagreement is more likely a wrong label, which no threshold can cure.
+_HIGHEST_THRESHOLD = 0.75
 
-# The buckets that occur in a text, how often each does, and the number of its language.
-Example = tuple[np.ndarray, np.ndarray, int]
+
+class Example(NamedTuple):
+    """The buckets that occur in a text or an excerpt, how often each does, and the number of its language."""
+
+    buckets: np.ndarray
+    counts: np.ndarray
+    label: int
+    is_whole: bool
 
 
 @dataclass(frozen=True)
@@ -40,7 +49,7 @@ class LanguageTraining:
     dimensions: int = 16
     epochs: int = 3
     learning_rate: float = 0.5
-    precision: float = 0.99
+    precision: float = 0.98
     seed: int = 0
 
 
@@ -89,12 +98,14 @@ def fit_language_model(labelled: DataFrame, training: LanguageTraining = Languag
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
     (buckets, offsets), (counts, _) = (list_rows(sample[name].combine_chunks()) for name in ("buckets", "counts"))
     fitting, held_back, seen = [], [], np.zeros(len(languages), int)
-    for (first, end), label in zip(pairwise(offsets), labels):
+    for (first, end), label, part in zip(pairwise(offsets), labels, sample["part"].to_pylist()):
         if end > first:
-            (held_back if seen[label] % 10 >= 8 else fitting).append((buckets[first:end], counts[first:end], label))
+            example = Example(buckets[first:end], counts[first:end], label, is_whole=part == 0)
+            (held_back if seen[label] % 10 >= 8 else fitting).append(example)
         seen[label] += 1
     model = LanguageModel(tuple(languages), *_descend(fitting, len(languages), training))
-    return _calibrate(model, held_back, training.precision) if held_back else model
+    whole = [example for example in held_back if example.is_whole]
+    return _with_threshold(_scaled(model, held_back), whole, training.precision) if whole else model
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
@@ -181,7 +192,7 @@ def _descend(examples: list[Example], n_languages: int, training: LanguageTraini
     epochs = max(training.epochs, 2000 // max(len(examples), 1))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for step, chosen in enumerate(order):
-        buckets, counts, label = examples[chosen]
+        buckets, counts, label, _ = examples[chosen]
         shares, rows = (counts / counts.sum()).astype(np.float32), embeddings.take(buckets, axis=0)
         hidden = shares @ rows
         error = _softmax(hidden @ softmax)
@@ -193,21 +204,31 @@ def _descend(examples: list[Example], n_languages: int, training: LanguageTraini
     return embeddings, softmax
 
 
-def _calibrate(model: LanguageModel, held_back: list[Example], precision: float) -> LanguageModel:
-    """Scale the logits for the least log loss, then reject scores until the rest reach `precision`."""
-    logits = np.array([counts / counts.sum() @ model.embeddings[buckets] for buckets, counts, _ in held_back])
-    logits, sizes = logits @ model.softmax, np.array([counts.sum() for _, counts, _ in held_back])
-    labels = np.array([label for _, _, label in held_back])
+def _logits(model: LanguageModel, examples: list[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each example's logits, number of subwords and label."""
+    sizes = np.array([example.counts.sum() for example in examples])
+    hidden = np.array([example.counts @ model.embeddings[example.buckets] for example in examples]) / sizes[:, None]
+    return hidden @ model.softmax, sizes, np.array([example.label for example in examples])
+
+
+def _scaled(model: LanguageModel, held_back: list[Example]) -> LanguageModel:
+    """Scale the logits for the least log loss."""
+    logits, sizes, labels = _logits(model, held_back)
     # Smoothed targets keep a sample without a single mistake from claiming certainty.
     targets = (np.eye(logits.shape[1])[labels] * len(labels) + 1 / logits.shape[1]) / (len(labels) + 1)
     grid = product(np.geomspace(0.25, 16, 19).tolist(), (1.0, 10.0, 30.0, 100.0, 300.0))
-    model = min(
+    return min(
         (replace(model, sharpness=sharpness, caution=caution) for sharpness, caution in grid),
         key=lambda scaled: -(targets * np.log(scaled.probabilities(logits, sizes) + 1e-300)).sum(),
     )
+
+
+def _with_threshold(model: LanguageModel, whole: list[Example], precision: float) -> LanguageModel:
+    """Raise the threshold until the accepted whole texts reach `precision`. Excerpts would inflate it."""
+    logits, sizes, labels = _logits(model, whole)
     scores = model.probabilities(logits, sizes).max(axis=1)
     surest_first = np.argsort(-scores)
     is_right = (logits.argmax(axis=1) == labels)[surest_first]
     n_accepted = np.flatnonzero(np.cumsum(is_right) >= precision * np.arange(1, len(labels) + 1)).max(initial=0) + 1
     needed = float(scores[surest_first[n_accepted - 1]]) if n_accepted < len(labels) else 0.0
-    return replace(model, threshold=max(model.threshold, needed))
+    return replace(model, threshold=max(model.threshold, min(needed, _HIGHEST_THRESHOLD)))

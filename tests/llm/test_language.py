@@ -33,3 +33,11 @@ def test_a_model_without_examples_knows_no_language(spark):
     assert not records(identify_languages(table(spark, []), model))
     found = records(identify_languages(table(spark, [(1, "word")]), model))
     assert found == [{"doc_id": 1, "lang_pred": "und", "score": 0.0, "rejected": True}]
+
+
+def test_wrong_labels_do_not_get_clean_texts_rejected(spark):
+    random = Random(2)
+    languages = random.choices(list(ALPHABETS), k=600)
+    rows = [(n, prose(random, 60, ALPHABETS[lang]), lang if n % 25 else "aa") for n, lang in enumerate(languages)]
+    documents = table(spark, rows, LAYOUT)
+    assert sum(row["rejected"] for row in records(identify_languages(documents, fit_language_model(documents)))) < 30
