@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -50,23 +49,30 @@ def first_line(uri: str) -> str:
     return re.split(rb"[\r\n]", head, maxsplit=1)[0].decode("utf-8-sig")
 
 
-def copy_file(source: str, target: str) -> None:
-    """Copy through a draft, so that a task that is lost leaves no partial file under the target's name."""
-    (origin, path), (destination, name) = locate(source), locate(target)
-    folder = name.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}"
-    destination.create_dir(folder)
-    with origin.open_input_stream(path, compression=None) as read, destination.open_output_stream(draft) as written:
-        shutil.copyfileobj(read, written, 64 * _CHUNK_BYTES)
-    destination.move(draft, name)
+def read_whole(uri: str, max_bytes: int) -> bytearray:
+    """The content of a file. Fails if it is larger than `max_bytes`."""
+    file_system, path = locate(uri)
+    with file_system.open_input_file(path) as file:
+        if file.size() > max_bytes:
+            raise ValueError(f"{uri} has more than {max_bytes} bytes; put it on a file system that executors mount")
+        content = bytearray(file.size())
+        file.readinto(content)
+    return content
 
 
 @contextmanager
-def as_local_file(uri: str) -> Iterator[str]:
-    """A path for libraries that need a real file. One from a remote store is spooled for the length of the block."""
-    if is_mounted(uri):
-        yield locate(uri)[1]
-        return
-    with tempfile.TemporaryDirectory(prefix="ionloom-spool-") as folder:
-        copy_file(uri, f"{folder}/copy")
-        yield f"{folder}/copy"
+def drafted(uri: str) -> Iterator[tuple[FileSystem, str]]:
+    """A hidden path that becomes `uri` when the block succeeds, so that a lost task leaves no partial file."""
+    file_system, path = locate(uri)
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    yield file_system, draft
+    file_system.move(draft, path)
+
+
+def copy_file(source: str, target: str) -> None:
+    origin, path = locate(source)
+    with drafted(target) as (destination, draft), destination.open_output_stream(draft) as written:
+        with origin.open_input_stream(path, compression=None) as read:
+            shutil.copyfileobj(read, written, 64 * _CHUNK_BYTES)

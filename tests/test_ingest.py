@@ -222,7 +222,7 @@ def test_a_twelfth_subscore_is_carried_through_training_and_scoring(spark, tmp_p
     assert training.train_baseline(spark, out).count() == 13
 
 
-def test_run_databases_are_read_through_a_uri_and_leave_no_copy(spark, tmp_path, monkeypatch):
+def test_run_databases_are_read_through_a_uri_and_from_a_store_that_is_not_mounted(spark, tmp_path, monkeypatch):
     (store := tmp_path / "store").mkdir()
     write_database(store / "a.osw", FEATURE=feature_table(1), FEATURE_TRANSITION=fragment_table((1, 2.0)))
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lab.link./runs", store.as_uri())
@@ -235,9 +235,8 @@ def test_run_databases_are_read_through_a_uri_and_leave_no_copy(spark, tmp_path,
 
     monkeypatch.setattr(task_files, "locate", locate)
     assert ingest.ingest_run_databases(spark, "viewfs://lab/runs").collect() == [("a", 1, 1, 1.0, 1, 2.0)]
-    with task_files.as_local_file(f"{remote}/a.osw") as copy:
-        assert not copy.startswith(remote) and Path(copy).read_bytes() == (store / "a.osw").read_bytes()
-    assert not Path(copy).exists()
+    with pytest.raises(ValueError, match="more than 100 bytes"):
+        task_files.read_whole(f"{remote}/a.osw", 100)
 
 
 def test_thousands_of_parts_are_found_and_checked_without_a_call_per_file(spark, tmp_path, monkeypatch):
