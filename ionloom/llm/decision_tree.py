@@ -9,7 +9,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Split:
-    """Rows whose `feature` is at most `threshold` go to `low`. A leaf is a plain verdict."""
+    """Rows whose `feature` is at most `threshold` go to `low`. A leaf is a plain yes or no."""
 
     feature: int
     threshold: float
@@ -19,9 +19,9 @@ class Split:
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Split | bool:
     """Fit boolean `labels`. Of equally good splits the earlier feature wins, and an undecided leaf says yes."""
-    verdict = bool(2 * labels.sum() >= len(labels))
+    answer = bool(2 * labels.sum() >= len(labels))
     if not max_depth or labels.all() or not labels.any():
-        return verdict
+        return answer
     order = np.argsort(rows, axis=0, kind="stable")
     values, positives = np.take_along_axis(rows, order, axis=0).T, np.cumsum(labels[order], axis=0).T[:, :-1]
     n_low = np.arange(1, len(labels))
@@ -30,7 +30,7 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: in
     impurity[(values[:, 1:] == values[:, :-1]) | (np.minimum(n_low, n_high) < min_leaf)] = np.inf
     feature, place = np.unravel_index(impurity.argmin(), impurity.shape)
     if np.isinf(impurity[feature, place]):
-        return verdict
+        return answer
 
     threshold = float(values[feature, place : place + 2].mean())
     is_low = rows[:, feature] <= threshold
@@ -41,6 +41,6 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: in
 def classify(tree: Split | bool, rows: np.ndarray) -> np.ndarray:
     if isinstance(tree, bool):
         return np.full(len(rows), tree)
-    verdicts, is_low = np.empty(len(rows), bool), rows[:, tree.feature] <= tree.threshold
-    verdicts[is_low], verdicts[~is_low] = classify(tree.low, rows[is_low]), classify(tree.high, rows[~is_low])
-    return verdicts
+    answers, is_low = np.empty(len(rows), bool), rows[:, tree.feature] <= tree.threshold
+    answers[is_low], answers[~is_low] = classify(tree.low, rows[is_low]), classify(tree.high, rows[~is_low])
+    return answers

@@ -46,8 +46,8 @@ def main_text(html: Column, tree: Split | bool) -> Column:
         found = []
         for batch in by_bytes([pa.record_batch({"html": pages})], "html"):
             flat = [page_blocks((page or b"").decode(errors="replace")) for page in batch["html"].to_pylist()]
-            verdicts = iter(classify(tree, np.concatenate([features for _, features in flat])).tolist())
-            found += ["\n".join([text for text in texts if next(verdicts)]) for texts, _ in flat]
+            answers = iter(classify(tree, np.concatenate([features for _, features in flat])).tolist())
+            found += ["\n".join([text for text in texts if next(answers)]) for texts, _ in flat]
         return pa.array(found, pa.string())
 
     return extract(html.cast("string").cast("binary"))
