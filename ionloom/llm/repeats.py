@@ -37,6 +37,8 @@ _DOCUMENT = ("id", "checksum")
 _SPAN = "id long, checksum int, start long, end long"
 _SHARD_BYTES = MAX_SHARD_BYTES // 2
 _ANCHOR_BYTES = MAX_SHARD_BYTES // 3
+# A segment holds about a hundred windows, so merging is dealt that much more finely than searching.
+_LANES_PER_SHARD = 128
 
 
 def remove_repeats(
@@ -99,7 +101,7 @@ def _find(texts: DataFrame, min_length: int, anchor_bytes: int) -> DataFrame:
     )
     across = (
         findings.where(F.col("window").isNotNull())
-        .withColumn("lane", F.pmod(F.xxhash64("window"), F.col("n_shards")))
+        .withColumn("lane", F.pmod(F.xxhash64("window"), F.col("n_shards").cast("long") * _LANES_PER_SHARD))
         .repartition(tasks, "anchor", "lane")
         .sortWithinPartitions("anchor", "lane", "shard", "rank")
         .mapInArrow(partial(_merge_shards, min_length), _SPAN)
