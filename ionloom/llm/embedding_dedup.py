@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ionloom.llm import linking
 from ionloom.llm.arrays import binary_column, byte_rows, gathered, list_column, list_rows, run_offsets
-from ionloom.llm.linking import smallest_reachable
+from ionloom.llm.linking import ROUNDING_MARGIN, smallest_reachable
 from ionloom.staging import shuffle_partitions, stage, stage_result
 
 _CODE_BITS = 256
@@ -75,7 +75,7 @@ def embedding_components(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     vectors of different lengths never link. An id names one vector: rows without id are left out, and of
     rows that share one, the vector with the smallest digest counts, once. Other columns are ignored, and
-    no rows give no rows. `block_rows` sizes the tasks and never changes the result.
+    no rows give no rows. `block_rows` sizes the tasks and never costs a link.
     """
     vectors = linking.identified(embeddings, "vec_id", F.col("embedding").cast("array<double>"))
     is_finite = F.forall("content", lambda value: F.abs(value) < math.inf)
@@ -108,8 +108,8 @@ def _link(vectors: DataFrame, quantisation: Quantisation, block_rows: int) -> Da
         .withColumn("table", F.shiftright("key", codebook.substring_bits).cast("int"))
         .select("id", "n_bytes", "table", F.xxhash64("key", "first").alias("bucket"))
     )
-    verifier = partial(_verifier, quantisation.threshold)
-    verified = linking.verify_buckets(buckets, representatives, distinct, verifier, block_rows)
+    measure = linking.Measure(partial(_verifier, quantisation.threshold), partial(_central, quantisation.threshold))
+    verified = linking.verify_buckets(buckets, representatives, distinct, measure, block_rows)
     return linking.classes(members, representatives, verified)
 
 
@@ -213,3 +213,12 @@ def _verifier(threshold: float, vectors: pa.Array) -> linking.Comparison:
         return (cosines >= threshold) & (lengths[left, None] == lengths[right])
 
     return compare
+
+
+def _central(threshold: float, vectors: pa.Array, sample: np.ndarray) -> np.ndarray:
+    """The centre is the sample's median direction, and the metric is the angle."""
+    lengths = vectors.value_lengths().to_numpy()
+    units = _units(_matrix(vectors, lengths.max()))
+    centre = _units(np.median(units[sample], axis=0, keepdims=True))[0]
+    is_near = units @ centre > math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN
+    return is_near & (lengths == lengths[sample[0]])

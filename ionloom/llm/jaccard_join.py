@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ionloom.llm import linking
-from ionloom.llm.arrays import binary_column, by_bytes, byte_rows, offsets_of
+from ionloom.llm.arrays import binary_column, by_bytes, byte_rows, offsets_of, row_sums
+from ionloom.llm.linking import ROUNDING_MARGIN
 from ionloom.llm.words import WHITE_SPACE, Words, gram_hashes
 from ionloom.staging import shuffle_partitions, stage, stage_result
 
@@ -69,7 +70,7 @@ def jaccard_classes(documents: DataFrame, forest: Forest = Forest(), block_rows:
     one shingle; one that is null or has no words links with nothing. Texts of any length count whole,
     and a similarity exactly at the threshold links. An id names one document: rows without id are left
     out, and of rows that share one, the text with the smallest digest counts, once. Other columns are
-    ignored, and no rows give no rows. `block_rows` sizes the tasks and never changes the result.
+    ignored, and no rows give no rows. `block_rows` sizes the tasks and never costs a link.
     """
     texts = linking.identified(documents, "doc_id", F.col("text").cast("string"))
     return stage_result(documents.sparkSession, lambda: _link(texts, forest, block_rows)).select(
@@ -92,7 +93,8 @@ def _link(texts: DataFrame, forest: Forest, block_rows: int) -> DataFrame:
         .sortWithinPartitions("path")
     )
     nodes = tries.mapInArrow(partial(_climb, forest), "id long, n_bytes long, table int, bucket binary")
-    verified = linking.verify_buckets(nodes, representatives, texts, partial(_verifier, forest), block_rows)
+    measure = linking.Measure(partial(_verifier, forest), partial(_central, forest))
+    verified = linking.verify_buckets(nodes, representatives, texts, measure, block_rows)
     return linking.classes(members, representatives, verified)
 
 
@@ -168,6 +170,16 @@ def _verifier(forest: Forest, texts: pa.Array) -> linking.Comparison:
     return compare
 
 
+def _central(forest: Forest, texts: pa.Array, sample: np.ndarray) -> np.ndarray:
+    """The centre is the set of shingles that most of the sample has, and the metric is one minus the similarity."""
+    sets = shingle_sets(texts, forest.shingle_words)
+    sizes = np.array([len(shingles) for shingles in sets])
+    sampled, counts = np.unique(np.concatenate([sets[row] for row in sample]), return_counts=True)
+    centre = sampled[2 * counts > len(sample)]
+    shared = row_sums(np.isin(np.concatenate(sets), centre).astype(np.int64), offsets_of(sizes))
+    return shared / (sizes + len(centre) - shared) > (1 + forest.threshold) / 2 + ROUNDING_MARGIN
+
+
 def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The intersection sizes of different sets, as products of their incidence matrix over shared shingles."""
     shingles = np.concatenate(sets)

@@ -8,11 +8,16 @@
 4. A neighbourhood is cut into blocks of bounded size, and each pair of blocks, a tile, is compared as
    one matrix. A pair of rows counts only under the smallest leader that they share, hence once.
 5. A tile returns one row per member: its links there, and the smallest member that it reaches.
+
+Tiles alone would take time in the square of a large group's size. Such a group therefore gets a *core*:
+the rows within half the linking distance of its centre. By the triangle inequality any two of them
+link, so their links are counted by a sum, and only the rows outside the core need tiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -31,9 +36,26 @@ Verifier = Callable[[pa.Array], Comparison]
 
 DIGEST = "digest struct<high: long, low: long>"
 BLOCK_ROWS = 1024
+# Rows this near the rim of a core stay outside it, so that rounding never decides a link.
+ROUNDING_MARGIN = 1e-9
 _BLOCK_BYTES = 4 << 20
 _TILE = ("leader", "left_block", "right_block")
 _NO_BUCKET = np.iinfo(np.int64).max
+# Finding a core sends every row on one more trip, which pays once tiles would send it on more than two.
+_BLOCKS_WITHOUT_CORE = 2
+_CENTRE_SAMPLE = 15
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A similarity that derives from a metric.
+
+    Given some contents and the places of a sample among them, `central` tells which contents lie within
+    half the linking distance of a centre that depends on the sample alone.
+    """
+
+    verifier: Verifier
+    central: Callable[[pa.Array, np.ndarray], np.ndarray]
 
 
 def content_digest(content: Column) -> Column:
@@ -57,29 +79,36 @@ def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def verify_buckets(
-    buckets: DataFrame, representatives: DataFrame, contents: DataFrame, verifier: Verifier, block_rows: int
+    buckets: DataFrame, representatives: DataFrame, contents: DataFrame, measure: Measure, block_rows: int
 ) -> DataFrame:
     """Compare the representatives that share a bucket, giving rows of (`id`, `links`, `reaches`).
 
     `buckets` has `id`, `n_bytes` (of its content), `table` and `bucket`; `contents` comes from `identified`.
     """
+
+    def with_content(rows: DataFrame) -> DataFrame:
+        return contents.join(rows.join(representatives, "id"), ["id", "digest"])
+
     seats = _seats(stage(buckets))
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = (
-        contents.join(seats.join(representatives, "id"), ["id", "digest"])
-        .withColumn("leader", F.explode(F.array_distinct("leaders")))
-        .join(_crowded(seats, block_rows), "leader", "left")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            F.least("block", "other").alias("left_block"),
-            F.greatest("block", "other").alias("right_block"),
-            *("leader", "block", "id", "copies", "n_bytes", "tables", "leaders", "content"),
+    crowded = _crowded(seats, block_rows)
+    large = crowded.where(F.col("outer_blocks") > _BLOCKS_WITHOUT_CORE)
+    if large.isEmpty():
+        return _tile_links(with_content(seats.withColumn("core", F.lit(None).cast("long"))), crowded, measure)
+
+    groups = stage(_members(seats).join(large, "leader").groupBy("id", "n_bytes").agg(F.min("hub").alias("core")))
+    sizes = lookup(groups.groupBy("core").agg(F.count("*").alias("size"), _blocks(block_rows).alias("blocks")))
+    cores = _cores(with_content(groups.join(sizes, "core")), measure)
+    seats = stage(seats.join(cores.drop("copies"), "id", "left"))
+    divided = (
+        _members(seats)
+        .join(crowded.select("leader", "hub"), "leader")
+        .groupBy("leader", "hub")
+        .agg(
+            _blocks(block_rows, ~_is_inner()).alias("outer_blocks"),
+            _blocks(block_rows, _is_inner()).alias("inner_blocks"),
         )
-        .repartition(shuffle_partitions(buckets.sparkSession), *_TILE)
-        .sortWithinPartitions(*_TILE, "id")
     )
-    return stage(tiles.mapInArrow(partial(_compare_tiles, verifier), "id long, links long, reaches long"))
+    return _tile_links(with_content(seats), lookup(divided), measure).unionByName(_core_links(cores))
 
 
 def classes(members: DataFrame, representatives: DataFrame, verified: DataFrame) -> DataFrame:
@@ -119,12 +148,83 @@ def _seats(buckets: DataFrame) -> DataFrame:
     return stage(seats.selectExpr("id", "n_bytes", "seats.table AS tables", "seats.leader AS leaders"))
 
 
+def _members(seats: DataFrame) -> DataFrame:
+    return seats.withColumn("leader", F.explode(F.array_distinct("leaders")))
+
+
+def _blocks(block_rows: int, among: Column | None = None) -> Column:
+    """How many blocks the rows of a group fill, or those of them that meet a condition."""
+    sizes = F.col("n_bytes") if among is None else F.when(among, F.col("n_bytes"))
+    needed = F.ceil(F.greatest(F.count(sizes) / block_rows, F.sum(sizes) / _BLOCK_BYTES))
+    return F.least(needed, F.count(sizes)).cast("int")
+
+
+def _is_inner() -> Column:
+    return F.coalesce(F.col("core") == F.col("hub"), F.lit(False))
+
+
 def _crowded(seats: DataFrame, block_rows: int) -> DataFrame:
-    """The leaders whose neighbourhood needs several `blocks`."""
-    members = seats.select("n_bytes", F.explode(F.array_distinct("leaders")).alias("leader"))
-    needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_bytes") / _BLOCK_BYTES))
-    sizes = members.groupBy("leader").agg(F.least(needed, F.count("*")).cast("int").alias("blocks"))
-    return lookup(sizes.where("blocks > 1"))
+    """The leaders whose neighbourhood needs several blocks, all of them outer ones so far.
+
+    Neighbourhoods of mostly the same rows get one `hub`, under which they share a core. It is a low
+    quantile of the members' smallest leaders, which a few strangers in a bucket cannot move.
+    """
+    hub = F.percentile_approx(F.array_min("leaders"), 0.125, 100)
+    sizes = _members(seats).groupBy("leader").agg(hub.alias("hub"), _blocks(block_rows).alias("outer_blocks"))
+    return lookup(sizes.where("outer_blocks > 1").withColumn("inner_blocks", F.lit(0)))
+
+
+def _cores(groups: DataFrame, measure: Measure) -> DataFrame:
+    """The `id`, `core` and `copies` of the central rows. Every block of a group gets the same sample of it."""
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    is_sample = F.pmod(F.xxhash64("id", "core"), F.col("size")) < _CENTRE_SAMPLE
+    visited = F.when(is_sample, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    blocks = (
+        groups.withColumn("block", F.explode(visited))
+        .withColumns({"is_sample": is_sample, "is_own": F.col("block") == own})
+        .select("core", "block", "id", "copies", "is_sample", "is_own", "content")
+        .repartition(shuffle_partitions(groups.sparkSession), "core", "block")
+        .sortWithinPartitions("core", "block", "id")
+    )
+    return stage(blocks.mapInArrow(partial(_central_rows, measure), "id long, core long, copies long"))
+
+
+def _central_rows(measure: Measure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, offsets in whole_groups(batches, "core", "block"):
+        ids = batch["id"].to_numpy()
+        for first, end in pairwise(offsets.tolist()):
+            rows = batch.take(first + np.unique(ids[first:end], return_index=True)[1])
+            is_sample, is_own = (rows[name].to_numpy(zero_copy_only=False) for name in ("is_sample", "is_own"))
+            if is_sample.any():
+                is_central = measure.central(rows["content"], np.flatnonzero(is_sample))
+                yield rows.select(["id", "core", "copies"]).filter(is_central & is_own)
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    totals = lookup(cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("reaches")))
+    return cores.join(totals, "core").select("id", (F.col("total") - F.col("copies")).alias("links"), "reaches")
+
+
+def _tile_links(seated: DataFrame, crowded: DataFrame, measure: Measure) -> DataFrame:
+    """The links of pairs that share no core. Inner blocks are numbered after the outer ones, and meet only those."""
+    outer, inner = F.coalesce("outer_blocks", F.lit(1)), F.coalesce("inner_blocks", F.lit(0))
+    draw = F.xxhash64("id")
+    block = F.when(_is_inner(), outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    tiles = (
+        _members(seated)
+        .join(crowded, "leader", "left")
+        .withColumns({"block": block.cast("int"), "partners": F.when(_is_inner(), outer).otherwise(outer + inner)})
+        .where("partners > 0")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .select(
+            F.least("block", "other").alias("left_block"),
+            F.greatest("block", "other").alias("right_block"),
+            *("leader", "block", "id", "core", "copies", "n_bytes", "tables", "leaders", "content"),
+        )
+        .repartition(shuffle_partitions(seated.sparkSession), *_TILE)
+        .sortWithinPartitions(*_TILE, "id")
+    )
+    return stage(tiles.mapInArrow(partial(_compare_tiles, measure.verifier), "id long, links long, reaches long"))
 
 
 def _compare_tiles(verifier: Verifier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,6 +241,7 @@ def _compare(rows: pa.RecordBatch, tile_offsets: np.ndarray, comparison: Compari
     tables, seat_offsets = list_rows(rows["tables"])
     leaders = np.full((len(ids), tables.max() + 1), _NO_BUCKET)
     leaders[owners(seat_offsets), tables] = list_rows(rows["leaders"])[0]
+    core, has_core = rows["core"].fill_null(0).to_numpy(), rows["core"].is_valid().to_numpy(zero_copy_only=False)
 
     links, reaches = np.zeros_like(ids), ids.copy()
     for first, end in pairwise(tile_offsets.tolist()):
@@ -149,6 +250,8 @@ def _compare(rows: pa.RecordBatch, tile_offsets: np.ndarray, comparison: Compari
         linked = _first_meet_under(leader[first], leaders[left], leaders[right])
         if left_block[first] == right_block[first]:
             linked &= left[:, None] < right
+        if has_core[left].any():
+            linked &= ~(has_core[left, None] & has_core[right] & (core[left, None] == core[right]))
         if not linked.any():
             continue
         linked &= comparison(left, right)
