@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from ionloom.operators.scoring import complete_scores, one_row_per_model, partia
 from ionloom.schemas import FRAGMENT_KEY
 from ionloom.settings import Cutoffs, Estimator
 from ionloom.sources.experiment import Experiment
-from ionloom.staging import stage
+from ionloom.staging import side_by_side, stage
 
 LABEL = ["precursor_id", "protein_accession", "modified_sequence", "precursor_charge"]
 _MEASURED = ["apex_intensity", "rt_apex", "peakgroup_qvalue"]
@@ -108,8 +108,9 @@ class Evidence:
         """
         lengths = experiment.features.selectExpr("run_id", "right_width - left_width AS rt_length")
         labels = self.fragments.selectExpr("run_id", "1 - decoy AS target")
-        warn_about_zero_inputs(experiment.feature_transitions, lengths, labels)
-        return flatten(experiment, scores, self.links, self.ranked.select(*FRAGMENT_KEY, *_SCORED))
+        warn = partial(warn_about_zero_inputs, experiment.feature_transitions, lengths, labels)
+        ranked, _ = side_by_side(experiment.spark, lambda: self.ranked, warn)
+        return flatten(experiment, scores, self.links, ranked.select(*FRAGMENT_KEY, *_SCORED))
 
     def labels(self) -> DataFrame:
         """One row per precursor and identified accession, with sequence and charge."""

@@ -10,10 +10,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -148,6 +150,16 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at once so that one uses the cluster while another waits.
+
+    They stage their tables where the caller does. All have ended before the first failure is raised.
+    """
+    with releasing_shuffles(spark), ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table, whose rows are cheap to count, has at most `MAX_BROADCAST_ROWS`."""
     return stored.count() <= size_limit(stored.sparkSession, MAX_BROADCAST_ROWS)

@@ -11,7 +11,15 @@ from ionloom.sources.models import save_models
 from ionloom.sources.output import Output
 from ionloom.sources.restart import Entry, RunLedger, Stages
 from ionloom.sources.upserts import BatchTable, UpsertTable
-from ionloom.staging import MAX_BROADCAST_ROWS, local_table, lookup, shared_folder, short_lived_stages, stage
+from ionloom.staging import (
+    MAX_BROADCAST_ROWS,
+    local_table,
+    lookup,
+    shared_folder,
+    short_lived_stages,
+    side_by_side,
+    stage,
+)
 from tests.comparison import file_stamps, files_to_scan
 from tests.conftest import configured
 
@@ -159,3 +167,13 @@ def test_a_run_that_was_being_redone_stays_unfinished_when_its_old_input_returns
     with pytest.raises(InterruptedError):
         RunLedger(output, "done", inputs={"a": "new"}).catch_up(Experiment(spark), [], interrupt)
     assert RunLedger(output, "done", inputs={"a": "old"}).pending(["a"]) == [["a"]]
+
+
+def test_steps_side_by_side_stage_where_their_caller_does_and_report_failures(spark):
+    with short_lived_stages(spark):
+        tables = side_by_side(spark, lambda: stage(spark.range(2)), lambda: stage(spark.range(3)))
+        assert [rows.count() for rows in tables] == [2, 3]
+        paths = [rows.inputFiles()[0] for rows in tables]
+    assert not any(exists(spark, path) for path in paths)
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
