@@ -7,6 +7,7 @@ and the planner sees their true size when it picks a join strategy.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -26,15 +27,17 @@ from ionloom.sources.files import hadoop_path, literal_path, remove_own
 
 ROWS_PER_TASK = "spark.ionloom.rowsPerTask"
 MAX_BROADCAST_ROWS = "spark.ionloom.maxBroadcastRows"
-_DEFAULT_LIMITS = {ROWS_PER_TASK: 100_000, MAX_BROADCAST_ROWS: 100_000}
+BYTES_PER_TASK = "spark.ionloom.bytesPerTask"
+_DEFAULT_LIMITS = {ROWS_PER_TASK: 100_000, MAX_BROADCAST_ROWS: 100_000, BYTES_PER_TASK: 32 << 20}
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_UNKNOWN_SIZE = (1 << 63) - 1
 
 _scratch_folders: dict[tuple[str, str], str] = {}
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
 
 def size_limit(spark: SparkSession, name: str) -> int:
-    """The session's value for `ROWS_PER_TASK` or `MAX_BROADCAST_ROWS`. Neither changes results."""
+    """The session's value for `ROWS_PER_TASK`, `BYTES_PER_TASK` or `MAX_BROADCAST_ROWS`. None changes results."""
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
@@ -43,6 +46,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks heavy work on `rows` needs: one per `BYTES_PER_TASK` of the files behind them.
+
+    There are never fewer than the session's partitions, which is also the count for rows of unknown size.
+    """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    n_bytes = sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    return max(shuffle_partitions(spark), math.ceil(n_bytes / size_limit(spark, BYTES_PER_TASK)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session gets one made for it."""
     context = spark.sparkContext
