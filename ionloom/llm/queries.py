@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from ionloom.llm.arrays import list_rows
 from ionloom.llm.decontamination import find_contamination
 from ionloom.llm.embedding_dedup import embedding_components
+from ionloom.llm.exact_dedup import find_copies
+from ionloom.llm.hard_negatives import mine_hard_negatives
 from ionloom.llm.jaccard_join import jaccard_classes
 from ionloom.llm.language import fit_language_model, identify_languages
 from ionloom.llm.likelihood import fit_recurrent_model, score_documents
 from ionloom.llm.main_text import extract_main_text
 from ionloom.llm.packing import pack_documents
 from ionloom.llm.repeats import remove_repeats
+from ionloom.llm.resampling import Features, resample
 from ionloom.llm.token_files import read_token_files, write_token_files
 from ionloom.llm.tokens import tokenizer_file
 from ionloom.sources.files import literal_path
@@ -113,6 +116,23 @@ def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -
     )
 
 
+def copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the largest id stays."""
+    return find_copies(corpus_table(spark, folder, "documents"), keep="largest")
+
+
+def negative_triples(spark: SparkSession, folder: str, embeddings: DataFrame | None = None) -> DataFrame:
+    """Five hard negatives for each of five positives of every hundredth id of `embeddings`, by default the folder's."""
+    embeddings = corpus_table(spark, folder, "embeddings") if embeddings is None else embeddings
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's weight by how its words resemble the benchmark's, and its rank if it is in the tenth drawn."""
+    documents, benchmark = corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark")
+    return resample(documents, benchmark, Features(max_words=1), seed=2024).drop("n_words")
+
+
 def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
 

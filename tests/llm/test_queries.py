@@ -8,9 +8,11 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from ionloom.llm import queries
+from ionloom.llm import queries, queries_sql
+from ionloom.llm.resampling import Features
 from ionloom.llm.tokens import tokenizer_file
-from tests.llm import test_decontamination, test_repeats
+from tests.comparison import assert_same_rows, run_sql
+from tests.llm import test_decontamination, test_repeats, test_resampling
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +54,21 @@ def test_held_out_documents_get_their_language(spark, sample_data):
 def test_held_out_documents_are_likelier_under_the_network_than_under_counts(spark, sample_data):
     held_out = queries.document_likelihoods(spark, sample_data).toPandas().query("held_out")
     assert (held_out.score > held_out.base_score).mean() > 0.9
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(queries.copy_groups, queries_sql.COPY_GROUPS), (queries.negative_triples, queries_sql.NEGATIVE_TRIPLES)],
+    ids=["copies", "negatives"],
+)
+def test_a_query_returns_what_its_statement_says(spark, sample_data, query, statement):
+    expected = run_sql(statement, sample_data)
+    assert expected.num_rows > 0
+    assert_same_rows(query(spark, sample_data), expected)
+
+
+def test_the_draw_towards_the_benchmark(spark, tiny_data, documents):
+    targets = pd.read_parquet(f"{tiny_data}/benchmark.parquet").text
+    expected = test_resampling.brute_force(documents, targets, Features(max_words=1), seed=2024)
+    found = sorted(queries.benchmark_like_sample(spark, tiny_data).collect())
+    assert found == sorted((doc_id, *rest) for doc_id, _, *rest in expected)
