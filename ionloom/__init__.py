@@ -5,9 +5,9 @@ import sys
 from pyspark import cloudpickle
 
 from ionloom.session import build_session
-from ionloom.settings import Cutoffs, Estimator, Extraction, Intake, Learning, Refit
+from ionloom.settings import Boosting, Cutoffs, Estimator, Extraction, Intake, Learning, Refit
 
-__all__ = ["Cutoffs", "Estimator", "Extraction", "Intake", "Learning", "Refit", "build_session"]
+__all__ = ["Boosting", "Cutoffs", "Estimator", "Extraction", "Intake", "Learning", "Refit", "build_session"]
 
 # The few functions that run in Python workers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,17 @@ def all_present(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
+def array_literal(values: Iterable, kind: str) -> Column:
+    """A constant array that is one node of the plan, however many values it has."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """Whether a SQL expression is one of some whole numbers, which cross into the JVM in one call."""
+    listed = ", ".join(f"{number}L" for number in numbers)
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
 def run_name(path: Column) -> Column:
     """The run that a file holds: its name without folders, up to the first dot."""
     return F.substring_index(F.substring_index(path, "/", -1), ".", 1)

@@ -3,32 +3,49 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ionloom.schemas import ISOLATION_WINDOWS
+from ionloom.schemas import ISOLATION_WINDOWS, ddl
 from ionloom.sources.experiment import Experiment
 from ionloom.sources.windows import IsolationWindow
 from ionloom.staging import local_table
 
 
-def with_window(rows: DataFrame, mz: str, windows: Sequence[IsolationWindow]) -> DataFrame:
-    """Add the window with `mz_start <= mz < mz_end`, or nulls.
+def with_best_window(rows: DataFrame, mz: str, windows: Sequence[IsolationWindow]) -> DataFrame:
+    """Add the window of `mz`, its `margin` to that window's nearer end, and the `n_windows` that hold it.
+
+    A window holds `mz_start <= mz < mz_end`. Of several, the one with the largest margin wins, since ions near
+    an edge are transmitted worst; then the one that starts last, and then the smallest id. Outside all
+    windows there are nulls and a count of 0.
 
-    Each window is listed under the m/z bins it touches, which makes this a hash join. Bins are as
-    wide as the average window, so the broadcast side has at most three rows per checked window.
+    Each m/z bin lists the windows that touch it, which makes this a hash join that never multiplies a row.
+    Bins are as wide as the average window, so at most three entries per checked window are broadcast.
     """
     width = sum(window.mz_end - window.mz_start for window in windows) / len(windows) if windows else 1.0
-    records = [
-        (*window, number)
-        for window in windows
-        for number in range(math.floor(window.mz_start / width), math.floor(window.mz_end / width) + 1)
-    ]
-    binned = local_table(rows.sparkSession, records, {**ISOLATION_WINDOWS, "_bin": "bigint"})
-    inside = (F.floor(F.col(mz) / width) == F.col("_bin")) & F.expr(f"mz_start <= {mz} AND {mz} < mz_end")
-    return rows.join(F.broadcast(binned), inside, "left").drop("_bin")
+    bins = defaultdict(list)
+    for window in windows:
+        for number in range(math.floor(window.mz_start / width), math.floor(window.mz_end / width) + 1):
+            bins[number].append(window._asdict())
+    layout = {"_bin": "bigint", "_near": f"array<struct<{ddl(ISOLATION_WINDOWS)}>>"}
+    binned, value = local_table(rows.sparkSession, bins.items(), layout), F.col(mz)
+
+    def rated(window: Column) -> Column:
+        margin = F.least(value - window["mz_start"], window["mz_end"] - value).alias("margin")
+        return F.struct(margin, window["mz_start"], F.bitwise_not(window["window_id"]), window.alias("of"))
+
+    holding = F.filter("_near", lambda window: (window["mz_start"] <= value) & (value < window["mz_end"]))
+    near = rows.join(F.broadcast(binned), F.floor(value / width) == F.col("_bin"), "left")
+    settled = near.withColumns({"_best": F.array_max(F.transform(holding, rated)), "n_windows": F.array_size(holding)})
+    return settled.select(*rows.columns, "_best.of.*", "n_windows", "_best.margin").fillna(0, "n_windows")
+
+
+def with_window(rows: DataFrame, mz: str, windows: Sequence[IsolationWindow]) -> DataFrame:
+    """Add `window_id`, `mz_start` and `mz_end` as `with_best_window` chooses them."""
+    return with_best_window(rows, mz, windows).drop("n_windows", "margin")
 
 
 def windowed_assays(experiment: Experiment) -> DataFrame:

@@ -9,7 +9,6 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ionloom.functions.linear import LinearModel
 from ionloom.operators.fdr import within_fdr
 from ionloom.operators.fragment_scoring import Scoring, weighted_counts, with_fragment_qvalues
 from ionloom.operators.fragments import distinct_fragments, feature_times, flatten, of_known_transitions
@@ -19,7 +18,7 @@ from ionloom.operators.scores import Scores
 from ionloom.operators.scoring import complete_scores, one_row_per_model, partial_scores, score_columns
 from ionloom.schemas import FRAGMENT_KEY
 from ionloom.settings import Cutoffs, Estimator
-from ionloom.sources.experiment import Experiment
+from ionloom.sources.experiment import Experiment, Model
 from ionloom.staging import side_by_side, stage
 
 LABEL = ["precursor_id", "protein_accession", "modified_sequence", "precursor_charge"]
@@ -64,7 +63,7 @@ class Evidence:
 
     @classmethod
     def per_model(
-        cls, experiment: Experiment, scores: Scores, models: Mapping[str, LinearModel], cutoffs: Cutoffs
+        cls, experiment: Experiment, scores: Scores, models: Mapping[str, Model], cutoffs: Cutoffs
     ) -> Evidence:
         """Evidence under several classifiers, told apart by `model_id`, from a single pass over the runs."""
         links = identified_links(experiment, scores, cutoffs)
@@ -132,7 +131,7 @@ def precursor_labels(rows: DataFrame) -> DataFrame:
 
 
 def narrow_fragments(
-    experiment: Experiment, scores: Scores, links: DataFrame, models: Mapping[str, LinearModel], *inputs: str
+    experiment: Experiment, scores: Scores, links: DataFrame, models: Mapping[str, Model], *inputs: str
 ) -> DataFrame:
     """The rows of `Evidence.fragments`, with one score column per entry of `models` and any classifier `inputs`."""
     precursors = links.groupBy("precursor_id", F.col("precursor_decoy").alias("decoy")).agg(
@@ -149,18 +148,13 @@ def identified_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs
     return scored.join(stage(identified_pairs(global_table, cutoffs).select(*IDENTITY)), IDENTITY, "left_semi")
 
 
-def kept_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs) -> DataFrame:
-    """The rows of a scored flat table that pass all four cutoffs, with what quantification needs of them."""
-    passes = (F.col("peakgroup_qvalue") < cutoffs.peakgroup) & (F.col("fragment_qvalue") < cutoffs.fragment)
-    needed = [name for name in dict.fromkeys(CONFIDENT_COLUMNS + LABEL) if name in scored.columns]
-    return identified_rows(scored.where(passes), global_table, cutoffs).select(*needed)
-
-
-def fragments_and_labels(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of stored `kept_rows`: the fragments, each once, and their precursors' labels."""
-    return distinct_fragments(kept.drop(*LABEL[1:])), precursor_labels(kept)
+def passes_within_run(cutoffs: Cutoffs) -> Column:
+    """The two cutoffs that other runs have no say in, on a row of a scored flat table."""
+    return (F.col("peakgroup_qvalue") < cutoffs.peakgroup) & (F.col("fragment_qvalue") < cutoffs.fragment)
 
 
 def confident_rows(scored: DataFrame, global_table: DataFrame, cutoffs: Cutoffs) -> tuple[DataFrame, DataFrame]:
     """Apply all four cutoffs to a scored flat table: the fragments, each once, and their precursors' labels."""
-    return fragments_and_labels(stage(kept_rows(scored, global_table, cutoffs)))
+    needed = [name for name in dict.fromkeys(CONFIDENT_COLUMNS + LABEL) if name in scored.columns]
+    kept = stage(identified_rows(scored.where(passes_within_run(cutoffs)), global_table, cutoffs).select(*needed))
+    return distinct_fragments(kept.drop(*LABEL[1:])), precursor_labels(kept)

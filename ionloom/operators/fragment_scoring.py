@@ -24,6 +24,7 @@ from ionloom.operators.profiling import warn_about_zero_inputs
 from ionloom.operators.scoring import Scorer, apply_scorer
 from ionloom.schemas import FRAGMENT_KEY, classifier_inputs
 from ionloom.settings import Estimator, Refit
+from ionloom.sources.experiment import Model
 from ionloom.staging import lookup, run_names, stage
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ class Scoring:
     A run in which a fold lacks a class keeps the stored model's scores.
     """
 
-    model: LinearModel
+    model: Model
     scorer: Scorer | str = "stored"
     estimator: Estimator = Estimator()
     refit: Refit = Refit()
@@ -47,6 +48,8 @@ class Scoring:
     def __post_init__(self) -> None:
         if isinstance(self.scorer, str) and self.scorer not in ("stored", "refit"):
             raise ValueError(f"the scorer must be stored, refit or a model, got {self.scorer!r}")
+        if self.kind == "refit" and not isinstance(self.model, LinearModel):
+            raise ValueError("a refit needs the scaler of a linear model")
 
     @property
     def kind(self) -> str:

@@ -41,15 +41,29 @@ def signal(peaks: DataFrame, ms_level: int) -> DataFrame:
     return kept.drop("window_id") if ms_level == 1 else kept
 
 
-def merge_frequent_copies(peaks: DataFrame) -> DataFrame:
+def survey(peaks: DataFrame) -> DataFrame:
+    """One pass for two purposes: the staged `count` of each intensity per run, level and window.
+
+    A sample of the peaks is counted apart by their `place`, for `merge_frequent_copies`.
+    """
+    place = F.when(F.rand(0) < _SAMPLED_SHARE, F.struct("cycle_no", "rt", "mz"))
+    marked = peaks.where("intensity > 0").withColumn("place", place)
+    return stage(marked.groupBy("run_id", "ms_level", "window_id", "intensity", "place").count())
+
+
+def merge_frequent_copies(peaks: DataFrame, surveyed: DataFrame | None = None) -> DataFrame:
     """Add up the intensities of peaks that agree in everything else, if any peak has thousands of copies.
 
-    Every copy would meet every probe in its bin, all in one task. Merging leaves all summed
-    intensities as they are but costs a shuffle, so a sample decides whether it is needed.
+    Every copy would meet every probe in its bin, all in one task. Merging leaves all summed intensities as
+    they are but costs a shuffle, so a sample decides whether it is needed: that of a `survey`, or a new one.
     """
     key = [name for name in peaks.columns if name != "intensity"]
-    repeats = peaks.sample(_SAMPLED_SHARE, seed=0).groupBy(*key).count().where(F.col("count") >= _SAMPLED_COPIES)
-    if repeats.isEmpty():
+    if surveyed is None:
+        copies = peaks.sample(_SAMPLED_SHARE, seed=0).groupBy(*key).count()
+    else:
+        sampled = surveyed.where("place IS NOT NULL").groupBy("run_id", "ms_level", "window_id", "place")
+        copies = sampled.agg(F.sum("count").alias("count"))
+    if copies.where(F.col("count") >= _SAMPLED_COPIES).isEmpty():
         return peaks
     return stage(peaks.where("intensity > 0").groupBy(*key).agg(F.sum("intensity").alias("intensity")))
 

@@ -1,20 +1,23 @@
 """The precursor-by-run matrix.
 
-Inside Spark a matrix is a table of *lines* that keep their cells in one array, `intensities`, in
-the order of a sorted list of runs. It is spread into one column per run only when it is written as
-text. A precursor has at most one row per run, so no group here is larger than a line of the result.
+Inside Spark a matrix is a table of sparse *lines*. Each keeps its values in one map, `intensities`, under the
+numbers of their runs, which count from 1 in code-point order. The gaps are filled only on the way out, and
+never as columns, so neither stored lines nor plans grow with the runs that a precursor is missing from.
+A precursor has at most one row per run, so no group here is larger than a line of the result.
 """
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ionloom.functions.columns import array_literal
+from ionloom.sources.delimited import TEXT_OPTIONS
 from ionloom.sources.output import Output
+from ionloom.staging import local_table, run_names
 
 # The columns that precede the runs, with their titles in the written matrix.
 QUANTITY_TITLES = {"protein": "Protein", "peptide": "Peptide", "precursor": "Precursor", "charge": "Charge", "rt": "RT"}
@@ -24,7 +27,7 @@ LINES = {
     "precursor": "bigint",
     "charge": "bigint",
     "rt": "double",
-    "intensities": "array<double>",
+    "intensities": "map<bigint, double>",
 }
 
 
@@ -40,47 +43,61 @@ def with_consensus_rt(quantities: DataFrame, rt: str = "rt", by: Sequence[str] =
     return quantities.withColumn("consensus_rt", F.median(rt).over(Window.partitionBy(*by, "precursor_id")))
 
 
-def _as_array(runs: Sequence[str]) -> Column:
-    return F.from_json(F.lit(json.dumps(list(runs))), "array<string>")
+def with_column_no(cells: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """Add the `column_no` of each cell's run. Reading it fails if the run is not one of `runs`."""
+    if list(runs) != sorted(runs):
+        raise ValueError("the runs of a matrix must be in code-point order")
+    columns = local_table(cells.sparkSession, enumerate(runs, 1), {"column_no": "bigint", "run_id": "string"})
+    number = F.coalesce("column_no", F.raise_error("a cell belongs to no column of the matrix"))
+    return cells.join(columns, "run_id", "left").withColumn("column_no", number)
 
 
-def pivot_runs(cells: DataFrame, keys: Sequence[str], runs: Sequence[str]) -> DataFrame:
-    """One line per `keys` with the `intensities` of `runs`, null where a run has none.
+def sparse_lines(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One line per `keys`, with the `intensities` of its numbered cells in column order. Missing ones are left out."""
+    entry = F.when(F.col("intensity").isNotNull(), F.struct("column_no", "intensity"))
+    return cells.groupBy(*keys).agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("intensities"))
 
-    `runs` must list all runs of `cells`. Unlike with `pivot`, the plan stays the same size for
-    thousands of them.
-    """
-    if list(runs) != sorted(runs):
-        raise ValueError("the runs of a matrix must be in code-point order")
-    lines = cells.groupBy(*keys).agg(F.collect_list(F.struct("run_id", "intensity")).alias("seen"))
-    absent, nothing = F.array_except(_as_array(runs), "seen.run_id"), F.lit(None).cast("double")
-    gaps = F.transform(absent, lambda run: F.struct(run.alias("run_id"), nothing.alias("intensity")))
-    filled = lines.select(*keys, F.sort_array(F.concat("seen", gaps))["intensity"].alias("intensities"))
-    misfit = F.when(F.size("intensities") != len(runs), F.raise_error("a cell belongs to no column of the matrix"))
-    return filled.withColumn("intensities", misfit.otherwise(F.col("intensities")))
+
+def pivot_runs(cells: DataFrame, keys: Sequence[str], runs: Sequence[str]) -> DataFrame:
+    """One line per `keys` with its `intensities`. `runs` must list all runs of `cells`."""
+    return sparse_lines(with_column_no(cells, runs), keys)
 
 
 def quantity_lines(quantities: DataFrame, labels: DataFrame, runs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One line per label of each precursor that has an intensity, even 0, in some run.
 
-    The labels are joined last, so a peptide shared by several proteins shows the same intensities
-    under each. The columns `by` keep several matrices apart.
+    The columns `by` keep several matrices apart.
     """
     measured = with_consensus_rt(quantities, by=by).where(F.col("intensity").isNotNull())
-    return (
-        pivot_runs(measured, [*by, "precursor_id", "consensus_rt"], runs)
-        .join(labels, "precursor_id")
-        .selectExpr(
-            *by,
-            "protein_accession AS protein", "modified_sequence AS peptide", "precursor_id AS precursor",
-            "precursor_charge AS charge", "consensus_rt AS rt", "intensities",
-        )
+    return labelled_lines(pivot_runs(measured, [*by, "precursor_id", "consensus_rt"], runs), labels, by)
+
+
+def labelled_lines(precursors: DataFrame, labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The labels are joined last, so a peptide shared by several proteins shows the same intensities under each."""
+    return precursors.join(labels, "precursor_id").selectExpr(
+        *by,
+        "protein_accession AS protein", "modified_sequence AS peptide", "precursor_id AS precursor",
+        "precursor_charge AS charge", "consensus_rt AS rt", "intensities",
     )
 
 
+def filled_in(n_columns: int) -> Column:
+    """A line's `intensities` as an array of all columns, null in the gaps."""
+    numbers, nothing = F.map_keys("intensities"), F.lit(None).cast("double")
+    ends, starts = F.concat(numbers, F.array(F.lit(n_columns + 1))), F.concat(F.array(F.lit(0)), numbers)
+    gaps = F.zip_with(starts, ends, lambda start, end: F.array_repeat(nothing, (end - start - 1).cast("int")))
+    stretches = F.zip_with(gaps, F.map_values("intensities"), lambda gap, value: F.concat(gap, F.array(value)))
+    return F.slice(F.flatten(stretches), 1, n_columns)
+
+
 def matrix_cells(lines: DataFrame, runs: Sequence[str]) -> DataFrame:
     """The matrix in long form: one row per line and run, empty cells included."""
-    cells = F.arrays_zip(_as_array(runs).alias("run_id"), F.col("intensities").alias("intensity"))
+    return spread_over_runs(lines, filled_in(len(runs)), runs)
+
+
+def spread_over_runs(lines: DataFrame, values: Column, runs: Sequence[str]) -> DataFrame:
+    """One row per line and run, with the `intensity` that the array `values` has in that run's place."""
+    cells = F.arrays_zip(array_literal(runs, "string").alias("run_id"), values.alias("intensity"))
     return lines.select("*", F.inline(cells)).drop("intensities")
 
 
@@ -104,7 +121,9 @@ def export_matrix(
     by: str | None = None,
 ) -> None:
     """Write stored `lines` as tab-separated text: the columns of `titles`, which also order it, then one per run."""
-    split = [by] if by else []
-    cells = (f"intensities[{number}] AS _run{number}" for number in range(len(runs)))
-    wide = lines.orderBy(*split, *titles).selectExpr(*split, *titles, *cells)
-    output.export(name, wide, by=by, header=[*split, *titles.values(), *runs], is_clustered=True)
+    labels = F.to_csv(F.struct(*titles), {**TEXT_OPTIONS, "sep": "\t", "header": False})
+    values = [F.array_join(filled_in(len(runs)).cast("array<string>"), "\t", "")] if runs else []
+    text = F.concat_ws("\t", labels, *values).alias("text")
+    parts = {f"{by}={value}": lines.where(F.col(by) == value) for value in run_names(lines, by)} if by else {"": lines}
+    ordered = {subfolder: rows.orderBy(*titles).select(text) for subfolder, rows in parts.items()}
+    output.export_lines(name, ordered, [*titles.values(), *runs])

@@ -6,20 +6,24 @@ run (Rosenberger et al. 2017).
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ionloom.functions.columns import all_present, joined_text, named, unit_hash
-from ionloom.functions.linear import LinearModel
 from ionloom.operators.fdr import with_qvalues
 from ionloom.operators.library import passes_globally, protein_links
 from ionloom.operators.ranking import first_rows
 from ionloom.operators.scores import Scores
-from ionloom.schemas import CELL, PEAKGROUP_SUBSCORES
+from ionloom.schemas import CELL
 from ionloom.settings import Cutoffs
-from ionloom.sources.experiment import Experiment
+from ionloom.sources.experiment import Experiment, Model
 from ionloom.staging import stage
 
+log = logging.getLogger(__name__)
+
 
 def subsample(features: DataFrame, ratio: float, seed: int) -> DataFrame:
     """All features of a random share of each run's precursors, so that competing peak groups stay together.
@@ -31,6 +35,17 @@ def subsample(features: DataFrame, ratio: float, seed: int) -> DataFrame:
     return features.where(unit_hash(seed, *CELL) < ratio)
 
 
+def learning_sample(usable: DataFrame, ratio: float, seed: int) -> DataFrame:
+    """The `subsample` of labelled features. If it would lack a class, the ratio is doubled until it has both."""
+    firsts = usable.groupBy("decoy").agg(F.min(unit_hash(seed, *CELL))).collect()
+    needed = ratio
+    while any(first >= needed for _, first in firsts):
+        needed = min(2 * needed, 1.0)
+    if needed > ratio:
+        log.warning("a sample of %g of the precursors lacks targets or decoys; taking %g instead", ratio, needed)
+    return subsample(usable, needed, seed)
+
+
 def with_decoy_flag(features: DataFrame, precursors: DataFrame, how: str = "inner") -> DataFrame:
     """Take `decoy` from the library. With a left join it is null for unknown precursors."""
     return features.drop("decoy").join(precursors.select("precursor_id", "decoy"), "precursor_id", how)
@@ -50,14 +65,22 @@ def pool_summary(features: DataFrame, precursors: DataFrame) -> DataFrame:
     return cells.groupBy("run_id").agg(*named(figures))
 
 
-def usable_features(features: DataFrame, precursors: DataFrame) -> DataFrame:
-    """The features that can be scored: those with a known precursor and all sub-scores."""
-    return with_decoy_flag(features.where(all_present(PEAKGROUP_SUBSCORES)), precursors)
+def filled_subscores(features: DataFrame, subscores: Sequence[str]) -> list[str]:
+    """Those of `subscores` that have a value anywhere. Fails if none has."""
+    counts = features.agg(*map(F.count, subscores)).first() if subscores else ()
+    if not any(counts):
+        raise ValueError("the features have no sub-score with a value")
+    return [name for name, count in zip(subscores, counts) if count]
+
+
+def usable_features(features: DataFrame, precursors: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The features that can be scored: those with a known precursor and all `inputs`."""
+    return with_decoy_flag(features.where(all_present(inputs)), precursors)
 
 
-def score_features(features: DataFrame, precursors: DataFrame, model: LinearModel) -> DataFrame:
+def score_features(features: DataFrame, precursors: DataFrame, model: Model) -> DataFrame:
     """The `score` of each usable feature. Works on streams as well."""
-    usable = usable_features(features, precursors)
+    usable = usable_features(features, precursors, model.inputs)
     return usable.select("run_id", "feature_id", "precursor_id", "decoy", model.score().alias("score"))
 
 

@@ -13,41 +13,47 @@ from ionloom.functions.columns import all_present, nan_to_null
 from ionloom.functions.linear import LinearModel
 from ionloom.operators.fragments import distinct_fragments, feature_times, join_features
 from ionloom.schemas import FRAGMENT_KEY, classifier_inputs, subscores_in
-from ionloom.sources.experiment import Experiment
+from ionloom.sources.experiment import Experiment, Model
 from ionloom.staging import stage
 
 Scorer = Column | Callable[..., Column] | Transformer
 
 
-def partial_scores(fragments: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+def partial_scores(fragments: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Distinct fragments with one column per model, named by its key: the score without `rt_length`.
 
     The sub-scores are folded into one number right at the scan, so the shuffles that follow
-    carry a fraction of each row.
+    carry a fraction of each row. Trees cannot be taken apart like that, and get their column later.
     """
-    sums = {name: model.add_terms(subscores_in(fragments.columns)) for name, model in models.items()}
+    subscores = subscores_in(fragments.columns)
+    sums = {name: model.add_terms(subscores) for name, model in models.items() if isinstance(model, LinearModel)}
     return distinct_fragments(fragments.withColumns(sums))
 
 
-def complete_scores(partial: DataFrame, features: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+def complete_scores(partial: DataFrame, features: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Join `partial_scores` to features with `rt_start` and `rt_end`, and add the missing term."""
     joined = join_features(partial, features.withColumn("rt_length", F.expr("rt_end - rt_start")))
-    return joined.withColumns({name: model.add_terms(["rt_length"], to=name) for name, model in models.items()})
+    return joined.withColumns(
+        {
+            name: model.add_terms(["rt_length"], to=name) if isinstance(model, LinearModel) else model.score()
+            for name, model in models.items()
+        }
+    )
 
 
-def score_columns(models: Mapping[str, LinearModel]) -> dict[str, LinearModel]:
+def score_columns(models: Mapping[str, Model]) -> dict[str, Model]:
     """The models under names that are safe for columns, in the same order."""
     return {f"_score{number}": model for number, model in enumerate(models.values())}
 
 
-def one_row_per_model(rows: DataFrame, models: Mapping[str, LinearModel], name: str) -> DataFrame:
+def one_row_per_model(rows: DataFrame, models: Mapping[str, Model], name: str) -> DataFrame:
     """Turn the `score_columns` of `models` into rows with `model_id` and the score `name`."""
     columns = dict(zip(models, score_columns(models)))
     pairs = [F.struct(F.lit(model).alias("model_id"), F.col(column).alias(name)) for model, column in columns.items()]
     return rows.select("*", F.inline(F.array(*pairs))).drop(*columns.values())
 
 
-def training_scores(experiment: Experiment, models: Mapping[str, LinearModel]) -> DataFrame:
+def training_scores(experiment: Experiment, models: Mapping[str, Model]) -> DataFrame:
     """Each complete training fragment with its `target` label and one score column per model."""
     labels = experiment.precursors.selectExpr("precursor_id", "1 - decoy AS target")
     fragments = partial_scores(experiment.feature_transitions.where(all_present(experiment.subscores)), models)
@@ -76,7 +82,7 @@ def apply_scorer(rows: DataFrame, scorer: Scorer) -> DataFrame:
     return nan_to_null(scored, ["score"]).unionByName(rows.where(~is_complete), allowMissingColumns=True)
 
 
-def committee(models: Iterable[LinearModel]) -> Column:
+def committee(models: Iterable[Model]) -> Column:
     """A non-linear scorer: the median of the models' scores, so that no single model can sway it."""
     scores = [model.score() for model in models]
     middle = F.slice(F.sort_array(F.array(*scores)), (len(scores) + 1) // 2, 2 - len(scores) % 2)

@@ -24,14 +24,17 @@ def load_library(spark: SparkSession, data: Data, output_dir: str | None = None)
     return output.write("assays", assay_table(experiment))
 
 
-def assign_windows(spark: SparkSession, data: Data, *, window_file: str | None = None, edge: float = 1.0) -> DataFrame:
+def assign_windows(
+    spark: SparkSession, data: Data, *, window_file: str | None = None, overlaps: str = "reject", edge: float = 1.0
+) -> DataFrame:
     """Find the isolation window in which each precursor is fragmented.
 
     A shared border belongs to the upper window. `near_upper_edge` marks precursors less than `edge`
     below the window's end, whose heavier isotopes fall outside it. Windows come from the experiment
-    or from a tab-separated `window_file`.
+    or from a tab-separated `window_file`. If they overlap, that is an error unless `overlaps` is "margin",
+    which chooses the window whose ends are furthest away.
     """
-    experiment = Experiment.of(spark, data).with_window_file(window_file)
+    experiment = Experiment.of(spark, data).with_window_file(window_file, overlaps)
     precursors = experiment.precursors.select("precursor_id", "precursor_mz")
     assigned = with_window(precursors, "precursor_mz", experiment.windows)
     return assigned.withColumn("near_upper_edge", F.col("mz_end") - F.col("precursor_mz") < edge)

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ionloom.functions.linear import LinearModel
 from ionloom.operators import peakgroups
 from ionloom.operators.discriminant import learn_model
 from ionloom.operators.fdr import with_pvalues
 from ionloom.operators.scores import Scores
-from ionloom.schemas import PEAKGROUP_SUBSCORES
+from ionloom.plans.ingest import stack_databases
 from ionloom.settings import Cutoffs, Learning
 from ionloom.sources.experiment import Data, Experiment
-from ionloom.sources.models import model_table, save_models
+from ionloom.sources.models import save_models
 from ionloom.sources.output import Output
-from ionloom.staging import stage
+from ionloom.staging import local_table, stage
 
 EXPORT_ORDER = ["precursor_id", "rt", "feature_id"]
 
@@ -52,24 +55,59 @@ def learn_peakgroup_model(
 ) -> DataFrame:
     """Learn linear weights for the peak-group sub-scores from a pooled sample of the runs.
 
-    Writes the model `peakgroup` to `model_weights`, and the confident targets of each iteration to
-    `learning_progress`.
+    Every `var_*` column of `features` that has a value is an input. Writes `pooled_sample`, the model
+    `peakgroup` to `model_weights`, and the confident targets of each iteration to `learning_progress`.
     """
-    experiment = Experiment.of(spark, data)
-    sample = peakgroups.subsample(experiment.features, learning.ratio, learning.seed)
-    usable = peakgroups.usable_features(sample, experiment.precursors)
-    model = learn_and_save(usable, Output(spark, output_dir), learning)
-    return model_table(spark, {"peakgroup": model}).drop("model_id")
-
+    experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
+    inputs = _reported_inputs(experiment, experiment.peakgroup_subscores, output)
+    return save_models(output, {"peakgroup": learn_from_sample(experiment, inputs, output, learning)}).drop("model_id")
+
+
+def ms1ms2_scoring_workflow(
+    spark: SparkSession,
+    database_dir: str,
+    data: Data,
+    output_dir: str | None = None,
+    *,
+    model_id: str = "peakgroup",
+    learning: Learning = Learning(),
+) -> DataFrame:
+    """Learn and apply the peak-group model on whatever MS1 and MS2 sub-scores the run databases hold.
 
-def learn_and_save(sample: DataFrame, output: Output, learning: Learning) -> LinearModel:
-    """Learn from pooled `usable_features`, and store the model and its progress."""
-    learned = learn_model(sample, PEAKGROUP_SUBSCORES, learning)
+    `data` holds the library. The inputs are the sub-scores that every file has and that have a value somewhere;
+    `subscore_issues` and `empty_subscores` name the others. Writes the tables of `ingest_run_databases` and
+    `learn_peakgroup_model`, and `scored_peakgroups` split by run, with all inputs. Returns the scored peak groups.
+    """
+    output = Output(spark, output_dir)
+    features, _, subscores = stack_databases(database_dir, output)
+    experiment = Experiment.of(spark, data).with_tables(features=features)
+    inputs = _reported_inputs(experiment, subscores.of_features, output)
+    model = learn_from_sample(experiment, inputs, output, learning)
+    save_models(output, {model_id: model})
+
+    key = ["run_id", "feature_id", "precursor_id", "decoy"]
+    usable = peakgroups.usable_features(experiment.features, experiment.precursors, inputs)
+    ranked = peakgroups.with_run_qvalues(usable.select(*key, *inputs, model.score().alias("score")))
+    scored = output.write("scored_peakgroups", ranked, by="run_id")
+    return scored.select(*key, F.lit(len(inputs)).alias("n_inputs"), "score", "qvalue")
+
+
+def learn_from_sample(experiment: Experiment, inputs: Sequence[str], output: Output, learning: Learning) -> LinearModel:
+    """Learn from a pooled sample of the experiment's features, and store the sample and the progress."""
+    usable = peakgroups.usable_features(experiment.features, experiment.precursors, inputs)
+    sample = output.write("pooled_sample", peakgroups.learning_sample(usable, learning.ratio, learning.seed))
+    learned = learn_model(sample, inputs, learning)
     output.write("learning_progress", learned.progress.coalesce(1))
-    save_models(output, {"peakgroup": learned.model})
     return learned.model
 
 
+def _reported_inputs(experiment: Experiment, subscores: Sequence[str], output: Output) -> list[str]:
+    inputs = peakgroups.filled_subscores(experiment.features, subscores)
+    empty = local_table(output.spark, [(name,) for name in subscores if name not in inputs], {"subscore": "string"})
+    output.report("empty_subscores", empty.coalesce(1), "sub-scores have no value and were left out")
+    return inputs
+
+
 def score_peakgroups(
     spark: SparkSession, data: Data, output_dir: str | None = None, *, model_id: str = "peakgroup"
 ) -> DataFrame:

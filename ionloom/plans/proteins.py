@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ionloom.operators.matrix import LINES, QUANTITY_TITLES, check_run_names, export_matrix, matrix_cells, pivot_runs
+from ionloom.operators.matrix import (
+    LINES,
+    QUANTITY_TITLES,
+    check_run_names,
+    export_matrix,
+    pivot_runs,
+    spread_over_runs,
+)
 from ionloom.operators.proteins import protein_quantities
 from ionloom.plans.quantification import quant_matrix
 from ionloom.settings import Cutoffs
@@ -48,4 +55,4 @@ def roll_up_proteins(spark: SparkSession, matrix: DataFrame | str, output_dir: s
 
 def _read_cells(spark: SparkSession, path: str) -> DataFrame:
     lines, runs = read_wide_table(spark, path, {name: LINES[name] for name in QUANTITY_TITLES}, "intensities")
-    return matrix_cells(lines, runs)
+    return spread_over_runs(lines, lines["intensities"], runs)

@@ -5,15 +5,11 @@ They read the experiment's `mzml_spectra` table, which `stage_mzml_files` makes
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ionloom.functions.columns import named
-from ionloom.operators.assays import with_window
-from ionloom.operators.scans import number_cycles
-from ionloom.schemas import PEAKS
+from ionloom.operators.scans import scan_peaks, with_scan_window
 from ionloom.sources import mzml
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
@@ -53,39 +49,33 @@ def ingest_spectra(spark: SparkSession, data: Data, output_dir: str | None = Non
     return output.write("spectrum_peaks", peaks, by="run_id", is_clustered=True)
 
 
-def convert_spectra(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+def convert_spectra(
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    *,
+    window_file: str | None = None,
+    overlaps: str = "reject",
+) -> DataFrame:
     """Turn uploaded spectra into the `peaks` table that extraction reads.
 
     A fragment scan gets the isolation window that holds its target m/z, and cycles are counted over all
     scans, damaged ones included. Files that share a run name are kept apart by a suffix made from their
     paths. Writes `peaks` split by run, `quarantine`, and `name_clashes` with the names used.
     """
-    output = Output(spark, output_dir)
-    return output.write("peaks", converted_peaks(Experiment.of(spark, data), output), by="run_id", is_clustered=True)
-
-
-def converted_peaks(experiment: Experiment, output: Output) -> DataFrame:
-    """The rows of `convert_spectra`, clustered by run. Writes its two reports."""
+    experiment, output = Experiment.of(spark, data).with_window_file(window_file, overlaps), Output(spark, output_dir)
     windows = experiment.windows
     spectra, clashes = _decode_and_report(experiment, output)
-    indexed = spectra.where("spectrum_index IS NOT NULL").withColumn("target", F.col("scan.isolation_mz"))
-    scans, is_ms1 = with_window(indexed, "target", windows), F.col("scan.ms_level") == 1
-    slot = F.when(is_ms1, -math.inf).otherwise(F.col("mz_start"))
-    cycles = number_cycles(scans.select(*mzml.SPECTRUM_KEY, slot.alias("slot"), "scan.rt"))
-
-    good = scans.where("problem IS NULL").join(lookup(clashes.drop("run_id")), "file_path", "left")
-    named_scans = good.join(cycles, mzml.SPECTRUM_KEY).withColumns(
-        {"run_id": F.coalesce("distinct_run_id", "run_id"), "window_id": F.when(~is_ms1, F.col("window_id"))}
-    )
-    points = F.inline(F.arrays_zip("mz", "intensity"))
-    peaks = named_scans.hint("rebalance", "run_id").select("run_id", "cycle_no", "ms_level", "window_id", "rt", points)
-    return peaks.selectExpr(*PEAKS)
+    renamed = spectra.join(lookup(clashes.drop("run_id")), "file_path", "left")
+    scans = with_scan_window(renamed.withColumn("run_id", F.coalesce("distinct_run_id", "run_id")), windows)
+    return output.write("peaks", scan_peaks(scans), by="run_id", is_clustered=True)
 
 
 def _decode_and_report(experiment: Experiment, output: Output) -> tuple[DataFrame, DataFrame]:
     spectra = stage(mzml.decode_spectra(mzml.distinct_deliveries(experiment.mzml_spectra)))
     output.report("quarantine", mzml.bad_spectra(spectra), "damaged spectra were set aside")
     uploads = mzml.with_name_clash(spectra.select("run_id", "file_path").distinct())
-    distinct_name = F.concat_ws("-", "run_id", F.substring(F.sha2("file_path", 256), 1, 12)).alias("distinct_run_id")
+    suffix = F.substring(F.sha2("file_path", 256), 1, mzml.SUFFIX_DIGITS)
+    distinct_name = F.concat_ws("-", "run_id", suffix).alias("distinct_run_id")
     clashes = uploads.where("name_clash").select("run_id", "file_path", distinct_name)
     return spectra, output.report("name_clashes", clashes, "files share a run name with another")

@@ -38,6 +38,7 @@ FRAGMENT_MEASUREMENTS = ("area_intensity", "total_area_intensity", "apex_intensi
 CLASSIFIER_INPUTS = (*FRAGMENT_SUBSCORES, "rt_length")
 CLASSIFIER_IDS = ("baseline", "confident", "precision_90", "qvalue_cutoff")
 
+# The usual sub-scores of a peak group. Here too, others are found by their prefix.
 PEAKGROUP_SUBSCORES = (
     "var_ms2_library_corr",
     "var_ms2_library_rmsd",
@@ -99,6 +100,15 @@ MZML_SPECTRA = {"file_path": "string", "spectrum_index": "bigint", "received_at"
 ISOLATION_WINDOWS = {"window_id": "bigint", **_typed("double", "mz_start", "mz_end")}
 SAMPLE_SHEET = {**_typed("string", "run_id", "sample_group"), "relative_amount": "double"}
 MODEL_WEIGHTS = {**_typed("string", "model_id", "feature"), **_typed("double", "mean", "scale", "weight", "intercept")}
+MODEL_TREES = {
+    "model_id": "string",
+    **_typed("int", "tree_no", "node_no"),
+    "feature": "string",
+    "threshold": "double",
+    **_typed("int", "below", "above"),
+    "value": "double",
+    "inputs": "array<string>",
+}
 
 # The columns of the text tables that are exchanged with other tools, in file order.
 FRAGMENT_TABLE = {
@@ -113,6 +123,14 @@ FRAGMENT_TABLE = {
     **_typed("double", "peptide_qvalue", "protein_qvalue"),
 }
 SCORED_FRAGMENT_TABLE = {**FRAGMENT_TABLE, **_typed("double", "fragment_score", "fragment_qvalue")}
+PEAKGROUP_EXPORT = {
+    **_typed("bigint", "feature_id", "precursor_id"),
+    "modified_sequence": "string",
+    "charge": "bigint",
+    "proteins": "string",
+    "decoy": "int",
+    **_typed("double", "rt", "intensity", "score", "qvalue"),
+}
 GLOBAL_TABLE = {
     "protein_id": "bigint",
     "protein_accession": "string",
@@ -149,6 +167,11 @@ def classifier_inputs(columns: Iterable[str]) -> list[str]:
     return [*subscores_in(columns), "rt_length"]
 
 
+def feature_layout(columns: Iterable[str]) -> dict[str, str]:
+    """The layout of `features` with any further sub-scores among `columns`."""
+    return {**FEATURES, **_typed("double", *subscores_in(columns))}
+
+
 def with_subscores(layout: Layout, columns: Iterable[str]) -> dict[str, str]:
     """A fragment layout in which the sub-scores among `columns` take the place of the usual ones."""
     found = _typed("double", *subscores_in(columns))

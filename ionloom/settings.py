@@ -53,6 +53,25 @@ class Refit:
             raise ValueError("cross-validation needs at least two folds and one iteration")
 
 
+@dataclass(frozen=True)
+class Boosting:
+    """How a tree ensemble is grown. The edges of each input's `n_bins` come from about `edge_sample` rows."""
+
+    n_trees: int = 20
+    depth: int = 4
+    rate: float = 0.2
+    min_leaf_rows: int = 50
+    n_bins: int = 64
+    edge_sample: int = 20_000
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.depth, self.min_leaf_rows) < 1 or not 0 < self.rate <= 1:
+            raise ValueError("trees, depth and rows per leaf must be at least 1, and the rate must lie in (0, 1]")
+        if not 2 <= self.n_bins <= self.edge_sample / 10:
+            raise ValueError("boosting needs at least two bins, and ten sampled rows for each")
+
+
 @dataclass(frozen=True)
 class Extraction:
     """How signal is pulled from spectra. Tolerances are inclusive half widths.

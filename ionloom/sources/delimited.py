@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import io
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -24,6 +26,13 @@ TEXT_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 Header = tuple[str, ...]
 
 
+def text_line(fields: Sequence[str], extension: str) -> str:
+    """Some fields as one line of a text table."""
+    line = io.StringIO()
+    csv.writer(line, delimiter=SEPARATORS[extension]).writerow(fields)
+    return line.getvalue().removesuffix("\r\n")
+
+
 def read_run_tables(spark: SparkSession, folder: str, layout: Layout, extension: str = "tsv") -> DataFrame:
     """All runs below `folder` as one table with `file_name` and `run_id`.
 
@@ -91,11 +100,10 @@ def _sources_by_header(spark: SparkSession, folder: str, extension: str) -> dict
 def _first_lines(spark: SparkSession, paths: list[str]) -> list[tuple[str, list[str]]]:
     """The first lines of the files, each with the sources that have it. Tasks read them.
 
-    In a store that only the JVM can open, the application reads one file of each run instead.
+    In a store that only the JVM can open, the application reads them one by one instead.
     """
     if not is_reachable(paths[0]):
-        examples = {source_of(path): path for path in paths}
-        return [(files.first_line(spark, path), [source]) for source, path in examples.items()]
+        return [(files.first_line(spark, path), [source_of(path)]) for path in paths]
     listed = local_table(spark, [(path, source_of(path)) for path in paths], {"path": "string", "source": "string"})
     lines = listed.select(F.arrow_udf(_read_first_lines, "string")("path").alias("line"), "source")
     return lines.groupBy("line").agg(F.collect_set("source")).collect()

@@ -8,16 +8,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PARTIAL_DIGESTS = {"name": "string", "run_id": "string", "n_rows": "bigint", "xor": "bigint", "total": "bigint"}
+
 
 class Digests:
-    """One scan without a wide shuffle. Neither the order of rows nor their division into files matters."""
+    """One scan without a wide shuffle. Neither the order of rows nor their division into files matters.
+
+    `known` has `partial_digests` of further rows. A table of mzML spectra has its `file_path` in place of a run.
+    """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
-        hashed = reduce(DataFrame.union, (_hashed(name, rows) for name, rows in tables.items()))
-        # Copies cancel in the XOR, so a sum of leading bits, which cannot overflow, goes with it.
-        figures = F.count("*"), F.bit_xor("hash"), F.sum(F.shiftright("hash", 44))
-        parts = hashed.groupBy("name", "run_id").agg(*figures).collect()
-        self._parts = {(name, run): digest for name, run, *digest in parts}
+    def __init__(self, tables: Mapping[str, DataFrame], known: DataFrame | None = None):
+        parts = [partial_digests(name, rows) for name, rows in tables.items()]
+        parts += [] if known is None else [known.where("n_rows > 0").selectExpr(*PARTIAL_DIGESTS)]
+        figures = F.sum("n_rows"), F.bit_xor("xor"), F.sum("total")
+        whole = reduce(DataFrame.union, parts).groupBy("name", "run_id").agg(*figures).collect()
+        self._parts = {(name, run): digest for name, run, *digest in whole}
 
     def runs(self, name: str) -> list[str]:
         """The runs that occur in a table, in code-point order."""
@@ -32,7 +37,12 @@ class Digests:
         return {run: repr([self._parts.get((name, run)) for name in names]) for run in runs}
 
 
-def _hashed(name: str, rows: DataFrame) -> DataFrame:
-    values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in sorted(rows.columns))
-    run = "run_id" if "run_id" in rows.columns else "string(NULL)"
-    return rows.selectExpr(f"'{name}' AS name", f"{run} AS run_id", f"xxhash64({values}) AS hash")
+def partial_digests(name: str, rows: DataFrame, *by: str) -> DataFrame:
+    """The digest of each run's rows, apart for each value of the further columns `by`. Such parts add up."""
+    content = sorted(set(rows.columns) - set(by))
+    values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in content)
+    run = next((column for column in ("run_id", "file_path") if column in content), "string(NULL)")
+    hashed = rows.selectExpr(f"'{name}' AS name", f"{run} AS run_id", f"xxhash64({values}) AS hash", *by)
+    # Copies cancel in the XOR, so a sum of leading bits, which cannot overflow, goes with it.
+    figures = "count(*) AS n_rows", "bit_xor(hash) AS xor", "sum(shiftright(hash, 44)) AS total"
+    return hashed.groupBy("name", "run_id", *by).agg(*map(F.expr, figures))

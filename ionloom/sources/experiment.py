@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ionloom import schemas
 from ionloom.functions.columns import nan_to_null
 from ionloom.functions.linear import LinearModel
+from ionloom.functions.trees import TreeEnsemble
 from ionloom.sources import files
-from ionloom.sources.digests import Digests
 from ionloom.sources.models import find_models
+from ionloom.sources.tree_models import find_ensembles
 from ionloom.sources.windows import IsolationWindow, collect_windows, read_window_file
 from ionloom.staging import local_table, stage_split
 
 Folders = str | Sequence[str]
+Model = LinearModel | TreeEnsemble
 
 LIBRARY = ("proteins", "peptides", "peptide_protein_mapping", "precursors", "transitions")
 MEASUREMENTS = ("features", "feature_transitions")
@@ -38,6 +40,7 @@ _TABLES = {
     "sample_sheet": (schemas.SAMPLE_SHEET, ("relative_amount",)),
     "isolation_windows": (schemas.ISOLATION_WINDOWS, ()),
     "model_weights": (schemas.MODEL_WEIGHTS, ()),
+    "model_trees": (schemas.MODEL_TREES, ()),
 }
 
 
@@ -71,6 +74,8 @@ class Experiment:
         self._given = tables
         self._opened: dict[str, DataFrame] = {}
         self._runs: list[str] | None = None
+        self._files: dict[str, Column] = {}
+        self._overlaps = "reject"
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Experiment:
@@ -80,9 +85,20 @@ class Experiment:
     def only_runs(self, runs: Sequence[str]) -> Experiment:
         """The same experiment without the rows of any other run."""
         narrowed = self.with_tables()
-        narrowed._runs = [run for run in runs if self._runs is None or run in self._runs]
+        narrowed._runs = list(runs) if self._runs is None else sorted(set(runs).intersection(self._runs))
         return narrowed
 
+    def only_files(self, conditions: Mapping[str, Column]) -> Experiment:
+        """The same experiment with some stored tables cut down to the files whose `_metadata` meets a condition."""
+        narrowed = self.with_tables()
+        narrowed._files = {**self._files, **conditions}
+        narrowed._opened = {name: rows for name, rows in self._opened.items() if name not in conditions}
+        return narrowed
+
+    def has_run(self) -> Column:
+        """Whether a row's `run_id` is one of this experiment's. Rows of no run belong to every part of it."""
+        return F.lit(True) if self._runs is None else F.col("run_id").isin(self._runs) | F.isnull("run_id")
+
     def split_by_run(self, *names: str) -> Experiment:
         """The same experiment with the named tables in one folder per run, so that `only_runs` reads no others.
 
@@ -103,7 +119,7 @@ class Experiment:
         """The same experiment with the tables that `folder` holds laid over it."""
         given = {name: rows for name, rows in self._given.items() if not Experiment(self.spark, folder)._paths(name)}
         covered = Experiment(self.spark, [folder, *self.folders], **given)
-        covered._runs = self._runs
+        covered._runs, covered._overlaps = self._runs, self._overlaps
         return covered
 
     def reopened(self) -> Experiment:
@@ -112,31 +128,41 @@ class Experiment:
         fresh._opened.clear()
         return fresh
 
-    def with_window_file(self, path: str | None) -> Experiment:
-        """The same experiment with the isolation windows of a tab-separated file, if one is named."""
+    def with_window_file(self, path: str | None, overlaps: str = "reject") -> Experiment:
+        """The same experiment with the windows of a tab-separated file, if one is named, and one of `OVERLAP_RULES`."""
+        other = self.with_tables()
+        other._overlaps = overlaps
         if path is None:
-            return self
-        windows = local_table(self.spark, read_window_file(self.spark, path), schemas.ISOLATION_WINDOWS)
-        return self.with_tables(isolation_windows=windows)
+            return other
+        windows = local_table(self.spark, read_window_file(self.spark, path, overlaps), schemas.ISOLATION_WINDOWS)
+        return other.with_tables(isolation_windows=windows)
 
     def with_tables(self, **tables: DataFrame) -> Experiment:
         """The same experiment with some tables swapped, for example for one batch of runs."""
         other = Experiment(self.spark, self.folders, **{**self._given, **tables})
         other._opened = {name: rows for name, rows in self._opened.items() if name not in tables}
-        other._runs = self._runs
+        other._runs, other._files, other._overlaps = self._runs, self._files, self._overlaps
         return other
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            rows = self._given[name] if name in self._given else self._read(name, self.path(name))
-            if name == "imported_scores" and "run_id" not in rows.columns:
-                rows = rows.withColumn("run_id", F.lit(None).cast("string"))
-            missing_as_nan = [*_TABLES[name][1], *schemas.subscores_in(rows.columns)]
-            self._opened[name] = nan_to_null(rows, missing_as_nan) if missing_as_nan else rows
+            given = self._given.get(name)
+            self._opened[name] = self.scan(name, self._files.get(name)) if given is None else _cleaned(name, given)
         rows = self._opened[name]
-        if self._runs is None or "run_id" not in rows.columns:
-            return rows
-        return rows.where(F.col("run_id").isin(self._runs) | F.isnull("run_id"))
+        return rows if self._runs is None or "run_id" not in rows.columns else rows.where(self.has_run())
+
+    def has(self, name: str) -> bool:
+        return name in self._given or bool(self._paths(name))
+
+    def is_stored(self, name: str) -> bool:
+        """Whether the table comes from the folders, and not from a DataFrame that stands in for it."""
+        return name not in self._given
+
+    def scan(self, name: str, of_files: Column | None, *origin: Column) -> DataFrame:
+        """All runs of a stored table, listed anew. The condition and the further columns may use `_metadata`."""
+        rows = self._read(name, self.path(name))
+        chosen = rows if of_files is None else rows.where(of_files)
+        return _cleaned(name, chosen.select("*", *origin))
 
     def path(self, name: str) -> str:
         """Where the table is stored. Fails if no folder has it."""
@@ -145,44 +171,48 @@ class Experiment:
             raise FileNotFoundError(f"no table {name}.parquet in {self.folders}")
         return paths[0]
 
-    def digests(self, *names: str) -> Digests:
-        """The content of the named tables, digested run by run. Fails if a table is missing."""
-        return Digests({name: self.table(name) for name in names})
-
-    def fingerprint(self, *names: str) -> int | None:
-        """A value that changes when a file of the named tables is added, removed or rewritten. It reads no rows."""
-        stored = [self.path(name) for name in names if name not in self._given]
-        return files.fingerprint(self.spark, stored) if stored else None
-
     @cached_property
     def subscores(self) -> list[str]:
         """The sub-scores of the fragments; the usual ones if the experiment has no fragments yet."""
-        has_fragments = "feature_transitions" in self._given or self._paths("feature_transitions")
+        has_fragments = self.has("feature_transitions")
         return schemas.subscores_in(self.feature_transitions.columns if has_fragments else schemas.FRAGMENT_SUBSCORES)
 
+    @cached_property
+    def peakgroup_subscores(self) -> list[str]:
+        """The sub-scores of the features; the usual ones if the experiment has no features yet."""
+        return schemas.subscores_in(self.features.columns if self.has("features") else schemas.PEAKGROUP_SUBSCORES)
+
     @cached_property
     def windows(self) -> list[IsolationWindow]:
-        """The isolation windows by m/z, checked to be few and free of overlaps."""
-        return collect_windows(self.isolation_windows)
+        """The isolation windows by m/z, checked to be few, not empty, and free of overlaps unless those are allowed."""
+        return collect_windows(self.isolation_windows, self._overlaps)
 
-    def classifiers(self, model_ids: Sequence[str]) -> dict[str, LinearModel]:
+    def classifiers(self, model_ids: Sequence[str]) -> dict[str, Model]:
         """Stored fragment classifiers by id."""
         return self._models(model_ids, schemas.classifier_inputs(self.subscores))
 
-    def classifier(self, model_id: str, fragments: DataFrame | None = None) -> LinearModel:
+    def classifier(self, model_id: str, fragments: DataFrame | None = None) -> Model:
         """A stored classifier that fits the columns of `fragments`, by default those of the experiment's own."""
         columns = self.subscores if fragments is None else fragments.columns
         return self._models([model_id], schemas.classifier_inputs(columns))[model_id]
 
-    def peakgroup_model(self, model_id: str) -> LinearModel:
-        return self._models([model_id], schemas.PEAKGROUP_SUBSCORES)[model_id]
-
-    def _models(self, model_ids: Sequence[str], inputs: Sequence[str]) -> dict[str, LinearModel]:
-        found: dict[str, LinearModel] = {}
-        for path in reversed(self._paths("model_weights")):
-            found |= find_models(self._read("model_weights", path), model_ids, inputs)
+    def peakgroup_model(self, model_id: str) -> Model:
+        return self._models([model_id], self.peakgroup_subscores)[model_id]
+
+    def _models(self, model_ids: Sequence[str], inputs: Sequence[str]) -> dict[str, Model]:
+        """Each model from the first folder that has it, as linear weights or as trees."""
+        found: dict[str, Model] = {}
+        for folder in self.folders:
+            wanted, here = [name for name in model_ids if name not in found], Experiment(self.spark, folder)
+            linear, trees = (
+                find(here.table(table), wanted, inputs) if wanted and here.has(table) else {}
+                for table, find in (("model_weights", find_models), ("model_trees", find_ensembles))
+            )
+            if both := sorted(linear.keys() & trees.keys()):
+                raise ValueError(f"{folder} holds both a linear model and trees under the ids {both}")
+            found |= linear | trees
         if missing := [name for name in model_ids if name not in found]:
-            raise ValueError(f"no model {missing} in model_weights of {self.folders}")
+            raise ValueError(f"no model {missing} in model_weights or model_trees of {self.folders}")
         return {name: found[name] for name in model_ids}
 
     def _paths(self, name: str) -> list[str]:
@@ -193,6 +223,8 @@ class Experiment:
         layout = _TABLES[name][0]
         if name == "feature_transitions":
             layout = schemas.with_subscores(layout, [*layout, *self._stored_columns(path)])
+        elif name == "features":
+            layout = schemas.feature_layout(self._stored_columns(path))
         return self.spark.read.schema(schemas.ddl(layout)).parquet(files.literal_path(path)).selectExpr(*layout)
 
     def _stored_columns(self, path: str) -> list[str]:
@@ -202,4 +234,11 @@ class Experiment:
         return [name.lower() for name in self.spark.read.parquet(files.literal_path(path)).columns]
 
 
+def _cleaned(name: str, rows: DataFrame) -> DataFrame:
+    if name == "imported_scores" and "run_id" not in rows.columns:
+        rows = rows.withColumn("run_id", F.lit(None).cast("string"))
+    missing_as_nan = [*_TABLES[name][1], *schemas.subscores_in(rows.columns)]
+    return nan_to_null(rows, missing_as_nan) if missing_as_nan else rows
+
+
 Data = Folders | Experiment

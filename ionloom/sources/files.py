@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Callable
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 _SKIPPED_FOLDERS = ("_temporary", "_drafts", "_replaced")
-_STATUS = re.compile(r"FileStatus\{path=(.*?); isDirectory=(true|false)", re.DOTALL)
+_STATUS = re.compile(
+    r"FileStatus\{path=(.*?); isDirectory=(?:true|false; length=(\d+).*?); modification_time=(-?\d+)", re.DOTALL
+)
+
+
+class FileState(NamedTuple):
+    size: int
+    modified_ms: int
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -73,8 +82,8 @@ def absolute(spark: SparkSession, path: str) -> str:
     return (file_system.resolvePath(location) if is_there else file_system.makeQualified(location)).toString()
 
 
-def _entries(spark: SparkSession, folders: list[str]) -> list[tuple[str, bool]]:
-    """The paths directly inside some folders, and whether each is a folder.
+def _entries(spark: SparkSession, folders: list[str]) -> list[tuple[str, FileState | None]]:
+    """The paths directly inside some folders, each with its state or, for a folder, None.
 
     Names cross into the JVM and back as one string each way, so the calls do not grow with the files.
     """
@@ -83,26 +92,38 @@ def _entries(spark: SparkSession, folders: list[str]) -> list[tuple[str, bool]]:
     names = commons.StringUtils.split("\0".join(folders), "\0", -1)
     locations = jvm.org.apache.hadoop.util.StringUtils.stringToPath(names)
     statuses = commons.ArrayUtils.toString(file_system.listStatus(locations))
-    return [(path, is_folder == "true") for path, is_folder in _STATUS.findall(statuses)]
+    return [(path, FileState(int(size), int(time)) if size else None) for path, size, time in _STATUS.findall(statuses)]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path, _ in _entries(spark, [folder])]
 
 
-def list_files(spark: SparkSession, folder: str, extension: str) -> list[str]:
-    """The files at any depth below `folder` with this extension, sorted.
+def states_below(
+    spark: SparkSession, folders: list[str], skips: Callable[[str], bool] = _SKIPPED_FOLDERS.__contains__
+) -> dict[str, FileState]:
+    """The files at any depth below some folders, but for names with a leading dot and folders that `skips` names.
 
-    Names that start with a dot, and the folders of unfinished or replaced output, are skipped.
-    Unlike in Spark's own listing, any other name that starts with an underscore counts.
+    By default these are the folders of unfinished or replaced output. Unlike in Spark's own listing, any other
+    name that starts with an underscore counts.
     """
-    found, folders = [], [absolute(spark, folder)] if exists(spark, folder) else []
+    found = {}
     while folders:
-        named = [(path, path.rpartition("/")[2], is_folder) for path, is_folder in _entries(spark, folders)]
+        named = [(path, path.rpartition("/")[2], state) for path, state in _entries(spark, folders)]
         visible = [entry for entry in named if not entry[1].startswith(".")]
-        found += [path for path, name, is_folder in visible if not is_folder and name.endswith(f".{extension}")]
-        folders = [path for path, name, is_folder in visible if is_folder and name not in _SKIPPED_FOLDERS]
-    return sorted(found)
+        found |= {path: state for path, _, state in visible if state}
+        folders = [path for path, name, state in visible if not state and not skips(name)]
+    return found
+
+
+def file_states(spark: SparkSession, folder: str, extension: str) -> dict[str, FileState]:
+    """Of `states_below` one folder, the files with this extension, sorted."""
+    found = states_below(spark, [absolute(spark, folder)] if exists(spark, folder) else [])
+    return {path: found[path] for path in sorted(found) if path.endswith(f".{extension}")}
+
+
+def list_files(spark: SparkSession, folder: str, extension: str) -> list[str]:
+    return list(file_states(spark, folder, extension))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -119,7 +140,11 @@ def remove_own(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
-    """A number that changes when a file below `paths` is added, removed or rewritten."""
-    listing = spark.read.load([literal_path(path) for path in paths], "binaryFile", recursiveFileLookup=True)
-    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+def listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per file that a scan of `paths` would read. Selecting its `_metadata` opens none of them."""
+    return spark.read.load([literal_path(path) for path in paths], "binaryFile", recursiveFileLookup=True)
+
+
+def digest(value: object) -> str:
+    """A short text that stands for settings or file states."""
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:32]

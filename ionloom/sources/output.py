@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ionloom.schemas import Layout, ddl
+from ionloom.schemas import Layout
 from ionloom.sources import files
-from ionloom.sources.delimited import SEPARATORS, TEXT_OPTIONS
+from ionloom.sources.delimited import SEPARATORS, TEXT_OPTIONS, text_line
+from ionloom.sources.split_tables import SplitTable
 from ionloom.staging import scratch_path
 
 log = logging.getLogger(__name__)
@@ -48,12 +48,14 @@ class Output:
             files.write_text(self.spark, mark, "")
         return path
 
-    def read(self, name: str, schema: StructType | Layout) -> DataFrame:
-        """A stored Parquet table; empty if it has not been written yet."""
-        if not isinstance(schema, StructType):
-            schema = StructType.fromDDL(ddl(schema))
-        paths = [files.literal_path(self.path(name))] if files.exists(self.spark, self.path(name)) else []
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*(f"`{n}`" for n in schema.names))
+    def split(self, name: str, by: str = "run_id") -> SplitTable:
+        return SplitTable(self.spark, self.path(name), by)
+
+    def read(
+        self, name: str, schema: StructType | Layout, values: Iterable[str] | None = None, by: str = "run_id"
+    ) -> DataFrame:
+        """A stored Parquet table, or just some `values` of `by` in it; empty if it has not been written yet."""
+        return self.split(name, by).read(schema, values)
 
     def write(self, name: str, rows: DataFrame, by: str | None = None, *, is_clustered: bool = False) -> DataFrame:
         """Store `rows` as a Parquet table and return a scan of it."""
@@ -62,7 +64,9 @@ class Output:
 
     def report(self, name: str, rows: DataFrame, complaint: str) -> DataFrame:
         """Write a table of problems, and warn with their number and `complaint` if there are any."""
-        stored = self.write(name, rows)
+        return self.warn(name, self.write(name, rows), complaint)
+
+    def warn(self, name: str, stored: DataFrame, complaint: str) -> DataFrame:
         if count := stored.count():
             log.warning("%d %s; see %s", count, complaint, self.path(name))
         return stored
@@ -72,10 +76,23 @@ class Output:
     ) -> DataFrame:
         """Make `rows` all that the table holds for these `values` of `by`, and return them as stored.
 
-        The files of other values are not touched.
+        The files of other values are neither touched nor listed.
         """
         self._publish_subfolders(self.claim(name), table_writer(rows, by, is_clustered), by, values)
-        return self.read(name, rows.schema).where(F.col(by).isin(*values))
+        return self.read(name, rows.schema, values, by)
+
+    def extend(self, name: str, rows: DataFrame, batch_no: int, *, is_clustered: bool = False) -> None:
+        """Add `rows` to their runs' folders as the subfolder `batch_no`. A batch written again replaces itself."""
+        table, draft = self.claim(name), self._draft(table_writer(rows, "run_id", is_clustered))
+        for folder in SplitTable(self.spark, draft).subfolders().values():
+            self._put(f"{draft}/{folder}", f"{table}/{folder}/batch_no={batch_no}")
+        files.remove_own(self.spark, draft)
+
+    def keep_only(self, name: str, values: Collection[str], by: str = "run_id") -> None:
+        """Take all other values of `by` out of a table, as if they had been replaced by nothing."""
+        for value, folder in self.split(name, by).subfolders().items():
+            if value not in values:
+                self._retire(f"{self.claim(name)}/{folder}")
 
     def export(
         self,
@@ -105,14 +122,35 @@ class Output:
         else:
             self._publish_subfolders(path, writer, by, only)
 
+    def export_lines(self, name: str, tables: Mapping[str, DataFrame], header: Sequence[str]) -> None:
+        """Write a tab-separated table from ordered rows that are finished `text`, keyed by subfolder or by "".
+
+        Such a table passes through Spark as a single column, so its width costs the planner nothing.
+        """
+        path, draft, title = self.claim(name, "tsv"), self._draft_path(), f"{text_line(header, 'tsv')}\n"
+        opens_part = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+        text = F.when(opens_part, F.concat(F.lit(title), "text")).otherwise(F.col("text"))
+        for subfolder, lines in tables.items():
+            lines.select(text).write.option("maxRecordsPerFile", 0).text(f"{draft}/{subfolder}", compression="none")
+        for part, state in files.file_states(self.spark, draft, "txt").items():
+            if not state.size:
+                files.write_text(self.spark, part, title)
+            files.move(self.spark, part, f"{part.removesuffix('txt')}tsv")
+        files.write_text(self.spark, f"{draft}/_SUCCESS", "")
+        self._put(draft, path)
+
     def publish(self, path: str, writer: DataFrameWriter) -> None:
         """Put what `writer` saves at `path`: a claimed table, or a folder inside one."""
         if files.exists(self.spark, path):
-            draft = self._draft(writer)
-            self._retire(path)
-            files.move(self.spark, draft, path)
+            self._put(self._draft(writer), path)
         else:
             writer.save(path)
+            self._made_here.add(path)
+
+    def _put(self, draft: str, path: str) -> None:
+        if files.exists(self.spark, path):
+            self._retire(path)
+        files.move(self.spark, draft, path)
         self._made_here.add(path)
 
     def _publish_subfolders(self, table: str, writer: DataFrameWriter, by: str, values: Sequence[str]) -> None:
@@ -131,10 +169,12 @@ class Output:
         files.remove_own(self.spark, draft)
 
     def _draft(self, writer: DataFrameWriter) -> str:
-        path = f"{self.folder}/_drafts/{uuid.uuid4().hex}"
-        writer.save(path)
+        writer.save(path := self._draft_path())
         return path
 
+    def _draft_path(self) -> str:
+        return f"{self.folder}/_drafts/{uuid.uuid4().hex}"
+
     def _retire(self, path: str) -> None:
         """Make room at `path`. Only an interim version of this very job, such as a stream's, is not kept."""
         if path in self._made_here:
@@ -144,9 +184,7 @@ class Output:
             files.move(self.spark, path, f"{self.folder}/_replaced{path.removeprefix(self.folder)}@{moment}")
 
     def _subfolders(self, table: str, by: str) -> dict[str, str]:
-        """The name of a table's subfolder for each value of `by`."""
-        names = (name for name in files.list_names(self.spark, table) if name.startswith(f"{by}="))
-        return {unquote(name.removeprefix(f"{by}=")): name for name in names}
+        return SplitTable(self.spark, table, by).subfolders()
 
 
 def table_writer(rows: DataFrame, by: str | None = None, is_clustered: bool = False) -> DataFrameWriter:

@@ -7,7 +7,6 @@ that was done with others is done again.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import batched, count
@@ -20,7 +19,9 @@ from pyspark.sql.types import StructType
 from ionloom.schemas import Layout
 from ionloom.sources import files
 from ionloom.sources.experiment import Experiment
+from ionloom.sources.manifest import Manifest
 from ionloom.sources.output import Output
+from ionloom.sources.split_tables import NO_VALUE
 from ionloom.sources.upserts import BatchTable
 from ionloom.staging import local_table, short_lived_stages
 
@@ -29,10 +30,6 @@ _FINISHED_RUNS = {"run_id": "string", "attempt": "int", "revision": "int"}
 _LEDGER = {**_FINISHED_RUNS, "signature": "string", "inputs": "string"}
 
 
-def _signature(settings: tuple) -> str:
-    return hashlib.sha256(repr(settings).encode()).hexdigest()
-
-
 class Entry(NamedTuple):
     attempt: int = 1
     revision: int = 1
@@ -69,11 +66,19 @@ class Stages:
         self._finish(folder, schema=rows.schema.jsonValue(), note=note)
         return rows
 
+    def report(self, name: str, build: Callable[[], DataFrame], complaint: str) -> DataFrame:
+        """A `table` of problems. Every start warns with their number and `complaint` if there are any."""
+        return self.output.warn(name, self.table(name, build), complaint)
+
     def text(self, name: str, export: Callable[[], object], extension: str = "tsv") -> None:
         """Call `export`, which writes the text table `name`, if need be."""
+        self.once(name, export, extension)
+
+    def once(self, name: str, write: Callable[[], object], extension: str = "parquet") -> None:
+        """Call `write`, which writes all or part of the table `name` itself, if need be."""
         folder = self.output.path(name, extension)
         if not self._is_current(self._record(folder)):
-            export()
+            write()
             self._finish(folder)
 
     def note(self, name: str) -> object:
@@ -81,10 +86,10 @@ class Stages:
         return self._record(self.output.path(name)).get("note")
 
     def _is_current(self, record: dict) -> bool:
-        return record.get("signature") == _signature(self.settings)
+        return record.get("signature") == files.digest(self.settings)
 
     def _finish(self, folder: str, **record: object) -> None:
-        text = json.dumps({**record, "signature": _signature(self.settings)})
+        text = json.dumps({**record, "signature": files.digest(self.settings)})
         files.write_text(self.output.spark, f"{folder}/_FINISHED", text)
 
     def _record(self, folder: str) -> dict:
@@ -105,7 +110,7 @@ class RunLedger:
 
     def __init__(self, output: Output, name: str, *settings: object, inputs: Mapping[str, str] | None = None):
         self.output, self.inputs = output, dict(inputs or {})
-        self.signature = _signature(settings)
+        self.signature = files.digest(settings)
         self._table = BatchTable(output, name, _LEDGER)
         latest = F.max(F.struct("batch_no", "attempt", "revision", "signature", "inputs")).alias("latest")
         is_new = not files.exists(output.spark, output.path(name))
@@ -117,45 +122,80 @@ class RunLedger:
             if row.signature == self.signature and row.inputs in (None, self.inputs.get(row.run_id, row.inputs))
         }
         self.outdated = {row.run_id for row in rows} - self.runs.keys()
-
-    def pending(self, runs: Iterable[str], runs_per_commit: int = RUNS_PER_COMMIT) -> list[list[str]]:
-        """The unfinished ones of `runs`, in lots that are processed and recorded together."""
-        return [list(lot) for lot in batched((run for run in runs if run not in self.runs), runs_per_commit)]
+        self.recorded = {row.run_id: row.inputs for row in rows if row.signature}
+        self._entry_nos = {row.run_id: row.batch_no for row in rows}
+
+    def pending(self, runs: Iterable[str] | None = None, runs_per_commit: int = RUNS_PER_COMMIT) -> list[list[str]]:
+        """The unfinished ones of `runs`, by default of all, in lots that are processed and recorded together."""
+        unfinished = (run for run in (self.inputs if runs is None else runs) if run not in self.runs)
+        return [list(lot) for lot in batched(unfinished, runs_per_commit)]
+
+    def expect(self, inputs: Mapping[str, str]) -> None:
+        """Take on further runs, or new digests of known ones, while the job is running."""
+        for run in self.runs.keys() & inputs.keys():
+            if self.recorded[run] not in (None, inputs[run]):
+                del self.runs[run]
+        self.inputs |= inputs
+
+    def work_off(
+        self, process: Callable[[list[str]], object], entry: Entry = Entry(), runs_per_commit: int = RUNS_PER_COMMIT
+    ) -> None:
+        """Call `process` with each lot of unfinished runs, and record the lot."""
+        for lot in self.pending(runs_per_commit=runs_per_commit):
+            # Old entries are withdrawn first: they would match again if the old input came back.
+            self._withdraw(self.recorded.keys() & lot)
+            with short_lived_stages(self.output.spark):
+                process(lot)
+            self.record(lot, entry)
 
     def catch_up(
         self,
-        experiment: Experiment,
+        source: Experiment | Manifest,
         tables: Sequence[str],
         process: Callable[[Experiment, list[str]], object],
         entry: Entry = Entry(),
         runs_per_commit: int = RUNS_PER_COMMIT,
     ) -> None:
-        """Call `process` with the experiment narrowed to each lot of unfinished runs, and record the lot.
+        """As `work_off`, handing `process` the experiment narrowed to each lot as well.
 
         With several lots the named `tables` are first split by run, so that no lot scans the others' rows.
         """
-        lots = self.pending(self.inputs, runs_per_commit)
-        with short_lived_stages(self.output.spark):
-            source = experiment.split_by_run(*tables) if len(lots) > 1 else experiment
-            for lot in lots:
-                # Old entries are withdrawn first: they would match again if the old input came back.
-                if outdated := self.outdated.intersection(lot):
-                    self._append([(run, *entry, None, None) for run in outdated])
-                with short_lived_stages(self.output.spark):
-                    process(source.only_runs(lot), lot)
-                self.record(lot, entry)
+        if lots := self.pending(runs_per_commit=runs_per_commit):
+            with short_lived_stages(self.output.spark):
+                unfinished = source.only_runs([run for lot in lots for run in lot])
+                unfinished = unfinished.split_by_run(*tables) if len(lots) > 1 else unfinished
+                self.work_off(lambda lot: process(unfinished.only_runs(lot), lot), entry, runs_per_commit)
 
     def record(self, runs: Sequence[str], entry: Entry = Entry()) -> None:
         self._append([(run, *entry, self.signature, self.inputs.get(run)) for run in runs])
         self.runs |= dict.fromkeys(runs, entry)
+        self.recorded |= {run: self.inputs.get(run) for run in runs}
+        self._entry_nos |= dict.fromkeys(runs, self.entry_no)
+
+    def withdraw_absent(self, *names: str) -> None:
+        """Take the runs that the input no longer has out of the ledger, and then out of the named tables."""
+        self._withdraw(self.recorded.keys() - self.inputs.keys())
+        for name in names:
+            self.output.keep_only(name, {*self.inputs, NO_VALUE})
+
+    def versions(self) -> dict[str, str]:
+        """For each of the job's runs, a text that changes whenever it is written. A later step's `inputs`."""
+        return {run: files.digest((self.signature, self.recorded[run], self._entry_nos[run])) for run in self.inputs}
+
+    def _withdraw(self, runs: set[str]) -> None:
+        if runs:
+            self._append([(run, *Entry(), None, None) for run in runs])
+        for run in runs:
+            del self.recorded[run]
+            self.runs.pop(run, None)
 
     def _append(self, records: list[tuple]) -> None:
         self._table.write(local_table(self.output.spark, records, _LEDGER).coalesce(1), self.entry_no + 1)
         self.entry_no += 1
 
-    def read(self, name: str, layout: StructType | Layout) -> DataFrame:
-        """A per-run table of the output, without the runs that the input no longer has."""
-        return self.output.read(name, layout).where(F.col("run_id").isin(list(self.inputs)))
+    def read(self, name: str, layout: StructType | Layout, runs: Iterable[str] | None = None) -> DataFrame:
+        """Some runs of a per-run table of the output; by default all that the input still has."""
+        return self.output.read(name, layout, self.inputs if runs is None else runs)
 
     def stages(self, *settings: object) -> Stages:
         """Stages that draw on all runs, and so are built again when a run is added, redone or dropped."""

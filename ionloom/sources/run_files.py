@@ -37,7 +37,12 @@ def source_of(path: str) -> str:
 
 def find_run_files(spark: SparkSession, folder: str, extension: str) -> dict[str, str]:
     """Map each `*.<extension>` file below `folder` to its run. Fails if two sources name one run."""
-    runs = {path: run_of(path) for path in files.list_files(spark, folder, extension)}
+    return runs_of_files(files.list_files(spark, folder, extension), folder, extension)
+
+
+def runs_of_files(paths: Iterable[str], folder: str, extension: str) -> dict[str, str]:
+    """As `find_run_files`, for files that have been listed already."""
+    runs = {path: run_of(path) for path in paths}
     sources = defaultdict(set)
     for path, run in runs.items():
         sources[run].add(source_of(path))
@@ -69,18 +74,24 @@ def scannable(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     return readable
 
 
+def copied_paths(paths: Iterable[str], readable: Iterable[str]) -> dict[str, str]:
+    """For the files that `scannable` has copied, the original behind the `file_path` that `with_origin` gives."""
+    copies = ((path, copy) for path, copy in zip(paths, readable) if _COPY in copy)
+    return {f"{copy.rpartition('/')[0]}/{path.rpartition('/')[2]}": path for path, copy in copies}
+
+
 def with_origin(scan: DataFrame) -> DataFrame:
     """Add `file_path`, `file_name` and `run_id` to a scan of `scannable` paths."""
     uri = F.col("_metadata.file_path")
-    stored = _unescaped(F.substring_index(uri, "/", -1))
-    name = F.when(uri.contains(_COPY), _unescaped(F.substr(stored, F.lit(len(_COPY))))).otherwise(stored)
-    folder = _unescaped(F.regexp_replace(F.replace(uri, F.lit(":///"), F.lit(":/")), "[^/]*$", ""))
+    stored = unescaped(F.substring_index(uri, "/", -1))
+    name = F.when(uri.contains(_COPY), unescaped(F.substr(stored, F.lit(len(_COPY))))).otherwise(stored)
+    folder = unescaped(F.regexp_replace(F.replace(uri, F.lit(":///"), F.lit(":/")), "[^/]*$", ""))
     run_folder = F.nullif(F.regexp_extract(F.substring_index(uri, "/", -3), _RUN_FOLDER.pattern + "$", 2), F.lit(""))
-    run = F.coalesce(F.when(uri.contains("/part-"), _unescaped(_unescaped(run_folder))), run_name(name))
+    run = F.coalesce(F.when(uri.contains("/part-"), unescaped(unescaped(run_folder))), run_name(name))
     return scan.withColumns({"file_path": F.concat(folder, name), "file_name": name, "run_id": run})
 
 
-def _unescaped(text: Column) -> Column:
+def unescaped(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 

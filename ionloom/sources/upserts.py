@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ionloom.schemas import Layout
 from ionloom.sources.output import Output, table_writer
+from ionloom.sources.split_tables import NO_VALUE
 
 
 @dataclass(frozen=True)
@@ -24,14 +25,31 @@ class BatchTable:
     name: str
     layout: Layout
 
-    def write(self, rows: DataFrame, batch_no: int, by: str | None = None, *, is_clustered: bool = False) -> None:
-        writer = table_writer(rows.selectExpr(*self.layout), by, is_clustered)
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        writer = table_writer(rows.selectExpr(*self.layout))
         self.output.publish(f"{self.output.claim(self.name)}/batch_no={batch_no}", writer)
 
-    def read(self, before: int | None = None, runs: Sequence[str] | None = None) -> DataFrame:
-        """All rows with their `batch_no`, or those of the batches before some batch, or of some runs."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows with their `batch_no`, or those of the batches before some batch."""
         rows = self.output.read(self.name, {**self.layout, "batch_no": "bigint"})
-        rows = rows if runs is None else rows.where(F.coalesce("run_id", F.lit("")).isin(*runs))
+        return rows if before is None else rows.where(F.col("batch_no") < before)
+
+
+@dataclass(frozen=True)
+class RunBatches:
+    """As `BatchTable`, but with the run above the batch, so that a read of some runs lists no folder of another."""
+
+    output: Output
+    name: str
+    layout: Layout
+
+    def write(self, rows: DataFrame, batch_no: int, *, is_clustered: bool = False) -> None:
+        self.output.extend(self.name, rows.selectExpr(*self.layout), batch_no, is_clustered=is_clustered)
+
+    def read(self, runs: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all or some runs with their `batch_no`, or those of the batches before some batch."""
+        folders = None if runs is None else [run or NO_VALUE for run in runs]
+        rows = self.output.read(self.name, {**self.layout, "batch_no": "bigint"}, folders)
         return rows if before is None else rows.where(F.col("batch_no") < before)
 
 

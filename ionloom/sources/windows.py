@@ -12,6 +12,8 @@ from ionloom.sources import files
 
 # An instrument method has tens to hundreds of windows; a table beyond this is not one.
 MAX_WINDOWS = 10_000
+# What to do about windows that overlap: refuse them, or give an m/z to the window whose ends are furthest from it.
+OVERLAP_RULES = ("reject", "margin")
 
 
 class IsolationWindow(NamedTuple):
@@ -20,12 +22,12 @@ class IsolationWindow(NamedTuple):
     mz_end: float
 
 
-def collect_windows(table: DataFrame) -> list[IsolationWindow]:
+def collect_windows(table: DataFrame, overlaps: str = "reject") -> list[IsolationWindow]:
     """The checked windows of an `isolation_windows` table, by m/z."""
-    return _checked(table.select(*IsolationWindow._fields).take(MAX_WINDOWS + 1))
+    return _checked(table.select(*IsolationWindow._fields).take(MAX_WINDOWS + 1), overlaps)
 
 
-def read_window_file(spark: SparkSession, path: str) -> list[IsolationWindow]:
+def read_window_file(spark: SparkSession, path: str, overlaps: str = "reject") -> list[IsolationWindow]:
     """The checked windows of a tab-separated file with the columns `Start` and `End`.
 
     Case and blanks in the header do not matter, and the names of the table are accepted too.
@@ -38,18 +40,22 @@ def read_window_file(spark: SparkSession, path: str) -> list[IsolationWindow]:
     rows = sorted((row.asDict() for row in table.take(MAX_WINDOWS + 1)), key=lambda row: float(row["start"] or "nan"))
     if not rows:
         raise ValueError(f"{path} lists no windows")
-    return _checked(
+    windows = (
         (int(row.get("window_id", number)), float(row["start"] or "nan"), float(row["end"] or "nan"))
         for number, row in enumerate(rows, start=1)
     )
+    return _checked(windows, overlaps)
 
 
-def _checked(rows: Iterable[tuple]) -> list[IsolationWindow]:
-    windows = sorted((IsolationWindow(*row) for row in rows), key=lambda window: window.mz_start)
+def _checked(rows: Iterable[tuple], overlaps: str) -> list[IsolationWindow]:
+    if overlaps not in OVERLAP_RULES:
+        raise ValueError(f"overlaps must be one of {OVERLAP_RULES}, got {overlaps!r}")
+    windows = sorted((IsolationWindow(*row) for row in rows), key=lambda window: (window.mz_start, window.window_id))
     if len(windows) > MAX_WINDOWS:
         raise ValueError(f"more than {MAX_WINDOWS} isolation windows")
     if empty := [window for window in windows if not window.mz_start < window.mz_end]:
         raise ValueError(f"empty isolation windows: {empty}")
-    if overlaps := [(lower, upper) for lower, upper in pairwise(windows) if upper.mz_start < lower.mz_end]:
-        raise ValueError(f"overlapping isolation windows: {overlaps}")
+    shared = [(lower, upper) for lower, upper in pairwise(windows) if upper.mz_start < lower.mz_end]
+    if shared and overlaps == "reject":
+        raise ValueError(f"overlapping isolation windows, which only overlaps='margin' accepts: {shared}")
     return windows

@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
@@ -86,16 +86,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write in the block when it ends, not at some later collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:
         # Of blocks that overlap in threads, only the one that switched the setting on switches it back.
         if before != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+            spark.conf.set(setting, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of each write in the block when it ends, not at some later collection."""
+    return switched_on(spark, _RELEASE_SHUFFLES)
 
 
 def stage(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:

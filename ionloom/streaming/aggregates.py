@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from ionloom.operators.assays import windowed_assays
 from ionloom.operators.calibration import calibration_probes, trace_probes
 from ionloom.operators.peakgroups import best_per_peptide, score_features, with_global_qvalues
-from ionloom.schemas import FEATURES, PEAKS
+from ionloom.schemas import PEAKS, feature_layout
 from ionloom.settings import Extraction, Intake
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
-from ionloom.sources.upserts import BatchTable, UpsertTable
+from ionloom.sources.upserts import BatchTable, RunBatches, UpsertTable
 from ionloom.staging import run_names, stage
 from ionloom.streaming.inbox import drain, read_inbox
 
@@ -46,7 +46,7 @@ def stream_peptide_qvalues(
     Upserts into `best_features`, and rewrites `peptide_scores` after each batch.
     """
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
-    features = read_inbox(spark, inbox, FEATURES, intake)
+    features = read_inbox(spark, inbox, feature_layout(experiment.peakgroup_subscores), intake)
     scored = score_features(features, experiment.precursors, experiment.peakgroup_model(model_id))
     winner = F.min(F.struct(-F.col("score"), "feature_id", "run_id"))
     peptides = best_per_peptide(
@@ -82,14 +82,14 @@ def stream_chromatograms(
     counts once, and the stream keeps no state.
     """
     output, probes = Output(spark, output_dir), calibration_probes(windowed_assays(Experiment.of(spark, data)))
-    parts = BatchTable(output, "trace_parts", _TRACE_POINTS)
+    parts = RunBatches(output, "trace_parts", _TRACE_POINTS)
     sums = F.sum("n_peaks").alias("n_peaks"), F.min("rt").alias("rt"), F.sum("intensity").alias("intensity")
 
     def merge(peaks: DataFrame, batch_no: int) -> None:
         points = stage(trace_probes(peaks, probes, extraction.anchor_ppm))
         if runs := run_names(points):
-            parts.write(points, batch_no, by="run_id")
-            output.replace("calibration_traces", parts.read(runs=runs).groupBy(*_TRACE_KEY).agg(*sums), runs)
+            parts.write(points, batch_no)
+            output.replace("calibration_traces", parts.read(runs).groupBy(*_TRACE_KEY).agg(*sums), runs)
 
     drain(read_inbox(spark, inbox, PEAKS, intake), output, "stream_chromatograms", merge, intake)
     return output.read("calibration_traces", _TRACE_POINTS)

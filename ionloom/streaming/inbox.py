@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,21 +23,32 @@ def read_inbox(spark: SparkSession, inbox: str, layout: Layout, intake: Intake)
 
 
 def drain(
-    stream: DataFrame, output: Output, name: str, handle: BatchHandler, intake: Intake, mode: str = "append"
+    stream: DataFrame,
+    output: Output,
+    name: str,
+    handle: BatchHandler,
+    intake: Intake,
+    mode: str = "append",
+    idle: Callable[[], None] | None = None,
 ) -> None:
     """Hand the stream to `handle`, batch by batch, under the checkpoint `name`.
 
     A batch that was interrupted is handed over again after a restart, so `handle` must be idempotent.
+    A stream that keeps polling also calls `idle` once per interval, but never during a batch.
     """
+    turn = Lock()
 
     def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
-        with short_lived_stages(output.spark):
+        with turn, short_lived_stages(output.spark):
             handle(batch, batch_no)
 
     trigger = {"processingTime": f"{intake.poll_seconds} seconds"} if intake.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.claim(name, "checkpoint"))
     query = writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
     try:
+        while idle and intake.poll_seconds and not query.awaitTermination(intake.poll_seconds):
+            with turn, short_lived_stages(output.spark):
+                idle()
         query.awaitTermination()
     finally:
         query.stop()

@@ -1,56 +1,45 @@
-"""Streams of whole runs. Each inbox file holds all `feature_transitions` rows of one run.
+"""Streams of whole runs. Each inbox file holds all rows of one run in one table.
 
-Fragment q-values need a whole run and nothing beyond it, so these jobs keep no streaming state. A
-run that arrives again replaces its own rows. Its features and imported scores must be in the
-experiment by the time its fragments arrive, and a batch reads those of its own runs only.
+Fragment q-values need a whole run and nothing beyond it, so these jobs keep no streaming state. A run whose
+features or scores have not come yet waits for them, across restarts too, and is listed in `waiting_runs`.
+A file that arrives again, under a new name, replaces its run's rows. A batch reads its own runs only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ionloom.operators.confidence import Evidence, identified_links
+from ionloom.functions.columns import named
+from ionloom.operators.confidence import CONFIDENT_COLUMNS, Evidence, precursor_labels
 from ionloom.operators.fragment_scoring import Scoring
-from ionloom.operators.matrix import export_matrix, quantity_lines, with_consensus_rt
+from ionloom.operators.matrix import check_run_names, with_consensus_rt
 from ionloom.operators.quantify import check_method, quantify
 from ionloom.operators.scores import Scores
 from ionloom.plans.fragments import SCORE_COLUMNS
 from ionloom.plans.incremental import ScoredRuns
-from ionloom.plans.quantification import matrix_runs
+from ionloom.plans.matrix_upkeep import QUANTITIES, Matrix, update_matrix
 from ionloom.schemas import FEATURE_TRANSITIONS, with_subscores
 from ionloom.settings import Cutoffs, Intake
-from ionloom.sources.experiment import LIBRARY, Data, Experiment
+from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
-from ionloom.staging import StageFolder, run_names, stage
-from ionloom.streaming.inbox import drain, read_inbox
-
-_QUANTITIES = {"run_id": "string", "precursor_id": "bigint", "intensity": "double", "rt": "double"}
-_AT_REST = ("features", "imported_scores")
-
-
-class Surroundings:
-    """The tables that arriving runs meet, prepared once and again whenever their files change."""
-
-    def __init__(self, experiment: Experiment, cutoffs: Cutoffs = Cutoffs()):
-        self._experiment, self._cutoffs = experiment, cutoffs
-        self._folder = StageFolder(experiment.spark)
-        self._fingerprint = self._prepared = self.links = None
-
-    def inbox(self, folder: str, intake: Intake) -> DataFrame:
-        layout = with_subscores(FEATURE_TRANSITIONS, self._experiment.subscores)
-        return read_inbox(self._experiment.spark, folder, layout, intake)
-
-    def around(self, batch: DataFrame, runs: list[str]) -> Experiment:
-        """The experiment of just the runs in a batch of fragments. This also brings `links` up to date."""
-        fingerprint = self._experiment.fingerprint(*_AT_REST, *LIBRARY)
-        if self._prepared is None or fingerprint != self._fingerprint:
-            self._folder.remove()
-            with self._folder.receiving():
-                self._prepared = self._experiment.reopened().split_by_run(*_AT_REST)
-                global_scores = Scores.imported(self._prepared.only_runs([]).imported_scores)
-                self.links = identified_links(self._prepared, global_scores, self._cutoffs)
-            self._fingerprint = fingerprint
-        return self._prepared.with_tables(feature_transitions=batch).only_runs(runs)
+from ionloom.sources.restart import Stages
+from ionloom.staging import short_lived_stages, side_by_side
+from ionloom.streaming.assembly import Arrivals, Assembly
+from ionloom.streaming.inbox import drain
+from ionloom.streaming.surroundings import AT_REST, Surroundings
+
+# Per streamed table: what tells its rows apart within a run, and the name of their count.
+_DELIVERED = {
+    "features": (["feature_id"], "n_features"),
+    "feature_transitions": (["feature_id", "transition_id"], "n_fragments"),
+    "imported_scores": (["feature_id"], "n_scores"),
+}
+_DELIVERIES = {"run_id": "string", **{figure: "bigint" for _, figure in _DELIVERED.values()}}
+_RUN_TOTALS = {"run_id": "string", "n_rows": "bigint", "n_confident": "bigint", "total_intensity": "double"}
 
 
 def score_new_runs(
@@ -62,17 +51,19 @@ def score_new_runs(
     model_id: str = "confident",
     intake: Intake = Intake(),
 ) -> DataFrame:
-    """Flatten and score runs as they arrive, each once. Keeps `scored_fragments`, split by run."""
+    """Flatten and score runs as their fragments arrive, each once. Keeps `scored_fragments`, split by run.
+
+    Features and imported scores lie in the experiment, before or after the fragments come.
+    """
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
-    store, surroundings = ScoredRuns(output, experiment.classifier(model_id)), Surroundings(experiment)
+    store = ScoredRuns(output, experiment.classifier(model_id))
+    stream = _FragmentStream(experiment, output, "score_new_runs", Cutoffs(), store.scoring.model)
 
-    def score(batch: DataFrame, batch_no: int) -> None:
-        if runs := run_names(batch):
-            arrived = surroundings.around(batch, runs)
-            store.score(surroundings.links, arrived, runs)
-            store.ledger.record(runs)
+    def score(arrived: Experiment, runs: list[str]) -> None:
+        store.score(stream.surroundings.links, arrived, runs)
+        store.ledger.record(runs)
 
-    drain(surroundings.inbox(inbox, intake), output, "score_new_runs", score, intake)
+    stream.follow(inbox, intake, score)
     return store.read().select(*SCORE_COLUMNS)
 
 
@@ -87,24 +78,135 @@ def stream_quant_matrix(
     cutoffs: Cutoffs = Cutoffs(),
     intake: Intake = Intake(),
 ) -> DataFrame:
-    """Quantify runs as they arrive. Keeps `quantities`, and refreshes the tab-separated `matrix` after each batch.
+    """Quantify runs as their fragments arrive, and merge each batch into the tab-separated `matrix`.
 
-    Returns the quantities with each precursor's consensus time over all runs so far.
+    Keeps `quantities`, split by run and before the protein and peptide cutoffs, so that later global scores
+    reach the matrix as well. Returns its quantities with each precursor's consensus time over all runs so far.
     """
     check_method(method)
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
-    scoring, expected_runs = Scoring(experiment.classifier(model_id)), matrix_runs(experiment)
-    surroundings = Surroundings(experiment, cutoffs)
-
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        if runs := run_names(batch):
-            arrived = surroundings.around(batch, runs)
-            scores = Scores.imported(arrived.imported_scores)
-            evidence = Evidence.gather(arrived, scores, scoring, cutoffs, surroundings.links)
-            output.replace("quantities", quantify(evidence.confident(), method).select(*_QUANTITIES), runs)
-            stored = output.read("quantities", _QUANTITIES)
-            columns = sorted({*expected_runs, *run_names(stored)})
-            export_matrix(output, "matrix", stage(quantity_lines(stored, evidence.labels(), columns)), columns)
-
-    drain(surroundings.inbox(inbox, intake), output, "stream_quant_matrix", merge, intake)
-    return with_consensus_rt(output.read("quantities", _QUANTITIES))
+    scoring = Scoring(experiment.classifier(model_id))
+    settings = scoring.model, method, cutoffs.peakgroup, cutoffs.fragment
+    stream = _FragmentStream(experiment, output, "stream_quant_matrix", cutoffs, *settings)
+    at_rest = stream.surroundings
+
+    def measure(arrived: Experiment, runs: list[str]) -> None:
+        evidence = Evidence.gather(arrived, Scores.imported(arrived.imported_scores), scoring, cutoffs, at_rest.links)
+        passing = evidence.within_fragment_fdr().where(F.col("peakgroup_qvalue") < cutoffs.peakgroup)
+        output.replace("quantities", quantify(passing, method).select(*QUANTITIES), runs)
+
+    def publish() -> Matrix:
+        versions = dict.fromkeys(at_rest.parts["features"].subfolders()) | stream.assembly.ledger.versions()
+        check_run_names(list(versions))
+        labels = precursor_labels(at_rest.links.where("is_identified"))
+        return update_matrix(Stages(output, at_rest.links_version, cutoffs), "quantities", versions, labels)
+
+    stream.follow(inbox, intake, measure, publish)
+    return with_consensus_rt(publish().quantities)
+
+
+def stream_assemble_runs(
+    spark: SparkSession,
+    data: Data,
+    features_inbox: str,
+    fragments_inbox: str,
+    scores_inbox: str,
+    output_dir: str,
+    *,
+    model_id: str = "confident",
+    cutoffs: Cutoffs = Cutoffs(),
+    intake: Intake = Intake(),
+) -> DataFrame:
+    """Assemble runs whose features, fragments and peak-group scores arrive separately and in any order.
+
+    `data` holds the library, the global scores and the classifier. A run is flattened, scored and filtered as
+    soon as its third file has come. Keeps `scored_fragments`, `confident_fragments`, `deliveries` and
+    `run_totals`, all split by run. Returns one row per run with any delivery: whether it is "done" or
+    "waiting", its distinct delivered rows, its scored rows, and its confident fragments with their intensity.
+    """
+    experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
+    scoring, at_rest = Scoring(experiment.classifier(model_id)), Surroundings(experiment, output, cutoffs, per_run=())
+    arrivals = Arrivals(output, AT_REST | _fragment_layout(experiment))
+    assembly = Assembly(output, "assembled_runs", scoring.model, cutoffs)
+
+    def process(runs: list[str]) -> None:
+        at_rest.refresh()
+        arrived = at_rest.around(runs, **arrivals.tables(runs))
+        scores = Scores.imported(arrived.imported_scores)
+        evidence = Evidence.gather(arrived, scores, scoring, cutoffs, at_rest.links)
+        scored = evidence.scored_table(arrived, scores)
+        is_confident = evidence.passes_upper_levels & (F.col("fragment_qvalue") < cutoffs.fragment)
+        confident = evidence.ranked.where(is_confident).select(*CONFIDENT_COLUMNS)
+        figures = F.sum("n_proteins"), F.count_if(is_confident), F.sum(F.when(is_confident, F.col("apex_intensity")))
+        totals = evidence.ranked.groupBy("run_id").agg(*figures).toDF(*_RUN_TOTALS)
+        side_by_side(
+            spark,
+            lambda: output.replace("scored_fragments", scored, runs),
+            lambda: output.replace("confident_fragments", confident, runs),
+            lambda: output.replace("run_totals", totals, runs, is_clustered=True),
+        )
+
+    def take_in(batch: DataFrame, batch_no: int) -> None:
+        if runs := arrivals.receive(batch):
+            output.replace("deliveries", _delivered_rows(arrivals.tables(runs)), runs, is_clustered=True)
+            assembly.settle(runs, arrivals.parts, process)
+
+    assembly.settle(arrivals.runs(), arrivals.parts, process)
+    inboxes = dict(zip(_DELIVERED, (features_inbox, fragments_inbox, scores_inbox)))
+    drain(arrivals.stream(inboxes, intake), output, "stream_assemble_runs", take_in, intake)
+
+    done = assembly.ledger.finished().select("run_id", F.lit("done").alias("status"))
+    totals = assembly.ledger.read("run_totals", _RUN_TOTALS)
+    counted = output.read("deliveries", _DELIVERIES).join(totals, "run_id", "left")
+    report = counted.join(done, "run_id", "left").fillna(0).fillna("waiting", "status")
+    return report.select("run_id", "status", *counted.columns[1:])
+
+
+class _FragmentStream:
+    """Runs whose fragments come from an inbox, while their features and scores turn up in the experiment."""
+
+    def __init__(self, experiment: Experiment, output: Output, name: str, cutoffs: Cutoffs, *settings: object):
+        self.output, self.name = output, name
+        self.arrivals = Arrivals(output, _fragment_layout(experiment))
+        self.surroundings = Surroundings(experiment, output, cutoffs)
+        self.assembly = Assembly(output, f"{name}_ledger", *settings)
+
+    def follow(
+        self,
+        inbox: str,
+        intake: Intake,
+        process: Callable[[Experiment, list[str]], None],
+        publish: Callable[[], object] = lambda: None,
+    ) -> None:
+        """Have `process` take each lot of complete runs: at the start, after every batch and between polls."""
+        arrivals, at_rest = self.arrivals, self.surroundings
+
+        def settle(touched: Iterable[str] = ()) -> None:
+            restaged = at_rest.refresh() & arrivals.runs()
+            self.assembly.settle(
+                {*touched, *restaged},
+                arrivals.parts | at_rest.parts,
+                lambda runs: process(at_rest.around(runs, **arrivals.tables(runs)), runs),
+                [] if at_rest.has_links else ["global_scores"],
+            )
+            publish()
+
+        if known := arrivals.runs():
+            with short_lived_stages(self.output.spark):
+                settle(known)
+        rows = arrivals.stream({"feature_transitions": inbox}, intake)
+        drain(rows, self.output, self.name, lambda batch, _: settle(arrivals.receive(batch)), intake, idle=settle)
+        at_rest.refresh()
+
+
+def _fragment_layout(experiment: Experiment) -> dict[str, dict[str, str]]:
+    return {"feature_transitions": with_subscores(FEATURE_TRANSITIONS, experiment.subscores)}
+
+
+def _delivered_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    distinct = (
+        tables[name].select("run_id", *key).dropna().distinct().select("run_id", F.lit(figure).alias("figure"))
+        for name, (key, figure) in _DELIVERED.items()
+    )
+    counts = {figure: F.count_if(F.col("figure") == figure) for _, figure in _DELIVERED.values()}
+    return reduce(DataFrame.union, distinct).groupBy("run_id").agg(*named(counts))

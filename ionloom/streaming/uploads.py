@@ -10,7 +10,7 @@ from ionloom.schemas import MZML_SPECTRA
 from ionloom.settings import Intake
 from ionloom.sources import mzml
 from ionloom.sources.output import Output
-from ionloom.sources.upserts import BatchTable
+from ionloom.sources.upserts import BatchTable, RunBatches
 from ionloom.staging import run_names, stage
 from ionloom.streaming.inbox import drain, read_inbox
 
@@ -45,17 +45,17 @@ def stream_ingest_spectra(spark: SparkSession, inbox: str, output_dir: str, *, i
     batch is checked against the keys that earlier batches stored for its own runs.
     """
     output = Output(spark, output_dir)
-    peaks = BatchTable(output, "spectrum_peaks", _PEAKS)
+    peaks = RunBatches(output, "spectrum_peaks", _PEAKS)
     quarantine = BatchTable(output, "quarantine", {**_KEY, "reason": "string"})
-    index = BatchTable(output, "spectra", _SPECTRA)
+    index = RunBatches(output, "spectra", _SPECTRA)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         runs = run_names(batch.select(run_name(F.col("file_path")).alias("run_id")))
-        unseen = mzml.distinct_deliveries(batch).join(index.read(batch_no, runs), mzml.SPECTRUM_KEY, "left_anti")
+        unseen = mzml.distinct_deliveries(batch).join(index.read(runs, batch_no), mzml.SPECTRUM_KEY, "left_anti")
         spectra = stage(mzml.decode_spectra(unseen))
-        peaks.write(mzml.spectrum_peaks(spectra.hint("rebalance", "run_id")), batch_no, by="run_id", is_clustered=True)
+        peaks.write(mzml.spectrum_peaks(spectra.hint("rebalance", "run_id")), batch_no, is_clustered=True)
         quarantine.write(mzml.bad_spectra(spectra), batch_no)
-        index.write(_summaries(spectra), batch_no, by="run_id")
+        index.write(_summaries(spectra), batch_no)
 
     drain(read_inbox(spark, inbox, MZML_SPECTRA, intake), output, "stream_ingest_spectra", store, intake)
     return index.read().drop("batch_no", "run_id")

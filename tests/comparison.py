@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -71,3 +73,15 @@ def files_to_scan(rows: DataFrame) -> list[str]:
 def file_stamps(folder: Path) -> dict[str, int]:
     """The modification time of every file below the folder."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def spoil(paths: Iterable[Path]) -> None:
+    """Deliberately corrupt files so that reading their rows fails, keeping size, time and any Parquet footer."""
+    paths = list(paths)
+    assert paths
+    for path in paths:
+        state, content = path.stat(), path.read_bytes()
+        kept = int.from_bytes(content[-8:-4], "little") + 8 if content.endswith(b"PAR1") else 0
+        path.write_bytes(content[len(content) - kept :].rjust(len(content), b"\xff"))
+        os.utime(path, ns=(state.st_atime_ns, state.st_mtime_ns))
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)

@@ -213,8 +213,8 @@ def test_a_twelfth_subscore_is_carried_through_training_and_scoring(spark, tmp_p
     model = training.custom_subscore_workflow(spark, str(runs), out, out).toPandas()
     assert sorted(model.feature) == sorted([*CLASSIFIER_INPUTS, "var_telling"]) and set(model.n_training) == {200}
     issues = {(Path(path).stem, *rest) for path, _, *rest in pd.read_parquet(f"{out}/subscore_issues.parquet").values}
-    of_features = {(run, "var_other", "unread") for run in "ab"}
-    assert issues == {("a", "var_rare", "unread"), ("b", "var_rare", "missing"), *of_features}
+    assert issues == {("a", "var_rare", "unread"), ("b", "var_rare", "missing")}
+    assert "var_other" in Experiment(spark, out).peakgroup_subscores
 
     scored = fragment_jobs.score_fragments(spark, out, out, model_id="custom").toPandas()
     assert set(model.n_accepted) == {brute_force.accepted_targets(scored, scored.fragment_score)} != {0}

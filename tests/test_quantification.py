@@ -52,12 +52,12 @@ def one_protein(spark):
 @pytest.mark.parametrize(
     ("method", "expected"),
     [
-        ("sum", {1: (12, [1700, 60]), 2: (30, [0, None])}),
-        ("mean", {1: (12, [425, 60])}),
-        ("median", {1: (12, [300, 60])}),
-        ("top3", {1: (12, [700, 60]), 2: (30, [0, None])}),
-        ("top99", {1: (12, [1700, 60]), 2: (30, [0, None])}),
-        ("top1", {1: (11, [100, 60])}),
+        ("sum", {1: (12, {1: 1700, 2: 60}), 2: (30, {1: 0})}),
+        ("mean", {1: (12, {1: 425, 2: 60})}),
+        ("median", {1: (12, {1: 300, 2: 60})}),
+        ("top3", {1: (12, {1: 700, 2: 60}), 2: (30, {1: 0})}),
+        ("top99", {1: (12, {1: 1700, 2: 60}), 2: (30, {1: 0})}),
+        ("top1", {1: (11, {1: 100, 2: 60})}),
     ],
 )
 def test_methods_on_a_worked_example(one_protein, method, expected):
@@ -71,7 +71,7 @@ def test_a_shared_peptide_is_listed_under_each_accepted_protein_but_counted_once
     scores = [("P", 0.0, 0), ("Q", 0.009, 0), ("on cutoff", 0.01, 0), ("unscored", None, 0), ("decoy", 0.0, 1)]
     kept, labels = confident(spark, seen_as, [(accession, "SEQ", q, 0.0, decoy) for accession, q, decoy in scores])
     lines = quantity_lines(quantify(kept, "sum"), labels, ["a", "b"]).where("precursor = 1").collect()
-    assert sorted((line.protein, line.intensities) for line in lines) == [("P", [1700, 60]), ("Q", [1700, 60])]
+    assert sorted((line.protein, line.intensities) for line in lines) == [(name, {1: 1700, 2: 60}) for name in "PQ"]
 
 
 def test_tied_qvalues_are_settled_by_score_then_time_then_ids(spark):
@@ -105,7 +105,7 @@ def test_the_written_matrix_keeps_odd_run_names_and_empty_runs(spark, one_protei
 
 def test_a_matrix_that_spans_many_files_stays_in_order(spark, tmp_path):
     lines = spark.range(0, 500, numPartitions=4).selectExpr(
-        "if(id % 2 = 0, 'sum', 'mean') AS method", "hash(id) AS precursor", "array(double(id)) AS intensities"
+        "if(id % 2 = 0, 'sum', 'mean') AS method", "hash(id) AS precursor", "map(1L, double(id)) AS intensities"
     )
     many_tasks = {"spark.sql.shuffle.partitions": 12, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with configured(spark, many_tasks):

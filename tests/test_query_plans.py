@@ -15,9 +15,11 @@ from ionloom.operators.quantify import most_confident
 from ionloom.operators.scores import Scores
 from ionloom.operators.scoring import apply_scorer
 from ionloom.operators.traces import trace_from_peaks
+from ionloom.plans import spectra_workflows
 from ionloom.plans.extraction import calibration_lines
 from ionloom.settings import Cutoffs, Extraction
 from ionloom.sources.experiment import LIBRARY, Experiment
+from ionloom.sources.manifest import Manifest
 from ionloom.staging import MAX_BROADCAST_ROWS, local_table
 from tests.comparison import files_to_scan
 from tests.conftest import configured
@@ -116,3 +118,18 @@ def test_a_nearly_flat_run_adds_no_candidates_to_other_runs(spark):
     peaks = spark.range(100).selectExpr("'steep' AS run_id", "500D AS mz", "id * 50D AS rt")
     probes = spark.range(100).selectExpr("500D AS ion_mz", "double(id) AS library_rt")
     assert candidates(("steep", 50.0, 0.0), ("flat", 0.001, 0.0)) == candidates(("steep", 50.0, 0.0)) < 100 * 100 / 3
+
+
+def test_a_lot_passes_over_its_peaks_four_times_at_most(spark, experiment, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    peaks = experiment.peaks.where("run_id = 'pool_deep'")
+    watched = experiment.with_tables(peaks=peaks.mapInArrow(counted, peaks.schema))
+    monkeypatch.setattr(Manifest, "only_runs", lambda manifest, runs: watched)
+    spectra_workflows.training_data_workflow(spark, experiment.only_runs(["pool_deep"]))
+    assert 0 < n_read.value <= 4 * peaks.count()

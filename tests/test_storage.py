@@ -10,7 +10,7 @@ from ionloom.sources.files import exists
 from ionloom.sources.models import save_models
 from ionloom.sources.output import Output
 from ionloom.sources.restart import Entry, RunLedger, Stages
-from ionloom.sources.upserts import BatchTable, UpsertTable
+from ionloom.sources.upserts import BatchTable, RunBatches, UpsertTable
 from ionloom.staging import (
     MAX_BROADCAST_ROWS,
     local_table,
@@ -20,7 +20,7 @@ from ionloom.staging import (
     side_by_side,
     stage,
 )
-from tests.comparison import file_stamps, files_to_scan
+from tests.comparison import file_stamps
 from tests.conftest import configured
 
 VALUES = {"run_id": "string", "value": "int"}
@@ -143,11 +143,13 @@ def test_upserts_keep_the_newest_row_and_a_replayed_batch_replaces_itself(spark,
     assert dict(table.read(before=2).collect()) == {"a": 1, "b": 1, "d": 1}
 
 
-def test_reading_some_runs_of_a_batch_table_opens_no_others(spark, output):
-    table = BatchTable(output, "t", VALUES)
-    for batch_no in range(2):
-        table.write(local_table(spark, [("a", 1), ("b", 2)], VALUES), batch_no, by="run_id")
-    assert {path.split("/")[-2] for path in files_to_scan(table.read(runs=["a"]))} == {"run_id=a"}
+def test_reading_some_runs_lists_no_folder_of_another_and_a_replayed_batch_counts_once(spark, output):
+    table = RunBatches(output, "t", VALUES)
+    for batch_no in (0, 1, 1):
+        table.write(local_table(spark, [("a", 1), ("b", 2), ("", 3)], VALUES), batch_no)
+    assert {path.split("/")[-3] for path in table.read(["a"]).inputFiles()} == {"run_id=a"}
+    assert set(table.read(["a", "", "absent"]).collect()) == {("a", 1, 0), ("a", 1, 1), (None, 3, 0), (None, 3, 1)}
+    assert table.read(before=1).count() == 3
 
 
 def test_digests_tell_changed_runs_but_ignore_row_order(spark):

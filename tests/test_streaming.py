@@ -74,22 +74,6 @@ def test_arriving_runs_are_scored_once_each(spark, tiny_data, inbox, out):
     assert file_stamps(out / "scored_fragments.parquet" / f"run_id={RUNS[0]}") == before
 
 
-def test_scores_that_land_while_the_stream_runs_reach_the_next_batch(spark, tiny_data, tmp_path):
-    scores, stored = pq.read_table(f"{tiny_data}/imported_scores.parquet"), tmp_path / "imported_scores.parquet"
-    stored.mkdir()
-    deliver(stored, scores.filter(pc.field("score_level") != "peakgroup"))
-    experiment = Experiment(spark, [str(tmp_path), tiny_data])
-    surroundings = runs.Surroundings(experiment)
-
-    def n_peakgroup_scores() -> int:
-        arrived = surroundings.around(experiment.feature_transitions, [RUNS[0]])
-        return arrived.imported_scores.where("score_level = 'peakgroup'").count()
-
-    assert n_peakgroup_scores() == 0
-    deliver(stored, scores.filter(pc.field("score_level") == "peakgroup"))
-    assert 0 < n_peakgroup_scores() < len(scores) / 10
-
-
 def test_the_matrix_fills_up_as_runs_arrive(spark, tiny_data, inbox, out):
     def job():
         return runs.stream_quant_matrix(spark, tiny_data, str(inbox), str(out))
