@@ -5,28 +5,46 @@ The input of both steps is `passing_peakgroups`, staged, since it is read more t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ionloom.functions.statistics import least_squares_line, varies
 from ionloom.operators.ranking import first_rows
-from ionloom.schemas import CELL
 from ionloom.staging import lookup, stage
 
+# The columns by which peak groups of different runs are the same analyte, unless a job names others.
+PRECURSOR = ("precursor_id",)
+
 
 def _best(peakgroups: DataFrame, by: list[str]) -> DataFrame:
     return first_rows(peakgroups, by, ["qvalue", F.desc_nulls_last("score"), "feature_id"])
 
 
+def best_targets(peakgroups: DataFrame, analyte: Sequence[str] = PRECURSOR) -> DataFrame:
+    """The best target peak group of each run and analyte, with its `feature_id` and `rt`."""
+    return _best(peakgroups.where("decoy = 0"), [*analyte, "run_id"]).select("run_id", *analyte, "feature_id", "rt")
+
+
+def richest_run(best: DataFrame) -> str | None:
+    """The run with the most `best_targets`, the first by name on a tie."""
+    richest = best.groupBy("run_id").count().orderBy(F.desc("count"), "run_id").first()
+    return richest.run_id if richest else None
+
+
+def with_aligned_rt(rows: DataFrame, mappings: DataFrame) -> DataFrame:
+    return rows.join(mappings, "run_id").withColumn("aligned_rt", F.expr("intercept + slope * rt"))
+
+
 def time_mappings(peakgroups: DataFrame) -> DataFrame:
     """Per run, the line that maps its times onto those of the run with the most target precursors.
 
     It is fitted to the best peak groups of the precursors that both runs have. The base run, and a
     run with fewer than two distinct anchor times, keep their times and are marked as not `fitted`.
     """
-    best = stage(_best(peakgroups.where("decoy = 0"), CELL).select(*CELL, "rt"))
-    richest = best.groupBy("run_id").count().orderBy(F.desc("count"), "run_id").first()
-    base_run = F.lit(richest.run_id if richest else None).cast("string")
+    best = stage(best_targets(peakgroups))
+    base_run = F.lit(richest_run(best)).cast("string")
 
     base = best.where(F.col("run_id") == base_run).select("precursor_id", F.col("rt").alias("base_rt"))
     slope, intercept = least_squares_line("rt", "base_rt")
@@ -52,18 +70,20 @@ def check_tolerance(max_rt_difference: float) -> None:
         raise ValueError(f"the time tolerance cannot be negative, got {max_rt_difference}")
 
 
-def match_across_runs(peakgroups: DataFrame, mappings: DataFrame, max_rt_difference: float) -> DataFrame:
-    """One peak group per run and precursor: the best that elutes close to the precursor's seed.
+def match_across_runs(
+    peakgroups: DataFrame, mappings: DataFrame, max_rt_difference: float, analyte: Sequence[str] = PRECURSOR
+) -> DataFrame:
+    """One peak group per run and analyte: the best that elutes close to the analyte's seed.
 
-    The seed is the precursor's best peak group in any run. A run's better candidate further from
-    the seed is passed over, since it is probably another analyte (Röst et al. 2016).
+    The seed is the analyte's best peak group in any run. A run's better candidate further from
+    the seed is passed over, since it is probably something else (Röst et al. 2016).
     """
-    lines = lookup(mappings.select("run_id", "slope", "intercept"))
-    aligned = peakgroups.join(lines, "run_id").withColumn("aligned_rt", F.expr("intercept + slope * rt"))
-    seeds = _best(aligned, ["precursor_id"]).selectExpr("precursor_id", "feature_id AS seed", "aligned_rt AS seed_rt")
+    analyte = list(analyte)
+    aligned = with_aligned_rt(peakgroups, lookup(mappings.select("run_id", "slope", "intercept")))
+    seeds = _best(aligned, analyte).selectExpr(*analyte, "feature_id AS seed", "aligned_rt AS seed_rt")
     # Spark splits a skewed join only between plain shuffles, hence the staging before it and the rebalance after.
-    near = aligned.join(stage(seeds), "precursor_id").where(F.expr("abs(aligned_rt - seed_rt)") <= max_rt_difference)
-    return _best(near.hint("rebalance"), CELL).selectExpr(
-        "run_id", "precursor_id", "feature_id", "decoy", "rt", "aligned_rt", "intensity", "qvalue",
+    near = aligned.join(stage(seeds), analyte).where(F.expr("abs(aligned_rt - seed_rt)") <= max_rt_difference)
+    return _best(near.hint("rebalance"), [*analyte, "run_id"]).selectExpr(
+        "run_id", *analyte, "feature_id", "decoy", "rt", "aligned_rt", "intensity", "qvalue",
         "feature_id = seed AS is_seed",
     )

@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from ionloom.operators.alignment import check_tolerance, match_across_runs, time_mappings
-from ionloom.operators.matrix import check_run_names, export_matrix, pivot_runs, with_consensus_rt
+from ionloom.operators.alignment import (
+    PRECURSOR,
+    best_targets,
+    check_tolerance,
+    match_across_runs,
+    time_mappings,
+    with_aligned_rt,
+)
+from ionloom.operators.chained_alignment import chained_mappings
+from ionloom.operators.matrix import check_run_names, export_matrix, pivot_runs
 from ionloom.plans.peakgroups import imported_peakgroups
+from ionloom.schemas import PEAKGROUP_EXPORT
 from ionloom.settings import Cutoffs
+from ionloom.sources.delimited import read_run_tables
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
 from ionloom.staging import run_names, stage
@@ -49,11 +60,47 @@ def match_peakgroups(
     return matched
 
 
-def export_aligned_table(output: Output, matched: DataFrame) -> None:
-    output.export("aligned_peakgroups", matched, order=["precursor_id", "run_id"])
+def chained_alignment_workflow(
+    spark: SparkSession,
+    peakgroups: DataFrame | str,
+    output_dir: str | None = None,
+    *,
+    max_rt_difference: float = 30.0,
+    analyte: Sequence[str] = PRECURSOR,
+) -> DataFrame:
+    """Bring runs onto one time scale, reaching those that share nothing with the base run through other runs.
+
+    `peakgroups` is what `export_peakgroups` returns, or the folder of text tables that it wrote. Rows that agree
+    in the columns `analyte`, which must not be null, are the same substance. Writes `time_mappings`,
+    `unaligned_runs` for runs that no chain reaches, and the tables of `match_peakgroups`. Returns the best
+    target peak group of each run and analyte, with its run's mapping and its `aligned_rt`.
+    """
+    check_tolerance(max_rt_difference)
+    output, is_text = Output(spark, output_dir), isinstance(peakgroups, str)
+    passing = stage(read_run_tables(spark, peakgroups, PEAKGROUP_EXPORT) if is_text else peakgroups)
+    runs, best = run_names(passing), stage(best_targets(passing, analyte))
+    check_run_names(runs, _titles(analyte).values())
+    mappings = output.write("time_mappings", chained_mappings(best, analyte, runs).coalesce(1))
+    output.report("unaligned_runs", mappings.where("depth IS NULL").select("run_id"), "runs keep their own times")
+
+    matched = output.write("aligned_peakgroups", match_across_runs(passing, mappings, max_rt_difference, analyte))
+    export_aligned_table(output, matched, analyte)
+    export_aligned_matrix(output, matched, runs, analyte)
+    return with_aligned_rt(best, mappings)
+
+
+def export_aligned_table(output: Output, matched: DataFrame, analyte: Sequence[str] = PRECURSOR) -> None:
+    output.export("aligned_peakgroups", matched, order=[*analyte, "run_id"])
+
+
+def export_aligned_matrix(
+    output: Output, matched: DataFrame, runs: Sequence[str], analyte: Sequence[str] = PRECURSOR
+) -> None:
+    """Write the intensities by analyte and run, with each analyte's median aligned time."""
+    timed = matched.withColumn("consensus_rt", F.median("aligned_rt").over(Window.partitionBy(*analyte)))
+    titles = _titles(analyte)
+    export_matrix(output, "aligned_matrix", stage(pivot_runs(timed, list(titles), runs)), runs, titles)
 
 
-def export_aligned_matrix(output: Output, matched: DataFrame, runs: Sequence[str]) -> None:
-    """Write the intensities by precursor and run, with each precursor's median aligned time."""
-    lines = pivot_runs(with_consensus_rt(matched, "aligned_rt"), list(ALIGNED_TITLES), runs)
-    export_matrix(output, "aligned_matrix", stage(lines), runs, ALIGNED_TITLES)
+def _titles(analyte: Sequence[str]) -> dict[str, str]:
+    return {name: ALIGNED_TITLES.get(name, name.title()) for name in (*analyte, "decoy", "consensus_rt")}

@@ -39,5 +39,36 @@ WHERE abs(aligned_rt - seed_rt) <= 30
 QUALIFY row_number() OVER (PARTITION BY run_id, precursor_id {_BEST_FIRST}) = 1"""
 
 
+def best_targets(peakgroups: str) -> str:
+    return f"""
+SELECT run_id, precursor_id, feature_id, rt FROM ({peakgroups}) WHERE decoy = 0
+QUALIFY row_number() OVER (PARTITION BY run_id, precursor_id {_BEST_FIRST}) = 1"""
+
+
+def chained_times(best: str, analyte: str = "precursor_id") -> str:
+    """Each step of the recursion holds all runs that have been reached so far."""
+    return f"""
+WITH RECURSIVE best AS MATERIALIZED ({best}), steps AS (
+    (
+        SELECT 0 AS step, run_id, 0 AS depth, 0::BIGINT AS n, 1e0 AS a, 0e0 AS b
+        FROM best GROUP BY run_id ORDER BY count(*) DESC, run_id LIMIT 1
+    ) UNION ALL (
+        WITH known AS (
+            SELECT {analyte}, max(step) + 1 AS step, median(b + a * rt) AS reference
+            FROM best JOIN steps USING (run_id) GROUP BY {analyte}
+        ), fits AS (
+            SELECT step, run_id, step, count(*), regr_slope(reference, rt), regr_intercept(reference, rt)
+            FROM best ANTI JOIN steps USING (run_id) JOIN known USING ({analyte})
+            GROUP BY step, run_id HAVING min(rt) < max(rt)
+        )
+        FROM fits UNION ALL SELECT * REPLACE (step + 1 AS step) FROM steps WHERE EXISTS (FROM fits)
+    )
+)
+SELECT run_id, precursor_id, feature_id, rt, depth, coalesce(n, 0) AS n_anchors, coalesce(a, 1) AS slope,
+    coalesce(b, 0) AS intercept, intercept + slope * rt AS aligned_rt
+FROM best LEFT JOIN (FROM steps WHERE step = depth) USING (run_id)"""
+
+
+CHAINED_TIMES = chained_times(best_targets(PASSING_PEAKGROUPS))
 TIME_MAPPINGS = time_mappings(PASSING_PEAKGROUPS)
 MATCHED_PEAKGROUPS = matched_peakgroups(PASSING_PEAKGROUPS)
