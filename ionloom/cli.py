@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ionloom.plans import (
+    acquisitions,
     alignment,
     classifiers,
     extraction,
@@ -23,10 +24,12 @@ from ionloom.plans import (
     proteins,
     quantification,
     reports,
+    sparse_matrices,
     spectra,
     spectra_workflows,
     subscores,
     training,
+    tree_classifiers,
     workflows,
 )
 from ionloom.session import build_session
@@ -37,12 +40,15 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     workflows,
     spectra_workflows,
+    acquisitions,
     quantification,
+    sparse_matrices,
     proteins,
     fragments,
     peakgroups,
     alignment,
     training,
+    tree_classifiers,
     classifiers,
     extraction,
     subscores,
