@@ -2,66 +2,44 @@
 
 Every source is a queue of tokens, served by deficit round-robin (Shreedhar and Varghese, 1995). In
 each round a queue's deficit grows by its quantum, its share of one window. It then sends as many
-whole tokens as the deficit covers and carries the remainder on. What is sent fills the windows in
+whole packets as the deficit covers and carries the remainder on. What is sent fills the windows in
 order, so only the very last one can have room left.
 
-After r rounds a queue has sent floor(r * quantum) tokens, or all it has. Any task can thus take up
-the deficits where the rounds before its documents left them, and none waits for another.
+After r rounds a queue has sent floor(r * quantum / packet) packets, or all it has. Any task can thus
+tell in which rounds its documents are sent, and none waits for another. One sort of these turns by round
+and queue then gives each its place, so the queues are rows of a table and there may be any number of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ionloom.functions.columns import array_literal
 from ionloom.llm.arrays import binary_column, by_bytes, offsets_of, ranges
-from ionloom.llm.shards import in_shards, shard_starts
+from ionloom.llm.shards import with_total_before
 from ionloom.llm.tokens import SharedTokenizer
 from ionloom.staging import lookup, stage
 
-# Quanta and deficits are whole multiples of one 65,536th of a token, so all tasks agree exactly.
-TOKEN = 1 << 16
+# What the other sources get if the named ones claim everything. They then come when those have run out.
+_LEAST_SHARE = 1e-8
 _TOKENISED = "doc_id long, source string, checksum long, doc_tokens long, packed binary"
 _PIECES = """doc_id long, source string, start long, length long, doc_tokens long,
     sequence_id long, offset long, ids binary"""
 
 
-@dataclass(frozen=True)
-class Rounds:
-    """Deficit round-robin over queues of `sizes` tokens, with `quanta` in fractions of `TOKEN`."""
-
-    sizes: np.ndarray
-    quanta: np.ndarray
-
-    def round_of(self, queue: np.ndarray | int, token: np.ndarray) -> np.ndarray:
-        """The round, from 0, in which a queue sends its token with this number."""
-        return ((token + 1) * TOKEN - 1) // self.quanta[queue]
-
-    def sent(self, queue: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
-        """How many tokens a queue has sent after so many rounds."""
-        busy = np.minimum(rounds, self.round_of(queue, self.sizes[queue] - 1) + 1)
-        return np.minimum(busy * self.quanta[queue] // TOKEN, self.sizes[queue])
-
-    def place(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """How many tokens of all queues are sent before this one."""
-        now = self.round_of(queue, token)
-        before = sum(self.sent(other, now + (other < queue)) for other in range(len(self.sizes)))
-        return before + token - self.sent(queue, now)
-
-
 def pack_documents(
     documents: DataFrame,
     tokenizer_path: str,
     end_id: int,
     window: int = 4096,
     proportions: Mapping[str, float] | None = None,
-    max_queues: int = 128,
+    packet: int = 1,
 ) -> DataFrame:
     """Cut the documents (`doc_id`, `text`, `source`) into pieces and give each its place in a window.
 
@@ -70,7 +48,11 @@ def pack_documents(
 
     `proportions` gives sources their share of every window. The sources not named divide what is left
     by their sizes; by default, then, every window mirrors the corpus. When a source runs out the others
-    take its room. Beyond the named and the `max_queues` largest, sources share one queue, as do null ones.
+    take its room. Every source has a queue of its own, and null is a source like any other.
+
+    Queues send `packet` tokens at a time. At 1, every window holds each share to within one turn, but many small
+    sources mean short pieces. At 1,024, a piece ends early only with its document or its window, and each
+    source stays within a packet of its share over the windows so far.
 
     Every row is packed whole, also repeated ones, in the order of its id within its queue; null ids come
     first. A null text is empty and gives only `end_id`. Other columns are ignored, and no rows give no rows.
@@ -78,15 +60,41 @@ def pack_documents(
     proportions = dict(proportions or {})
     if min(proportions.values(), default=1) <= 0 or sum(proportions.values()) > 1 + 1e-9:
         raise ValueError("proportions must be positive and add up to at most 1")
+    if min(window, packet) < 1:
+        raise ValueError("window and packet must hold at least one token")
     texts = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"))
     encode = partial(_tokenise, SharedTokenizer(documents.sparkSession, tokenizer_path), end_id)
     encoded = texts.withColumn("checksum", F.xxhash64("text")).mapInArrow(encode, _TOKENISED)
     tokenised = stage(encoded.withColumn("row", F.monotonically_increasing_id()), {"compression": "zstd"})
 
-    sources, rounds = _queues(tokenised, window, proportions, max_queues)
-    queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0))
-    queued = _positions(tokenised.select("row", "doc_id", "checksum", "doc_tokens", queue.alias("queue")))
-    return tokenised.join(queued, "row").mapInArrow(partial(_cut, rounds, window), _PIECES)
+    narrow = tokenised.drop("packed")
+    queued = stage(with_total_before(narrow, "doc_tokens", "position", "source", "doc_id", "checksum", "row"))
+    turns = served_turns(_with_quanta(queued, window, proportions), packet)
+    placed = turns.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "place"))).alias("turns"))
+    return tokenised.join(stage(placed).hint("merge"), "row").mapInArrow(partial(_cut, window), _PIECES)
+
+
+def served_turns(documents: DataFrame, packet: int) -> DataFrame:
+    """One row per document `row` and round that serves it, with the turn's `start` there and its `place` in all sent.
+
+    A document has `doc_tokens` from its `position` on, where the queues are laid end to end, and its queue's
+    `queue_start` and `quantum`. A queue whose quantum is below a packet skips rounds, and sends one per turn.
+    """
+    per_round, turn = F.col("quantum") / packet, F.col("turn")
+    per_turn, first = F.greatest(per_round, F.lit(1.0)), F.col("position") - F.col("queue_start")
+
+    def sent_of_document(n_turns: Column) -> Column:
+        return F.least(F.greatest(F.floor(n_turns * per_turn) * packet - first, F.lit(0)), "doc_tokens")
+
+    # One turn more on either side makes up for rounding; turns that miss the document are empty.
+    lowest, highest = (F.floor(token / packet / per_turn) for token in (first, first + F.col("doc_tokens")))
+    turns = documents.withColumn("turn", F.explode(F.sequence(lowest - 1, highest + 1))).select(
+        *("row", "position"),
+        F.when(per_round < 1, F.ceil((turn + 1) / per_round) - 1).otherwise(turn).alias("round"),
+        sent_of_document(turn).alias("start"),
+        (sent_of_document(turn + 1) - sent_of_document(turn)).alias("length"),
+    )
+    return with_total_before(turns.where("length > 0"), "length", "place", "round", "position")
 
 
 def assemble_windows(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -114,37 +122,26 @@ def _tokenise(tokenizer: SharedTokenizer, end_id: int, batches: Iterator[pa.Reco
         yield counted.append_column("packed", packed)
 
 
-def _queues(tokenised: DataFrame, window: int, proportions: dict[str, float], limit: int) -> tuple[list[str], Rounds]:
-    """The sources that have queues 1, 2, ... to themselves, and the rounds. Queue 0 takes all others."""
-    totals = tokenised.groupBy("source").agg(F.sum("doc_tokens").alias("size")).where(F.col("source").isNotNull())
-    first = F.col("source").isin(list(proportions)).desc(), F.desc("size"), "source"
-    own = dict(totals.orderBy(*first).limit(len(proportions) + limit).collect())
-    everything = tokenised.agg(F.sum("doc_tokens")).first()[0] or 0
-
-    sizes = np.array([everything - sum(own.values()), *own.values()])
-    named = np.array([0.0, *(proportions.get(source, 0.0) for source in own)])
-    others = np.where(named > 0, 0, sizes)
-    shares = named + max(1 - named.sum(), 0) * others / max(others.sum(), 1)
-    quanta = np.rint(shares / (shares.sum() or 1) * window * TOKEN).astype(np.int64)
-    return list(own), Rounds(sizes, np.maximum(quanta, 1))
+def _with_quanta(queued: DataFrame, window: int, proportions: dict[str, float]) -> DataFrame:
+    """Add where each document's queue starts, and how many tokens that queue may send per round."""
+    shares = F.map_from_arrays(array_literal(proportions, "string"), array_literal(proportions.values(), "double"))
+    figures = F.min("position").alias("queue_start"), F.sum("doc_tokens").alias("size")
+    totals = queued.groupBy(F.col("source").alias("queue")).agg(*figures)
+    queues = lookup(totals.withColumn("named", shares[F.col("queue")]))
+    taken, other_tokens = queues.agg(F.sum("named"), F.sum(F.when(F.isnull("named"), F.col("size")))).first()
+    left = max(1 - (taken or 0), _LEAST_SHARE) if other_tokens else 0
+    share = F.coalesce("named", F.col("size") * left / (other_tokens or 1)) / ((taken or 0) + left or 1)
+    return queued.join(queues, F.col("source").eqNullSafe(F.col("queue"))).withColumn("quantum", share * window)
 
 
-def _positions(documents: DataFrame) -> DataFrame:
-    """The `position` of each row's first token when all queues are laid end to end."""
-    order = ("queue", "doc_id", "checksum", "row")
-    sharded = stage(in_shards(documents, *order))
-    through = F.sum("doc_tokens").over(Window.partitionBy("shard").orderBy(*order))
-    position = F.col("shard_start") + through - F.col("doc_tokens")
-    started = sharded.join(lookup(shard_starts(sharded, "doc_tokens")), "shard")
-    return stage(started.select("row", "queue", position.alias("position")))
-
-
-def _cut(rounds: Rounds, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    queue_starts = offsets_of(rounds.sizes)
+def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, "packed", 2 << 20):
-        queue, sizes = batch["queue"].to_numpy(), batch["doc_tokens"].to_numpy()
-        starts, places = _stretches(rounds, queue, batch["position"].to_numpy() - queue_starts[queue], sizes)
+        sizes, n_turns = batch["doc_tokens"].to_numpy(), batch["turns"].value_lengths().to_numpy()
+        own_starts, places = (field.to_numpy() for field in batch["turns"].flatten().flatten())
         documents = offsets_of(sizes)
+        starts = np.repeat(documents[:-1], n_turns) + own_starts
+        is_interrupted = (own_starts == 0) | (np.diff(places - starts, prepend=0) != 0)
+        starts, places = starts[is_interrupted], places[is_interrupted]
 
         windows = (places + np.diff(starts, append=documents[-1]) - 1) // window - places // window + 1
         sequence = ranges(places // window, windows)
@@ -165,20 +162,6 @@ def _cut(rounds: Rounds, window: int, batches: Iterator[pa.RecordBatch]) -> Iter
         )
 
 
-def _stretches(
-    rounds: Rounds, queue: np.ndarray, first: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where each uninterrupted stretch of a document begins, among the batch's tokens and among all that are sent."""
-    first_round = rounds.round_of(queue, first)
-    turns = np.minimum(rounds.round_of(queue, first + sizes - 1) - first_round + 1, sizes)
-    row, turn = np.repeat(np.arange(len(sizes)), turns), ranges(np.zeros_like(turns), turns)
-    # A queue whose quantum is below one token skips rounds, and sends a single token per turn.
-    token = np.maximum(first[row] + turn, rounds.sent(queue[row], first_round[row] + turn))
-    starts, places = offsets_of(sizes)[row] + token - first[row], rounds.place(queue[row], token)
-    interrupted = (turn == 0) | (np.diff(places - starts, prepend=0) != 0)
-    return starts[interrupted], places[interrupted]
-
-
 def _unpack(packed: pa.Array, sizes: np.ndarray) -> np.ndarray:
     rows = zip(packed.to_pylist(), sizes.tolist())
     return np.concatenate([np.frombuffer(ids, f"<u{len(ids) // size}") for ids, size in rows], dtype="<u4")

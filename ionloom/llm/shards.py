@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ionloom.staging import shuffle_partitions
+from ionloom.staging import lookup, stage, task_count
 
 
 def in_shards(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Deal rows into consecutive ranges, numbered in `shard`. The ranges are sampled, so store the result."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(task_count(rows), *order).sortWithinPartitions(*order)
     return ranged.withColumn("shard", F.spark_partition_id())
 
 
@@ -18,3 +18,11 @@ def shard_starts(stored: DataFrame, size: str) -> DataFrame:
     """One row per `shard`, with the sum of column `size` over all earlier shards as `shard_start`."""
     totals = stored.groupBy("shard").agg(F.sum(size).alias("total"))
     return totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("shard_start"))
+
+
+def with_total_before(rows: DataFrame, size: str, name: str, *order: str) -> DataFrame:
+    """Add `name`, the sum of column `size` over all earlier rows. The columns `order` must not tie."""
+    sharded = stage(in_shards(rows, *order))
+    so_far = Window.partitionBy("shard").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("shard_start") + F.sum(size).over(so_far) - F.col(size)
+    return sharded.join(lookup(shard_starts(sharded, size)), "shard").select(*rows.columns, before.alias(name))

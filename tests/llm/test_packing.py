@@ -2,11 +2,10 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 from tokenizers import Tokenizer
 
-from ionloom.llm.packing import TOKEN, Rounds, assemble_windows, pack_documents
+from ionloom.llm.packing import assemble_windows, pack_documents, served_turns
 from ionloom.llm.queries import WORD_VOCABULARY
 from ionloom.llm.tokens import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, prose, records, table
@@ -14,19 +13,28 @@ from tests.llm.corpus import ODD_TEXTS, prose, records, table
 LAYOUT = "doc_id long, text string, source string"
 
 
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 40), st.integers(TOKEN // 5, 9 * TOKEN)), min_size=1, max_size=5))
-def test_places_equal_those_of_serving_the_queues_one_by_one(queues):
-    sent, deficits, served = [0] * len(queues), [0] * len(queues), []
-    while len(served) < sum(size for size, _ in queues):
-        for queue, (size, quantum) in enumerate(queues):
-            deficits[queue] += quantum
-            while deficits[queue] >= TOKEN and sent[queue] < size:
-                served.append((queue, sent[queue]))
-                sent[queue] += 1
-                deficits[queue] -= TOKEN
-    places = Rounds(*np.array(queues).T).place(*np.array(served, int).reshape(-1, 2).T)
-    assert places.tolist() == list(range(len(served)))
+@pytest.mark.parametrize("packet", [1, 4])
+def test_places_equal_those_of_serving_the_queues_one_by_one(spark, packet):
+    random, documents, queues = Random(packet), [], []
+    for _ in range(40):
+        quantum, tokens, queue_start = random.randint(1, 150) / 16, [], sum(row[2] for row in documents)
+        for size in random.choices([1, 2, 7, 40], k=random.randint(1, 4)):
+            documents.append((len(documents), queue_start + len(tokens), size, queue_start, quantum))
+            tokens += [(len(documents) - 1, number) for number in range(size)]
+        queues.append((quantum, tokens))
+
+    deficits, served = [0.0] * len(queues), []
+    while any(tokens for _, tokens in queues):
+        for number, (quantum, tokens) in enumerate(queues):
+            deficits[number] += quantum
+            while deficits[number] >= packet and tokens:
+                served += tokens[:packet]
+                del tokens[:packet]
+                deficits[number] -= packet
+    layout = "row long, position long, doc_tokens long, queue_start long, quantum double"
+    turns = served_turns(spark.createDataFrame(documents, layout), packet).collect()
+    found = [(turn.place + step, (turn.row, turn.start + step)) for turn in turns for step in range(turn.length)]
+    assert sorted(found) == list(enumerate(served))
 
 
 def test_every_id_lies_in_one_piece_and_windows_are_full(spark):
@@ -57,7 +65,7 @@ def test_every_window_holds_the_target_mixture_while_all_sources_last(spark):
     random = Random(2)
     rows = [(doc_id, prose(random, 40), "abcde"[doc_id % 5]) for doc_id in range(300)]
     documents, targets = table(spark, rows, LAYOUT).repartition(4), {"a": 0.5, "b": 0.333}
-    pieces = records(pack_documents(documents, tokenizer_file(WORD_VOCABULARY), 70_000, 200, targets, max_queues=1))
+    pieces = records(pack_documents(documents, tokenizer_file(WORD_VOCABULARY), 70_000, 200, targets))
     held = Counter()
     for piece in pieces:
         held[piece["sequence_id"], piece["source"]] += piece["length"]
@@ -67,5 +75,14 @@ def test_every_window_holds_the_target_mixture_while_all_sources_last(spark):
     assert sum(piece["ids"].endswith((70_000).to_bytes(4, "little")) for piece in pieces) == len(rows)
 
 
+def test_a_thousand_sources_each_keep_their_share_of_every_window(spark):
+    rows = [(number, "the " * 39, f"source {number}") for number in range(1000)]
+    pieces = records(pack_documents(table(spark, rows, LAYOUT), tokenizer_file(WORD_VOCABULARY), 2))
+    held = Counter()
+    for piece in pieces:
+        held[piece["sequence_id"], piece["source"]] += piece["length"]
+    assert all(4 <= held[window, source] <= 8 for window in range(9) for *_, source in rows)
+
+
 def test_no_documents_give_no_pieces(spark):
     assert not records(pack_documents(table(spark, [], LAYOUT), tokenizer_file(WORD_VOCABULARY), 2))

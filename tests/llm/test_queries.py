@@ -72,3 +72,15 @@ def test_the_draw_towards_the_benchmark(spark, tiny_data, documents):
     expected = test_resampling.brute_force(documents, targets, Features(max_words=1), seed=2024)
     found = sorted(queries.benchmark_like_sample(spark, tiny_data).collect())
     assert found == sorted((doc_id, *rest) for doc_id, _, *rest in expected)
+
+
+def test_checksums_of_packed_pieces(spark, tiny_data, documents):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_VOCABULARY))
+    ids = {one: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for one, text in documents}
+    place, reached = 0, dict.fromkeys(ids, 0)
+    for piece in queries.packed_pieces(spark, tiny_data).orderBy("sequence_id", "offset").collect():
+        own = ids[piece.doc_id]
+        assert (piece.sequence_id, piece.offset, piece.start) == (*divmod(place, 4096), reached[piece.doc_id])
+        assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(own[piece.start :][: piece.length]))
+        place, reached[piece.doc_id] = place + piece.length, piece.start + piece.length
+    assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
