@@ -3,7 +3,10 @@
 Of the word k-grams inside each window of words, both sides keep the one with the smallest hash. Equal
 windows choose the same k-gram, so joining these fingerprints misses no shared window. A fingerprint
 carries the few words on either side that its windows can reach, and each hit is extended over them
-word by word. Hashes thus only propose, and no text is shuffled.
+to whole windows, which must agree word for word. Hashes thus only propose, and no text is shuffled.
+
+Hits meet the benchmark's distinct windows, and items are looked up once per distinct set of windows. An
+instruction that opens every item and many documents therefore costs their sum in rows, not their product.
 
 A Bloom filter of the benchmark's fingerprints, of bounded size, keeps nearly all of the corpus's
 fingerprints out of the join. A larger benchmark makes it less selective, never wrong.
@@ -18,13 +21,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ionloom.llm.arrays import by_bytes, list_column, minimum_positions, offsets_of, ranges, run_offsets
+from ionloom.llm.linking import content_digest
 from ionloom.llm.spans import merged_spans
 from ionloom.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes
-from ionloom.staging import stage, stage_result
+from ionloom.staging import lookup, stage
 
 _MAX_FILTER_BITS = 1 << 27
 _FINGERPRINTED = """n_words long, prints array<struct<
@@ -52,30 +56,27 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, winnowing: Wi
     item id is listed once; an item without id hits words but is not listed. Other columns are ignored.
     Without documents there are no rows, and without items no hits.
     """
-    return stage_result(documents.sparkSession, lambda: _find(documents, benchmark, winnowing))
-
-
-def _find(documents: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     items = items.mapInArrow(partial(_fingerprint_items, winnowing), f"item_id string, {_FINGERPRINTED}")
-    wanted = stage(items.select("item_id", F.inline("prints")).drop("position").distinct())
-    n_wanted, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
+    windows = _extended(items, "item_id").drop("start").distinct()
+    wanted = stage(windows.withColumn("window", content_digest(F.col("words"))))
+    n_wanted, widths = wanted.agg(F.count_distinct("fingerprint"), F.collect_set(F.size("words"))).first()
 
     scan = partial(_fingerprint_documents, winnowing, widths or [winnowing.window], _bloom_filter(wanted, n_wanted))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     scanned = texts.mapInArrow(scan, f"doc_id long, {_FINGERPRINTED}")
     scanned = stage(scanned.withColumn("row", F.monotonically_increasing_id()))
 
-    ours, theirs = scanned.select("row", F.inline("prints")).alias("ours"), wanted.alias("theirs")
-    extended = ours.join(theirs, ["width", "fingerprint", "gram"]).select(
-        *("row", "item_id", "width"),
-        (F.col("position") - _agreeing("before")).alias("start"),
-        (F.col("position") + F.size("gram") + _agreeing("after")).alias("end"),
-    )
-    hits = stage(extended.where(F.col("end") - F.col("start") >= F.col("width")))
-    hit_items = hits.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    matched = _extended(scanned, "row").join(lookup(wanted.drop("item_id").distinct()), ["fingerprint", "words"])
+    hits = stage(matched.select("row", "window", "start", (F.col("start") + F.size("words")).alias("end")))
+    sets = hits.groupBy("row").agg(F.sort_array(F.collect_set("window")).alias("windows"))
+    found = stage(merged_spans(hits, "row").join(sets, "row").withColumn("set", content_digest(F.col("windows"))))
+    distinct_sets = found.dropDuplicates(["set"]).select("set", F.explode("windows").alias("window"))
+    listed = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    set_items = distinct_sets.join(wanted.select("window", "item_id").distinct(), "window").groupBy("set").agg(listed)
+
     spans = F.coalesce("spans", F.array())
-    return scanned.join(merged_spans(hits, "row").join(hit_items, "row"), "row", "left").select(
+    return scanned.join(found.join(stage(set_items), "set"), "row", "left").select(
         "doc_id",
         "n_words",
         spans.alias("spans"),
@@ -85,10 +86,13 @@ def _find(documents: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> D
     )
 
 
-def _agreeing(side: str) -> Column:
-    """For how many words, counted from the k-gram outwards, document and item go on alike."""
-    alike = F.zip_with(f"ours.{side}", f"theirs.{side}", lambda ours, theirs: F.coalesce(ours == theirs, F.lit(False)))
-    return F.array_position(F.array_append(alike, False), False) - 1
+def _extended(texts: DataFrame, key: str) -> DataFrame:
+    """Extend each fingerprint of the texts to the whole windows around it: their `words`, and where they `start`."""
+    spare, left = F.col("width") - F.size("gram"), F.col("left")
+    reaches = F.explode(F.sequence(spare - F.size("after"), F.size("before")))
+    words = F.concat(F.reverse(F.slice("before", 1, left)), "gram", F.slice("after", 1, spare - left))
+    prints = texts.select(key, F.inline("prints")).withColumn("left", reaches)
+    return prints.select(key, "fingerprint", words.alias("words"), (F.col("position") - left).alias("start"))
 
 
 def _bloom_filter(wanted: DataFrame, count: int) -> Broadcast:

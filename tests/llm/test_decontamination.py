@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from ionloom.llm import decontamination
 from ionloom.llm.decontamination import find_contamination
 from tests.llm.corpus import ODD_TEXTS, prose, records, table
 
@@ -50,3 +51,16 @@ def test_hits_equal_those_of_every_window(spark, documents, items):
     got = [(row["doc_id"], row["n_words"], row["n_hit"], tuple(row["item_ids"]), row["contaminated"]) for row in found]
     assert Counter(got) == Counter(brute_force(documents, items))
     assert all(row["n_hit"] == sum(span["end"] - span["start"] for span in row["spans"]) for row in found)
+
+
+def test_a_shared_instruction_stages_rows_for_documents_plus_items(spark, monkeypatch):
+    def counted(rows):
+        sizes.append((staged := stage(rows)).count())
+        return staged
+
+    random, sizes, stage = Random(2), [], decontamination.stage
+    instruction = prose(random, 14)
+    documents, items = ([(n, f"{instruction} {prose(random, 6)}") for n in range(size)] for size in (400, 200))
+    monkeypatch.setattr(decontamination, "stage", counted)
+    found = records(find_contamination(table(spark, documents), table(spark, items, ITEMS)))
+    assert {len(row["item_ids"]) for row in found} == {200} and max(sizes) < 30 * (400 + 200)
