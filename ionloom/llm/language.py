@@ -7,6 +7,7 @@ that sample is held back to calibrate the probabilities and the score below whic
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,17 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ionloom.functions.columns import array_literal
 from ionloom.llm.arrays import by_bytes, byte_rows, eight_bytes_at, list_column, list_rows, offsets_of
 from ionloom.llm.words import in_ranges, lower_ascii
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 _NOT_LETTERS = ((0x00, 0x60), (0x7B, 0x7F))
 _GRAM_BYTES = (2, 3, 4)
-_MAX_LANGUAGES = 500
 _EXCERPT_CHARS = 40
 _SUBWORDS_AT_ONCE = 1 << 16
-# Beyond this score a disagreement is more likely a wrong label, which no threshold can cure.
-_HIGHEST_THRESHOLD = 0.75
 
 
 class Example(NamedTuple):
@@ -42,9 +43,13 @@ class Example(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """`max_documents` bounds the sample. `precision` is the share of accepted texts that should be right."""
+    """`precision` is the share of accepted texts that should be right.
+
+    The sample is bounded by `max_documents`, or by `per_language` texts of each language if that is more.
+    """
 
     max_documents: int = 2000
+    per_language: int = 10
     bucket_bits: int = 17
     dimensions: int = 16
     epochs: int = 3
@@ -55,7 +60,10 @@ class LanguageTraining:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A text of n subwords has its logits multiplied by `sharpness * n / (n + caution)`."""
+    """A text of n subwords has its logits multiplied by `sharpness * n / (n + caution)`.
+
+    `precision` is the share of the accepted held-back texts that agreed with their label, if there were any.
+    """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
@@ -63,6 +71,7 @@ class LanguageModel:
     sharpness: float = 1.0
     caution: float = 1.0
     threshold: float = 0.5
+    precision: float | None = None
 
     def probabilities(self, logits: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
         return _softmax(logits * (self.sharpness * n_subwords / (n_subwords + self.caution))[:, None])
@@ -75,11 +84,10 @@ def fit_language_model(labelled: DataFrame, training: LanguageTraining = Languag
     model knows no language.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    sizes = dict(rows.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect())
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"more than {_MAX_LANGUAGES} different values of lang")
-    rates = F.lit([training.max_documents / len(sizes) / size for size in sizes.values()]).cast("array<double>")
-    rate = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), rates)[F.col("lang")]
+    sizes = dict(rows.groupBy("lang").count().collect())
+    n_sampled = max(training.max_documents, training.per_language * len(sizes))
+    rates = array_literal((n_sampled / len(sizes) / size for size in sizes.values()), "double")
+    rate = F.map_from_arrays(array_literal(sizes, "string"), rates)[F.col("lang")]
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text", F.lit(training.seed)), 1 << 52) / (1 << 52) / rate)
     # A short excerpt joins each whole text, so that the model and its calibration also know short texts.
     excerpt = F.substring("text", (F.length("text") / 2).cast("int"), F.pmod(F.hash("text"), _EXCERPT_CHARS) + 4)
@@ -92,7 +100,7 @@ def fit_language_model(labelled: DataFrame, training: LanguageTraining = Languag
             "draw double, lang string, part int, buckets array<int>, counts array<int>",
         )
         .orderBy("draw", "lang", "part")
-        .limit(2 * training.max_documents)
+        .limit(2 * n_sampled)
         .toArrow()
     )
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
@@ -115,14 +123,15 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
     language, it is rejected as `und` with score 0. A rejected text otherwise keeps its likeliest
     language. Of equally likely languages the first by name is taken.
     """
-    # The mean commutes with the softmax's weights, so tasks look up logits per subword.
-    shared = spark.sparkContext.broadcast(model.embeddings @ model.softmax)
-    calibration = replace(model, embeddings=None, softmax=None)
+    # The mean commutes with the softmax's weights, so tasks average whichever rows are narrower.
+    if model.softmax.shape[1] < len(model.softmax):
+        model = replace(model, embeddings=model.embeddings @ model.softmax, softmax=np.eye(model.softmax.shape[1]))
+    shared, calibration = spark.sparkContext.broadcast(model.embeddings), replace(model, embeddings=None)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
-        logits, n_subwords = _mean_logits(texts, shared.value)
-        probabilities = calibration.probabilities(logits, n_subwords)
+        means, n_subwords = _mean_rows(texts, shared.value)
+        probabilities = calibration.probabilities(means @ calibration.softmax, n_subwords)
         is_known = has_letter.to_numpy(zero_copy_only=False) & bool(calibration.languages)
         best, score = (probabilities.argmax(axis=1) + 1) * is_known, probabilities.max(axis=1) * is_known
         columns = [pa.array([UNDETERMINED, *calibration.languages]).take(best), score, score < calibration.threshold]
@@ -132,7 +141,10 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row, be it repeated or without id: `doc_id` and the fields of `language_of`. No rows give no rows."""
+    """Per row, be it repeated or without id: `doc_id` and the fields of `language_of`.
+
+    Other columns are ignored, and no rows give no rows.
+    """
     found = language_of(documents.sparkSession, F.col("text"), model)
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
@@ -166,7 +178,7 @@ def _count_subwords(bucket_bits: int, batches: Iterator[pa.RecordBatch]) -> Iter
         yield counted
 
 
-def _mean_logits(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _mean_rows(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sums, counts, row = np.zeros((len(texts), table.shape[1])), np.zeros(len(texts)), 0
     ones = np.ones(_SUBWORDS_AT_ONCE, table.dtype)
     for batch in by_bytes([pa.record_batch({"text": texts})], "text", 1 << 17):
@@ -224,11 +236,20 @@ def _scaled(model: LanguageModel, held_back: list[Example]) -> LanguageModel:
 
 
 def _with_threshold(model: LanguageModel, whole: list[Example], precision: float) -> LanguageModel:
-    """Raise the threshold until the accepted whole texts reach `precision`. Excerpts would inflate it."""
+    """Raise the threshold until the accepted whole texts reach `precision`. Excerpts would inflate it.
+
+    No threshold cures wrong labels. Their share shows among the surest half of the texts and is allowed for,
+    as is the chance variation of a sample this small.
+    """
     logits, sizes, labels = _logits(model, whole)
     scores = model.probabilities(logits, sizes).max(axis=1)
     surest_first = np.argsort(-scores)
-    is_right = (logits.argmax(axis=1) == labels)[surest_first]
-    n_accepted = np.flatnonzero(np.cumsum(is_right) >= precision * np.arange(1, len(labels) + 1)).max(initial=0) + 1
-    needed = float(scores[surest_first[n_accepted - 1]]) if n_accepted < len(labels) else 0.0
-    return replace(model, threshold=max(model.threshold, min(needed, _HIGHEST_THRESHOLD)))
+    is_wrong, n_texts = (logits.argmax(axis=1) != labels)[surest_first], np.arange(1, len(labels) + 1)
+    expected = n_texts * (1 - precision * (1 - is_wrong[: (len(labels) + 1) // 2].mean()))
+    n_accepted = np.flatnonzero(np.cumsum(is_wrong) <= expected + 2 * np.sqrt(expected)).max(initial=0) + 1
+    threshold = max(model.threshold, float(scores[surest_first[n_accepted - 1]]) if n_accepted < len(labels) else 0.0)
+    accepted = is_wrong[scores[surest_first] >= threshold]
+    reached = float(1 - accepted.mean()) if len(accepted) else None
+    if reached is None or reached < precision:
+        log.warning("the accepted texts agree with their labels in a share of %s, not %s", reached, precision)
+    return replace(model, threshold=threshold, precision=reached)

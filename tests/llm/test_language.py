@@ -1,6 +1,10 @@
+import re
 from random import Random
 
-from ionloom.llm.language import LanguageTraining, fit_language_model, identify_languages
+import numpy as np
+import pytest
+
+from ionloom.llm.language import LanguageModel, LanguageTraining, fit_language_model, identify_languages
 from tests.llm.corpus import prose, records, table
 
 LAYOUT = "doc_id long, text string, lang string"
@@ -41,3 +45,32 @@ def test_wrong_labels_do_not_get_clean_texts_rejected(spark):
     rows = [(n, prose(random, 60, ALPHABETS[lang]), lang if n % 25 else "aa") for n, lang in enumerate(languages)]
     documents = table(spark, rows, LAYOUT)
     assert sum(row["rejected"] for row in records(identify_languages(documents, fit_language_model(documents)))) < 30
+
+
+def plain_probabilities(model: LanguageModel, text: str) -> np.ndarray:
+    buckets = []
+    for word in re.findall(rb"[a-z\x80-\xff]+", text.encode().lower()):
+        framed = b"\0" + word + b"\0"
+        for size, first in ((size, first) for size in (2, 3, 4) for first in range(len(framed) - size + 1)):
+            gram = int.from_bytes(framed[first : first + size], "little")
+            mixed = ((gram << 32 - 8 * size) + size) * 0x9E3779B1 % 2**32
+            buckets.append((mixed ^ mixed >> 15) * 0x85EBCA6B % 2**32 * len(model.embeddings) >> 32)
+    logits = model.embeddings[buckets].mean(axis=0) @ model.softmax
+    odds = np.exp(logits.astype(float) * model.sharpness * len(buckets) / (len(buckets) + model.caution))
+    return odds / odds.sum()
+
+
+@pytest.mark.parametrize("n_languages", [3, 600])
+def test_scores_equal_a_plain_loop_for_any_number_of_languages(spark, n_languages):
+    random = Random(3)
+    letters = {f"made-up {n}": "".join(random.sample("abcdefghijklmnopqrstuvwxyzéß", 4)) for n in range(n_languages)}
+    rows = [(0, prose(random, 20, own), lang) for lang, own in letters.items() for _ in range(10)]
+    model = fit_language_model(table(spark, rows, LAYOUT))
+    assert len(model.languages) == n_languages and model.precision > 0.9
+
+    unseen = [(number, f"Ab, {prose(random, 20, own)}.", lang) for number, (lang, own) in enumerate(letters.items())]
+    found = records(identify_languages(table(spark, unseen, LAYOUT), model).orderBy("doc_id"))
+    expected = [plain_probabilities(model, text) for _, text, _ in unseen]
+    assert [row["lang_pred"] for row in found] == [model.languages[shares.argmax()] for shares in expected]
+    assert [row["score"] for row in found] == pytest.approx([shares.max() for shares in expected], abs=1e-4)
+    assert np.mean([row["lang_pred"] == lang for row, (*_, lang) in zip(found, unseen)]) > 0.8
