@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ionloom.llm import linking
-from ionloom.llm.arrays import binary_column, by_bytes, byte_rows, offsets_of, row_sums
+from ionloom.llm.arrays import binary_column, by_bytes, byte_rows, list_column, offsets_of, row_sums
 from ionloom.llm.linking import ROUNDING_MARGIN
 from ionloom.llm.words import WHITE_SPACE, Words, gram_hashes
 from ionloom.staging import shuffle_partitions, stage, stage_result
@@ -93,7 +93,7 @@ def _link(texts: DataFrame, forest: Forest, block_rows: int) -> DataFrame:
         .sortWithinPartitions("path")
     )
     nodes = tries.mapInArrow(partial(_climb, forest), "id long, n_bytes long, table int, bucket binary")
-    measure = linking.Measure(partial(_verifier, forest), partial(_central, forest))
+    measure = linking.Measure(partial(_verifier, forest), partial(_central, forest), partial(_loners, forest))
     verified = linking.verify_buckets(nodes, representatives, texts, measure, block_rows)
     return linking.classes(members, representatives, verified)
 
@@ -180,6 +180,26 @@ def _central(forest: Forest, texts: pa.Array, sample: np.ndarray) -> np.ndarray:
     return shared / (sizes + len(centre) - shared) > (1 + forest.threshold) / 2 + ROUNDING_MARGIN
 
 
+def _loners(forest: Forest, groups: DataFrame) -> DataFrame:
+    """The texts with so many shingles that nothing else in their group has that no two of them can link.
+
+    Two texts with u and v such shingles and an overlap o reach the threshold t only if u + v <= o (1 - t) / t.
+    A loner uses up more than half of that allowance by itself, even if it shares all its other shingles.
+    """
+
+    def shingled(texts: pa.Array) -> pa.Array:
+        batches = by_bytes([pa.record_batch({"text": texts})], "text")
+        sets = [own for batch in batches for own in shingle_sets(batch["text"], forest.shingle_words)]
+        return list_column(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
+
+    sets = groups.select("core", "id", F.arrow_udf(shingled, "array<long>")("content").alias("shingles"))
+    uses = sets.select("core", "id", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
+    owners = F.min("id").alias("id"), F.max("id").alias("last"), F.min("size").alias("size")
+    own = uses.groupBy("shingle", "core").agg(*owners).where("id = last").groupBy("id", "core", "size").count()
+    allowance = (F.col("size") - F.col("count")) * (1 - forest.threshold) / forest.threshold
+    return own.where(2 * F.col("count") > allowance * (1 + ROUNDING_MARGIN)).select("core", "id")
+
+
 def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The intersection sizes of different sets, as products of their incidence matrix over shared shingles."""
     shingles = np.concatenate(sets)

@@ -11,7 +11,9 @@
 
 Tiles alone would take time in the square of a large group's size. Such a group therefore gets a *core*:
 the rows within half the linking distance of its centre. By the triangle inequality any two of them
-link, so their links are counted by a sum, and only the rows outside the core need tiles.
+link, so their links are counted by a sum, and only the rows outside the core need tiles. A loose group,
+such as pages that fill in one template, has few such rows. Its core is made of its *loners* instead: rows
+that provably link with no other loner, and so need no tiles among themselves either.
 """
 
 from __future__ import annotations
@@ -51,11 +53,13 @@ class Measure:
     """A similarity that derives from a metric.
 
     Given some contents and the places of a sample among them, `central` tells which contents lie within
-    half the linking distance of a centre that depends on the sample alone.
+    half the linking distance of a centre that depends on the sample alone. Given rows (`core`, `id`,
+    `content`), `loners` finds a set of them (`core`, `id`) of which no two in one group link.
     """
 
     verifier: Verifier
     central: Callable[[pa.Array, np.ndarray], np.ndarray]
+    loners: Callable[[DataFrame], DataFrame] | None = None
 
 
 def content_digest(content: Column) -> Column:
@@ -98,7 +102,15 @@ def verify_buckets(
     groups = stage(_members(seats).join(large, "leader").groupBy("id", "n_bytes").agg(F.min("hub").alias("core")))
     sizes = lookup(groups.groupBy("core").agg(F.count("*").alias("size"), _blocks(block_rows).alias("blocks")))
     cores = _cores(with_content(groups.join(sizes, "core")), measure)
-    seats = stage(seats.join(cores.drop("copies"), "id", "left"))
+    inner, n_central = cores.drop("copies"), cores.groupBy("core").count()
+    loose = lookup(sizes.join(n_central, "core", "left").where("2 * zeroifnull(count) < size").select("core", "count"))
+    if measure.loners and not loose.isEmpty():
+        loners = stage(measure.loners(with_content(groups.join(loose, "core")).select("core", "id", "content")))
+        n_loners = loners.groupBy("core").agg(F.count("*").alias("n_loners"))
+        replaced = lookup(n_loners.join(loose, "core").where("n_loners > zeroifnull(count)").select("core"))
+        cores = cores.join(replaced, "core", "anti")
+        inner = cores.drop("copies").unionByName(loners.join(replaced, "core"))
+    seats = stage(seats.join(inner, "id", "left"))
     divided = (
         _members(seats)
         .join(crowded.select("leader", "hub"), "leader")
