@@ -59,7 +59,7 @@ def remove_repeats(
         raise ValueError(f"min_length must be from 1 to 2000, and anchor_bytes from 1 to {_ANCHOR_BYTES}")
     content = F.col("text").cast("string").cast("binary")
     texts = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(content)).alias("id"),
         F.hash(content).alias("checksum"),
         content.alias("content"),
         F.struct("doc_id", *(quoted(name) for name in carry if name != "doc_id")).alias("carried"),
