@@ -26,13 +26,17 @@ Ragged = tuple[np.ndarray, np.ndarray]
 _SLOT_BITS = 21
 _REMEMBERED_IDS = 1 << 24
 _WORDS_AT_ONCE = 1 << 15
+# Few enough for their token objects to be gone again before the garbage collector looks at them.
+_WORDS_PER_MODEL_RUN = 256
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _LETTERS = ((0x41, 0x5A), (0x61, 0x7A))
+# Line feed, digits and the common punctuation. Bars and brackets are left out, as special tokens contain them.
+_AFTER_LETTERS = ((0x0A, 0x0A), (0x21, 0x3B), (0x3F, 0x40))
 _VISIBLE_ASCII = ((0x21, 0x7E),)
 # First bytes of the UTF-8 characters that are surely not white space.
 _VISIBLE = (*_VISIBLE_ASCII, (0xC3, 0xE0), (0xE4, 0xF4))
 _PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ÿ]+"
-_PROBE = "It's a  proBe, e.g. of  12 345 CUTS...\nThey'll do;\n\nÉté.\nÀ\nla \u00a0\t 字 x.\u0301 end. "
+_PROBE = "It's a  proBe, e.g. of  12 345 CUTS...\nThey'll do;\n\nÉté.\nÀ\nla \u00a0\t 字 x.\u0301 b2b-a@b's'?! end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,7 +45,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _WordTable:
-    """A direct-mapped table from words of up to 23 bytes to their ids. Keys are the bytes themselves."""
+    """A table from words of up to 23 bytes to their ids, with two slots for each. Keys are the bytes themselves."""
 
     def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
         self._encode = encode
@@ -64,11 +68,16 @@ class _WordTable:
         key[2] |= lengths.view(np.uint64) << np.uint64(56)
         slot = (mix((key[2] * GOLDEN + key[1]) * GOLDEN + key[0]) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
         *held, places = self._slots.take(slot, axis=0).T
-        unseen = np.flatnonzero((held[0] != key[0]) | (held[1] != key[1]) | (held[2] != key[2]) | (lengths > 23))
+        missed = np.flatnonzero((held[0] != key[0]) | (held[1] != key[1]) | (held[2] != key[2]) | (lengths > 23))
+        keys, second = np.column_stack([column[missed] for column in key]), self._slots[slot[missed] ^ 1]
+        is_unseen = (second[:, :3] != keys).any(axis=1) | (lengths[missed] > 23)
+        unseen, places[missed] = missed[is_unseen], second[:, 3]
 
         places[unseen] = self._add(binary_column(data, cuts).take(unseen))
-        short = unseen[lengths[unseen] <= 23]
-        self._slots[slot[short]] = np.column_stack([column[short] for column in (*key, places)])
+        # Frequent words come first, so whatever holds a first slot keeps it unless the second is taken too.
+        home = slot[missed] ^ ((held[2][missed] > 0) & (second[:, 2] == 0))
+        is_new = is_unseen & (lengths[missed] <= 23)
+        self._slots[home[is_new]] = np.column_stack([keys, places[missed]])[is_new]
         first, counts = places.astype(np.int64) >> 32, places.astype(np.int64) & 0xFFFFFFFF
         return self._pool[ranges(first, counts)], counts
 
@@ -122,18 +131,24 @@ class Encoder:
         A plain word is known to be one piece, so it goes straight to the model, which is several times faster.
         """
         is_plain = pc.match_substring_regex(words, f"^{_PLAIN_WORD}$").to_numpy(zero_copy_only=False)
-        words = words.to_numpy(zero_copy_only=False)
-        spelled = "\n".join([*words[is_plain], ""]).translate(self._letters).split("\n")[:-1]
-        tokens = list(map(self._tokenizer.model.tokenize, spelled))
-        plain_ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), "<u4")
-        other_ids, other_offsets = self._encode_whole(words[~is_plain].tolist())
-
-        offsets = np.append(offsets_of(list(map(len, tokens))), len(plain_ids) + other_offsets[1:])
-        place = np.where(is_plain, np.cumsum(is_plain), len(tokens) + np.cumsum(~is_plain)) - 1
+        plain, borders = byte_rows(words.filter(is_plain))
+        listed = np.insert(plain, borders[1:], ord("\n")).tobytes().decode().encode("latin-1")
+        code_points = self._letters.take(np.frombuffer(listed, np.uint8), axis=0)
+        spelled = code_points[code_points > 0].tobytes().decode("utf-32-le").split("\n")[:-1]
+        found, counts = [], []
+        for some in batched(spelled, _WORDS_PER_MODEL_RUN):
+            tokens = list(map(self._tokenizer.model.tokenize, some))
+            found += map(attrgetter("id"), chain.from_iterable(tokens))
+            counts += map(len, tokens)
+        plain_ids = np.array(found, "<u4")
+        other_ids, other_offsets = self._encode_whole(words.filter(~is_plain).to_pylist())
+
+        offsets = np.append(offsets_of(counts), len(plain_ids) + other_offsets[1:])
+        place = np.where(is_plain, np.cumsum(is_plain), len(counts) + np.cumsum(~is_plain)) - 1
         return np.concatenate([plain_ids, other_ids]), offsets[place], np.diff(offsets)[place]
 
-    def _spelling(self) -> list[str]:
-        """By code point, what normalising and pre-tokenising make of Latin letters and of a word's leading space."""
+    def _spelling(self) -> np.ndarray:
+        """The code points, padded with zeros, that normalising and pre-tokenising make of a Latin letter or a space."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
 
         def spelled(text: str) -> str:
@@ -142,7 +157,7 @@ class Encoder:
 
         table = [spelled(one) if re.fullmatch(_PLAIN_WORD, one) else one for one in map(chr, range(256))]
         table[ord(" ")] = spelled(" a").removesuffix(spelled("a"))
-        return table
+        return np.array(table, "<U").view("<u4").reshape(len(table), -1)
 
 
 class SharedTokenizer:
@@ -167,7 +182,7 @@ def _word_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     # All characters that begin with 0xC3 are letters, but for the signs of multiplication and division.
     ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
     is_cut[:-2] = (data[:-1] == ord(" ")) & is_visible[1:]
-    is_cut[1:-1] |= ends_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")) | is_feed[1:])
+    is_cut[1:-1] |= ends_letter[:-1] & in_ranges(data[1:], _AFTER_LETTERS)
     is_cut[2:-1] |= (in_ranges(data[:-2], _VISIBLE_ASCII) | ends_letter[:-2]) & is_feed[1:-1] & is_visible[2:]
     is_cut[borders] = True
     return np.flatnonzero(is_cut)
