@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 
@@ -25,6 +27,7 @@ _TEXT_LEVEL = frozenset(
     "ul".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PAGE_LEVEL = ("", "html", "body")
 # The open elements that a start tag ends.
 _ENDS_OPEN = {
     "li": ("li",),
@@ -34,23 +37,26 @@ _ENDS_OPEN = {
 }
 
 # What authors call the parts of a page around its article, as elements and as words in class, id and role.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
+# The ambiguous words also name sections of articles. Each comes with how strongly it marks an element.
+_FURNITURE_TAGS = {**dict.fromkeys("aside dialog footer header menu nav".split(), 1.0), "form": 0.75}
+_CLEAR_WORDS = (
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
-    "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "comments complementary contentinfo cookie cookies foot footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo replies respond share sidebar signup sponsor "
+    "sponsored subscribe toolbar topbar widget"
 )
+_AMBIGUOUS_WORDS = "consent copyright dialog disclaimer discussion related reply sharing social"
+_FURNITURE_WORDS = {**dict.fromkeys(_CLEAR_WORDS.split(), 1.0), **dict.fromkeys(_AMBIGUOUS_WORDS.split(), 0.5)}
+# What is left of a word's strength beside other words, as in "content-sidebar-wrap".
+_AMONG_OTHER_WORDS = 0.75
+# A block with this many unlinked words is taken for running text.
+_PARAGRAPH_WORDS = 25
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_SOMETHING_ELSE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 FEATURES = (
-    "in_furniture",
-    "in_article",
-    "beside_article",
     "link_density",
     "words",
     "previous_link_density",
@@ -58,6 +64,13 @@ FEATURES = (
     "next_link_density",
     "next_words",
     "heading",
+    "mark_strength",
+    "mark_link_density",
+    "mark_words_per_block",
+    "mark_share_of_prose",
+    "mark_beside_title",
+    "in_article",
+    "beside_article",
     "in_densest_container",
     "is_unstructured",
 )
@@ -65,14 +78,19 @@ FEATURES = (
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """`block`, `container` and `furniture` are the innermost elements of their kind here, `article` the outermost."""
+    """`block`, `container` and `mark` are the innermost elements of their kind here, `article` the outermost.
+
+    A mark is an element whose tag or names suggest, with some `strength`, that it is no part of the article.
+    """
 
     tag: str
     parent: _Element | None = None
     block: _Element | None = None
     container: _Element | None = None
-    furniture: _Element | None = None
+    mark: _Element | None = None
     article: _Element | None = None
+    strength: float = 0.0
+    is_header: bool = False
     in_main: bool = False
     in_link: bool = False
     is_unseen: bool = False
@@ -92,6 +110,10 @@ class _Block:
     def prose(self) -> float:
         return self.words * (1 - self.link_density)
 
+    @property
+    def is_heading(self) -> bool:
+        return self.element.block.tag in _HEADINGS
+
 
 class _Flattener(HTMLParser):
     """Ends a block at every tag that is not inline, and tolerates missing and stray end tags."""
@@ -147,7 +169,9 @@ class _Flattener(HTMLParser):
         self._inside = own = _Element(tag, outer, first_block=len(self.blocks))
         own.block = outer.block if tag in _INLINE else own
         own.container = outer.container if tag in _INLINE or tag in _TEXT_LEVEL else own
-        own.furniture = own if tag in _FURNITURE_TAGS or _is_named_furniture(tag, attributes) else outer.furniture
+        names = _name_words(tag, attributes)
+        own.strength, own.is_header = max(_FURNITURE_TAGS.get(tag, 0.0), _strength(names)), "header" in (tag, *names)
+        own.mark = own if own.strength else outer.mark
         own.article = outer.article or (own if "article" in (tag, role) else None)
         own.in_main = outer.in_main or "main" in (tag, role)
         own.in_link = outer.in_link or tag == "a" and "href" in attributes
@@ -171,11 +195,111 @@ class _Flattener(HTMLParser):
             self.blocks.append(_Block(" ".join(words), len(words), linked / sum(sizes), holder))
 
 
-def _is_named_furniture(tag: str, attributes: dict[str, str]) -> bool:
+def _name_words(tag: str, attributes: dict[str, str]) -> list[str]:
     if not attributes or tag in ("html", "body") or tag in _HEADINGS:
-        return False
+        return []
     names = _DESCRIBES_SOMETHING_ELSE.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    return [word.lower() for word in _NAME_WORD.findall(names)]
+
+
+def _strength(names: list[str]) -> float:
+    strengths = [_FURNITURE_WORDS.get(word, 0.0) for word in names]
+    return max(strengths, default=0.0) * (1 if all(strengths) else _AMONG_OTHER_WORDS)
+
+
+class _Marks:
+    """The marks of one page, weighed by what they hold. Names mislead, so some turn out to be mere layout."""
+
+    def __init__(self, blocks: list[_Block]) -> None:
+        def running(values: Iterable[float]) -> list[float]:
+            return list(accumulate(values, initial=0))
+
+        self._words, self._prose = running(block.words for block in blocks), running(block.prose for block in blocks)
+        self._opening = _likeliest_opening(blocks)
+        self._strongest: dict[_Element | None, _Element | None] = {None: None}
+
+    def strongest(self, mark: _Element | None) -> _Element | None:
+        """Of `mark` and the marks around it, the strongest that is not layout. Ask in page order."""
+        unjudged = []
+        while mark not in self._strongest:
+            unjudged.append(mark)
+            mark = mark.parent.mark
+        found = self._strongest[mark]
+        for mark in reversed(unjudged):
+            if mark.strength > found.strength if found else not self._is_layout(mark):
+                found = mark
+            self._strongest[mark] = found
+        return found
+
+    def figures(self, mark: _Element | None, title: int | None) -> tuple[float, ...]:
+        """The features of a mark, given the place of the page's title."""
+        if mark is None:
+            return (0.0,) * 5
+        words, n_blocks = max(_within(self._words, mark), 1), max(mark.end_block - mark.first_block, 1)
+        prose = _within(self._prose, mark)
+        beside_title = title is not None and not mark.first_block <= title < mark.end_block
+        return mark.strength, 1 - prose / words, words / n_blocks, prose / max(self._prose[-1], 1), beside_title
+
+    def _is_layout(self, mark: _Element) -> bool:
+        """Whether it wraps the article. A clear mark must hold the page's title and most of its prose for that."""
+        if mark.is_header:
+            return False
+        if mark.holds_title and _within(self._prose, mark) > self._prose[-1] / 2:
+            return True
+        return mark.strength < 1 and mark.first_block <= self._opening < mark.end_block
+
+
+def _likeliest_opening(blocks: list[_Block]) -> int:
+    """The place of the heading that most likely opens the article, or -1.
+
+    A heading weighs by the text that follows it under the same mark, by its rank and by how early it comes.
+    A mark lowers that in proportion to its strength. Unmarked text without a heading competes too.
+    """
+    weights, opening = Counter[int](), 0
+    for place, block in enumerate(blocks):
+        if block.is_heading:
+            opening = place
+        elif (mark := block.element.mark) and mark.strength == 1:
+            continue
+        else:
+            above = blocks[opening].element.mark
+            opening = opening if mark is above or above and above.is_header and mark is above.parent.mark else place
+            weights[opening] += block.prose
+
+    def weight(place: int) -> float:
+        element, is_titled = blocks[place].element, blocks[place].is_heading
+        mark = element.mark.parent.mark if element.mark and element.mark.is_header else element.mark
+        if mark and not (element.article or is_titled and weights[place] >= _PARAGRAPH_WORDS):
+            return 0
+        prominence = 4 / int(element.block.tag[1]) if is_titled else 0.5
+        region = 4 if element.article or element.in_main else 1
+        return weights[place] ** 0.5 * prominence * region * (1 - mark.strength * 0.9 if mark else 1)
+
+    ranked = [(weight(place) / (1 + order / 2), place) for order, place in enumerate(filter(weight, weights))]
+    return max(ranked, default=(0, -1))[1]
+
+
+def _within(running: list[float], element: _Element) -> float:
+    return running[element.end_block] - running[element.first_block]
+
+
+def _title(blocks: list[_Block], marks: list[_Element | None]) -> int | None:
+    """The place of the heading that opens the article's text. It may be a link, or lie in the article's own header."""
+    plain = [place for place, mark in enumerate(marks) if not mark and not blocks[place].is_heading]
+    if not plain:
+        return None
+    lead = max(plain, key=lambda at: (bool(blocks[at].element.article), min(blocks[at].prose, 2 * _PARAGRAPH_WORDS)))
+    article, own = blocks[lead].element.article, blocks[lead].element.container
+    frames = [article] if article else [own, own.parent and own.parent.container]
+    for frame in (frame for frame in frames if frame and frame.tag not in _PAGE_LEVEL):
+        for place in range(frame.first_block, lead):
+            if blocks[place].is_heading and (not marks[place] or marks[place].is_header):
+                # Without an article element, a header that a menu or another heading follows is the site's.
+                between = blocks[place + 1 : plain[bisect(plain, place)]]
+                is_of_site = any(block.is_heading or block.link_density > 0.9 for block in between)
+                if article or not (marks[place] and is_of_site):
+                    return place
+    return None
 
 
 def page_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
@@ -183,17 +307,15 @@ def page_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
     blocks = _Flattener().flatten(html or "")
     if not blocks:
         return [], np.zeros((0, len(FEATURES)))
-    prose = np.cumsum([0, *(block.prose for block in blocks)]).tolist()
-
-    def is_furniture(marked: _Element | None) -> bool:
-        """A form or a layout element that wraps the title and most of the prose is the page itself."""
-        if marked is None:
-            return False
-        wraps_page = marked.holds_title and prose[marked.end_block] - prose[marked.first_block] > prose[-1] / 2
-        return marked.tag == "header" or not wraps_page
-
-    in_furniture = [is_furniture(block.element.furniture) for block in blocks]
-    plain = [block for block, marked in zip(blocks, in_furniture) if not marked]
+    weighed = _Marks(blocks)
+    marks = [weighed.strongest(block.element.mark) for block in blocks]
+    if (title := _title(blocks, marks)) is not None:
+        # A title often links to its own page, which does not make it a menu entry.
+        marks[title], blocks[title].link_density, element = None, 0.0, blocks[title].element
+        while element:
+            element.holds_title, element = True, element.parent
+
+    plain = [block for block, mark in zip(blocks, marks) if not mark]
     articles = _weights((block.element.article, block.prose) for block in plain if block.element.article)
     least = max(articles.values(), default=0) / 2
     if articles:
@@ -207,10 +329,10 @@ def page_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
     sizes = [(0.0, 0), *((block.link_density, block.words) for block in blocks), (0.0, 0)]
     rows = []
     for place, block in enumerate(blocks):
-        tag = block.element.block.tag
-        region = in_furniture[place], inside[place], is_marked and not inside[place]
         figures = *sizes[place + 1], *sizes[place], *sizes[place + 2]
-        rows.append((*region, *figures, 2 if tag == "h1" else tag in _HEADINGS, place in densest, is_unstructured))
+        heading = 2 if block.element.block.tag == "h1" or place == title else block.is_heading
+        region = inside[place], is_marked and not inside[place], place in densest, is_unstructured
+        rows.append((*figures, heading, *weighed.figures(marks[place], title), *region))
     return [block.text for block in blocks], np.array(rows, float)
 
 
@@ -226,6 +348,6 @@ def _densest_container(blocks: list[_Block]) -> range:
     """The blocks within the weightiest container. A container also gets half of what its sections hold."""
     own = [(block.element.container, block.prose) for block in blocks]
     outer = [(element.parent.container, words / 2) for element, words in own if element.parent]
-    weights = _weights([*own, *(holding for holding in outer if holding[0].tag not in ("", "html", "body"))])
+    weights = _weights([*own, *(holding for holding in outer if holding[0].tag not in _PAGE_LEVEL)])
     best = max(weights, key=weights.get, default=None)
     return range(best.first_block, best.end_block) if best else range(0)

@@ -19,12 +19,17 @@ _DIALECTS = {
     "form": ("form", "form", "form"),
     "footer": ("footer", 'div class="footer"', "div"),
 }
+# Misleading names: of the article itself, of what wraps it, and of sections that belong to it or do not.
+_ARTICLES = ('article class="post comments-open"', 'div class="entry ads-enabled"')
+_WRAPPERS = ('div class="content-sidebar-wrap"', 'div class="widget Blog"', "form")
+_AMBIGUOUS = ('section id="discussion"', 'div id="social-history"', 'div class="related-work"', 'div class="social"')
+_INSERTS = ('div class="promo"', 'div class="ad-slot"', "aside")
 # A flat page wraps nothing at all.
 _SEMANTIC, _NAMED, _BARE, _FLAT = range(4)
 _MIXTURE = (_SEMANTIC, _NAMED, _BARE, _SEMANTIC, _NAMED, _BARE, _SEMANTIC, _FLAT)
 
 
-def labelled_pages(count: int = 240) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 640) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text, one line per block. Always the same pages."""
     return [_Page(Random(number), _MIXTURE[number % len(_MIXTURE)]).write() for number in range(count)]
 
@@ -34,6 +39,7 @@ class _Page:
         self._random, self._dialect = random, dialect
         self._main: list[str] = []
         self._n_texts = 0
+        self._is_brief = dialect < _BARE and random.random() < 0.3
 
     def write(self) -> tuple[str, str]:
         before = [
@@ -42,7 +48,12 @@ class _Page:
             self._part("notice", f'<p>{self._text(8, 30)} <a href="/">{self._text(1, 2)}</a></p>'),
             self._part("advert", self._text(3, 20)),
         ]
-        article = self._part("article", self._article())
+        article = self._article()
+        if self._misleads():
+            article = _wrapped(_ARTICLES[self._dialect], article)
+        else:
+            article = self._part("article", article)
+            article = _wrapped(self._random.choice(_WRAPPERS), article) if self._misleads() else article
         after = [
             self._part("sidebar", f"<h3>{self._text(1, 3)}</h3>{self._links(2, 9)}{self._line(5, 40)}"),
             self._part("comments", "".join(self._comment() for _ in range(self._random.randint(1, 4)))),
@@ -53,8 +64,7 @@ class _Page:
         return f"<html><body>{top}{article}{bottom}</body></html>", "\n".join(self._main)
 
     def _article(self) -> str:
-        is_brief = self._dialect < _BARE and self._random.random() < 0.3
-        title, sections = self._kept("h1", 1, 12), []
+        is_brief, title, sections = self._is_brief, self._title(), []
         for _ in range(1 if is_brief else self._random.choice((1, 1, 2, 3))):
             parts = [self._kept("p", 1, 8) if is_brief else self._kept("p", 40, 200)]
             for _ in range(self._random.randint(0, 2 if is_brief else 7)):
@@ -76,13 +86,30 @@ class _Page:
         if choice < 0.35:
             return self._links(2, 9)
         if choice < 0.45 and self._dialect < _BARE:
-            return f'<div class="promo">{self._line(2, 60)}</div>'
+            return _wrapped(self._random.choice(_INSERTS), self._prose(self._random.choice((20, 160))))
+        if choice < 0.6 and self._dialect < _BARE and not self._is_brief:
+            return _wrapped(self._random.choice(_AMBIGUOUS), self._ambiguous_section(self._random.random()))
         return self._kept("p", 1, self._random.choice((5, longest)))
 
+    def _ambiguous_section(self, choice: float) -> str:
+        if choice < 0.5:
+            heading = self._kept("h2", 1, 4) if choice < 0.35 else ""
+            return heading + "".join(self._kept("p", 15, 120) for _ in range(self._random.randint(1, 3)))
+        if choice < 0.7:
+            return f"<h3>{self._text(1, 3)}</h3>{self._links(1, 9)}"
+        return self._line(1, 5) if choice < 0.85 else self._comment(8) + self._comment(8)
+
+    def _title(self) -> str:
+        self._main.append(text := self._text(1, 12))
+        tag = self._random.choice(("h1", "h1", "h2", "h3"))
+        heading = _wrapped(tag, _wrapped('a href="/"', text) if self._misleads() else text)
+        return _wrapped("header", heading + self._line(2, 8)) if self._misleads() else heading
+
+    def _misleads(self) -> bool:
+        return self._dialect < _BARE and not self._is_brief and self._random.random() < 0.25
+
     def _kept(self, tag: str, fewest: int, most: int) -> str:
         self._main.append(text := self._text(fewest, most))
-        if tag == "h1" and self._dialect == _SEMANTIC and self._random.random() < 0.4:
-            return f"<header><h1>{text}</h1>{self._line(2, 8)}</header>"
         return f"<{tag}>{text}</{tag}>"
 
     def _part(self, name: str, content: str) -> str:
@@ -90,10 +117,18 @@ class _Page:
             return f"{content}<hr>"
         is_unnamed = name != "article" and self._dialect == _SEMANTIC and self._random.random() < 0.35
         opening = _DIALECTS[name][_BARE if is_unnamed else self._dialect]
-        return f"<{opening}>{content}</{opening.split()[0]}>"
+        if name != "article" and self._dialect < _BARE and self._random.random() < 0.3:
+            opening = self._random.choice((self._random.choice(_AMBIGUOUS), f'div class="{name}-area"'))
+        if name not in ("article", "menu") and opening != "div" and self._random.random() < 0.4:
+            content = self._prose(160)
+        return _wrapped(opening, content)
 
-    def _comment(self) -> str:
-        return f'<div><p><a href="/">{self._text(1, 2)}</a> {self._text(1, 4)}</p>{self._line(3, 60)}</div>'
+    def _comment(self, longest: int = 60) -> str:
+        return f'<div><p><a href="/">{self._text(1, 2)}</a> {self._text(1, 4)}</p>{self._line(3, longest)}</div>'
+
+    def _prose(self, longest: int) -> str:
+        lines = (self._line(2, longest) for _ in range(self._random.randint(1, 3)))
+        return self._sometimes(0.2, f"<h4>{self._text(1, 4)}</h4>") + "".join(lines)
 
     def _links(self, fewest: int, most: int) -> str:
         items = (f'<li><a href="/">{self._text(fewest, most)}</a></li>' for _ in range(self._random.randint(2, 5)))
@@ -108,3 +143,7 @@ class _Page:
 
     def _sometimes(self, chance: float, html: str) -> str:
         return html if self._random.random() < chance else ""
+
+
+def _wrapped(opening: str, content: str) -> str:
+    return f"<{opening}>{content}</{opening.split()[0]}>"

@@ -1,7 +1,7 @@
 """Main-text extraction from shallow text features (Kohlschütter, Fankhauser and Nejdl, 2010).
 
 A page becomes a flat list of text blocks. A decision tree keeps or drops each by its word count and
-link density, those of its two neighbours, and a few hints from the surrounding markup.
+link density, those of its two neighbours, and graded hints from the surrounding markup.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ionloom.llm.labelled_pages import labelled_pages
 
 
 def fit_block_tree(
-    labelled: DataFrame | None = None, max_pages: int = 500, max_depth: int = 10, min_leaf: int = 5
+    labelled: DataFrame | None = None, max_pages: int = 500, max_depth: int = 12, min_leaf: int = 8
 ) -> Split | bool:
     """Train on at most `max_pages` rows of (`html`, `main_text`), by default on the built-in table.
 
