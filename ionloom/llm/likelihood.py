@@ -1,12 +1,13 @@
 """Scores whole documents with a gated recurrent language model that is trained on the corpus.
 
-The network predicts symbols. The commonest words have a symbol each, the other words of a bounded
-lexicon share symbols by their ending, and all remaining words share one. Within a symbol, a word has
-the share of its count plus one, and one further count stands for all unseen words. Every word thus
-has a probability, and the counts of the whole vocabulary stay in a Spark table.
-
-Training starts on a small sample in one task. Then every task carries on from there over its own part
-of all training texts, and the weights are averaged.
+The network predicts symbols. The commonest words have a symbol each, and all others share symbols by
+their ending. Within a symbol, a word has the share of its count plus one, and one further count stands
+for all unseen words of that ending. Every word thus has a probability, and the counts of the whole
+vocabulary stay in a Spark table.
+
+Training starts on a small sample in one task. A hash then deals all training texts into rounds, and within
+a round into shards, and orders them there. Each shard carries on from the weights of the round before, and
+the results are averaged. How the input is partitioned therefore has no effect on the model.
 """
 
 from __future__ import annotations
@@ -23,22 +24,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ionloom.llm.arrays import by_bytes, gathered, list_column, offsets_of, row_sums, run_offsets
-from ionloom.llm.gru import END, Network, Shape, Trainer
+from ionloom.llm.arrays import binary_column, by_bytes, gathered, list_column, offsets_of, row_sums, run_offsets
+from ionloom.llm.gru import Network, Shape, Trainer
 from ionloom.llm.words import WHITE_SPACE, Words
-from ionloom.staging import stage
+from ionloom.staging import short_lived_stages, stage
 
 # A token is a 64-bit hash of its word, whose lowest byte tells the word's ending. The end of a text is token 0.
 _END_TOKEN = 0
 _ENDINGS = 256
-_RARE = 1
 _TOKENS_AT_ONCE = 6_000_000
 _SCORED = "doc_id long, n_tokens long, n_common long, log_counts double, log_symbols double, rare array<long>"
 
 
 @dataclass(frozen=True)
 class RecurrentTraining:
-    """`lexicon_size` bounds the words that are broadcast; `truncation` is the depth of backpropagation."""
+    """`truncation` is the depth of backpropagation, and a shard has about `shard_tokens` at most.
+
+    `lexicon_size` bounds the counts that are broadcast instead of joined, and changes no score.
+    """
 
     shape: Shape = Shape()
     lexicon_size: int = 1 << 19
@@ -46,6 +49,8 @@ class RecurrentTraining:
     warm_up_tokens: int = 200_000
     warm_up_rate: float = 0.03
     learning_rate: float = 0.005
+    rounds: int = 3
+    shard_tokens: int = 1_500_000
     seed: int = 0
 
 
@@ -66,29 +71,32 @@ def fit_recurrent_model(documents: DataFrame, training: RecurrentTraining = Recu
     """Count the tokens of every `text` and train the network on all of them.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end. A null
-    text is empty, and repeated rows count each time. Without rows the model is untrained. The same
-    rows in the same partitions give the same model.
+    text is empty, and repeated rows count each time. Without rows the model is untrained. Any `doc_id`
+    serves only to spread the copies of a text over the shards.
     """
-    texts, shape = documents.select(F.col("text").cast("string")), training.shape
-    partial_counts = texts.mapInArrow(_count, "token long, count long")
+    shape, text = training.shape, F.col("text").cast("string")
+    partial_counts = documents.select(text).mapInArrow(_count, "token long, count long")
     counts = stage(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    is_end = F.col("token") == _END_TOKEN
-    totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))).first()
-    n_tokens, n_distinct, n_texts = (total or 0 for total in totals)
-
-    tokens, seen = _commonest(counts.where(~is_end), training.lexicon_size)
-    symbols = np.append(END, _symbols(tokens, shape)).astype(np.min_scalar_type(shape.symbols))
-    tokens, seen = np.append(_END_TOKEN, tokens), np.append(n_texts, seen)
-    mass = np.bincount(symbols, seen + 1, shape.symbols)
-    mass[_RARE] = max(n_tokens + n_distinct + 1 - mass.sum(), 1)
-    lexicon = documents.sparkSession.sparkContext.broadcast((tokens, seen, symbols))
+    words = counts.where(F.col("token") != _END_TOKEN)
+    ending = F.when(F.col("token") != _END_TOKEN, F.col("token").bitwiseAND(_ENDINGS - 1))
+    totals = {key: sizes for key, *sizes in counts.groupBy(ending).agg(F.sum("count"), F.count("*")).collect()}
+    n_tokens, n_distinct = (sum(sizes[place] for sizes in totals.values()) for place in (0, 1))
+
+    tokens, seen = _commonest(words, _first_ending(shape) - 1, training.lexicon_size)
+    tokens, seen = np.append(_END_TOKEN, tokens), np.append(totals.pop(None, [0])[0], seen)
+    own, own_mass = tokens[: _first_ending(shape)], seen[: _first_ending(shape)] + 1
+    mass = (np.arange(shape.symbols) >= _first_ending(shape)).astype(float)
+    mass[: len(own)] = own_mass
+    np.add.at(mass, _ending_symbols(np.fromiter(totals, int), shape), list(map(sum, totals.values())))
+    np.subtract.at(mass, _ending_symbols(own[1:], shape), own_mass[1:])
 
     weights = Network.unigram(shape, mass, training.seed).weights
     if n_tokens:
-        draw = F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(n_tokens))
-        sample = texts.where(draw < training.warm_up_tokens).distinct().coalesce(1).sortWithinPartitions(draw, "text")
-        for rows, rate in ((sample, training.warm_up_rate), (texts, training.learning_rate)):
-            weights = _train(rows, partial(_learn, lexicon, training, rate, weights), weights)
+        draw = F.xxhash64(F.lit(training.seed), text, *({"doc_id"} & set(documents.columns))).alias("draw")
+        spelled = documents.select(draw, text).mapInArrow(partial(_spell, own, shape), "draw long, symbols binary")
+        with short_lived_stages(documents.sparkSession):
+            weights = _train(stage(spelled), n_tokens, training, weights)
+    lexicon = documents.sparkSession.sparkContext.broadcast((tokens, seen))
     return RecurrentModel(counts, n_tokens, n_distinct, lexicon, mass, shape, weights)
 
 
@@ -135,38 +143,67 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table({"token": tokens[runs[:-1]], "count": np.diff(runs)}).to_batches(1 << 16)
 
 
-def _commonest(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most `limit` repeated tokens and their counts, commonest first. A histogram of the counts finds the cut."""
+def _commonest(counts: DataFrame, at_least: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest repeated tokens and their counts, in order: `at_least` so many, or as many as `limit` allows.
+
+    A histogram of the counts finds that cut without sorting the vocabulary.
+    """
     repeated = counts.where("count > 1")
     histogram = repeated.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).limit(limit).toArrow()
     fitting = histogram["count"].to_numpy()[np.cumsum(histogram["n"].to_numpy()) <= limit]
     chosen = repeated.where(F.col("count") >= int(fitting.min(initial=np.iinfo(np.int64).max))).toArrow()
+    if chosen.num_rows < at_least:
+        chosen = repeated.orderBy(F.desc("count"), "token").limit(at_least).toArrow()
     chosen = chosen.sort_by([("count", "descending"), ("token", "ascending")])
     return chosen["token"].to_numpy(), chosen["count"].to_numpy()
 
 
-def _symbols(tokens: np.ndarray, shape: Shape) -> np.ndarray:
-    n_endings = min(_ENDINGS, shape.symbols // 2)
-    own, first_ending = _RARE + 1 + np.arange(len(tokens)), shape.symbols - n_endings
-    return np.where(own < first_ending, own, first_ending + tokens % _ENDINGS % n_endings)
+def _first_ending(shape: Shape) -> int:
+    return shape.symbols - min(_ENDINGS, shape.symbols // 2)
 
 
-def _train(texts: DataFrame, learn: partial, weights: np.ndarray) -> np.ndarray:
-    """The mean of the tasks' weights, each counting by its tokens."""
-    learned = texts.mapInArrow(learn, "place long, weight double, n_tokens long")
-    mean = learned.groupBy("place").agg(F.sum(F.col("weight") * F.col("n_tokens")) / F.sum("n_tokens")).toArrow()
-    return mean.sort_by("place")[1].to_numpy().astype(np.float32) if mean.num_rows else weights
+def _ending_symbols(tokens: np.ndarray, shape: Shape) -> np.ndarray:
+    return np.resize(np.arange(_first_ending(shape), shape.symbols), _ENDINGS).take(tokens & _ENDINGS - 1)
+
+
+def _symbols(tokens: np.ndarray, entries: np.ndarray, shape: Shape) -> np.ndarray:
+    """The symbols of tokens with these places in the lexicon, where -1 stands for none."""
+    has_own = (entries >= 0) & (entries < _first_ending(shape))
+    return np.where(has_own, entries, _ending_symbols(tokens, shape)).astype(np.min_scalar_type(shape.symbols))
+
+
+def _spell(own: np.ndarray, shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    index = pd.Index(own)
+    for batch in by_bytes(batches, "text"):
+        tokens, offsets = _tokens(batch["text"])
+        symbols = binary_column(_symbols(tokens, index.get_indexer(tokens), shape), offsets)
+        yield pa.record_batch({"draw": batch["draw"], "symbols": symbols})
+
+
+def _train(texts: DataFrame, n_tokens: int, training: RecurrentTraining, weights: np.ndarray) -> np.ndarray:
+    """The weights after the warm-up and all rounds. In a round's mean, each shard counts by its tokens."""
+    n_shards = math.ceil(n_tokens / training.rounds / training.shard_tokens)
+    warm_up = texts.where(F.pmod("draw", F.lit(n_tokens)) < training.warm_up_tokens).distinct()
+    rounds = (texts.where(F.pmod("draw", F.lit(training.rounds)) == number) for number in range(training.rounds))
+    steps = [(warm_up, 1, training.warm_up_rate), *((rows, n_shards, training.learning_rate) for rows in rounds)]
+    # Decimals add up to the same sum in any order.
+    mean = F.sum(F.expr("CAST(weight * n_tokens AS decimal(28, 12))")).cast("double") / F.sum("n_tokens")
+    for rows, n_parts, rate in steps:
+        shard = F.pmod(F.xxhash64("draw"), F.lit(n_parts)).cast("int")
+        dealt = rows.withColumn("shard", shard).repartitionById(n_parts, "shard").sortWithinPartitions("draw")
+        learned = dealt.mapInArrow(partial(_learn, training, rate, weights), "place long, weight double, n_tokens long")
+        if (averaged := learned.groupBy("place").agg(mean).toArrow()).num_rows:
+            weights = averaged.sort_by("place")[1].to_numpy().astype(np.float32)
+    return weights
 
 
 def _learn(
-    lexicon: Broadcast, training: RecurrentTraining, rate: float, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+    training: RecurrentTraining, rate: float, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokens, _, symbols = lexicon.value
-    index, symbols = pd.Index(tokens), np.append(symbols, _RARE).astype(symbols.dtype)
     network, n_tokens = Network(training.shape, weights), 0
-    trainer = Trainer(network, rate, training.truncation)
-    streams = (symbols[index.get_indexer(_tokens(batch["text"])[0])] for batch in by_bytes(batches, "text"))
-    for stream in map(np.concatenate, gathered(streams, len, _TOKENS_AT_ONCE)):
+    trainer, kind = Trainer(network, rate, training.truncation), np.min_scalar_type(training.shape.symbols)
+    texts = (np.frombuffer(symbols, kind) for batch in batches for symbols in batch["symbols"].to_pylist())
+    for stream in map(np.concatenate, gathered(texts, len, _TOKENS_AT_ONCE)):
         trainer.learn(stream)
         n_tokens += len(stream)
     if n_tokens:
@@ -177,14 +214,14 @@ def _learn(
 def _score(
     lexicon: Broadcast, shape: Shape, weights: np.ndarray, mass: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    known_tokens, counts, symbols = lexicon.value
-    index, symbols = pd.Index(known_tokens), np.append(symbols, _RARE).astype(symbols.dtype)
+    known_tokens, counts = lexicon.value
+    index = pd.Index(known_tokens)
     log_counts, log_mass = np.log10(np.append(counts, 0) + 1.0), np.log10(np.maximum(mass, 1))
 
     def look_up(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
         tokens, offsets = _tokens(batch["text"])
         entry = index.get_indexer(tokens)
-        rare, stream, logs = np.flatnonzero(entry < 0), symbols[entry], log_counts[entry]
+        rare, stream, logs = np.flatnonzero(entry < 0), _symbols(tokens, entry, shape), log_counts[entry]
         return stream, pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(np.arange(batch.num_rows)),

@@ -10,6 +10,7 @@ from ionloom.llm.likelihood import RecurrentTraining, fit_recurrent_model, score
 from tests.llm.corpus import ODD_TEXTS, prose, records, table
 
 SHAPE = Shape(classes=3, class_size=4, embedding=5, hidden=6)
+N_ENDINGS = 256
 
 
 @pytest.fixture
@@ -72,7 +73,7 @@ def test_counts_are_exact_and_the_network_learns_word_order(spark):
 
     counts, found = Counter(token for own in training for token in tokens(own)), {row["doc_id"]: row for row in found}
     assert (model.n_tokens, model.n_distinct) == (counts.total(), len(counts))
-    assert model.symbol_mass.sum() == counts.total() + len(counts) + 1
+    assert model.symbol_mass.sum() == counts.total() + len(counts) + N_ENDINGS
     for doc_id, own in rows:
         seen = [counts[token] for token in tokens(own)]
         base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
@@ -82,6 +83,33 @@ def test_counts_are_exact_and_the_network_learns_word_order(spark):
     assert found[1]["score"] < found[0]["base_score"] < 2 * found[0]["score"]
 
 
+def test_scores_equal_a_plain_loop_whatever_the_partitions_and_the_lexicon(spark):
+    random, shape = Random(2), Shape(classes=4, class_size=4, embedding=4, hidden=5)
+    vocabulary = [prose(random, 1) for _ in range(40)]
+    words = [word for number, word in enumerate(vocabulary) for _ in range(number)]
+    random.shuffle(words)
+    texts = [" ".join(words[first : first + 20]) for first in range(0, len(words), 20)]
+    rows, found = table(spark, enumerate([*texts, f"{texts[0]} unseen", None])), []
+    for n_partitions, lexicon_size in ((1, 1000), (16, 3)):
+        training = RecurrentTraining(shape, lexicon_size, rounds=2, shard_tokens=150)
+        model = fit_recurrent_model(rows.where(f"doc_id < {len(texts)}").repartition(n_partitions), training)
+        found.append([row["score"] for row in records(score_documents(rows, model).orderBy("doc_id"))])
+
+    counts = Counter(token for text in texts for token in tokens(text))
+    own = [None, *[token for token, _ in counts.most_common() if token][:7]]
+
+    def symbol(token: bytes | None) -> int:
+        return own.index(token) if token in own else 8 + (37 * token[-2] + token[-1]) % 8
+
+    def score(text: str | None) -> float:
+        mass = Counter(range(8, 16)) + Counter(symbol(token) for token in [*counts.elements(), *counts])
+        shares = sum(math.log10((counts[token] + 1) / mass[symbol(token)]) for token in tokens(text))
+        return shares + token_by_token(Network(shape, model.weights), list(map(symbol, tokens(text)))) / math.log(10)
+
+    assert found[0] == pytest.approx(found[1], rel=1e-6)
+    assert found[1] == pytest.approx([score(text) for text in [*texts, f"{texts[0]} unseen", None]], rel=1e-5)
+
+
 def test_a_model_without_texts_still_scores(spark):
     model = fit_recurrent_model(table(spark, []))
     assert not records(score_documents(table(spark, []), model))
