@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ionloom.llm import linking
 from ionloom.llm.arrays import binary_column, byte_rows, gathered, list_column, list_rows, run_offsets
 from ionloom.llm.linking import ROUNDING_MARGIN, smallest_reachable
-from ionloom.staging import shuffle_partitions, stage, stage_result
+from ionloom.staging import lookup, shuffle_partitions, stage, stage_result
 
 _CODE_BITS = 256
 _BITS_PER_ROTATION = 64
@@ -92,6 +92,9 @@ def embedding_components(
 def _link(vectors: DataFrame, quantisation: Quantisation, block_rows: int) -> DataFrame:
     members, representatives = linking.collapse_copies(stage(vectors.drop("content")))
     distinct = stage(vectors.join(representatives, ["id", "digest"], "semi"))
+    # A vector whose length no other has links with nothing, and must not widen the index.
+    lengths = lookup(distinct.groupBy(F.size("content").alias("length")).count().where("count > 1"))
+    distinct = distinct.join(lengths, F.size("content") == F.col("length"), "semi")
     count, dimensions = distinct.agg(F.count("*"), F.max(F.size("content"))).first()
     draw = F.pmod("digest.high", max(count, 1))
     sample = distinct.where(draw < 2 * quantisation.sample_size).orderBy("digest").limit(quantisation.sample_size)
@@ -108,7 +111,8 @@ def _link(vectors: DataFrame, quantisation: Quantisation, block_rows: int) -> Da
         .withColumn("table", F.shiftright("key", codebook.substring_bits).cast("int"))
         .select("id", "n_bytes", "table", F.xxhash64("key", "first").alias("bucket"))
     )
-    measure = linking.Measure(partial(_verifier, quantisation.threshold), partial(_central, quantisation.threshold))
+    threshold = quantisation.threshold
+    measure = linking.Measure(partial(_verifier, threshold, codebook), partial(_central, threshold))
     verified = linking.verify_buckets(buckets, representatives, distinct, measure, block_rows)
     return linking.classes(members, representatives, verified)
 
@@ -137,19 +141,20 @@ def fit_codebook(sample: np.ndarray, n_vectors: int, quantisation: Quantisation)
     bits = max(round(math.log2(max(n_vectors, 1) / _TYPICAL_BUCKET)), 4)
     tables = math.ceil(math.log1p(-quantisation.recall) / math.log1p(-((1 - flip) ** bits)))
     radius = math.ceil(_CODE_BITS * flip + 4 * math.sqrt(_CODE_BITS * flip * (1 - flip)))
-    n_rotations = math.ceil(max(tables * bits, _CODE_BITS) / min(sample.shape[1], _BITS_PER_ROTATION))
 
     # In few dimensions all rotations converge on the same axes. Learning then stops earlier, to keep tables apart.
+    # Whatever the cause, an index that misses the recall on the sample grows until it reaches it.
     iterations = quantisation.iterations
     while True:
+        n_rotations = math.ceil(max(tables * bits, _CODE_BITS) / min(sample.shape[1], _BITS_PER_ROTATION))
         parts = [random.permutation(sample)[:1024] - centre for _ in range(n_rotations)]
         rotations = np.hstack([learn_rotation(part, iterations, random) for part in parts])
         codebook = Codebook(centre, rotations, tables, bits, radius)
         (keys, codes), (near_keys, near_codes) = codebook.encode(sample), codebook.encode(neighbours)
         missed = (keys != near_keys).all(axis=1) | (np.bitwise_count(codes ^ near_codes).sum(axis=1) > radius)
-        if not iterations or missed.sum() <= 3 * (1 - quantisation.recall) * len(sample):
+        if missed.sum() <= 3 * (1 - quantisation.recall) * len(sample):
             return codebook
-        iterations //= 4
+        iterations, tables, radius = iterations // 4, math.ceil(1.1 * tables), radius + 2
 
 
 def _at_cosine(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
@@ -188,7 +193,7 @@ def _encode(codebook: Codebook, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _close_codes(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Divide each bucket into groups of close codes, named by their `first` row, and drop lone vectors.
 
-    A bucket that is large, or that may go on in another batch, stays one group and is reranked in tiles.
+    A bucket that is large, or that may go on in another batch, stays one group and is filtered in its tiles.
     """
     for rows in map(pa.concat_batches, gathered(batches, len, 200_000)):
         codes = byte_rows(rows["code"])[0].view(np.uint64).reshape(rows.num_rows, -1).T.copy()
@@ -203,14 +208,15 @@ def _close_codes(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield rows.drop_columns("code").append_column("first", pa.array(group)).filter(has_company)
 
 
-def _verifier(threshold: float, vectors: pa.Array) -> linking.Comparison:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = _matrix(vectors, lengths.max())
-    norms = np.linalg.norm(matrix, axis=1)
+def _verifier(threshold: float, codebook: Codebook, vectors: pa.Array) -> linking.Comparison:
+    """Every pair meets the Hamming radius here too, so links do not depend on which buckets were divided before."""
+    lengths, matrix = vectors.value_lengths().to_numpy(), _matrix(vectors, len(codebook.centre))
+    norms, codes = np.linalg.norm(matrix, axis=1), codebook.encode(_units(matrix))[1].view(np.uint64)
 
     def compare(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
-        return (cosines >= threshold) & (lengths[left, None] == lengths[right])
+        distances = sum(np.bitwise_count(word[left, None] ^ word[right]).astype(np.uint16) for word in codes.T)
+        return (cosines >= threshold) & (distances <= codebook.radius) & (lengths[left, None] == lengths[right])
 
     return compare
 

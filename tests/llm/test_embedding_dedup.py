@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ionloom.llm.embedding_dedup import Quantisation, embedding_components, fit_codebook, learn_rotation
+from tests.conftest import configured
 from tests.llm.corpus import degrees_and_components, records, table
 
 LAYOUT = "vec_id long, embedding array<double>"
@@ -58,3 +59,17 @@ def test_unseen_pairs_at_the_threshold_meet_in_some_table(dimensions, offset, n_
     codebook = fit_codebook(sample, n_vectors, Quantisation(iterations=5))
     (keys, _), (near_keys, _) = codebook.encode(unseen), codebook.encode(turned(unseen, 0.9, random))
     assert (keys == near_keys).any(axis=1).mean() >= 0.98
+
+
+def test_links_depend_neither_on_batching_nor_on_a_stray_long_vector(spark):
+    random = np.random.default_rng(4)
+    lone = units(random.normal(size=(300, 32)))
+    rows = list(enumerate(np.vstack([lone, turned(lone, 0.901, random)]).tolist()))
+
+    def linked(rows) -> set[int]:
+        found = records(embedding_components(table(spark, rows, LAYOUT), Quantisation(recall=0.95)))
+        return {row["vec_id"] for row in found if row["n_links"]}
+
+    expected = linked(rows)
+    with configured(spark, {"spark.sql.shuffle.partitions": 7, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        assert linked([*rows, (-1, [1.0] * 100_000)]) == expected and len(expected) > 0.9 * len(rows)
