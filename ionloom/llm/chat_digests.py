@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ionloom.llm.chat_template import parse_turns, unescape
 
-_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments")
 _TEXTS = ("turns", "loss")
 _READ = pa.struct({"n_turns": pa.int64(), "turns": pa.string(), "loss": pa.string()})
 _DIGESTS = pa.schema(
@@ -25,12 +25,14 @@ _DIGESTS = pa.schema(
         "loss_chars": pa.int64(),
         "loss_sha256": pa.string(),
         "formatted_chars": pa.int64(),
+        "n_tokens": pa.int64(),
+        "n_attachments": pa.int64(),
     }
 )
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Per conversation: its turns, and SHA-256 digests of their roles and texts and of the text under the loss mask.
+    """Per conversation: its counts, and SHA-256 digests of its roles and texts and of the text under the loss mask.
 
     Whole conversations are digested where they lie. A digest cannot be split, so the pieces of a longer
     one stream through one task in order, one piece in memory at a time.
@@ -38,7 +40,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     read = F.arrow_udf(_read_back, from_arrow_schema(pa.schema(_READ)))("text", "loss_spans")
     is_whole = F.col("is_whole")
     pieces = formatted.withColumn("read", read).select(
-        *("conv_id", "section", "piece", "is_whole", "read.n_turns"),
+        *("conv_id", "section", "piece", "is_whole", "read.n_turns", "n_tokens"),
+        F.size("attachments").alias("n_attachments"),
         F.length("read.loss").alias("loss_chars"),
         F.length("text").alias("formatted_chars"),
         *(F.when(is_whole, F.sha2(f"read.{key}", 256)).otherwise(F.col(f"read.{key}")).alias(key) for key in _TEXTS),

@@ -1,7 +1,7 @@
 """The operators applied, with production settings, to the whole tables of a corpus folder.
 
-The folder holds `documents`, `pages`, `benchmark` and `embeddings` as `<table>.parquet`. Bulky outputs
-are reported by their checksums; call the operators themselves for texts, spans and ids.
+The folder holds `documents`, `pages`, `benchmark`, `conversations` and `embeddings` as `<table>.parquet`.
+Bulky outputs are reported by their checksums; call the operators themselves for texts, spans and ids.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ionloom.llm.arrays import list_rows
+from ionloom.llm.chat import format_conversations, text_parts
+from ionloom.llm.chat_digests import conversation_digests
 from ionloom.llm.decontamination import find_contamination
 from ionloom.llm.embedding_dedup import embedding_components
 from ionloom.llm.exact_dedup import find_copies
@@ -71,6 +73,16 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chat_audit(
+    spark: SparkSession, folder: str, further_turns: DataFrame | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The counts and digests of every conversation, and of any `further_turns`, as read back from the template."""
+    turns = corpus_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    turns = turns if further_turns is None else turns.unionByName(further_turns)
+    vocabulary = tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
+    return conversation_digests(format_conversations(turns, text_parts(F.col("text")), vocabulary))
+
+
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when all repeated strings of 200 bytes are removed."""
     return remove_repeats(corpus_table(spark, folder, "documents")).select(

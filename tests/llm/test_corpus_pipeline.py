@@ -1,8 +1,11 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ionloom.llm.pipeline_stages import run_stages
+from ionloom.sources.files import exists
 from ionloom.staging import stage
 from tests.llm.corpus import prose, records, reworded, table
 
@@ -41,3 +44,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
 def test_no_documents_give_no_pieces(spark, folder):
     table(spark, [], LAYOUT).write.parquet(f"{folder}/documents.parquet")
     assert not records(corpus_pipeline.run(spark, folder))
+
+
+def test_the_runner_reports_what_each_stage_kept_and_frees_what_has_been_read(spark, folder):
+    def keep_even(spark, docs, folder):
+        read.extend(docs.inputFiles())
+        return docs.where("doc_id % 2 = 0").withColumn("doc_id", F.expr("doc_id div 2"))
+
+    read = []
+    table(spark, [(n, "a") for n in range(8)]).write.parquet(f"{folder}/documents.parquet")
+    assert run_stages(spark, folder, [("first", keep_even), ("second", keep_even)], f"{folder}/out").count() == 2
+    counts = spark.read.parquet(f"{folder}/out/stage_counts.parquet").collect()
+    assert counts == [(1, "first", 8, 4), (2, "second", 4, 2)]
+    assert all(exists(spark, path) == ("documents.parquet" in path) for path in read)

@@ -84,3 +84,14 @@ def test_checksums_of_packed_pieces(spark, tiny_data, documents):
         assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(own[piece.start :][: piece.length]))
         place, reached[piece.doc_id] = place + piece.length, piece.start + piece.length
     assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
+def test_digests_of_formatted_conversations(spark, tiny_data):
+    turns = pd.read_parquet(f"{tiny_data}/conversations.parquet").sort_values("turn")
+    found = {row.conv_id: row for row in queries.chat_audit(spark, tiny_data).collect()}
+    assert len(found) == turns.conv_id.nunique()
+    for conv_id, own in turns.groupby("conv_id"):
+        transcript, trained = "".join(own.role + "\n" + own.text + "\n"), "".join(own.text[own.role == "assistant"])
+        digests, row = [sha256(text.encode()).hexdigest() for text in (transcript, trained)], found[conv_id]
+        assert row[1:5] == (len(own), digests[0], len(trained), digests[1])
+        assert row.n_attachments == 0 < row.n_tokens < row.formatted_chars
