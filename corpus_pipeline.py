@@ -1,99 +1,20 @@
-"""From raw documents to packed training windows, in five stages.
-
-Each stage takes (spark, docs, sf_dir), where `sf_dir` is the corpus folder, and works on all that the
-stage before it kept. All but the last return the columns that they were given.
-"""
+"""From raw documents to packed training windows, in five stages. `ionloom.llm.pipeline_stages` describes each."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ionloom.functions.columns import quoted
-from ionloom.llm.decontamination import find_contamination
-from ionloom.llm.jaccard_join import jaccard_classes
-from ionloom.llm.language import fit_language_model, language_of
-from ionloom.llm.linking import content_digest
-from ionloom.llm.queries import checksummed_pieces, corpus_table
-from ionloom.llm.repeats import remove_repeats
-from ionloom.staging import lookup, stage_result
-
-
-def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a language model trained on the labelled ones rejects.
-
-    Those are texts that are null or have no letter, and texts of no clear language. If no document
-    has a label there is no model, and only the former go. Rows are judged one by one and stay unchanged.
-    """
-    model = fit_language_model(docs)
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(~language_of(spark, F.col("text"), model).rejected)
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies.
-
-    Of rows that share an id one stays, and rows without an id go. Texts without words are no copies.
-    """
-    surplus = jaccard_classes(docs).where(~F.col("kept")).select("doc_id")
-    kept = docs.where(F.col("doc_id").isNotNull()).join(lookup(surplus), "doc_id", "anti").select(*_columns(docs))
-    repeated = lookup(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return kept
-    chosen = F.min_by(F.struct(*_columns(docs)), content_digest(F.col("text"))).alias("chosen")
-    once = kept.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(chosen).select("chosen.*")
-    return once.unionByName(kept.join(repeated, "doc_id", "anti"))
-
-
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 200 bytes that occurs twice out of `text`, and update `n_chars`.
-
-    A document of which that leaves no byte goes. Untouched rows, also null and empty ones, stay as they are.
-    """
-    others = [name for name in docs.columns if name != "text"]
-    is_cut, text = F.col("n_removed") > 0, F.col("kept_text")
-    cut = remove_repeats(docs, carry=others).where(~is_cut | (F.col("n_removed") < F.col("n_bytes")))
-    changed = {"text": text, "n_chars": F.when(is_cut, F.length(text)).otherwise(F.col("carried")["n_chars"])}
-    return cut.select(*(changed.get(name, F.col("carried")[name]).alias(name) for name in docs.columns))
-
-
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words, or a whole shorter item, with the folder's benchmark.
-
-    Rows with the same id, null included, go together. Texts without words stay.
-    """
-    found = find_contamination(docs, corpus_table(spark, sf_dir, "benchmark"))
-    leaked = lookup(found.where("contaminated").select("doc_id"))
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "anti")
-
-
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all rows into pieces that fill windows of 4,096 tokens in the corpus's mixture of sources."""
-    return checksummed_pieces(docs)
 
+from ionloom.llm import pipeline_stages
 
 STAGES = [
-    ("language_id", drop_unidentified),
-    ("jaccard_join", drop_near_duplicates),
-    ("suffix_array_dedup", cut_repeated_passages),
-    ("decontamination", drop_contaminated),
-    ("packing", pack),
+    ("language_id", pipeline_stages.drop_unidentified),
+    ("jaccard_join", pipeline_stages.drop_near_duplicates),
+    ("suffix_array_dedup", pipeline_stages.cut_repeated_passages),
+    ("decontamination", pipeline_stages.drop_contaminated),
+    ("packing", pipeline_stages.pack),
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`; each result is written as Parquet and read again.
-
-    No documents give no pieces.
-    """
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
-    return docs
-
-
-def _columns(docs: DataFrame) -> list[str]:
-    return [quoted(name) for name in docs.columns]
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`. With an `output_dir`, also write how many rows each one kept."""
+    return pipeline_stages.run_stages(spark, sf_dir, STAGES, output_dir)
