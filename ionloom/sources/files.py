@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _SKIPPED_FOLDERS = ("_temporary", "_drafts", "_replaced")
@@ -21,14 +21,18 @@ class FileState(NamedTuple):
     modified_ms: int
 
 
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    """A class by its full name. Spelling it out as attributes would search the class path once per package."""
+    return getattr(spark._jvm, f"org.apache.{name}")
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-    location = hadoop.Path(path)
+    location, settings = _java(spark, "hadoop.fs.Path")(path), spark._jsc.hadoopConfiguration()
     file_system = location.getFileSystem(settings)
     if ":" in path.rpartition("/")[2] and file_system.getScheme() == "file":
         # The checksum layer over local files cannot handle a colon in a name.
-        uri, file_system = file_system.getUri(), hadoop.RawLocalFileSystem()
+        uri, file_system = file_system.getUri(), _java(spark, "hadoop.fs.RawLocalFileSystem")()
         file_system.initialize(uri, settings)
     return file_system, location
 
@@ -87,16 +91,18 @@ def _entries(spark: SparkSession, folders: list[str]) -> list[tuple[str, FileSta
 
     Names cross into the JVM and back as one string each way, so the calls do not grow with the files.
     """
-    jvm, (file_system, _) = spark._jvm, hadoop_path(spark, folders[0])
-    commons = jvm.org.apache.commons.lang3
-    names = commons.StringUtils.split("\0".join(folders), "\0", -1)
-    locations = jvm.org.apache.hadoop.util.StringUtils.stringToPath(names)
-    statuses = commons.ArrayUtils.toString(file_system.listStatus(locations))
+    file_system, _ = hadoop_path(spark, folders[0])
+    names = _java(spark, "commons.lang3.StringUtils").split("\0".join(folders), "\0", -1)
+    locations = _java(spark, "hadoop.util.StringUtils").stringToPath(names)
+    statuses = _java(spark, "commons.lang3.ArrayUtils").toString(file_system.listStatus(locations))
     return [(path, FileState(int(size), int(time)) if size else None) for path, size, time in _STATUS.findall(statuses)]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    return [path.rpartition("/")[2] for path, _ in _entries(spark, [folder])]
+    file_system, location = hadoop_path(spark, folder)
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listed = _java(spark, "commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return [path.rpartition("/")[2] for path in re.split(r",(?=[\w+.-]+:/)", listed) if path]
 
 
 def states_below(

@@ -181,21 +181,24 @@ class _FragmentStream:
         """Have `process` take each lot of complete runs: at the start, after every batch and between polls."""
         arrivals, at_rest = self.arrivals, self.surroundings
 
-        def settle(touched: Iterable[str] = ()) -> None:
-            restaged = at_rest.refresh() & arrivals.runs()
+        def settle(find_touched: Callable[[], Iterable[str]] = list) -> None:
+            touched, restaged = side_by_side(self.output.spark, find_touched, at_rest.refresh)
             self.assembly.settle(
-                {*touched, *restaged},
+                {*touched, *restaged & arrivals.runs()},
                 arrivals.parts | at_rest.parts,
                 lambda runs: process(at_rest.around(runs, **arrivals.tables(runs)), runs),
                 [] if at_rest.has_links else ["global_scores"],
             )
             publish()
 
-        if known := arrivals.runs():
+        def take_in(batch: DataFrame, batch_no: int) -> None:
+            settle(lambda: arrivals.receive(batch))
+
+        if arrivals.runs():
             with short_lived_stages(self.output.spark):
-                settle(known)
+                settle(arrivals.runs)
         rows = arrivals.stream({"feature_transitions": inbox}, intake)
-        drain(rows, self.output, self.name, lambda batch, _: settle(arrivals.receive(batch)), intake, idle=settle)
+        drain(rows, self.output, self.name, take_in, intake, idle=settle)
         at_rest.refresh()
 
 

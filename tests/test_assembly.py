@@ -113,7 +113,7 @@ def test_the_hundredth_run_lists_no_folder_of_another(spark, tmp_path, monkeypat
 
     monkeypatch.setattr(files, "_entries", lambda spark, folders: listed.extend(folders) or entries(spark, folders))
     assembly.settle(["99"], {"t": output.split("t")}, processed.append)
-    assert processed[1:] == [["99"]] and {Path(folder).name for folder in listed} == {"t.parquet", "run_id=99"}
+    assert processed[1:] == [["99"]] and {Path(folder).name for folder in listed} == {"run_id=99"}
 
 
 def test_a_polling_stream_looks_after_waiting_runs_although_no_file_comes(spark, tmp_path):
