@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _SKIPPED_FOLDERS = ("_temporary", "_drafts", "_replaced")
+_MAX_THREADS, _NAMES_PER_THREAD = 32, 8
 _STATUS = re.compile(
     r"FileStatus\{path=(.*?); isDirectory=(?:true|false; length=(\d+).*?); modification_time=(-?\d+)", re.DOTALL
 )
@@ -140,6 +142,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def for_each(operation: Callable[[str], None], names: Collection[str]) -> None:
+    """Apply a file operation to many names at once, since on an object store each is mostly a wait.
+
+    No operation is still running when a failure is raised.
+    """
+    with ThreadPoolExecutor(min(len(names) // _NAMES_PER_THREAD + 1, _MAX_THREADS)) as pool:
+        list(pool.map(operation, names))
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the running job has itself made."""
     file_system, location = hadoop_path(spark, folder)

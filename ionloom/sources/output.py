@@ -84,15 +84,15 @@ class Output:
     def extend(self, name: str, rows: DataFrame, batch_no: int, *, is_clustered: bool = False) -> None:
         """Add `rows` to their runs' folders as the subfolder `batch_no`. A batch written again replaces itself."""
         table, draft = self.claim(name), self._draft(table_writer(rows, "run_id", is_clustered))
-        for folder in SplitTable(self.spark, draft).subfolders().values():
-            self._put(f"{draft}/{folder}", f"{table}/{folder}/batch_no={batch_no}")
+        folders = SplitTable(self.spark, draft).subfolders().values()
+        files.for_each(lambda folder: self._put(f"{draft}/{folder}", f"{table}/{folder}/batch_no={batch_no}"), folders)
         files.remove_own(self.spark, draft)
 
     def keep_only(self, name: str, values: Collection[str], by: str = "run_id") -> None:
         """Take all other values of `by` out of a table, as if they had been replaced by nothing."""
-        for value, folder in self.split(name, by).subfolders().items():
-            if value not in values:
-                self._retire(f"{self.claim(name)}/{folder}")
+        if others := [folder for value, folder in self.split(name, by).subfolders().items() if value not in values]:
+            table = self.claim(name)
+            files.for_each(self._retire, [f"{table}/{folder}" for folder in others])
 
     def export(
         self,
@@ -160,12 +160,15 @@ class Output:
             return
         draft = self._draft(writer)
         old, new = self._subfolders(table, by), self._subfolders(draft, by)
-        for value in {*values, *new}:
+
+        def swap(value: str) -> None:
             if value in old:
                 self._retire(f"{table}/{old[value]}")
             if value in new:
                 files.move(self.spark, f"{draft}/{new[value]}", f"{table}/{new[value]}")
                 self._made_here.add(f"{table}/{new[value]}")
+
+        files.for_each(swap, {*values, *new})
         files.remove_own(self.spark, draft)
 
     def _draft(self, writer: DataFrameWriter) -> str:
