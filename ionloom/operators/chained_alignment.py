@@ -22,10 +22,12 @@ CHAINED_MAPPINGS = {"run_id": "string", "depth": "int", "n_anchors": "bigint", "
 _UNCHANGED = (0, 1.0, 0.0)
 
 
-def chained_mappings(best: DataFrame, analyte: Sequence[str], runs: Sequence[str]) -> DataFrame:
+def chained_mappings(best: DataFrame, analyte: Sequence[str], runs: Sequence[str], min_anchors: int = 2) -> DataFrame:
     """For each of `runs`, the line onto the base run's times and the round, its `depth`, in which it was reached.
 
-    `best` is staged `best_targets`. A run is reached as soon as it has two different times among its anchors.
+    `best` is staged `best_targets`. A run can be fitted once it has two different times among its anchors.
+    With fewer than `min_anchors` it waits for the references of further runs, because a poor line would pass
+    its error on to every run behind it. A round in which all would wait takes those with the most anchors.
     The base run has depth 0. A run that no chain reaches keeps its times and has no depth.
     """
     spark, base, analyte = best.sparkSession, richest_run(best), list(analyte)
@@ -44,5 +46,6 @@ def chained_mappings(best: DataFrame, analyte: Sequence[str], runs: Sequence[str
         fits = waiting.join(references, analyte).groupBy("run_id").agg(F.count("*"), slope.alias("slope"), intercept)
         if not (fitted := fits.where("slope IS NOT NULL").collect()):
             break
-        reached |= {run: (depth, *line) for run, *line in fitted}
+        needed = min(min_anchors, max(n_anchors for _, n_anchors, *_ in fitted))
+        reached |= {run: (depth, n_anchors, *line) for run, n_anchors, *line in fitted if n_anchors >= needed}
     return local_table(spark, [(run, *reached.get(run, (None, *_UNCHANGED))) for run in runs], CHAINED_MAPPINGS)

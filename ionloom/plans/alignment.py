@@ -67,6 +67,7 @@ def chained_alignment_workflow(
     *,
     max_rt_difference: float = 30.0,
     analyte: Sequence[str] = PRECURSOR,
+    min_anchors: int = 2,
 ) -> DataFrame:
     """Bring runs onto one time scale, reaching those that share nothing with the base run through other runs.
 
@@ -74,13 +75,15 @@ def chained_alignment_workflow(
     in the columns `analyte`, which must not be null, are the same substance. Writes `time_mappings`,
     `unaligned_runs` for runs that no chain reaches, and the tables of `match_peakgroups`. Returns the best
     target peak group of each run and analyte, with its run's mapping and its `aligned_rt`.
+
+    A longer chain is preferred to a link of fewer than `min_anchors` analytes, but no run stays unaligned for that.
     """
     check_tolerance(max_rt_difference)
     output, is_text = Output(spark, output_dir), isinstance(peakgroups, str)
     passing = stage(read_run_tables(spark, peakgroups, PEAKGROUP_EXPORT) if is_text else peakgroups)
     runs, best = run_names(passing), stage(best_targets(passing, analyte))
     check_run_names(runs, _titles(analyte).values())
-    mappings = output.write("time_mappings", chained_mappings(best, analyte, runs).coalesce(1))
+    mappings = output.write("time_mappings", chained_mappings(best, analyte, runs, min_anchors).coalesce(1))
     output.report("unaligned_runs", mappings.where("depth IS NULL").select("run_id"), "runs keep their own times")
 
     matched = output.write("aligned_peakgroups", match_across_runs(passing, mappings, max_rt_difference, analyte))
