@@ -118,9 +118,16 @@ def best_per_peptide(scored: DataFrame, experiment: Experiment, *figures: Column
     return linked.groupBy("peptide_id", "decoy").agg(*figures, F.max("score").alias("score"))
 
 
-def infer_peptides(scored: DataFrame, experiment: Experiment) -> DataFrame:
-    """Each peptide's best score, the number of runs it was scored in, and its q-value."""
-    return with_global_qvalues(best_per_peptide(scored, experiment, F.count_distinct("run_id").alias("n_runs")))
+def infer_peptides(scored: DataFrame, experiment: Experiment, earlier: DataFrame | None = None) -> DataFrame:
+    """Each peptide's best score, the number of runs it was scored in, and its q-value.
+
+    Given the `earlier` result for other runs and the same library, this is the result for all the runs together.
+    """
+    best = best_per_peptide(scored, experiment, F.count_distinct("run_id").alias("n_runs"))
+    if earlier is not None:
+        both = best.unionByName(earlier.select(*best.columns))
+        best = both.groupBy("peptide_id", "decoy").agg(F.sum("n_runs").alias("n_runs"), F.max("score").alias("score"))
+    return with_global_qvalues(best)
 
 
 def best_per_protein(peptides: DataFrame, experiment: Experiment) -> DataFrame:

@@ -85,6 +85,11 @@ class Stages:
         """The note of the finished Parquet table `name`, whatever its settings; None if there is none."""
         return self._record(self.output.path(name)).get("note")
 
+    def belong_together(self, *names: str) -> bool:
+        """Whether these Parquet tables were all finished under the same settings, whichever those were."""
+        signatures = {self._record(self.output.path(name)).get("signature") for name in names}
+        return len(signatures) == 1 and None not in signatures
+
     def _is_current(self, record: dict) -> bool:
         return record.get("signature") == files.digest(self.settings)
 

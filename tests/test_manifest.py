@@ -7,16 +7,19 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from ionloom.operators.matrix import matrix_cells, quantity_lines
 from ionloom.plans import workflows
 from ionloom.plans.matrix_upkeep import QUANTITIES, update_matrix
+from ionloom.plans.peakgroups_sql import FEATURE_SCORES, PEPTIDE_QVALUES, peptide_qvalues
+from ionloom.plans.sparse_matrices import store_workflow_matrix
 from ionloom.plans.workflows_sql import MATRIX_CHANGES
 from ionloom.sources.experiment import MEASUREMENTS, Experiment
 from ionloom.sources.manifest import Manifest
 from ionloom.sources.output import Output
 from ionloom.sources.restart import Stages
-from ionloom.staging import local_table
+from ionloom.staging import local_table, run_names
 from tests.comparison import assert_same_rows, file_stamps, run_sql, spoil
 
 LABELS = {
@@ -31,6 +34,11 @@ def write_sheet(path: Path, **amounts: float) -> None:
     pq.write_table(pa.table([list(amounts), list(amounts.values())], schema=schema), path)
 
 
+def assert_peptide_scores(out: Path, statement: str, data: str) -> None:
+    expected = run_sql(statement, data)
+    assert_same_rows(pq.read_table(out / "peptide_scores.parquet", columns=expected.column_names), expected)
+
+
 def test_only_new_files_are_opened_and_digests_depend_on_the_rows_alone(spark, tmp_path):
     def start() -> Manifest:
         return Manifest(Experiment(spark, str(tmp_path)), Output(spark, str(tmp_path / "out")), "sample_sheet")
@@ -57,7 +65,7 @@ def test_only_new_files_are_opened_and_digests_depend_on_the_rows_alone(spark, t
     assert digests() == {run: grown[run] for run in "ac"}
 
 
-def test_added_runs_reach_the_matrix_without_any_fragment_of_an_old_run(spark, tiny_data, tmp_path):
+def test_added_runs_reach_the_matrix_without_any_fragment_or_peakgroup_of_an_old_run(spark, tiny_data, tmp_path):
     tables = {name: pq.read_table(f"{tiny_data}/{name}.parquet") for name in MEASUREMENTS}
     runs, data, out = sorted(set(tables["features"]["run_id"].to_pylist())), tmp_path / "data", tmp_path / "out"
 
@@ -70,9 +78,25 @@ def test_added_runs_reach_the_matrix_without_any_fragment_of_an_old_run(spark, t
     deliver(runs[: len(runs) // 2])
     workflows.optimized_workflow(spark, [str(data), tiny_data], str(out))
     spoil([*data.glob("*/*.parquet"), *out.glob("*fragments.parquet/*/*.parquet")])
+    spoil(out.glob("*_peakgroups.parquet/*/*.parquet"))
     deliver(runs[len(runs) // 2 :])
     changes = workflows.add_runs_workflow(spark, [str(data), tiny_data], str(out))
     assert_same_rows(changes, run_sql(MATRIX_CHANGES, tiny_data))
+    assert_peptide_scores(out, PEPTIDE_QVALUES, tiny_data)
+
+
+def test_peptide_scores_forget_a_withdrawn_run_and_the_sparse_store_follows(spark, tiny_data, tmp_path):
+    experiment, out, store = Experiment(spark, tiny_data), tmp_path / "out", str(tmp_path / "store")
+    with pytest.raises(FileNotFoundError, match="no finished matrix"):
+        store_workflow_matrix(spark, str(out), store)
+    workflows.optimized_workflow(spark, experiment, str(out))
+    staying = run_names(experiment.features)[::2]
+    cells = workflows.optimized_workflow(spark, experiment.only_runs(staying), str(out))
+    assert_peptide_scores(out, peptide_qvalues(f"FROM ({FEATURE_SCORES}) WHERE run_id IN {staying}"), tiny_data)
+
+    filled = cells.where("intensity IS NOT NULL").select("protein", "precursor", "rt", "run_id", "intensity").toArrow()
+    assert_same_rows(store_workflow_matrix(spark, str(out), store).select(*filled.column_names), filled)
+    assert filled.num_rows and sorted(pd.read_parquet(f"{store}/matrix_runs.parquet").run_id) == staying
 
 
 def test_a_matrix_kept_by_differences_equals_a_fresh_one(spark, tmp_path):
