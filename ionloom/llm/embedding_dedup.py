@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ionloom.llm import linking
 from ionloom.llm.arrays import binary_column, byte_rows, gathered, list_column, list_rows, run_offsets
 from ionloom.llm.linking import ROUNDING_MARGIN, smallest_reachable
-from ionloom.staging import lookup, shuffle_partitions, stage, stage_result
+from ionloom.staging import local_table, lookup, stage, stage_result, task_count
 
 _CODE_BITS = 256
 _BITS_PER_ROTATION = 64
@@ -92,20 +92,37 @@ def embedding_components(
 def _link(vectors: DataFrame, quantisation: Quantisation, block_rows: int) -> DataFrame:
     members, representatives = linking.collapse_copies(stage(vectors.drop("content")))
     distinct = stage(vectors.join(representatives, ["id", "digest"], "semi"))
-    # A vector whose length no other has links with nothing, and must not widen the index.
+    # A vector whose length no other has links with nothing, and needs no index.
     lengths = lookup(distinct.groupBy(F.size("content").alias("length")).count().where("count > 1"))
     distinct = distinct.join(lengths, F.size("content") == F.col("length"), "semi")
-    count, dimensions = distinct.agg(F.count("*"), F.max(F.size("content"))).first()
-    draw = F.pmod("digest.high", max(count, 1))
+    # Only lengths within a factor of two share an index, so a few long vectors never widen that of the others.
+    bands = lengths.groupBy(F.ceil(F.log2("length"))).agg(F.min("length"), F.max("length"), F.sum("count"))
+    verified = [local_table(vectors.sparkSession, [], dict.fromkeys(["id", "links", "reaches"], "bigint"))]
+    for _, shortest, longest, count in bands.collect():
+        band = distinct.where(F.size("content").between(shortest, longest))
+        verified.append(_index_and_verify(band, count, longest, representatives, quantisation, block_rows))
+    return linking.classes(members, representatives, reduce(DataFrame.unionByName, verified))
+
+
+def _index_and_verify(
+    distinct: DataFrame,
+    count: int,
+    dimensions: int,
+    representatives: DataFrame,
+    quantisation: Quantisation,
+    block_rows: int,
+) -> DataFrame:
+    """The verified links among `count` distinct vectors, none of them longer than `dimensions`."""
+    draw = F.pmod("digest.high", count)
     sample = distinct.where(draw < 2 * quantisation.sample_size).orderBy("digest").limit(quantisation.sample_size)
-    units = _units(_matrix(sample.toArrow()["content"].combine_chunks(), dimensions or 1))
+    units = _units(_matrix(sample.toArrow()["content"].combine_chunks(), dimensions))
     codebook = fit_codebook(units, count, quantisation)
 
-    coded = distinct.mapInArrow(partial(_encode, codebook), "id long, n_bytes long, keys array<long>, code binary")
+    layout = "id long, n_bytes long, keys array<long>, code binary"
+    coded = stage(distinct.mapInArrow(partial(_encode, codebook), layout))
     buckets = (
-        stage(coded)
-        .select(F.explode("keys").alias("key"), "id", "n_bytes", "code")
-        .repartitionByRange(shuffle_partitions(vectors.sparkSession), "key", "id")
+        coded.select(F.explode("keys").alias("key"), "id", "n_bytes", "code")
+        .repartitionByRange(task_count(coded), "key", "id")
         .sortWithinPartitions("key", "id")
         .mapInArrow(partial(_close_codes, codebook.radius), "key long, id long, n_bytes long, first long")
         .withColumn("table", F.shiftright("key", codebook.substring_bits).cast("int"))
@@ -113,8 +130,7 @@ def _link(vectors: DataFrame, quantisation: Quantisation, block_rows: int) -> Da
     )
     threshold = quantisation.threshold
     measure = linking.Measure(partial(_verifier, threshold, codebook), partial(_central, threshold))
-    verified = linking.verify_buckets(buckets, representatives, distinct, measure, block_rows)
-    return linking.classes(members, representatives, verified)
+    return linking.verify_buckets(buckets, representatives, distinct, measure, block_rows)
 
 
 def learn_rotation(centred: np.ndarray, iterations: int, random: np.random.Generator) -> np.ndarray:

@@ -61,7 +61,7 @@ def test_unseen_pairs_at_the_threshold_meet_in_some_table(dimensions, offset, n_
     assert (keys == near_keys).any(axis=1).mean() >= 0.98
 
 
-def test_links_depend_neither_on_batching_nor_on_a_stray_long_vector(spark):
+def test_links_depend_neither_on_batching_nor_on_stray_long_vectors(spark):
     random = np.random.default_rng(4)
     lone = units(random.normal(size=(300, 32)))
     rows = list(enumerate(np.vstack([lone, turned(lone, 0.901, random)]).tolist()))
@@ -70,6 +70,6 @@ def test_links_depend_neither_on_batching_nor_on_a_stray_long_vector(spark):
         found = records(embedding_components(table(spark, rows, LAYOUT), Quantisation(recall=0.95)))
         return {row["vec_id"] for row in found if row["n_links"]}
 
-    expected = linked(rows)
+    expected, strays = linked(rows), [(-1, [1.0] * 100_000), (-2, [1.0] * 700), (-3, [2.0] * 700)]
     with configured(spark, {"spark.sql.shuffle.partitions": 7, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        assert linked([*rows, (-1, [1.0] * 100_000)]) == expected and len(expected) > 0.9 * len(rows)
+        assert linked([*rows, *strays]) == expected | {-2, -3} and len(expected) > 0.9 * len(rows)
