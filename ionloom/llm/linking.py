@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ionloom.llm.arrays import list_rows, owners, portions, whole_groups
 from ionloom.llm.components import connected_components
-from ionloom.staging import lookup, shuffle_partitions, stage
+from ionloom.staging import lookup, stage, task_count
 
 # Given some contents, a verifier returns a function that tells which of the rows `left` link with which of `right`.
 Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -195,7 +195,7 @@ def _cores(groups: DataFrame, measure: Measure) -> DataFrame:
         groups.withColumn("block", F.explode(visited))
         .withColumns({"is_sample": is_sample, "is_own": F.col("block") == own})
         .select("core", "block", "id", "copies", "is_sample", "is_own", "content")
-        .repartition(shuffle_partitions(groups.sparkSession), "core", "block")
+        .repartition(task_count(groups), "core", "block")
         .sortWithinPartitions("core", "block", "id")
     )
     return stage(blocks.mapInArrow(partial(_central_rows, measure), "id long, core long, copies long"))
@@ -233,7 +233,7 @@ def _tile_links(seated: DataFrame, crowded: DataFrame, measure: Measure) -> Data
             F.greatest("block", "other").alias("right_block"),
             *("leader", "block", "id", "core", "copies", "n_bytes", "tables", "leaders", "content"),
         )
-        .repartition(shuffle_partitions(seated.sparkSession), *_TILE)
+        .repartition(task_count(seated), *_TILE)
         .sortWithinPartitions(*_TILE, "id")
     )
     return stage(tiles.mapInArrow(partial(_compare_tiles, measure.verifier), "id long, links long, reaches long"))

@@ -30,7 +30,7 @@ from ionloom.functions.columns import quoted
 from ionloom.llm import arrays
 from ionloom.llm.spans import merged_spans
 from ionloom.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, suffix_array
-from ionloom.staging import shuffle_partitions, stage, stage_result
+from ionloom.staging import stage, stage_result, task_count
 
 # A row is known by its id and a checksum of its text, since ids may be null or repeated.
 _DOCUMENT = ("id", "checksum")
@@ -77,7 +77,7 @@ def remove_repeats(
 
 
 def _find(texts: DataFrame, min_length: int, anchor_bytes: int) -> DataFrame:
-    tasks = shuffle_partitions(texts.sparkSession)
+    tasks = task_count(texts)
     segments = stage(texts.mapInArrow(partial(_segment, min_length), f"{_SPAN}, anchor long, seen int"))
     frequencies = segments.groupBy("anchor").agg(F.sum("seen").alias("seen")).where("seen > 1")
     n_shards = F.ceil(F.col("seen") / max(anchor_bytes // (2 * min_length), 1)).cast("int")
