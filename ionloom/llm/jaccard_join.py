@@ -3,13 +3,18 @@
 Each tree of the forest (Bawa, Condie and Ganesan, 2005) is a prefix trie over a few MinHash values,
 stored as its sorted leaves and range-partitioned across tasks. A text starts at its own leaves and
 shortens the prefix that others must match, one tree after the other, until even the weakest link
-that a text of its size can have would be found with the target recall. The texts below the nodes
-that it has then reached are verified on their complete shingle sets.
+that a text of its size can have would be found with the target recall.
+
+That calculation assumes ideal hash functions, so the corpus has the last word. Every text is signed
+together with a *probe*, the smallest part of its shingles that still links with it, and the climb goes
+on until the target share of all probes is really found. The texts below the nodes that are then
+reached are verified on their complete shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,10 +27,14 @@ from ionloom.llm import linking
 from ionloom.llm.arrays import binary_column, by_bytes, byte_rows, list_column, offsets_of, row_sums
 from ionloom.llm.linking import ROUNDING_MARGIN
 from ionloom.llm.words import WHITE_SPACE, Words, gram_hashes
-from ionloom.staging import shuffle_partitions, stage, stage_result
+from ionloom.staging import stage, stage_result, task_count
+
+log = logging.getLogger(__name__)
 
 _LABEL_BYTES = 2
 _COLUMNS_AT_ONCE = 2048
+# Smaller sets can only have a few similarities and may stop early; from this size on, all climb alike.
+_LARGE_SET = 32
 
 
 @dataclass(frozen=True)
@@ -42,16 +51,24 @@ class Forest:
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.trees <= 256):
             raise ValueError("the threshold must be in (0, 1] and the number of trees from 1 to 256")
-        self.prefix_lengths(self.threshold)
+        self.steps_for(self.threshold)
+
+    def prefix_lengths(self, steps: int | np.ndarray) -> np.ndarray:
+        """How many labels must match in each tree after a climb whose steps shorten the trees' prefixes in turn."""
+        shortened = (np.expand_dims(steps, -1) + np.arange(self.trees)[::-1]) // self.trees
+        return np.maximum(self.depth - shortened, 1)
 
-    def prefix_lengths(self, similarity: float) -> np.ndarray:
-        """Climb the trees in turn until a pair of this similarity shares a node with the target probability."""
-        lengths = np.full(self.trees, self.depth)
-        while 1 - np.prod(1 - similarity**lengths) < self.recall:
-            if lengths.max() == 1:
-                raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at {similarity}")
-            lengths[lengths.argmax()] -= 1
-        return lengths
+    def steps_for(self, similarity: float) -> int:
+        """The shortest climb after which a pair of this similarity shares a node with the target probability."""
+        lengths = self.prefix_lengths(np.arange((self.depth - 1) * self.trees + 1))
+        suffices = 1 - np.prod(1 - similarity**lengths, axis=1) >= self.recall
+        if not suffices.any():
+            raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at {similarity}")
+        return int(suffices.argmax())
+
+    def least_steps(self) -> np.ndarray:
+        """The climb that its weakest link asks of a set of 1, 2, ... shingles. The last holds for all larger sets."""
+        return np.array(list(map(self.steps_for, [*map(self.weakest_link, range(1, _LARGE_SET)), self.threshold])))
 
     def weakest_link(self, n_shingles: int) -> float:
         """The lowest similarity, from the threshold on, that a set of this size can have with any other."""
@@ -79,25 +96,38 @@ def jaccard_classes(documents: DataFrame, forest: Forest = Forest(), block_rows:
 
 
 def _link(texts: DataFrame, forest: Forest, block_rows: int) -> DataFrame:
-    layout = f"id long, {linking.DIGEST}, n_bytes long, n_shingles long, paths binary"
+    layout = f"id long, {linking.DIGEST}, n_bytes long, n_shingles long, shortfall long, paths binary"
     signed = texts.mapInArrow(partial(_sign, forest), layout)
     signatures = stage(signed.withColumn("digest", F.when(F.col("n_shingles") > 0, F.col("digest"))))
     members, representatives = linking.collapse_copies(signatures)
+    shortfalls = dict(signatures.dropna(subset="shortfall").groupBy("shortfall").count().collect())
+    further = further_steps(shortfalls, forest.recall)
 
     width = 1 + _LABEL_BYTES * forest.depth
     tries = (
         signatures.join(representatives, ["id", "digest"], "semi")
         .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
         .select(F.substring("paths", F.col("tree") * width + 1, width).alias("path"), "id", "n_bytes", "n_shingles")
-        .repartitionByRange(shuffle_partitions(texts.sparkSession), "path", "id")
+        .repartitionByRange(task_count(signatures), "path", "id")
         .sortWithinPartitions("path")
     )
-    nodes = tries.mapInArrow(partial(_climb, forest), "id long, n_bytes long, table int, bucket binary")
+    nodes = tries.mapInArrow(partial(_climb, forest, further), "id long, n_bytes long, table int, bucket binary")
     measure = linking.Measure(partial(_verifier, forest), partial(_central, forest), partial(_loners, forest))
     verified = linking.verify_buckets(nodes, representatives, texts, measure, block_rows)
     return linking.classes(members, representatives, verified)
 
 
+def further_steps(shortfalls: Mapping[int, int], recall: float) -> int:
+    """How far to climb on, given how many probes are found only after each number of further steps."""
+    n_probes, n_found = sum(shortfalls.values()), 0
+    for steps, count in sorted(shortfalls.items()):
+        n_found += count
+        if n_found >= recall * n_probes:
+            log.info("the forest finds %d of %d probes after %d further steps", n_found, n_probes, steps)
+            return steps
+    return 0
+
+
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit shingle hashes of each text."""
     words = Words.of(texts, WHITE_SPACE)
@@ -114,14 +144,23 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def _sign(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each text its path in every tree: the tree's number, then one short MinHash label per level."""
+    """Give each text its path in every tree: the tree's number, then one short MinHash label per level.
+
+    Its `shortfall` is the number of steps beyond its own climb at which it meets its probe, and null for a text
+    that cannot spare a shingle.
+    """
+    least_steps = forest.least_steps()
     multipliers = np.random.default_rng(forest.seed).integers(1 << 32, size=forest.trees * forest.depth, dtype="u4") | 1
     for batch in by_bytes(batches, "content"):
         sets = shingle_sets(batch["content"], forest.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])
         shingles, starts = np.concatenate(sets).astype(np.uint32) | 1, offsets_of(sizes)[:-1][sizes > 0]
-        minima = np.zeros((len(sets), len(multipliers)), np.uint32)
-        minima[sizes > 0] = np.array([np.minimum.reduceat(shingles * factor, starts) for factor in multipliers]).T
+        spared = sizes - np.ceil(sizes * forest.threshold - ROUNDING_MARGIN).astype(np.int64)
+        cuts = np.column_stack([starts, starts + spared[sizes > 0]]).ravel()
+        parts = np.array([np.minimum.reduceat(shingles * factor, cuts) for factor in multipliers]).T
+        minima, probes = np.zeros((2, len(sets), len(multipliers)), np.uint32)
+        minima[sizes > 0], probes[sizes > 0] = np.minimum(parts[::2], parts[1::2]), parts[1::2]
+        shortfall = steps_to_meet(forest, minima, probes) - least_steps.take(sizes - 1, mode="clip")
 
         paths = np.empty((len(sets), forest.trees, 1 + _LABEL_BYTES * forest.depth), np.uint8)
         paths[:, :, 0] = np.arange(forest.trees)
@@ -132,16 +171,23 @@ def _sign(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 "digest": batch["digest"],
                 "n_bytes": np.diff(byte_rows(batch["content"])[1]),
                 "n_shingles": sizes,
+                "shortfall": pa.array(np.maximum(shortfall, 0), mask=spared == 0),
                 "paths": binary_column(paths.ravel(), np.arange(len(sets) + 1) * paths[0].size),
             }
         )
 
 
-def _climb(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def steps_to_meet(forest: Forest, signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Row by row, the shortest climb after which two signatures share a node; beyond the top if they never do."""
+    agrees = (signatures == others).reshape(-1, forest.trees, forest.depth)
+    unmatched = forest.depth - np.logical_and.accumulate(agrees, axis=2).sum(axis=2)
+    return np.maximum((unmatched * forest.trees - np.arange(forest.trees)[::-1]).min(axis=1), 0)
+
+
+def _climb(forest: Forest, further: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the sorted leaves that meet another within their climb, each with the subtree that it lies in."""
-    subtree_depths = forest.prefix_lengths(forest.threshold)
-    # Small sets can only have a few similarities and may stop early; from some size on, all climb to the subtree's top.
-    stops = np.array([*(forest.prefix_lengths(forest.weakest_link(size)) for size in range(1, 32)), subtree_depths])
+    stops = forest.prefix_lengths(forest.least_steps() + further)
+    subtree_depths = stops[-1]
     for batch in batches:
         paths = byte_rows(batch["path"])[0].reshape(batch.num_rows, -1)
         tree = paths[:, 0].astype(np.int32)
