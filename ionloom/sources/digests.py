@@ -28,6 +28,9 @@ class Digests:
         """The runs that occur in a table, in code-point order."""
         return sorted(run for table, run in self._parts if table == name and run is not None)
 
+    def has_rows(self, name: str) -> bool:
+        return any(table == name for table, _ in self._parts)
+
     def shared(self, *names: str) -> str:
         """The digest of the rows of these tables that belong to no run."""
         return repr([self._parts.get((name, None)) for name in names])

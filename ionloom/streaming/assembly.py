@@ -1,8 +1,8 @@
 """Putting runs together from parts that arrive separately and in any order.
 
 Every part is a table with one folder per run, so the folders themselves are the durable record of what has
-come. A run is processed once all its parts have, and again whenever one of them is replaced. Nothing here
-lists or reads a folder of a run that is neither new nor waiting.
+come. A run is processed once all its parts have, and again whenever one of them is replaced. Unless something
+changes that all runs rest on, nothing here lists or reads a folder of a run that is neither new nor waiting.
 """
 
 from __future__ import annotations
@@ -73,23 +73,30 @@ class Assembly:
     def __init__(self, output: Output, name: str, *settings: object):
         self.ledger = RunLedger(output, name, *settings)
         self.waiting: dict[str, list[str]] = {}
+        self._basis = ""
 
     def settle(
         self,
         runs: Iterable[str],
         parts: Mapping[str, SplitTable],
         process: Callable[[list[str]], object],
+        basis: str = "",
         lacking_everywhere: Sequence[str] = (),
     ) -> None:
-        """Of `runs` and the waiting ones, `process` those that are complete and not yet done in this state."""
-        output, candidates = self.ledger.output, sorted({*runs, *self.waiting})
+        """Of `runs` and the waiting ones, `process` those that are complete and not yet done in this state.
+
+        `basis` stands for the input that all runs share. When it changes, the finished runs are done again too.
+        """
+        overtaken = self.ledger.inputs if basis != self._basis else ()
+        output, candidates = self.ledger.output, sorted({*runs, *self.waiting, *overtaken})
         versions = {name: part.versions(candidates) for name, part in parts.items()}
         versions |= dict.fromkeys(lacking_everywhere, {})
         lacks = {run: [name for name, found in versions.items() if run not in found] for run in candidates}
         self.waiting = {run: names for run, names in lacks.items() if names}
         complete = (run for run in candidates if run not in self.waiting)
-        self.ledger.expect({run: "".join(found[run] for found in versions.values()) for run in complete})
+        self.ledger.expect({run: basis + "".join(found[run] for found in versions.values()) for run in complete})
         self.ledger.work_off(process)
+        self._basis = basis
         Stages(output, self.waiting).table(
             "waiting_runs", lambda: local_table(output.spark, self.waiting.items(), WAITING_RUNS).coalesce(1)
         )

@@ -3,6 +3,8 @@
 Fragment q-values need a whole run and nothing beyond it, so these jobs keep no streaming state. A run whose
 features or scores have not come yet waits for them, across restarts too, and is listed in `waiting_runs`.
 A file that arrives again, under a new name, replaces its run's rows. A batch reads its own runs only.
+The library and the global scores may grow or change as well. Finished runs whose result would differ are then
+done again from the stored arrivals, so that the outcome is always that of a batch job on the present data.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ _DELIVERED = {
     "feature_transitions": (["feature_id", "transition_id"], "n_fragments"),
     "imported_scores": (["feature_id"], "n_scores"),
 }
+# What decides which fragments are ranked and how much each weighs. The global q-values do not.
+_LINK_STRUCTURE = ("precursor_id", "protein_id", "precursor_decoy")
 _DELIVERIES = {"run_id": "string", **{figure: "bigint" for _, figure in _DELIVERED.values()}}
 _RUN_TOTALS = {"run_id": "string", "n_rows": "bigint", "n_confident": "bigint", "total_intensity": "double"}
 
@@ -57,10 +61,11 @@ def score_new_runs(
     """
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
     store = ScoredRuns(output, experiment.classifier(model_id))
-    stream = _FragmentStream(experiment, output, "score_new_runs", Cutoffs(), store.scoring.model)
+    at_rest = Surroundings(experiment, output, Cutoffs())
+    stream = _FragmentStream(experiment, output, "score_new_runs", at_rest, store.scoring.model)
 
     def score(arrived: Experiment, runs: list[str]) -> None:
-        store.score(stream.surroundings.links, arrived, runs)
+        store.score(at_rest.links, arrived, runs)
         store.ledger.record(runs)
 
     stream.follow(inbox, intake, score)
@@ -80,15 +85,16 @@ def stream_quant_matrix(
 ) -> DataFrame:
     """Quantify runs as their fragments arrive, and merge each batch into the tab-separated `matrix`.
 
-    Keeps `quantities`, split by run and before the protein and peptide cutoffs, so that later global scores
-    reach the matrix as well. Returns its quantities with each precursor's consensus time over all runs so far.
+    Keeps `quantities`, split by run and before the protein and peptide cutoffs, so that revised global
+    q-values reach the matrix without any run being measured again. Returns its quantities with each precursor's
+    consensus time over all runs so far.
     """
     check_method(method)
     experiment, output = Experiment.of(spark, data), Output(spark, output_dir)
     scoring = Scoring(experiment.classifier(model_id))
     settings = scoring.model, method, cutoffs.peakgroup, cutoffs.fragment
-    stream = _FragmentStream(experiment, output, "stream_quant_matrix", cutoffs, *settings)
-    at_rest = stream.surroundings
+    at_rest = Surroundings(experiment, output, cutoffs, used=_LINK_STRUCTURE)
+    stream = _FragmentStream(experiment, output, "stream_quant_matrix", at_rest, *settings)
 
     def measure(arrived: Experiment, runs: list[str]) -> None:
         evidence = Evidence.gather(arrived, Scores.imported(arrived.imported_scores), scoring, cutoffs, at_rest.links)
@@ -130,7 +136,6 @@ def stream_assemble_runs(
     assembly = Assembly(output, "assembled_runs", scoring.model, cutoffs)
 
     def process(runs: list[str]) -> None:
-        at_rest.refresh()
         arrived = at_rest.around(runs, **arrivals.tables(runs))
         scores = Scores.imported(arrived.imported_scores)
         evidence = Evidence.gather(arrived, scores, scoring, cutoffs, at_rest.links)
@@ -146,14 +151,18 @@ def stream_assemble_runs(
             lambda: output.replace("run_totals", totals, runs, is_clustered=True),
         )
 
+    def settle(runs: Iterable[str]) -> None:
+        at_rest.refresh()
+        assembly.settle(runs, arrivals.parts, process, at_rest.basis)
+
     def take_in(batch: DataFrame, batch_no: int) -> None:
         if runs := arrivals.receive(batch):
             output.replace("deliveries", _delivered_rows(arrivals.tables(runs)), runs, is_clustered=True)
-            assembly.settle(runs, arrivals.parts, process)
+            settle(runs)
 
-    assembly.settle(arrivals.runs(), arrivals.parts, process)
+    settle(arrivals.runs())
     inboxes = dict(zip(_DELIVERED, (features_inbox, fragments_inbox, scores_inbox)))
-    drain(arrivals.stream(inboxes, intake), output, "stream_assemble_runs", take_in, intake)
+    drain(arrivals.stream(inboxes, intake), output, "stream_assemble_runs", take_in, intake, idle=lambda: settle([]))
 
     done = assembly.ledger.finished().select("run_id", F.lit("done").alias("status"))
     totals = assembly.ledger.read("run_totals", _RUN_TOTALS)
@@ -165,10 +174,9 @@ def stream_assemble_runs(
 class _FragmentStream:
     """Runs whose fragments come from an inbox, while their features and scores turn up in the experiment."""
 
-    def __init__(self, experiment: Experiment, output: Output, name: str, cutoffs: Cutoffs, *settings: object):
-        self.output, self.name = output, name
+    def __init__(self, experiment: Experiment, output: Output, name: str, at_rest: Surroundings, *settings: object):
+        self.output, self.name, self.at_rest = output, name, at_rest
         self.arrivals = Arrivals(output, _fragment_layout(experiment))
-        self.surroundings = Surroundings(experiment, output, cutoffs)
         self.assembly = Assembly(output, f"{name}_ledger", *settings)
 
     def follow(
@@ -179,7 +187,7 @@ class _FragmentStream:
         publish: Callable[[], object] = lambda: None,
     ) -> None:
         """Have `process` take each lot of complete runs: at the start, after every batch and between polls."""
-        arrivals, at_rest = self.arrivals, self.surroundings
+        arrivals, at_rest = self.arrivals, self.at_rest
 
         def settle(find_touched: Callable[[], Iterable[str]] = list) -> None:
             touched, restaged = side_by_side(self.output.spark, find_touched, at_rest.refresh)
@@ -187,6 +195,7 @@ class _FragmentStream:
                 {*touched, *restaged & arrivals.runs()},
                 arrivals.parts | at_rest.parts,
                 lambda runs: process(at_rest.around(runs, **arrivals.tables(runs)), runs),
+                at_rest.basis,
                 [] if at_rest.has_links else ["global_scores"],
             )
             publish()

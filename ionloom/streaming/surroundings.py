@@ -30,14 +30,24 @@ class Surroundings:
     A table that is stored by run serves as it is, and its run folders are never listed here. Of any other a
     copy split by run is kept in the output folder, in which a new file replaces only its own runs. Such a
     table may also be missing at first.
+
+    `basis` is a digest of what every run's result rests on: the transitions, and the `used` columns of the
+    links. It follows their content, so files that are rewritten or bring only peak-group scores leave it as it is.
     """
 
-    def __init__(self, experiment: Experiment, output: Output, cutoffs: Cutoffs, per_run: Sequence[str] = (*AT_REST,)):
+    def __init__(
+        self,
+        experiment: Experiment,
+        output: Output,
+        cutoffs: Cutoffs,
+        per_run: Sequence[str] = (*AT_REST,),
+        used: Sequence[str] = ("*",),
+    ):
         self._experiment, self._output, self._cutoffs, self._per_run = experiment, output, cutoffs, per_run
-        self._folder, self._states = StageFolder(experiment.spark), {}
+        self._folder, self._states, self._used = StageFolder(experiment.spark), {}, used
         self.parts: dict[str, SplitTable] = {}
         self.links: DataFrame | None = None
-        self.links_version, self.has_links = None, False
+        self.links_version, self.has_links, self.basis = None, False, ""
 
     def refresh(self) -> set[str]:
         """Take in the files that have changed, and return the runs whose copies were replaced."""
@@ -85,7 +95,10 @@ class Surroundings:
         self._folder.remove()
         with self._folder.receiving():
             self.links = identified_links(scores, Scores.imported(scores.imported_scores), self._cutoffs)
-        self.links_version, self.has_links = version, not self.links.isEmpty()
+        transitions = scores.transitions.select("transition_id", "annotation")
+        content = Digests({"links": self.links.select(*self._used), "transitions": transitions})
+        self.basis = files.digest(content.shared("links", "transitions"))
+        self.links_version, self.has_links = version, content.has_rows("links")
 
     def _copy_changed_runs(self, manifest: Manifest, name: str) -> set[str]:
         owned = self._scores_without_run(name)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ionloom.plans.fragments_sql import FRAGMENT_SCORES
-from ionloom.plans.quantification_sql import CONFIDENT_FRAGMENTS
+from ionloom.plans.quantification_sql import CONFIDENT_FRAGMENTS, TOP_THREE_QUANTITIES
 from ionloom.settings import Intake
 from ionloom.sources import files
 from ionloom.sources.output import Output
@@ -103,6 +103,55 @@ def test_fragments_wait_for_late_features_and_scores_and_a_new_file_restages_onl
     assert not waiting_runs(out) and file_stamps(out / "copied_features.parquet" / f"run_id={first}") == copied
 
 
+def test_global_scores_that_come_after_a_finished_run_still_reach_it(spark, tiny_data, parts, tmp_path):
+    inbox, scores, run = tmp_path / "in", tmp_path / "imported_scores.parquet", "pool_deep"
+
+    def job():
+        return runs.score_new_runs(spark, [str(tmp_path), tiny_data], str(inbox), str(tmp_path / "out"))
+
+    inbox.mkdir()
+    scores.mkdir()
+    pq.write_table(of_run(parts["feature_transitions"], run), inbox / f"{run}.parquet")
+    early = run_sql("FROM imported_scores WHERE coalesce(peptide_id % 2, 0) = 0", tiny_data)
+    pq.write_table(early, scores / "0.parquet")
+    n_early = job().count()
+
+    pq.write_table(run_sql("FROM imported_scores WHERE peptide_id % 2 != 0", tiny_data), scores / "1.parquet")
+    expected = run_sql(f"FROM ({FRAGMENT_SCORES}) WHERE run_id = '{run}'", tiny_data)
+    assert_same_rows(job(), expected)
+    assert 0 < n_early < expected.num_rows
+
+
+def test_revised_global_qvalues_reach_the_matrix_without_measuring_again(spark, tiny_data, parts, tmp_path):
+    inbox, scores, out, run = tmp_path / "in", tmp_path / "imported_scores.parquet", tmp_path / "out", "pool_deep"
+
+    def job():
+        return runs.stream_quant_matrix(spark, [str(tmp_path), tiny_data], str(inbox), str(out))
+
+    inbox.mkdir()
+    pq.write_table(of_run(parts["feature_transitions"], run), inbox / f"{run}.parquet")
+    doubting = "SELECT * REPLACE (if(score_level = 'peptide', 1, qvalue) AS qvalue) FROM imported_scores"
+    pq.write_table(run_sql(doubting, tiny_data), scores)
+    assert job().isEmpty()
+
+    spoil(out.glob("arrived_*/*/*.parquet"))
+    pq.write_table(run_sql("FROM imported_scores", tiny_data), scores)
+    cells = f"SELECT run_id, precursor_id, intensity FROM ({TOP_THREE_QUANTITIES}) WHERE run_id = '{run}'"
+    expected = run_sql(cells, tiny_data)
+    assert_same_rows(job().select(*expected.column_names), expected)
+    assert expected.num_rows
+
+
+def test_a_running_assembly_does_finished_runs_again_only_when_their_basis_changes(spark, tmp_path):
+    output, processed = Output(spark, str(tmp_path)), []
+    assembly = Assembly(output, "done")
+    for run, basis in zip("abcd", ["first", "first", "second", "second"]):
+        (tmp_path / "t.parquet" / f"run_id={run}").mkdir(parents=True)
+        (tmp_path / "t.parquet" / f"run_id={run}" / "part-0").write_text("rows")
+        assembly.settle([run], {"t": output.split("t")}, processed.append, basis)
+    assert processed == [["a"], ["b"], ["a", "b", "c"], ["d"]]
+
+
 def test_the_hundredth_run_lists_no_folder_of_another(spark, tmp_path, monkeypatch):
     output, processed, listed = Output(spark, str(tmp_path)), [], []
     assembly, entries = Assembly(output, "done"), files._entries
