@@ -17,9 +17,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ionloom.staging import lookup, stage, task_count
+from ionloom.llm.shards import with_total_before
+from ionloom.staging import BYTES_PER_TASK, lookup, size_limit, stage, task_count
 
-# Ranges grow rather than multiply beyond this, which bounds the sample and the splitters.
+# Ranges grow rather than multiply beyond this, which bounds the splitters.
 MAX_RANGES = 100_000
 _SAMPLES_PER_RANGE = 100
 _OPENING_BYTES, _CHECKSUM_BYTES, _SALT_BYTES = 32, 4, 4
@@ -84,13 +85,21 @@ def _range_key() -> Column:
 
 
 def _sample_splitters(rows: DataFrame, n_ranges: int) -> list[bytes]:
-    """Fewer than `n_ranges` ascending keys that divide the bytes of a sample evenly. They affect no result."""
-    share = min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(rows.count(), 1))
-    sample = rows.sample(share, seed=0).select("key", (F.length("content").cast("long") + _ROW_BYTES).alias("weight"))
-    whole = Window.partitionBy(F.isnull("key"))
-    before = F.sum("weight").over(whole.orderBy("key")) - F.col("weight")
-    placed = sample.withColumn("range", F.floor(before / F.sum("weight").over(whole) * n_ranges))
-    return sorted({bytes(key) for _, key in placed.where("range > 0").groupBy("range").agg(F.min("key")).collect()})
+    """Fewer than `n_ranges` ascending keys that divide the rows' bytes evenly. They affect no result.
+
+    Long texts are sampled in proportion to their bytes, because a few of them can fill a range and would escape
+    a sample of rows. Each sampled row weighs as much as the rows that it stands for.
+    """
+    range_bytes = size_limit(rows.sparkSession, BYTES_PER_TASK) * max(task_count(rows) / n_ranges, 1)
+    share_of_range = F.greatest(F.length("content") / range_bytes, F.lit(n_ranges / max(rows.count(), 1)))
+    chance = F.least(_SAMPLES_PER_RANGE * share_of_range, F.lit(1.0))
+    weight = ((F.length("content").cast("long") + _ROW_BYTES) / chance).cast("long").alias("weight")
+    sample = stage(rows.where(F.rand(0) < chance).select("key", weight, F.monotonically_increasing_id().alias("draw")))
+
+    per_range = (sample.agg(F.sum("weight")).first()[0] or 1) / n_ranges
+    placed = with_total_before(sample, "weight", "before", "key", "draw").where(F.col("before") >= per_range)
+    firsts = placed.groupBy(F.floor(F.col("before") / per_range)).agg(F.min("key"))
+    return sorted({bytes(key) for _, key in firsts.collect()})
 
 
 def _in_ranges(rows: DataFrame, splitters: list[bytes]) -> DataFrame:

@@ -54,6 +54,16 @@ def test_neither_a_frequent_text_nor_a_frequent_opening_fills_one_task(spark):
     assert ranged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1600
 
 
+def test_a_few_long_copies_among_many_short_texts_are_spread_too(spark):
+    text = F.expr("if(id % 2500 = 7, repeat('long', 125000), string(hash(id)))")
+    rows = spark.range(100_000).select(F.col("id").alias("doc_id"), text.cast("binary").alias("content"))
+    keyed = rows.withColumn("key", exact_dedup._range_key())
+    ranged = exact_dedup._in_ranges(keyed, exact_dedup._sample_splitters(keyed, 8))
+    loads = ranged.groupBy("range").agg(F.sum(F.length("content") + exact_dedup._ROW_BYTES).alias("load"))
+    heaviest, total = loads.agg(F.max("load"), F.sum("load")).first()
+    assert heaviest < 1.4 * total / 8
+
+
 def test_texts_are_shuffled_once_and_never_leave_the_jvm(spark, monkeypatch, capsys):
     def explained(rows):
         rows.explain()
