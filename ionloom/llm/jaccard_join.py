@@ -8,7 +8,8 @@ that a text of its size can have would be found with the target recall.
 That calculation assumes ideal hash functions, so the corpus has the last word. Every text is signed
 together with a *probe*, the smallest part of its shingles that still links with it, and the climb goes
 on until the target share of all probes is really found. The texts below the nodes that are then
-reached are verified on their complete shingle sets.
+reached are verified on their complete shingle sets. A node that is crowded with merely similar texts is
+first divided by their rarest shingles, which costs no link.
 """
 
 from __future__ import annotations
@@ -25,14 +26,16 @@ from pyspark.sql import functions as F
 
 from ionloom.llm import linking
 from ionloom.llm.arrays import binary_column, by_bytes, byte_rows, list_column, offsets_of, row_sums
+from ionloom.llm.components import connected_components
 from ionloom.llm.linking import ROUNDING_MARGIN
 from ionloom.llm.words import WHITE_SPACE, Words, gram_hashes
-from ionloom.staging import stage, stage_result, task_count
+from ionloom.staging import lookup, stage, stage_result, task_count
 
 log = logging.getLogger(__name__)
 
 _LABEL_BYTES = 2
 _COLUMNS_AT_ONCE = 2048
+_GROUP_SHINGLE = ["core", "shingle"]
 # Smaller sets can only have a few similarities and may stop early; from this size on, all climb alike.
 _LARGE_SET = 32
 
@@ -112,7 +115,7 @@ def _link(texts: DataFrame, forest: Forest, block_rows: int) -> DataFrame:
         .sortWithinPartitions("path")
     )
     nodes = tries.mapInArrow(partial(_climb, forest, further), "id long, n_bytes long, table int, bucket binary")
-    measure = linking.Measure(partial(_verifier, forest), partial(_central, forest), partial(_loners, forest))
+    measure = linking.Measure(partial(_verifier, forest), partial(_central, forest), partial(_families, forest))
     verified = linking.verify_buckets(nodes, representatives, texts, measure, block_rows)
     return linking.classes(members, representatives, verified)
 
@@ -226,11 +229,31 @@ def _central(forest: Forest, texts: pa.Array, sample: np.ndarray) -> np.ndarray:
     return shared / (sizes + len(centre) - shared) > (1 + forest.threshold) / 2 + ROUNDING_MARGIN
 
 
-def _loners(forest: Forest, groups: DataFrame) -> DataFrame:
-    """The texts with so many shingles that nothing else in their group has that no two of them can link.
+def _families(forest: Forest, groups: DataFrame) -> DataFrame:
+    """Divide loose groups by the prefix filter: a text joins the family of every text that has one of its keys.
 
-    Two texts with u and v such shingles and an overlap o reach the threshold t only if u + v <= o (1 - t) / t.
-    A loner uses up more than half of that allowance by itself, even if it shares all its other shingles.
+    At the threshold t, a text's *keys* are its rarest shingles, just over (1 - t) / (1 + t) of them. If neither of
+    two texts has a key of the other, they share less than 2t / (1 + t) of each, and so cannot link. Of a family
+    that takes in most of its group, only the texts that share none of their keys are placed, each by itself.
+    """
+    keyed = _with_keys(forest, groups)
+    keys = keyed.select("core", F.explode(F.slice("rare", 1, F.col("n_keys"))).alias("shingle")).distinct()
+    held = keyed.select("core", "id", F.explode("rare").alias("shingle"))
+    firsts = held.groupBy(*_GROUP_SHINGLE).agg(F.min("id").alias("low")).join(keys, _GROUP_SHINGLE, "semi")
+    edges = held.join(lookup(firsts), _GROUP_SHINGLE).where("low < id").selectExpr("low", "id AS high").distinct()
+    roots = connected_components(stage(edges)).withColumnRenamed("node", "id")
+
+    joined = keyed.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    counted = joined.join(lookup(roots.groupBy("root").agg((F.count("*") + 1).alias("n_members"))), "root", "left")
+    is_minor = 2 * F.zeroifnull("n_members") <= F.col("size")
+    family = F.when(is_minor, F.col("root")).when(F.col("n_keys") == 0, F.col("id"))
+    return stage(counted.select("core", "id", family.alias("family")).dropna())
+
+
+def _with_keys(forest: Forest, groups: DataFrame) -> DataFrame:
+    """The texts none of whose keys belongs to most of their group, with the `rare` shingles that they share.
+
+    These come rarest first. The leading `n_keys` are keys, beside the shingles that a text has to itself.
     """
 
     def shingled(texts: pa.Array) -> pa.Array:
@@ -238,12 +261,14 @@ def _loners(forest: Forest, groups: DataFrame) -> DataFrame:
         sets = [own for batch in batches for own in shingle_sets(batch["text"], forest.shingle_words)]
         return list_column(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
 
-    sets = groups.select("core", "id", F.arrow_udf(shingled, "array<long>")("content").alias("shingles"))
-    uses = sets.select("core", "id", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
-    owners = F.min("id").alias("id"), F.max("id").alias("last"), F.min("size").alias("size")
-    own = uses.groupBy("shingle", "core").agg(*owners).where("id = last").groupBy("id", "core", "size").count()
-    allowance = (F.col("size") - F.col("count")) * (1 - forest.threshold) / forest.threshold
-    return own.where(2 * F.col("count") > allowance * (1 + ROUNDING_MARGIN)).select("core", "id")
+    sets = stage(groups.dropDuplicates(["id"]).withColumn("content", F.arrow_udf(shingled, "array<long>")("content")))
+    uses = sets.selectExpr("core", "size", "id", "size(content) AS n_shingles", "explode(content) AS shingle")
+    shared = lookup(uses.groupBy(*_GROUP_SHINGLE).agg(F.count("*").alias("n_users")).where("n_users > 1"))
+    rare = F.sort_array(F.collect_list(F.when(2 * F.col("n_users") <= F.col("size"), F.struct("n_users", "shingle"))))
+    n_needed = F.floor(F.col("n_shingles") * ((1 - forest.threshold) / (1 + forest.threshold) + ROUNDING_MARGIN)) + 1
+    n_keys = F.greatest(n_needed - (F.col("n_shingles") - F.count("*")), F.lit(0)).cast("int")
+    texts = uses.join(shared, _GROUP_SHINGLE).groupBy("core", "size", "id", "n_shingles")
+    return stage(texts.agg(rare["shingle"].alias("rare"), n_keys.alias("n_keys")).where("size(rare) >= n_keys"))
 
 
 def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:

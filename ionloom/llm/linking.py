@@ -12,15 +12,16 @@
 Tiles alone would take time in the square of a large group's size. Such a group therefore gets a *core*:
 the rows within half the linking distance of its centre. By the triangle inequality any two of them
 link, so their links are counted by a sum, and only the rows outside the core need tiles. A loose group,
-such as pages that fill in one template, has few such rows. Its core is made of its *loners* instead: rows
-that provably link with no other loner, and so need no tiles among themselves either.
+such as pages that fill in one template, has few such rows. Its core is made of *families* instead, between
+which there is provably no link. Each family is then a bucket of its own, and is treated in the same way. It
+holds at most half of its group, so a crowded bucket is divided just as deep as its rows require.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +36,7 @@ from ionloom.staging import lookup, stage, task_count
 # Given some contents, a verifier returns a function that tells which of the rows `left` link with which of `right`.
 Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Verifier = Callable[[pa.Array], Comparison]
+Centrality = Callable[[pa.Array, np.ndarray], np.ndarray]
 
 DIGEST = "digest struct<high: long, low: long>"
 BLOCK_ROWS = 1024
@@ -53,13 +55,14 @@ class Measure:
     """A similarity that derives from a metric.
 
     Given some contents and the places of a sample among them, `central` tells which contents lie within
-    half the linking distance of a centre that depends on the sample alone. Given rows (`core`, `id`,
-    `content`), `loners` finds a set of them (`core`, `id`) of which no two in one group link.
+    half the linking distance of a centre that depends on the sample alone. Given the rows (`id`, `content`)
+    of groups (`core`, `size`), `families` gives some of them (`core`, `id`) a `family`, named by its smallest
+    id. No link joins two families of a group, and none holds more than half of its rows.
     """
 
     verifier: Verifier
-    central: Callable[[pa.Array, np.ndarray], np.ndarray]
-    loners: Callable[[DataFrame], DataFrame] | None = None
+    central: Centrality
+    families: Callable[[DataFrame], DataFrame] | None = None
 
 
 def content_digest(content: Column) -> Column:
@@ -103,13 +106,16 @@ def verify_buckets(
     sizes = lookup(groups.groupBy("core").agg(F.count("*").alias("size"), _blocks(block_rows).alias("blocks")))
     cores = _cores(with_content(groups.join(sizes, "core")), measure)
     inner, n_central = cores.drop("copies"), cores.groupBy("core").count()
-    loose = lookup(sizes.join(n_central, "core", "left").where("2 * zeroifnull(count) < size").select("core", "count"))
-    if measure.loners and not loose.isEmpty():
-        loners = stage(measure.loners(with_content(groups.join(loose, "core")).select("core", "id", "content")))
-        n_loners = loners.groupBy("core").agg(F.count("*").alias("n_loners"))
-        replaced = lookup(n_loners.join(loose, "core").where("n_loners > zeroifnull(count)").select("core"))
-        cores = cores.join(replaced, "core", "anti")
-        inner = cores.drop("copies").unionByName(loners.join(replaced, "core"))
+    loose, within_families = lookup(sizes.join(n_central, "core", "left").where("2 * zeroifnull(count) < size")), []
+    if measure.families and not loose.isEmpty():
+        families = measure.families(with_content(groups.join(loose, "core")).select("core", "size", "id", "content"))
+        n_placed = families.groupBy("core").agg(F.count("*").alias("n_placed"))
+        replaced = lookup(n_placed.join(loose, "core").where("n_placed > zeroifnull(count)").select("core"))
+        cores, families = cores.join(replaced, "core", "anti"), families.join(replaced, "core")
+        inner = cores.drop("copies").unionByName(families.drop("family"))
+        if not families.where("family != id").isEmpty():
+            finer = families.join(groups, "id").selectExpr("id", "n_bytes", "0 AS table", "family AS bucket")
+            within_families.append(verify_buckets(finer, representatives, contents, measure, block_rows))
     seats = stage(seats.join(inner, "id", "left"))
     divided = (
         _members(seats)
@@ -120,7 +126,8 @@ def verify_buckets(
             _blocks(block_rows, _is_inner()).alias("inner_blocks"),
         )
     )
-    return _tile_links(with_content(seats), lookup(divided), measure).unionByName(_core_links(cores))
+    in_tiles = _tile_links(with_content(seats), lookup(divided), measure)
+    return reduce(DataFrame.unionByName, [in_tiles, _core_links(cores), *within_families])
 
 
 def classes(members: DataFrame, representatives: DataFrame, verified: DataFrame) -> DataFrame:
@@ -198,17 +205,17 @@ def _cores(groups: DataFrame, measure: Measure) -> DataFrame:
         .repartition(task_count(groups), "core", "block")
         .sortWithinPartitions("core", "block", "id")
     )
-    return stage(blocks.mapInArrow(partial(_central_rows, measure), "id long, core long, copies long"))
+    return stage(blocks.mapInArrow(partial(_central_rows, measure.central), "id long, core long, copies long"))
 
 
-def _central_rows(measure: Measure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _central_rows(central: Centrality, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, offsets in whole_groups(batches, "core", "block"):
         ids = batch["id"].to_numpy()
         for first, end in pairwise(offsets.tolist()):
             rows = batch.take(first + np.unique(ids[first:end], return_index=True)[1])
             is_sample, is_own = (rows[name].to_numpy(zero_copy_only=False) for name in ("is_sample", "is_own"))
             if is_sample.any():
-                is_central = measure.central(rows["content"], np.flatnonzero(is_sample))
+                is_central = central(rows["content"], np.flatnonzero(is_sample))
                 yield rows.select(["id", "core", "copies"]).filter(is_central & is_own)
 
 
