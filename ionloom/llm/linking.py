@@ -47,6 +47,8 @@ _TILE = ("leader", "left_block", "right_block")
 _NO_BUCKET = np.iinfo(np.int64).max
 # Finding a core sends every row on one more trip, which pays once tiles would send it on more than two.
 _BLOCKS_WITHOUT_CORE = 2
+# Finding families takes rows apart and shuffles the pieces, which weighs about as much as a dozen such trips.
+_BLOCKS_WITHOUT_FAMILIES = 12
 _CENTRE_SAMPLE = 15
 
 
@@ -106,7 +108,8 @@ def verify_buckets(
     sizes = lookup(groups.groupBy("core").agg(F.count("*").alias("size"), _blocks(block_rows).alias("blocks")))
     cores = _cores(with_content(groups.join(sizes, "core")), measure)
     inner, n_central = cores.drop("copies"), cores.groupBy("core").count()
-    loose, within_families = lookup(sizes.join(n_central, "core", "left").where("2 * zeroifnull(count) < size")), []
+    divisible, within_families = sizes.where(F.col("blocks") > _BLOCKS_WITHOUT_FAMILIES), []
+    loose = lookup(divisible.join(n_central, "core", "left").where("2 * zeroifnull(count) < size"))
     if measure.families and not loose.isEmpty():
         families = measure.families(with_content(groups.join(loose, "core")).select("core", "size", "id", "content"))
         n_placed = families.groupBy("core").agg(F.count("*").alias("n_placed"))
