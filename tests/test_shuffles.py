@@ -9,9 +9,12 @@ import pytest
 from ionloom import schemas
 from ionloom.functions.isotopes import ISOTOPE_SPACING
 from ionloom.operators.chromatograms import pick_groups
+from ionloom.operators.fragment_subscores import fits_one_tile, with_all_scores
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
+from ionloom.operators.placement import Placement
 from ionloom.operators.traces import as_features, trace_from_chromatograms
-from ionloom.staging import local_table, stage
+from ionloom.staging import BYTES_PER_TASK, local_table, lookup, stage
+from tests.comparison import assert_same_rows
 from tests.conftest import configured
 
 
@@ -69,3 +72,24 @@ def isotopes(spark, traced):
 def test_an_ion_becomes_its_isotopes_only_after_the_shuffle(isotopes):
     assert len(shuffles(isotopes)) == 3 and not shuffles(isotopes, "isotope_mz|_mz_bin")
     assert isotopes.select("run_id", "transition_id", "_heavier1", "_lighter").collect() == [("a", 1, 14.0, 0.0)]
+
+
+def test_a_large_run_is_placed_on_many_tasks_and_small_runs_share_one(spark):
+    rows = spark.range(9000).selectExpr("if(id < 6000, 'deep', string(id % 30)) AS run_id", "id div 3 AS feature_id")
+    with configured(spark, {BYTES_PER_TASK: 100_000}):
+        placed = Placement.by_run(rows, "feature_id").place(rows)
+    found = placed.selectExpr("run_id", "spark_partition_id() AS task").toPandas()
+    assert len(found) == 9000 and found.task.value_counts().max() < 1300
+    assert len(found.drop_duplicates()) <= 31 + 9
+
+
+def test_subscores_are_computed_in_place_and_never_shuffled(spark, traced, isotopes):
+    noise = lookup(spark.sql("SELECT 1L AS window_id, 'a' AS run_id, 2D AS noise"))
+    areas = stage(isotopes)
+    scored = with_all_scores(traced, areas, noise, Placement.by_run(traced, "feature_id")).drop("points")
+    assert not shuffles(scored, "var_|hashpartitioning")
+    assert_same_rows(scored, with_all_scores(traced, areas, noise).select(*scored.columns))
+
+
+def test_a_precursor_with_very_many_transitions_is_not_kept_in_one_task(spark, assays):
+    assert fits_one_tile(assays) and not fits_one_tile(spark.range(129).selectExpr("1L AS precursor_id"))
