@@ -9,7 +9,7 @@ import pytest
 from ionloom import schemas
 from ionloom.functions.isotopes import ISOTOPE_SPACING
 from ionloom.operators.chromatograms import pick_groups
-from ionloom.operators.fragment_subscores import fits_one_tile, with_all_scores
+from ionloom.operators.fragment_subscores import fits_one_tile, trace_placement, with_all_scores
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
 from ionloom.operators.placement import Placement
 from ionloom.operators.traces import as_features, trace_from_chromatograms
@@ -93,3 +93,11 @@ def test_subscores_are_computed_in_place_and_never_shuffled(spark, traced, isoto
 
 def test_a_precursor_with_very_many_transitions_is_not_kept_in_one_task(spark, assays):
     assert fits_one_tile(assays) and not fits_one_tile(spark.range(129).selectExpr("1L AS precursor_id"))
+
+
+def test_tracing_shuffles_each_point_once(groups, assays, chromatograms, traced):
+    placement = trace_placement(assays, chromatograms)
+    found = trace_from_chromatograms(as_features(groups), assays, chromatograms, 300.0, placement)
+    assert len(shuffles(found, "cycle_no")) == 1 and not shuffles(found, "hashpartitioning")
+    columns = [*traced.drop("points").columns, "string(sort_array(points)) AS points"]
+    assert_same_rows(found.selectExpr(*columns), traced.selectExpr(*columns))
