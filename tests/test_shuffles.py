@@ -8,11 +8,12 @@ import pytest
 
 from ionloom import schemas
 from ionloom.functions.isotopes import ISOTOPE_SPACING
-from ionloom.operators.chromatograms import pick_groups
+from ionloom.operators.chromatograms import fragment_chromatograms, pick_groups
 from ionloom.operators.fragment_subscores import fits_one_tile, trace_placement, with_all_scores
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
 from ionloom.operators.placement import Placement
 from ionloom.operators.traces import as_features, trace_from_chromatograms
+from ionloom.settings import CURVED_EXTRACTION
 from ionloom.staging import BYTES_PER_TASK, local_table, lookup, stage
 from tests.comparison import assert_same_rows
 from tests.conftest import configured
@@ -101,3 +102,12 @@ def test_tracing_shuffles_each_point_once(groups, assays, chromatograms, traced)
     assert len(shuffles(found, "cycle_no")) == 1 and not shuffles(found, "hashpartitioning")
     columns = [*traced.drop("points").columns, "string(sort_array(points)) AS points"]
     assert_same_rows(found.selectExpr(*columns), traced.selectExpr(*columns))
+
+
+def test_calibration_curves_do_not_travel_with_the_peaks(spark, assays):
+    curve = "array(struct(0 AS grid_rt, 1000D AS run_rt), struct(10 AS grid_rt, 1200D AS run_rt)) AS curve"
+    calibration = spark.sql(f"SELECT 'a' AS run_id, 10D AS slope, 0D AS intercept, true AS accepted, {curve}")
+    peaks = local_table(spark, [("a", n, 2, 1, 4.0 * n, 510.0, 3.0) for n in (12, 275, 275, 350, 351)], schemas.PEAKS)
+    points = fragment_chromatograms(peaks, assays, calibration, CURVED_EXTRACTION)
+    assert len(shuffles(points)) == 3 and not shuffles(points, "curve")
+    assert points.select("transition_id", "cycle_no", "intensity").collect() == [(1, 275, 6.0), (1, 350, 3.0)]
