@@ -5,15 +5,18 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
 from ionloom import schemas
 from ionloom.functions.isotopes import ISOTOPE_SPACING
+from ionloom.operators.boosting import fit_ensemble
 from ionloom.operators.chromatograms import fragment_chromatograms, pick_groups
 from ionloom.operators.fragment_subscores import fits_one_tile, trace_placement, with_all_scores
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
 from ionloom.operators.placement import Placement
 from ionloom.operators.traces import as_features, trace_from_chromatograms
-from ionloom.settings import CURVED_EXTRACTION
+from ionloom.settings import CURVED_EXTRACTION, Boosting
 from ionloom.staging import BYTES_PER_TASK, local_table, lookup, stage
 from tests.comparison import assert_same_rows
 from tests.conftest import configured
@@ -111,3 +114,19 @@ def test_calibration_curves_do_not_travel_with_the_peaks(spark, assays):
     points = fragment_chromatograms(peaks, assays, calibration, CURVED_EXTRACTION)
     assert len(shuffles(points)) == 3 and not shuffles(points, "curve")
     assert points.select("transition_id", "cycle_no", "intensity").collect() == [(1, 275, 6.0), (1, 350, 3.0)]
+
+
+def test_trees_are_grown_on_tasks_of_bounded_size(spark, monkeypatch):
+    sizes, fit = [], GBTClassifier.fit
+
+    def watched(trainer, examples):
+        sizes.extend(row["count"] for row in examples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(trainer, examples)
+
+    monkeypatch.setattr(GBTClassifier, "fit", watched)
+    keys = "'a' AS run_id", "id AS feature_id", "id AS transition_id"
+    rows = stage(spark.range(2400).selectExpr(*keys, "double(id % 10) AS rt_length", "int(id % 10 > 4) AS target"))
+    with configured(spark, {BYTES_PER_TASK: 20_000}):
+        fit_ensemble(rows, Boosting(n_trees=1, depth=1))
+    assert sum(sizes) == 2400 and max(sizes) <= 400
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
