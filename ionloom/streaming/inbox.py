@@ -11,7 +11,7 @@ from ionloom.functions.columns import nan_to_null
 from ionloom.schemas import Layout, ddl
 from ionloom.settings import Intake
 from ionloom.sources.output import Output
-from ionloom.staging import short_lived_stages
+from ionloom.staging import short_lived_stages, small_splits
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -44,11 +44,12 @@ def drain(
 
     trigger = {"processingTime": f"{intake.poll_seconds} seconds"} if intake.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.claim(name, "checkpoint"))
-    query = writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
-    try:
-        while idle and intake.poll_seconds and not query.awaitTermination(intake.poll_seconds):
-            with turn, short_lived_stages(output.spark):
-                idle()
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with small_splits(stream.sparkSession):
+        query = writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
+        try:
+            while idle and intake.poll_seconds and not query.awaitTermination(intake.poll_seconds):
+                with turn, short_lived_stages(output.spark):
+                    idle()
+            query.awaitTermination()
+        finally:
+            query.stop()

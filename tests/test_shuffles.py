@@ -16,8 +16,10 @@ from ionloom.operators.fragment_subscores import fits_one_tile, trace_placement,
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
 from ionloom.operators.placement import Placement
 from ionloom.operators.traces import as_features, trace_from_chromatograms
-from ionloom.settings import CURVED_EXTRACTION, Boosting
+from ionloom.settings import CURVED_EXTRACTION, Boosting, Intake
+from ionloom.sources.output import Output
 from ionloom.staging import BYTES_PER_TASK, local_table, lookup, stage
+from ionloom.streaming.inbox import drain, read_inbox
 from tests.comparison import assert_same_rows
 from tests.conftest import configured
 
@@ -130,3 +132,11 @@ def test_trees_are_grown_on_tasks_of_bounded_size(spark, monkeypatch):
         fit_ensemble(rows, Boosting(n_trees=1, depth=1))
     assert sum(sizes) == 2400 and max(sizes) <= 400
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_a_stream_reads_a_large_file_in_small_splits(spark, tmp_path):
+    spark.range(50_000, numPartitions=1).write.parquet(str(tmp_path / "inbox"))
+    arriving, n_tasks = read_inbox(spark, str(tmp_path / "inbox"), {"id": "bigint"}, Intake()), []
+    with configured(spark, {BYTES_PER_TASK: 30_000}):
+        drain(arriving, Output(spark), "ids", lambda batch, _: n_tasks.append(batch.rdd.getNumPartitions()), Intake())
+    assert min(n_tasks) > 4
