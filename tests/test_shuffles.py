@@ -16,7 +16,11 @@ from ionloom.operators.fragment_subscores import fits_one_tile, trace_placement,
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
 from ionloom.operators.placement import Placement
 from ionloom.operators.traces import as_features, trace_from_chromatograms
+from ionloom.plans.fragments import imported_fragment_table
+from ionloom.plans.incremental import replace_runs
 from ionloom.settings import CURVED_EXTRACTION, Boosting, Intake
+from ionloom.sources import output
+from ionloom.sources.experiment import Experiment
 from ionloom.sources.output import Output
 from ionloom.staging import BYTES_PER_TASK, local_table, lookup, stage
 from ionloom.streaming.inbox import drain, read_inbox
@@ -140,3 +144,48 @@ def test_a_stream_reads_a_large_file_in_small_splits(spark, tmp_path):
     with configured(spark, {BYTES_PER_TASK: 30_000}):
         drain(arriving, Output(spark), "ids", lambda batch, _: n_tasks.append(batch.rdd.getNumPartitions()), Intake())
     assert min(n_tasks) > 4
+
+
+@pytest.fixture(scope="module")
+def two_runs(spark, tmp_path_factory) -> Experiment:
+    """Eight features with two fragments each, every fragment delivered twice."""
+    features = [(n, "ab"[n // 4], n % 2, 20.0, 10.0, 30.0, 9.0, *[float(-n)] * 8) for n in range(8)]
+    fragments = [(n, ion, run, *[1.0 + n + ion] * 15) for n, run, own, *_ in features for ion in (own, own + 2)]
+    levels = [("peptide", None, 1, None), ("protein", None, None, 1), *(("peakgroup", n, None, None) for n in range(8))]
+    inputs = {"confident": schemas.CLASSIFIER_INPUTS, "peakgroup": schemas.PEAKGROUP_SUBSCORES}
+    tables = {
+        "proteins": [(1, "P1", 0)],
+        "peptides": [(1, "PEPTIDE", "PEPTIDE", 0)],
+        "peptide_protein_mapping": [(1, 1)],
+        "precursors": [(n, 1, 2, 500.0, 10.0, n, False) for n in range(2)],
+        "transitions": [(n, n % 2, "y3", 600.0 + n, 1.0) for n in range(4)],
+        "features": features,
+        "feature_transitions": 2 * fragments,
+        "imported_scores": [(*level, 1.0, 1, 0.0) for level in levels],
+        "model_weights": [(model, name, 0.0, 1.0, 1.0, 0.0) for model, names in inputs.items() for name in names],
+    }
+    folder = tmp_path_factory.mktemp("two_runs")
+    for name, records in tables.items():
+        local_table(spark, records, getattr(schemas, name.upper())).write.parquet(f"{folder}/{name}.parquet")
+    return Experiment(spark, str(folder))
+
+
+@pytest.fixture
+def wide_shuffles(monkeypatch) -> list[int]:
+    """For each table of measurements that gets written, how often its plan shuffles them."""
+    counts, table_writer = [], output.table_writer
+
+    def watched(rows, *layout):
+        writer = table_writer(rows, *layout)
+        if "var_mi_score" in map(str.lower, rows.columns):
+            counts.append(len(shuffles(writer._df, "(?i)var_mi_score|(valueSet.*?){10}")))
+        return writer
+
+    monkeypatch.setattr(output, "table_writer", watched)
+    return counts
+
+
+def test_a_delivery_is_shuffled_once_to_be_scored_and_stored(spark, two_runs, wide_shuffles, tmp_path):
+    delivery = stage(imported_fragment_table(two_runs))
+    assert replace_runs(spark, two_runs, delivery, str(tmp_path), revision=1).count() == 16
+    assert wide_shuffles == [1]
