@@ -13,6 +13,7 @@ from ionloom.functions.isotopes import ISOTOPE_SPACING
 from ionloom.operators.boosting import fit_ensemble
 from ionloom.operators.chromatograms import fragment_chromatograms, pick_groups
 from ionloom.operators.fragment_subscores import fits_one_tile, trace_placement, with_all_scores
+from ionloom.operators.fragments import labelled_fragments, without_floods
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
 from ionloom.operators.placement import Placement
 from ionloom.operators.traces import as_features, trace_from_chromatograms
@@ -189,3 +190,16 @@ def test_a_delivery_is_shuffled_once_to_be_scored_and_stored(spark, two_runs, wi
     delivery = stage(imported_fragment_table(two_runs))
     assert replace_runs(spark, two_runs, delivery, str(tmp_path), revision=1).count() == 16
     assert wide_shuffles == [1]
+
+
+def test_copies_collapse_in_the_shuffle_that_labels_the_fragments(two_runs):
+    labelled = labelled_fragments(two_runs)
+    assert len(shuffles(labelled, "transition_id")) == 1
+    assert labelled.count() == 16
+
+
+def test_a_flood_of_copies_collapses_before_it_reaches_one_task(spark):
+    flooded = spark.range(90_000).selectExpr("'a' AS run_id", "greatest(id, 80000) AS feature_id", "1 AS transition_id")
+    assert without_floods(flooded).count() == 10_000
+    ordinary = flooded.where("feature_id > 80000")
+    assert without_floods(ordinary) is ordinary
