@@ -146,7 +146,7 @@ def stream_assemble_runs(
         totals = evidence.ranked.groupBy("run_id").agg(*figures).toDF(*_RUN_TOTALS)
         side_by_side(
             spark,
-            lambda: output.replace("scored_fragments", scored, runs),
+            lambda: output.replace("scored_fragments", scored, runs, is_clustered=True),
             lambda: output.replace("confident_fragments", confident, runs),
             lambda: output.replace("run_totals", totals, runs, is_clustered=True),
         )

@@ -93,7 +93,7 @@ def test_measurements_are_shuffled_twice_at_most_and_never_ranked(spark, experim
         evidence = Evidence.gather(experiment, scores, Scoring(experiment.classifier("confident")))
         for table in (flatten(experiment, scores), evidence.scored_table(experiment, scores)):
             # Halfway through the collapse of copies, the measurements go by the names of its buffers.
-            assert len([step for step in steps(table, "Exchange") if re.search("var_|(valueSet.*?){10}", step)]) == 2
+            assert len([step for step in steps(table, "Exchange") if re.search("var_|(valueSet.*?){10}", step)]) == 1
             assert not steps(table, "Window")
     assert not any(name.startswith("var_") for name in evidence.ranked.columns)
 

@@ -12,14 +12,16 @@ from ionloom import schemas
 from ionloom.functions.isotopes import ISOTOPE_SPACING
 from ionloom.operators.boosting import fit_ensemble
 from ionloom.operators.chromatograms import fragment_chromatograms, pick_groups
+from ionloom.operators.confidence import identified_links
 from ionloom.operators.fragment_subscores import fits_one_tile, trace_placement, with_all_scores
 from ionloom.operators.fragments import labelled_fragments, without_floods
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
 from ionloom.operators.placement import Placement
+from ionloom.operators.scores import Scores
 from ionloom.operators.traces import as_features, trace_from_chromatograms
 from ionloom.plans.fragments import imported_fragment_table
-from ionloom.plans.incremental import replace_runs
-from ionloom.settings import CURVED_EXTRACTION, Boosting, Intake
+from ionloom.plans.incremental import ScoredRuns, replace_runs
+from ionloom.settings import CURVED_EXTRACTION, Boosting, Cutoffs, Intake
 from ionloom.sources import output
 from ionloom.sources.experiment import Experiment
 from ionloom.sources.output import Output
@@ -203,3 +205,10 @@ def test_a_flood_of_copies_collapses_before_it_reaches_one_task(spark):
     assert without_floods(flooded).count() == 10_000
     ordinary = flooded.where("feature_id > 80000")
     assert without_floods(ordinary) is ordinary
+
+
+def test_runs_are_shuffled_once_to_be_flattened_scored_and_stored(spark, two_runs, wide_shuffles):
+    store = ScoredRuns(Output(spark), two_runs.classifier("confident"))
+    store.score(identified_links(two_runs, Scores.imported(two_runs.imported_scores), Cutoffs()), two_runs, ["a", "b"])
+    assert store.output.read(store.TABLE, store.LAYOUT).count() == 16
+    assert wide_shuffles == [1]
