@@ -14,10 +14,11 @@ from ionloom.operators.boosting import fit_ensemble
 from ionloom.operators.chromatograms import fragment_chromatograms, pick_groups
 from ionloom.operators.confidence import identified_links
 from ionloom.operators.fragment_subscores import fits_one_tile, trace_placement, with_all_scores
-from ionloom.operators.fragments import labelled_fragments, without_floods
+from ionloom.operators.fragments import feature_times, labelled_fragments, without_floods
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
 from ionloom.operators.placement import Placement
 from ionloom.operators.scores import Scores
+from ionloom.operators.scoring import complete_scores, partial_scores
 from ionloom.operators.traces import as_features, trace_from_chromatograms
 from ionloom.plans.fragments import imported_fragment_table
 from ionloom.plans.incremental import ScoredRuns, replace_runs
@@ -212,3 +213,11 @@ def test_runs_are_shuffled_once_to_be_flattened_scored_and_stored(spark, two_run
     store.score(identified_links(two_runs, Scores.imported(two_runs.imported_scores), Cutoffs()), two_runs, ["a", "b"])
     assert store.output.read(store.TABLE, store.LAYOUT).count() == 16
     assert wide_shuffles == [1]
+
+
+def test_the_inputs_of_a_refit_meet_their_feature_in_one_shuffle(two_runs):
+    models = {"score": two_runs.classifier("confident")}
+    partial = partial_scores(two_runs.feature_transitions, models)
+    scored = complete_scores(partial, feature_times(two_runs.features), models)
+    assert len(shuffles(scored, "transition_id")) == 1
+    assert scored.count() == 16
