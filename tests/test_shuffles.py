@@ -20,7 +20,7 @@ from ionloom.operators.placement import Placement
 from ionloom.operators.scores import Scores
 from ionloom.operators.scoring import complete_scores, partial_scores
 from ionloom.operators.traces import as_features, trace_from_chromatograms
-from ionloom.plans.fragments import imported_fragment_table
+from ionloom.plans.fragments import imported_fragment_table, score_fragments
 from ionloom.plans.incremental import ScoredRuns, replace_runs
 from ionloom.settings import CURVED_EXTRACTION, Boosting, Cutoffs, Intake
 from ionloom.sources import output
@@ -221,3 +221,8 @@ def test_the_inputs_of_a_refit_meet_their_feature_in_one_shuffle(two_runs):
     scored = complete_scores(partial, feature_times(two_runs.features), models)
     assert len(shuffles(scored, "transition_id")) == 1
     assert scored.count() == 16
+
+
+def test_ordered_scored_text_takes_two_shuffles(spark, two_runs, wide_shuffles):
+    assert score_fragments(spark, two_runs).count() == 16
+    assert wide_shuffles == [2]
