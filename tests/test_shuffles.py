@@ -13,6 +13,7 @@ from ionloom.functions.isotopes import ISOTOPE_SPACING
 from ionloom.operators.boosting import fit_ensemble
 from ionloom.operators.chromatograms import fragment_chromatograms, pick_groups
 from ionloom.operators.confidence import identified_links
+from ionloom.operators.feature_subscores import with_peak_quality
 from ionloom.operators.fragment_subscores import fits_one_tile, trace_placement, with_all_scores
 from ionloom.operators.fragments import feature_times, labelled_fragments, without_floods
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
@@ -226,3 +227,10 @@ def test_the_inputs_of_a_refit_meet_their_feature_in_one_shuffle(two_runs):
 def test_ordered_scored_text_takes_two_shuffles(spark, two_runs, wide_shuffles):
     assert score_fragments(spark, two_runs).count() == 16
     assert wide_shuffles == [2]
+
+
+def test_picking_and_rating_groups_shuffle_the_points_once_each(groups, assays, chromatograms):
+    assert len(shuffles(pick_groups(chromatograms, 5))) == 1
+    rated = with_peak_quality(groups, assays, chromatograms)
+    assert len(shuffles(rated, "cycle_no")) == 1 and not shuffles(rated, "points|trace")
+    assert [row.peak_quality for row in rated.collect()] == pytest.approx([2 / 3] * 8)
