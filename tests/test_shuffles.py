@@ -234,3 +234,10 @@ def test_picking_and_rating_groups_shuffle_the_points_once_each(groups, assays,
     rated = with_peak_quality(groups, assays, chromatograms)
     assert len(shuffles(rated, "cycle_no")) == 1 and not shuffles(rated, "points|trace")
     assert [row.peak_quality for row in rated.collect()] == pytest.approx([2 / 3] * 8)
+
+
+def test_split_tables_are_compressed_tightly_and_text_stays_plain(spark, tmp_path):
+    folder, rows = Output(spark, str(tmp_path)), spark.range(2).withColumn("run_id", F.lit("a"))
+    folder.export("ids", folder.write("ids", rows, by="run_id"), by="run_id", order=["id"])
+    assert len(list(tmp_path.glob("ids.parquet/*/part-*.zstd.parquet"))) == 1
+    assert [part.read_text().split() for part in tmp_path.glob("ids.tsv/*/part-*")] == [["ID", "0", "1"]]
