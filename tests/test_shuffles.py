@@ -23,6 +23,7 @@ from ionloom.operators.scoring import complete_scores, partial_scores
 from ionloom.operators.traces import as_features, trace_from_chromatograms
 from ionloom.plans.fragments import imported_fragment_table, score_fragments
 from ionloom.plans.incremental import ScoredRuns, replace_runs
+from ionloom.plans.workflows import optimized_workflow
 from ionloom.settings import CURVED_EXTRACTION, Boosting, Cutoffs, Intake
 from ionloom.sources import output
 from ionloom.sources.experiment import Experiment
@@ -241,3 +242,8 @@ def test_split_tables_are_compressed_tightly_and_text_stays_plain(spark, tmp_pat
     folder.export("ids", folder.write("ids", rows, by="run_id"), by="run_id", order=["id"])
     assert len(list(tmp_path.glob("ids.parquet/*/part-*.zstd.parquet"))) == 1
     assert [part.read_text().split() for part in tmp_path.glob("ids.tsv/*/part-*")] == [["ID", "0", "1"]]
+
+
+def test_a_workflow_writes_both_flat_tables_from_one_shuffle(spark, two_runs, wide_shuffles):
+    optimized_workflow(spark, two_runs)
+    assert wide_shuffles == [1, 0]
