@@ -23,6 +23,7 @@ from ionloom.operators.scoring import complete_scores, partial_scores
 from ionloom.operators.traces import as_features, trace_from_chromatograms
 from ionloom.plans.fragments import imported_fragment_table, score_fragments
 from ionloom.plans.incremental import ScoredRuns, replace_runs
+from ionloom.plans.training import training_set
 from ionloom.plans.workflows import optimized_workflow
 from ionloom.settings import CURVED_EXTRACTION, Boosting, Cutoffs, Intake
 from ionloom.sources import output
@@ -247,3 +248,8 @@ def test_split_tables_are_compressed_tightly_and_text_stays_plain(spark, tmp_pat
 def test_a_workflow_writes_both_flat_tables_from_one_shuffle(spark, two_runs, wide_shuffles):
     optimized_workflow(spark, two_runs)
     assert wide_shuffles == [1, 0]
+
+
+def test_training_tables_are_shuffled_once_to_be_labelled_and_once_to_be_ordered(spark, two_runs, wide_shuffles):
+    assert training_set(spark, two_runs).count() == 16
+    assert wide_shuffles == [1, 1, 0]
