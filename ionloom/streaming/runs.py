@@ -139,7 +139,7 @@ def stream_assemble_runs(
         arrived = at_rest.around(runs, **arrivals.tables(runs))
         scores = Scores.imported(arrived.imported_scores)
         evidence = Evidence.gather(arrived, scores, scoring, cutoffs, at_rest.links)
-        scored = evidence.scored_table(arrived, scores)
+        scored = evidence.scored_table(arrived, scores, keeps_ranked=True)
         is_confident = evidence.passes_upper_levels & (F.col("fragment_qvalue") < cutoffs.fragment)
         confident = evidence.ranked.where(is_confident).select(*CONFIDENT_COLUMNS)
         figures = F.sum("n_proteins"), F.count_if(is_confident), F.sum(F.when(is_confident, F.col("apex_intensity")))

@@ -2,18 +2,21 @@
 
 import io
 import re
+from collections.abc import Callable, Iterator
 from contextlib import redirect_stdout
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ionloom import schemas
 from ionloom.functions.isotopes import ISOTOPE_SPACING
 from ionloom.operators.boosting import fit_ensemble
 from ionloom.operators.chromatograms import fragment_chromatograms, pick_groups
-from ionloom.operators.confidence import identified_links
+from ionloom.operators.confidence import Evidence, identified_links
 from ionloom.operators.feature_subscores import with_peak_quality
+from ionloom.operators.fragment_scoring import Scoring
 from ionloom.operators.fragment_subscores import fits_one_tile, trace_placement, with_all_scores
 from ionloom.operators.fragments import feature_times, labelled_fragments, without_floods
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
@@ -29,7 +32,7 @@ from ionloom.settings import CURVED_EXTRACTION, Boosting, Cutoffs, Intake
 from ionloom.sources import output
 from ionloom.sources.experiment import Experiment
 from ionloom.sources.output import Output
-from ionloom.staging import BYTES_PER_TASK, local_table, lookup, stage
+from ionloom.staging import BYTES_PER_TASK, local_table, lookup, shuffle_partitions, sized_shuffles, stage
 from ionloom.streaming.inbox import drain, read_inbox
 from tests.comparison import assert_same_rows
 from tests.conftest import configured
@@ -253,3 +256,52 @@ def test_a_workflow_writes_both_flat_tables_from_one_shuffle(spark, two_runs, wi
 def test_training_tables_are_shuffled_once_to_be_labelled_and_once_to_be_ordered(spark, two_runs, wide_shuffles):
     assert training_set(spark, two_runs).count() == 16
     assert wide_shuffles == [1, 1, 0]
+
+
+@pytest.fixture
+def outgrow_the_session(spark, monkeypatch) -> Iterator[Callable[[str], bool]]:
+    """With tiny tasks: whether all shuffles by some key, in all that is written, get more than the usual partitions."""
+    plans = []
+
+    def watched(write):
+        def explain_and_write(writer, *arguments):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments)
+
+        return explain_and_write
+
+    def verdict(key: str) -> bool:
+        found = re.findall(rf"Exchange (?:hash|range)partitioning\(.*{key}.*, (\d+)\), [A-Z]", "\n".join(plans))
+        return min(map(int, found)) > shuffle_partitions(spark)
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    with configured(spark, {BYTES_PER_TASK: 2000, "spark.sql.files.maxPartitionBytes": 1 << 20}):
+        yield verdict
+
+
+def test_sized_shuffles_respect_and_restore_the_settings_of_the_session(spark, two_runs):
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with configured(spark, {merged: "1m"}):
+        before = spark.conf.getAll
+        with sized_shuffles(two_runs.features):
+            assert spark.conf.get(merged) == "1m"
+        assert spark.conf.getAll == before
+
+
+def test_delivered_runs_are_flattened_and_scored_with_one_shuffle(
+    spark, two_runs, wide_shuffles, outgrow_the_session, tmp_path
+):
+    stored = replace_runs(spark, two_runs, two_runs, str(tmp_path / "direct"), revision=1)
+    assert wide_shuffles == [1] and outgrow_the_session("feature_id")
+    flat = stage(imported_fragment_table(two_runs))
+    assert_same_rows(stored, replace_runs(spark, two_runs, flat, str(tmp_path / "flat"), revision=1))
+
+
+def test_linear_scores_reach_the_wide_table_exactly_without_being_shuffled(two_runs):
+    scores = Scores.imported(two_runs.imported_scores)
+    evidence = Evidence.gather(two_runs, scores, Scoring(two_runs.classifier("confident")))
+    table = evidence.scored_table(two_runs, scores)
+    assert table.columns == ["run_id", *schemas.SCORED_FRAGMENT_TABLE] and not shuffles(table, "fragment_score")
+    columns = [*schemas.FRAGMENT_KEY, "fragment_score", "fragment_qvalue"]
+    assert sorted(table.select(*columns).collect()) == sorted(evidence.ranked.select(*columns).collect())
