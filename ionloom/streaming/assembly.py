@@ -46,7 +46,9 @@ class Arrivals:
 
         Of two files for the same run and table the later one counts, as it would in a batch of its own.
         """
-        sent = batch.groupBy("part", "run_id").agg(F.max("delivery").alias("last"), F.min("delivery").alias("first"))
+        # The extremes of a struct are found by sorting, so the rows are first reduced to one per file.
+        files = batch.select("part", "run_id", "delivery").distinct()
+        sent = files.groupBy("part", "run_id").agg(F.max("delivery").alias("last"), F.min("delivery").alias("first"))
         latest = sent.selectExpr("part", "run_id", "last.file_path", "first != last AS supersedes").collect()
         if repeated := sorted({row.run_id for row in latest if row.supersedes}):
             log.warning("several files arrived for the runs %s; the last one counts", repeated)

@@ -29,7 +29,7 @@ from ionloom.settings import Cutoffs, Intake
 from ionloom.sources.experiment import Data, Experiment
 from ionloom.sources.output import Output
 from ionloom.sources.restart import Stages
-from ionloom.staging import short_lived_stages, side_by_side
+from ionloom.staging import short_lived_stages, side_by_side, sized_shuffles
 from ionloom.streaming.assembly import Arrivals, Assembly
 from ionloom.streaming.inbox import drain
 from ionloom.streaming.surroundings import AT_REST, Surroundings
@@ -136,7 +136,11 @@ def stream_assemble_runs(
     assembly = Assembly(output, "assembled_runs", scoring.model, cutoffs)
 
     def process(runs: list[str]) -> None:
-        arrived = at_rest.around(runs, **arrivals.tables(runs))
+        tables = arrivals.tables(runs)
+        with sized_shuffles(*tables.values()):
+            score(at_rest.around(runs, **tables), runs)
+
+    def score(arrived: Experiment, runs: list[str]) -> None:
         scores = Scores.imported(arrived.imported_scores)
         evidence = Evidence.gather(arrived, scores, scoring, cutoffs, at_rest.links)
         scored = evidence.scored_table(arrived, scores, keeps_ranked=True)
@@ -157,7 +161,9 @@ def stream_assemble_runs(
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
         if runs := arrivals.receive(batch):
-            output.replace("deliveries", _delivered_rows(arrivals.tables(runs)), runs, is_clustered=True)
+            tables = arrivals.tables(runs)
+            with sized_shuffles(*tables.values()):
+                output.replace("deliveries", _delivered_rows(tables), runs, is_clustered=True)
             settle(runs)
 
     settle(arrivals.runs())

@@ -34,6 +34,7 @@ from ionloom.sources.experiment import Experiment
 from ionloom.sources.output import Output
 from ionloom.staging import BYTES_PER_TASK, local_table, lookup, shuffle_partitions, sized_shuffles, stage
 from ionloom.streaming.inbox import drain, read_inbox
+from ionloom.streaming.runs import stream_assemble_runs
 from tests.comparison import assert_same_rows
 from tests.conftest import configured
 
@@ -305,3 +306,14 @@ def test_linear_scores_reach_the_wide_table_exactly_without_being_shuffled(two_r
     assert table.columns == ["run_id", *schemas.SCORED_FRAGMENT_TABLE] and not shuffles(table, "fragment_score")
     columns = [*schemas.FRAGMENT_KEY, "fragment_score", "fragment_qvalue"]
     assert sorted(table.select(*columns).collect()) == sorted(evidence.ranked.select(*columns).collect())
+
+
+def test_assembled_runs_get_tasks_in_proportion_to_their_size(spark, two_runs, outgrow_the_session, tmp_path):
+    scores = two_runs.imported_scores.drop("run_id").join(F.broadcast(two_runs.features), "feature_id")
+    scores.select(*schemas.IMPORTED_SCORES).coalesce(1).write.parquet(str(tmp_path / "scores"))
+    for name in ("features", "feature_transitions"):
+        two_runs.table(name).coalesce(1).write.parquet(str(tmp_path / name))
+    folders = (str(tmp_path / name) for name in ("features", "feature_transitions", "scores", "output"))
+    report = stream_assemble_runs(spark, two_runs, *folders)
+    assert sorted(report.select("run_id", "status", "n_rows").collect()) == [("a", "done", 8), ("b", "done", 8)]
+    assert outgrow_the_session("feature_id")
