@@ -317,3 +317,8 @@ def test_assembled_runs_get_tasks_in_proportion_to_their_size(spark, two_runs, o
     report = stream_assemble_runs(spark, two_runs, *folders)
     assert sorted(report.select("run_id", "status", "n_rows").collect()) == [("a", "done", 8), ("b", "done", 8)]
     assert outgrow_the_session("feature_id")
+
+
+def test_scored_text_is_ordered_by_tasks_in_proportion_to_its_size(spark, two_runs, outgrow_the_session):
+    assert score_fragments(spark, two_runs).count() == 16
+    assert outgrow_the_session("rt_apex") and outgrow_the_session("transition_id")
