@@ -26,6 +26,8 @@ from ionloom.operators.scoring import complete_scores, partial_scores
 from ionloom.operators.traces import as_features, trace_from_chromatograms
 from ionloom.plans.fragments import imported_fragment_table, score_fragments
 from ionloom.plans.incremental import ScoredRuns, replace_runs
+from ionloom.plans.library import global_table
+from ionloom.plans.quantification import quantify_scored_runs
 from ionloom.plans.training import training_set
 from ionloom.plans.workflows import optimized_workflow
 from ionloom.settings import CURVED_EXTRACTION, Boosting, Cutoffs, Intake
@@ -322,3 +324,11 @@ def test_assembled_runs_get_tasks_in_proportion_to_their_size(spark, two_runs, o
 def test_scored_text_is_ordered_by_tasks_in_proportion_to_its_size(spark, two_runs, outgrow_the_session):
     assert score_fragments(spark, two_runs).count() == 16
     assert outgrow_the_session("rt_apex") and outgrow_the_session("transition_id")
+
+
+def test_scored_text_is_quantified_by_tasks_in_proportion_to_its_size(spark, two_runs, outgrow_the_session):
+    texts, targets = Output(spark), two_runs.with_tables(precursors=two_runs.precursors.withColumn("decoy", F.lit(0)))
+    score_fragments(spark, targets, texts.folder)
+    global_table(spark, targets, texts.folder)
+    cells = quantify_scored_runs(spark, texts.path("scored_fragments", "tsv"), texts.path("global_table", "tsv"))
+    assert cells.count() == 4 and outgrow_the_session("transition_id")
