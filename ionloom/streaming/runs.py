@@ -195,12 +195,17 @@ class _FragmentStream:
         """Have `process` take each lot of complete runs: at the start, after every batch and between polls."""
         arrivals, at_rest = self.arrivals, self.at_rest
 
+        def process_lot(runs: list[str]) -> None:
+            arrived = at_rest.around(runs, **arrivals.tables(runs))
+            with sized_shuffles(arrived.features, arrived.feature_transitions):
+                process(arrived, runs)
+
         def settle(find_touched: Callable[[], Iterable[str]] = list) -> None:
             touched, restaged = side_by_side(self.output.spark, find_touched, at_rest.refresh)
             self.assembly.settle(
                 {*touched, *restaged & arrivals.runs()},
                 arrivals.parts | at_rest.parts,
-                lambda runs: process(at_rest.around(runs, **arrivals.tables(runs)), runs),
+                process_lot,
                 at_rest.basis,
                 [] if at_rest.has_links else ["global_scores"],
             )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from ionloom.sources.manifest import Manifest
 from ionloom.sources.output import Output
 from ionloom.sources.restart import RunLedger
 from ionloom.sources.split_tables import NO_VALUE, SplitTable
-from ionloom.staging import StageFolder, local_table, side_by_side
+from ionloom.staging import StageFolder, local_table, side_by_side, sized_shuffles
 
 AT_REST = {"features": FEATURES, "imported_scores": IMPORTED_SCORES}
 
@@ -61,7 +62,8 @@ class Surroundings:
         manifest = Manifest(self._experiment, self._output, *loose) if loose else None
         steps = [partial(self._copy_changed_runs, manifest, name) for name in loose]
         relink = partial(self._relink, files.digest([states[name] for name in ("imported_scores", *LIBRARY)]))
-        _, *copied = side_by_side(self._output.spark, relink, *steps)
+        with sized_shuffles(*map(self._experiment.table, loose)) if loose else nullcontext():
+            _, *copied = side_by_side(self._output.spark, relink, *steps)
         self._states = states
         return set().union(*copied)
 

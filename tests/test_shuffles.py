@@ -36,7 +36,7 @@ from ionloom.sources.experiment import Experiment
 from ionloom.sources.output import Output
 from ionloom.staging import BYTES_PER_TASK, local_table, lookup, shuffle_partitions, sized_shuffles, stage
 from ionloom.streaming.inbox import drain, read_inbox
-from ionloom.streaming.runs import stream_assemble_runs
+from ionloom.streaming.runs import stream_assemble_runs, stream_quant_matrix
 from tests.comparison import assert_same_rows
 from tests.conftest import configured
 
@@ -332,3 +332,10 @@ def test_scored_text_is_quantified_by_tasks_in_proportion_to_its_size(spark, two
     global_table(spark, targets, texts.folder)
     cells = quantify_scored_runs(spark, texts.path("scored_fragments", "tsv"), texts.path("global_table", "tsv"))
     assert cells.count() == 4 and outgrow_the_session("transition_id")
+
+
+def test_a_streamed_matrix_gets_tasks_in_proportion_to_its_runs(spark, two_runs, outgrow_the_session, tmp_path):
+    two_runs.feature_transitions.coalesce(1).write.parquet(str(tmp_path / "inbox"))
+    targets = two_runs.with_tables(precursors=two_runs.precursors.withColumn("decoy", F.lit(0)))
+    assert stream_quant_matrix(spark, targets, str(tmp_path / "inbox"), str(tmp_path / "output")).count() == 4
+    assert outgrow_the_session("feature_id") and outgrow_the_session("precursor_id.*run_id")
