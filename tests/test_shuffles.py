@@ -24,6 +24,7 @@ from ionloom.operators.placement import Placement
 from ionloom.operators.scores import Scores
 from ionloom.operators.scoring import complete_scores, partial_scores
 from ionloom.operators.traces import as_features, trace_from_chromatograms
+from ionloom.plans.conversion import Conversion
 from ionloom.plans.fragments import imported_fragment_table, score_fragments
 from ionloom.plans.incremental import ScoredRuns, replace_runs
 from ionloom.plans.library import global_table
@@ -34,11 +35,14 @@ from ionloom.settings import CURVED_EXTRACTION, Boosting, Cutoffs, Intake
 from ionloom.sources import output
 from ionloom.sources.experiment import Experiment
 from ionloom.sources.output import Output
+from ionloom.sources.uploads import Uploads
+from ionloom.sources.windows import IsolationWindow
 from ionloom.staging import BYTES_PER_TASK, local_table, lookup, shuffle_partitions, sized_shuffles, stage
 from ionloom.streaming.inbox import drain, read_inbox
 from ionloom.streaming.runs import stream_assemble_runs, stream_quant_matrix
 from tests.comparison import assert_same_rows
 from tests.conftest import configured
+from tests.spectrum_xml import spectrum
 
 
 @pytest.fixture(autouse=True)
@@ -339,3 +343,11 @@ def test_a_streamed_matrix_gets_tasks_in_proportion_to_its_runs(spark, two_runs,
     targets = two_runs.with_tables(precursors=two_runs.precursors.withColumn("decoy", F.lit(0)))
     assert stream_quant_matrix(spark, targets, str(tmp_path / "inbox"), str(tmp_path / "output")).count() == 4
     assert outgrow_the_session("feature_id") and outgrow_the_session("precursor_id.*run_id")
+
+
+def test_a_file_is_decoded_by_tasks_in_proportion_to_its_size(spark, outgrow_the_session, tmp_path):
+    spectra = "".join(spectrum(index=number, time=f'value="{number}" unitName="second"') for number in range(12))
+    (tmp_path / "a.mzML").write_text(f"<mzML><run><spectrumList>{spectra}</spectrumList></run></mzML>")
+    conversion = Conversion(Uploads.in_folder(spark, str(tmp_path)), [IsolationWindow(1, 400.0, 600.0)], Output(spark))
+    assert conversion.catch_up().peaks(["a"]).count() == 24
+    assert outgrow_the_session("spectrum_index.*_groupingexpression")
