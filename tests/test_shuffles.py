@@ -25,7 +25,7 @@ from ionloom.operators.scores import Scores
 from ionloom.operators.scoring import complete_scores, partial_scores
 from ionloom.operators.traces import as_features, trace_from_chromatograms
 from ionloom.plans.conversion import Conversion
-from ionloom.plans.fragments import imported_fragment_table, score_fragments
+from ionloom.plans.fragments import fragment_table, imported_fragment_table, score_fragments
 from ionloom.plans.incremental import ScoredRuns, replace_runs
 from ionloom.plans.library import global_table
 from ionloom.plans.quantification import quantify_scored_runs
@@ -351,3 +351,8 @@ def test_a_file_is_decoded_by_tasks_in_proportion_to_its_size(spark, outgrow_the
     conversion = Conversion(Uploads.in_folder(spark, str(tmp_path)), [IsolationWindow(1, 400.0, 600.0)], Output(spark))
     assert conversion.catch_up().peaks(["a"]).count() == 24
     assert outgrow_the_session("spectrum_index.*_groupingexpression")
+
+
+def test_flat_text_is_ordered_by_tasks_in_proportion_to_its_size(spark, two_runs, outgrow_the_session):
+    assert fragment_table(spark, two_runs).count() == 16
+    assert outgrow_the_session("rt_apex") and outgrow_the_session("feature_id")
