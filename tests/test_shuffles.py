@@ -356,3 +356,8 @@ def test_a_file_is_decoded_by_tasks_in_proportion_to_its_size(spark, outgrow_the
 def test_flat_text_is_ordered_by_tasks_in_proportion_to_its_size(spark, two_runs, outgrow_the_session):
     assert fragment_table(spark, two_runs).count() == 16
     assert outgrow_the_session("rt_apex") and outgrow_the_session("feature_id")
+
+
+def test_a_workflow_gets_tasks_in_proportion_to_its_runs(spark, two_runs, outgrow_the_session):
+    optimized_workflow(spark, two_runs)
+    assert outgrow_the_session("feature_id") and outgrow_the_session("transition_id")
