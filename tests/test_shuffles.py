@@ -1,5 +1,6 @@
 """What the heavy steps send through shuffles. All spectra, runs and models here are made up for the tests."""
 
+import gzip
 import io
 import re
 from collections.abc import Callable, Iterator
@@ -15,12 +16,13 @@ from ionloom.functions.isotopes import ISOTOPE_SPACING
 from ionloom.operators.boosting import fit_ensemble
 from ionloom.operators.chromatograms import fragment_chromatograms, pick_groups
 from ionloom.operators.confidence import Evidence, identified_links
+from ionloom.operators.fdr import class_counts, stage_qvalues, with_qvalues
 from ionloom.operators.feature_subscores import with_peak_quality
 from ionloom.operators.fragment_scoring import Scoring
 from ionloom.operators.fragment_subscores import fits_one_tile, trace_placement, with_all_scores
-from ionloom.operators.fragments import feature_times, labelled_fragments, without_floods
+from ionloom.operators.fragments import feature_times, labelled_fragments, of_known_transitions, without_floods
 from ionloom.operators.isotope_signal import fragment_probes, isotope_areas
-from ionloom.operators.placement import Placement
+from ionloom.operators.placement import RANGE, Placement, Ranges
 from ionloom.operators.scores import Scores
 from ionloom.operators.scoring import complete_scores, partial_scores
 from ionloom.operators.traces import as_features, trace_from_chromatograms
@@ -32,12 +34,21 @@ from ionloom.plans.quantification import quantify_scored_runs
 from ionloom.plans.training import training_set
 from ionloom.plans.workflows import optimized_workflow
 from ionloom.settings import CURVED_EXTRACTION, Boosting, Cutoffs, Intake
-from ionloom.sources import output
+from ionloom.sources import files, output
 from ionloom.sources.experiment import Experiment
 from ionloom.sources.output import Output
 from ionloom.sources.uploads import Uploads
 from ionloom.sources.windows import IsolationWindow
-from ionloom.staging import BYTES_PER_TASK, local_table, lookup, shuffle_partitions, sized_shuffles, stage
+from ionloom.staging import (
+    BYTES_PER_TASK,
+    MAX_BROADCAST_ROWS,
+    ROWS_PER_TASK,
+    local_table,
+    lookup,
+    shuffle_partitions,
+    sized_shuffles,
+    stage,
+)
 from ionloom.streaming.inbox import drain, read_inbox
 from ionloom.streaming.runs import stream_assemble_runs, stream_quant_matrix
 from tests.comparison import assert_same_rows
@@ -361,3 +372,87 @@ def test_flat_text_is_ordered_by_tasks_in_proportion_to_its_size(spark, two_runs
 def test_a_workflow_gets_tasks_in_proportion_to_its_runs(spark, two_runs, outgrow_the_session):
     optimized_workflow(spark, two_runs)
     assert outgrow_the_session("feature_id") and outgrow_the_session("transition_id")
+
+
+@pytest.fixture(scope="module")
+def shared_peptide(spark, two_runs) -> Experiment:
+    """`two_runs` as targets of two proteins, with times that run against the features' ids."""
+    levels = [("protein", None, None, 0, 1.0, 1, 0.0, None)]
+    return two_runs.with_tables(
+        proteins=local_table(spark, [(0, "P0", 0), (1, "P1", 0)], schemas.PROTEINS),
+        peptide_protein_mapping=local_table(spark, [(1, 1), (1, 0)], schemas.PEPTIDE_PROTEIN_MAPPING),
+        imported_scores=two_runs.imported_scores.union(local_table(spark, levels, schemas.IMPORTED_SCORES)),
+        precursors=two_runs.precursors.withColumn("decoy", F.lit(0)),
+        features=two_runs.features.withColumn("exp_rt", F.expr("exp_rt - feature_id")),
+    )
+
+
+def test_compressed_scored_text_has_the_sorted_lines_and_gives_the_same_matrix(spark, shared_peptide, tmp_path):
+    texts, scores = Output(spark, str(tmp_path)), Scores.imported(shared_peptide.imported_scores)
+    evidence = Evidence.gather(shared_peptide, scores, Scoring(shared_peptide.classifier("confident")))
+    texts.export("sorted", evidence.scored_table(shared_peptide, scores), by="run_id", order=schemas.TABLE_ORDER)
+    score_fragments(spark, shared_peptide, texts.folder, compression="gzip")
+    plain, packed = (sorted(tmp_path.glob(f"*/run_id=*/part-*.{ending}")) for ending in ("tsv", "tsv.gz"))
+
+    def lines(parts, unpack):
+        return [(part.parent.name, line) for part in parts for line in unpack(part.read_bytes()).splitlines()[1:]]
+
+    assert len(packed) > 2 and len(lines(plain, bytes)) == 32
+    assert lines(packed, gzip.decompress) == lines(plain, bytes)
+    assert files.first_line(spark, str(packed[0])) == plain[0].read_text().splitlines()[0]
+
+    global_table(spark, shared_peptide, texts.folder)
+    identified = texts.path("global_table", "tsv")
+    cells = quantify_scored_runs(spark, texts.path("scored_fragments", "tsv.gz"), identified, compression="gzip")
+    assert cells.count() == 8
+    assert_same_rows(cells, quantify_scored_runs(spark, texts.path("sorted", "tsv"), identified))
+
+
+def test_an_unknown_compression_is_rejected_before_any_work(spark):
+    with pytest.raises(ValueError, match="none or gzip"):
+        score_fragments(spark, "nowhere", compression="zip")
+
+
+def test_scored_text_is_ordered_without_shuffling_its_joined_rows(spark, two_runs, monkeypatch):
+    tables = []
+    monkeypatch.setattr(Output, "export", lambda _, name, rows, **layout: tables.append((rows, layout["order"])))
+    score_fragments(spark, two_runs)
+    [(rows, further_order)] = tables
+    wide = shuffles(rows, "var_mi_score")
+    assert not further_order and len(wide) == 2
+    assert not re.search("rangepartitioning|modified_sequence|rt_start|fragment_score", "".join(wide))
+
+
+def test_ranges_follow_the_order_and_even_out_rows_rather_than_groups(spark):
+    groups = spark.range(2000).selectExpr("id", "if(id < 20, 3000, 6) AS n_rows", "n_rows AS size")
+    found = Ranges.of(groups, ["id"], "size", 8).groups.toPandas().sort_values("id")
+    assert found.id.tolist() == list(range(2000)) and found[RANGE].is_monotonic_increasing
+    assert found.groupby(RANGE).n_rows.sum().max() <= found.n_rows.sum() / 3
+
+
+@pytest.mark.parametrize("rows_per_task", [20, 1000])
+def test_staged_qvalues_are_exact_and_their_rows_are_not_shuffled_again(spark, rows_per_task):
+    score = "CASE WHEN id % 11 = 0 THEN NULL WHEN id % 3 = 0 THEN 20D ELSE id * 7 % 53 END AS score"
+    run, decoy = "if(id < 290, 'deep', 'small') AS run_id", "int(pmod(hash(id), 60) > id * 7 % 53 + 20) AS decoy"
+    rows = stage(spark.range(300).selectExpr("id", run, score, decoy))
+    with configured(spark, {ROWS_PER_TASK: rows_per_task}):
+        ranked = stage_qvalues(rows, ["run_id"], "score", "qvalue", class_counts())
+    assert not shuffles(ranked, "score")
+    assert set(ranked.collect()) == set(with_qvalues(rows, ["run_id"]).select(*ranked.columns).collect())
+
+
+def test_many_unknown_transitions_do_not_send_all_fragments_through_a_shuffle(spark, monkeypatch):
+    fragments = stage(spark.range(6000).selectExpr("id AS feature_id", "id % 3000 AS transition_id"))
+    library = stage(spark.range(60, 3000).toDF("transition_id"))
+    checked, join = [], type(fragments).join
+
+    def watched(rows, other, on, how):
+        if on == "transition_id" and "feature_id" in rows.columns:
+            checked.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(fragments), "join", watched)
+    with configured(spark, {MAX_BROADCAST_ROWS: 10}):
+        kept = of_known_transitions(fragments, library)
+    assert sorted(row.feature_id for row in kept.collect()) == [n for n in range(6000) if n % 3000 >= 60]
+    assert 0 < sum(checked) < 600
